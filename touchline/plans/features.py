@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from touchline.columns import KEPT_ODDS, ODDS, PITCH_PLACES, PLAYER_SLOTS, REPORTS, per_side
 from touchline.functions.seasons import SPLIT_SEASONS
@@ -29,6 +29,7 @@ from touchline.plans.lineups import (
 from touchline.plans.season_progress import STAGE_KEY, season_progress
 from touchline.plans.tactics import SIDE_TACTICS, TACTIC_DIFFERENCES, with_previous_tactics
 from touchline.sources.csv_files import write_csv
+from touchline.sources.schemas import COUNT, ID, NUMBER, TEXT
 from touchline.sources.storage import materialize, new_folder
 from touchline.sources.tables import read_table, read_tables, store_table
 
@@ -69,6 +70,17 @@ FEATURE_TABLE_COLUMNS = (
     *SKILL_FEATURES,
 )
 
+# Every other column of the feature table is a double.
+_EXACT_TYPES = {
+    **dict.fromkeys(("id", "league_id", *per_side(["team_api_id"])), ID),
+    **dict.fromkeys(("season", "prev_season", "outcome"), TEXT),
+    **dict.fromkeys(("stage", "match_year", "match_month", "match_phase"), COUNT),
+    **dict.fromkeys(("h2h_wins_last3", "h2h_nobs"), COUNT),
+}
+FEATURE_TABLE_SCHEMA = StructType(
+    [StructField(name, _EXACT_TYPES.get(name, NUMBER)) for name in FEATURE_TABLE_COLUMNS]
+)
+
 # The columns that say which match a row is about. They group the medians but are no features.
 CONTEXT_COLUMNS = ("league_id", "season", "prev_season", *per_side(["team_api_id"]))
 FEATURES = tuple(c for c in FEATURE_TABLE_COLUMNS if c not in ("id", *CONTEXT_COLUMNS, "outcome"))
