@@ -1,14 +1,18 @@
 """Fixtures shared by all tests."""
 
 import os
+import shutil
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_tables import write_awkward_tables
+from touchline.plans import preprocessing, training
+from touchline.plans.features import FEATURE_TABLE
 from touchline.session import build_session
+from touchline.sources.tables import read_table
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +50,30 @@ def small_dir(data_dir: Path) -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def prepared_dir(spark: SparkSession, small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The feature table, medians and matrices of the sample tables, also as CSV."""
+    folder = str(tmp_path_factory.mktemp("prepared"))
+    preprocessing.write_feature_table(spark, small_dir, folder, csv=True)
+    preprocessing.write_matrices(spark, folder, folder, csv=True)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def matrices(spark: SparkSession, prepared_dir: str) -> DataFrame:
+    return read_table(spark, prepared_dir, preprocessing.MATRICES_TABLE)
+
+
+@pytest.fixture
+def out_dir(prepared_dir: str, tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> str:
+    """An output folder in which jobs find the prepared tables instead of building them anew."""
+
+    def stored(table: str):
+        return lambda spark, _source, folder, *_options: read_table(spark, folder, table)
+
+    monkeypatch.setattr(preprocessing, "write_feature_table", stored(FEATURE_TABLE))
+    monkeypatch.setattr(training, "write_feature_table", stored(FEATURE_TABLE))
+    monkeypatch.setattr(preprocessing, "write_matrices", stored(preprocessing.MATRICES_TABLE))
+    return str(shutil.copytree(prepared_dir, tmp_path / "out"))

@@ -1,6 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -12,9 +12,25 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from touchline.sources.reports import report_frame
 from touchline.sources.schemas import SCHEMAS
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
+    """A DataFrame of a few rows that the test supplies."""
+    return report_frame(spark, rows, schema)
+
+
+def table_frame(spark: SparkSession, name: str, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
+    """Rows in a table's declared schema, as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+def tuples(df: DataFrame, *columns: str) -> list[tuple]:
+    """The values of some columns, sorted by them."""
+    return [tuple(row) for row in df.select(*columns).orderBy(*columns).collect()]
+
+
 def arrow_table(name: str, rows: Sequence[Mapping[str, Any]]) -> pa.Table:
     """Rows in a table's declared schema; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))

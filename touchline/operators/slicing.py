@@ -16,7 +16,7 @@ from touchline.operators.binning import with_edges_reached
 from touchline.sources.storage import materialize
 
 SLICE = "_slice"
-IS_HOT = "_is_hot"
+LAST_SLICE = "_last_slice"
 
 SLICE_ROWS_SETTING = "spark.touchline.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -29,10 +29,10 @@ SAMPLE_SEED = 7
 
 
 def slice_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Add the columns ``IS_HOT`` and ``SLICE``, or return None if no key needs cutting.
+    """Add each row's ``SLICE`` and its key's ``LAST_SLICE``; None if no key needs cutting.
 
     Within a key, slice numbers rise with ``order``, and rows that tie in it share a slice. Keys
-    that are not hot have the one slice 0.
+    that are not hot have the one slice 0, and a null last slice.
     """
     position = f"struct({name_list(order)})"
     points = df.selectExpr(f"struct({name_list(keys)}) AS _key", f"{position} AS _position")
@@ -46,7 +46,7 @@ def slice_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     cuts = materialize(_choose_cuts(points, slice_rows))
     same_key = " AND ".join(f"{quoted(key)} <=> _key.{quoted(key)}" for key in keys)
     located = df.join(F.broadcast(cuts), F.expr(same_key), "left").withColumns(
-        {IS_HOT: F.isnotnull("_cuts"), "_position": F.expr(position)}
+        {LAST_SLICE: F.array_size("_cuts"), "_position": F.expr(position)}
     )
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
     sliced = with_edges_reached(located, "_position", "_cuts", most_cuts, SLICE)

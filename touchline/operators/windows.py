@@ -19,7 +19,7 @@ from touchline.functions.sql_text import double_literal, quoted
 from touchline.operators.binning import with_edges_reached
 from touchline.operators.latest import last_rows, latest_known
 from touchline.operators.reshape import union_all
-from touchline.operators.slicing import IS_HOT, SLICE, slice_hot_keys
+from touchline.operators.slicing import LAST_SLICE, SLICE, slice_hot_keys
 
 Measures = Callable[[WindowSpec], dict[str, Column]]
 
@@ -81,8 +81,17 @@ def forward_fill(
         return {c: F.expr(f"last({quoted(c)}, true)").over(frame) for c in columns}
 
     def lead_ins(hot: DataFrame) -> DataFrame:
-        closing = hot.groupBy(*keys, SLICE).agg(*(latest_known(c, order) for c in columns))
-        return closing.withColumns(last_known(_earlier_slices(keys)))
+        # Rows without any value are skipped, so one slice's values may lead in to several.
+        known = hot.where(" OR ".join(f"{quoted(column)} IS NOT NULL" for column in columns))
+        closing = known.groupBy(*keys, SLICE, LAST_SLICE)
+        slices = Window.partitionBy(*keys).orderBy(SLICE)
+        return (
+            closing.agg(*(latest_known(column, order) for column in columns))
+            .withColumns({**last_known(_so_far(slices)), "_next": F.lead(SLICE).over(slices)})
+            .where(f"{SLICE} < {LAST_SLICE}")
+            .withColumn(SLICE, F.expr(f"explode(sequence({SLICE} + 1, nvl(_next, {LAST_SLICE})))"))
+            .drop("_next")
+        )
 
     return _over_history(df, keys, order, lambda window: last_known(_so_far(window)), lead_ins)
 
@@ -110,11 +119,10 @@ def running_total(
 
     def lead_ins(hot: DataFrame) -> DataFrame:
         per_slice = hot.groupBy(*keys, SLICE).agg(F.sum(amount).alias(amount))
+        slices = Window.partitionBy(*keys)
+        earlier = slices.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         return per_slice.withColumns(
-            {
-                amount: F.sum(amount).over(_earlier_slices(keys)),
-                total: F.sum(amount).over(Window.partitionBy(*keys)),
-            }
+            {amount: F.sum(amount).over(earlier), total: F.sum(amount).over(slices)}
         )
 
     summed = _over_history(df.withColumn(total, F.lit(None)), keys, order, measures, lead_ins)
@@ -159,17 +167,12 @@ def _over_history(
     rows = union_all(
         [
             sliced.withColumn(IS_OWN, F.lit(True)),
-            lead_ins(sliced.where(IS_HOT)).withColumn(IS_OWN, F.lit(False)),
+            lead_ins(sliced.where(F.isnotnull(LAST_SLICE))).withColumn(IS_OWN, F.lit(False)),
         ]
     )
     window = Window.partitionBy(*keys, SLICE).orderBy(IS_OWN, *order)
-    return rows.withColumns(measures(window)).where(IS_OWN).drop(IS_OWN, IS_HOT, SLICE)
+    return rows.withColumns(measures(window)).where(IS_OWN).drop(IS_OWN, SLICE, LAST_SLICE)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    """A frame over one row per slice, of which there are at most ``MAX_CUTS`` or so."""
-    return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

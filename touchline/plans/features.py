@@ -1,6 +1,8 @@
 """The feature table: one row per usable match, holding only what was known before kick-off."""
 
 from datetime import datetime
+from functools import partial
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from touchline.columns import KEPT_ODDS, ODDS, PITCH_PLACES, PLAYER_SLOTS, REPORTS, per_side
+from touchline.concurrency import run_concurrently
 from touchline.functions.seasons import SPLIT_SEASONS
 from touchline.functions.sql_text import text_literal
 from touchline.operators.profile import null_profile
@@ -21,6 +24,7 @@ from touchline.plans.form import (
 )
 from touchline.plans.lineups import (
     BUILD_FEATURES,
+    LINEUP_FEATURES,
     SKILL_FEATURES,
     average_build,
     lineup_averages,
@@ -132,9 +136,14 @@ def feature_rows(raw: RawTables) -> DataFrame:
     layout is no longer the one these features were chosen for.
     """
     matches = drop_strictly(raw.league_matches, [*UNUSED_COLUMNS, *PLAYER_SLOTS])
-    averages = lineup_averages(raw.league_matches, raw.players, raw.player_attributes)
-    features = with_lineup_features(team_features(matches, raw.team_attributes), averages)
-    return features.select(*FEATURE_TABLE_COLUMNS)
+
+    def lineups() -> DataFrame:
+        averages = lineup_averages(raw.league_matches, raw.players, raw.player_attributes)
+        return materialize(averages.select("match_api_id", *LINEUP_FEATURES))
+
+    halves = [partial(team_features, matches, raw.team_attributes), lineups]
+    features = with_lineup_features(*run_concurrently(matches.sparkSession, call, halves))
+    return features.selectExpr(*FEATURE_TABLE_COLUMNS)
 
 
 def write_feature_table(
@@ -198,4 +207,5 @@ def feature_leak_audit(
     so by design, because they are measured against whole seasons.
     """
     raw = RawTables.read(spark, source_dir)
-    return changed_values(feature_rows(raw), feature_rows(raw.before(cutoff)), "id")
+    whole, cut = run_concurrently(spark, feature_rows, [raw, raw.before(cutoff)])
+    return changed_values(whole, cut, "id")

@@ -15,7 +15,6 @@ from touchline.functions.outcomes import (
 )
 from touchline.operators.reshape import spread
 from touchline.operators.windows import lagged_weighted_means, look_back
-from touchline.sources.storage import materialize
 from touchline.sources.tables import read_table
 
 # Weights of a team's previous five matches, from oldest to newest.
@@ -150,15 +149,20 @@ def events_weighted_lag(
     """The form measure on a general event log: the weighted mean of a user's previous values.
 
     The log may repeat rows, and a pile of copies can only be cut into slices if they can be told
-    apart. So each row gets a number, which is stored to stay the same when a task is rerun.
+    apart. Their place in the files does that, and stays the same when a task is run again.
     """
-    finite_value = "IF(abs(value) < double('inf'), value, NULL) AS value"
-    events = materialize(
+    events = (
         read_table(spark, source_dir, "events")
         .where("user_id IS NOT NULL AND ts IS NOT NULL")
-        .selectExpr("event_id", "user_id", "ts", finite_value)
-        .withColumn("_row", F.monotonically_increasing_id())
+        .selectExpr(
+            "event_id",
+            "user_id",
+            "ts",
+            "IF(abs(value) < double('inf'), value, NULL) AS value",
+            "xxhash64(_metadata.file_path) AS _file",
+            "_metadata.row_index AS _row",
+        )
     )
     measures = lagged_weighted_means({"weighted_mean": "value"}, weights)
-    order = ["ts", "event_id", "value", "_row"]
-    return look_back(events, ["user_id"], order, len(weights), measures).drop("_row")
+    order = ["ts", "event_id", "value", "_file", "_row"]
+    return look_back(events, ["user_id"], order, len(weights), measures).drop("_file", "_row")

@@ -55,6 +55,7 @@ def store_table(
 ) -> DataFrame:
     """Write ``df`` as a table in ``folder``, replacing that table, and return the stored rows."""
     path = table_path(folder, name)
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns) if partition_by else stored
