@@ -11,6 +11,7 @@ from typing import Any
 
 from tests.support import write_tables
 from touchline.columns import MATCH_CORE, ODDS, PITCH_PLACES, PLAYER_SLOTS, RATINGS, TACTICS
+from touchline.functions.outcomes import PROBABILITIES
 
 Rows = list[dict[str, Any]]
 
@@ -40,7 +41,7 @@ TEXTS = [
 ]
 HEADER = "id,player_api_id,player_name,birthday,height,weight"
 ID_FIELDS = ["1", "007", "12.0", '"5"', "9" * 18, "9" * 19, "1.5", "-4", " 3", "", "NA", "٣", "4\n"]
-NAME_FIELDS = ["Al", '"A, B"', '"A ""B"""', '""', '"NA"', "na", " x ", 'A"B', '"A"B', '"open', '"\n"']
+NAME_FIELDS = ["Al", '"A, B"', '"A ""B"""', '""', '"NA"', "na", " x ", 'A"B', '"A"B', '"A', '"\n"']
 DATE_FIELDS = [
     "1990-02-28",
     "1992-02-29 23:59:59",
@@ -119,7 +120,8 @@ class _Maker:
 
     def update(self, number: int, matches: Rows) -> dict[str, Any]:
         stored, other = self.pick(matches), self.match(600 + number // 2)
-        changed = self.pick([["home_team_goal"], ["match_date"], ["away_team_api_id"], [], MATCH_CORE])
+        changes = [["home_team_goal"], ["match_date"], ["away_team_api_id"], [], MATCH_CORE]
+        changed = self.pick(changes)
         core = {name: (other if name in changed else stored)[name] for name in MATCH_CORE}
         return {"update_id": number, "changed_at": self.time(2016), **core}
 
@@ -157,7 +159,7 @@ class _Maker:
             "match_api_id": self.maybe(self.pick(matches)["match_api_id"], 0.05) or 1,
             "scored_at": self.time(),
             "pick": self.pick([2, 0] if model == "no draws" else [2, 1, 0, 1, 0, 3, -1, None]),
-            **{p: self.maybe(self.pick(probabilities), 0.05) for p in ("p_loss", "p_draw", "p_win")},
+            **{name: self.maybe(self.pick(probabilities), 0.05) for name in PROBABILITIES},
         }
 
     def trial(self, number: int) -> dict[str, Any]:
@@ -199,7 +201,11 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     return write_tables(
         folder,
         countries=[{"id": 1, "country_name": " A, b "}, {"id": 2}],
-        leagues=[{"id": 1, "country_id": 1}, {"id": 2, "country_id": 9, "league_name": "x"}, {"id": 3}],
+        leagues=[
+            {"id": 1, "country_id": 1},
+            {"id": 2, "country_id": 9, "league_name": "x"},
+            {"id": 3},
+        ],
         teams=[{"id": number, "team_api_id": team} for number, team in enumerate(TEAMS[:-2])],
         team_attributes=make.snapshots(150, "team_api_id", TEAMS[1:], TACTICS),
         players=players,

@@ -53,7 +53,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def prepared_dir(spark: SparkSession, small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+def prepared_dir(
+    spark: SparkSession, small_dir: str, tmp_path_factory: pytest.TempPathFactory
+) -> str:
     """The feature table, medians and matrices of the sample tables, also as CSV."""
     folder = str(tmp_path_factory.mktemp("prepared"))
     preprocessing.write_feature_table(spark, small_dir, folder, csv=True)

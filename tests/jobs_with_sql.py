@@ -1,6 +1,8 @@
 """The jobs whose result SQL can state, each with that SQL."""
 
 from touchline.plans import (
+    exploration,
+    exploration_sql,
     features,
     features_sql,
     forecasts,
@@ -70,6 +72,7 @@ JOBS_WITH_SQL = {
     preprocessing.build_model_matrices: preprocessing_sql.MATRIX_VALUES,
     preprocessing.fit_feature_scaler: preprocessing_sql.FEATURE_SCALES,
     preprocessing.standardize_features: preprocessing_sql.STANDARDIZED_VALUES,
+    exploration.feature_drift: exploration_sql.FEATURE_DRIFT,
     forecasts.evaluate_forecasts: forecasts_sql.FORECAST_SCORES,
     forecasts.confusion_matrix: forecasts_sql.CONFUSION_MATRIX,
     forecasts.classification_report: forecasts_sql.CLASSIFICATION_REPORT,
@@ -78,6 +81,8 @@ JOBS_WITH_SQL = {
     forecasts.accuracy_by_league_season: forecasts_sql.ACCURACY_BY_LEAGUE_SEASON,
     forecasts.bookmaker_baseline: forecasts_sql.BOOKMAKER_BASELINE,
     forecasts.select_best_model: forecasts_sql.BEST_MODEL,
+    forecasts.forecast_calibration: forecasts_sql.FORECAST_CALIBRATION,
+    forecasts.forecasts_against_market: forecasts_sql.FORECASTS_AGAINST_MARKET,
     search_logs.rank_search_configs: search_logs_sql.RANKED_CONFIGS,
     search_logs.top_five_search_configs: search_logs_sql.TOP_FIVE_CONFIGS,
     search_logs.export_best_params: search_logs_sql.BEST_PARAMS,

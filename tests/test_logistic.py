@@ -33,13 +33,15 @@ class ExactLogistic:
         for _ in range(15):
             p = self.probabilities(train)
             gradient = C * ((p - truth).T @ x).ravel() + penalised * self.weights.ravel()
-            blocks = [[x.T * p[:, a] * ((a == b) - p[:, b]) @ x for b in range(3)] for a in range(3)]
+            curvature = [[p[:, a] * ((a == b) - p[:, b]) for b in range(3)] for a in range(3)]
+            blocks = [[x.T * cell @ x for cell in row] for row in curvature]
             hessian = C * np.block(blocks) + np.diag(penalised + 1e-9)
             self.weights -= np.linalg.solve(hessian, gradient).reshape(3, -1)
 
     def design(self, rows: pd.DataFrame) -> np.ndarray:
         values, known = rows[FEATURES].astype(float), self.train[NUMERIC]
-        values[NUMERIC] = (values[NUMERIC] - known.mean()) / known.std(ddof=0).where(known.nunique() > 1, 1)
+        spread = known.std(ddof=0).where(known.nunique() > 1, 1)
+        values[NUMERIC] = (values[NUMERIC] - known.mean()) / spread
         return np.column_stack([values.fillna(0), np.ones(len(rows))])
 
     def probabilities(self, rows: pd.DataFrame, weights: np.ndarray | None = None) -> np.ndarray:
@@ -47,7 +49,7 @@ class ExactLogistic:
         return odds / odds.sum(axis=1, keepdims=True)
 
     def objective(self, weights: np.ndarray) -> float:
-        given = self.probabilities(self.train, weights)[np.arange(len(self.train)), self.train.label]
+        given = np.choose(self.train.label, self.probabilities(self.train, weights).T)
         return -self.C * np.log(given).sum() + (weights[:, :-1] ** 2).sum() / 2
 
     def accuracy(self, rows: pd.DataFrame) -> float:
@@ -95,7 +97,8 @@ def test_cross_validation_refits_on_each_leading_part(spark, small_dir, out_dir,
     folds = tuning.cross_validate_logistic(spark, small_dir, out_dir).collect()
 
     train, holdout = exact.train, len(exact.train) // 4
-    assert [row[:3] for row in folds] == [(f, len(train) - (4 - f) * holdout, holdout) for f in (1, 2, 3)]
+    sizes = [(fold, len(train) - (4 - fold) * holdout, holdout) for fold in (1, 2, 3)]
+    assert [row[:3] for row in folds] == sizes
     for row in folds:
         expected = ExactLogistic(train[: row.fit_rows]).accuracy(train[row.fit_rows :][:holdout])
         assert row.accuracy == row.correct_rows / holdout == pytest.approx(expected, abs=0.005)
@@ -114,7 +117,9 @@ def test_the_search_ranks_its_trials_and_saves_the_best(spark, small_dir, out_di
     assert OutcomeModel.load(spark, saved).settings["C"] == best["model__C"]
 
 
-def test_a_saved_model_is_measured_from_its_stored_predictions(spark, small_dir, out_dir, rows, exact):
+def test_a_saved_model_is_measured_from_its_stored_predictions(
+    spark, small_dir, out_dir, rows, exact
+):
     scores = scoring.evaluate_saved_model(spark, small_dir, out_dir).collect()
 
     stored = read_table(spark, out_dir, scoring.PREDICTIONS_TABLE).toArrow().to_pandas()
@@ -126,7 +131,8 @@ def test_a_saved_model_is_measured_from_its_stored_predictions(spark, small_dir,
             for label, p in enumerate(PROBABILITIES)
         ]
         assert row.accuracy == (own.label == own.prediction).mean()
-        assert row.accuracy == pytest.approx(exact.accuracy(rows[rows.split == row.split]), abs=0.005)
+        at_optimum = exact.accuracy(rows[rows.split == row.split])
+        assert row.accuracy == pytest.approx(at_optimum, abs=0.005)
         assert row.macro_auc == pytest.approx(np.mean([np.heaviside(g, 0.5).mean() for g in gaps]))
     assert read_table(spark, out_dir, "report").count() == 3 * 6
 
@@ -134,7 +140,7 @@ def test_a_saved_model_is_measured_from_its_stored_predictions(spark, small_dir,
 def test_unplayed_matches_are_scored_as_they_would_be_among_all_rows(spark, small_dir, out_dir):
     predictions = scoring.score_unplayed_matches(spark, small_dir, out_dir)
 
-    gaps = " + ".join(f"(f.{column} IS NULL)::INT" for rule in FILL_RULES for column in rule.columns)
+    gaps = " + ".join(f"(f.{name} IS NULL)::INT" for rule in FILL_RULES for name in rule.columns)
     unplayed = run_sql(
         f"""SELECT id, match_api_id, match_date, {gaps} AS imputed_count
             FROM ({features_sql.FEATURE_ROWS}) f JOIN league_matches USING (id)
@@ -151,7 +157,8 @@ def test_unplayed_matches_are_scored_as_they_would_be_among_all_rows(spark, smal
 
 
 def test_the_backtest_fits_on_earlier_seasons_only(spark, small_dir, out_dir, rows, exact):
-    seasons = {row.season: row for row in training.season_backtest(spark, small_dir, out_dir).collect()}
+    backtest = training.season_backtest(spark, small_dir, out_dir)
+    seasons = {row.season: row for row in backtest.collect()}
 
     sizes = dict(read_table(spark, out_dir, FEATURE_TABLE).groupBy("season").count().collect())
     assert list(seasons) == list(training.MODELLED_SEASONS[1:])
@@ -161,7 +168,8 @@ def test_the_backtest_fits_on_earlier_seasons_only(spark, small_dir, out_dir, ro
 
     val = rows[rows.split == "val"]
     assert seasons["2014/2015"].accuracy == pytest.approx(exact.accuracy(val), abs=0.005)
-    assert seasons["2014/2015"].baseline_accuracy == (val.label == exact.train.label.mode()[0]).mean()
+    commonest = exact.train.label.mode()[0]
+    assert seasons["2014/2015"].baseline_accuracy == (val.label == commonest).mean()
 
 
 @pytest.mark.parametrize("labels", [[1], [0, 0, 0], [0, 1, 0, 1, 1]], ids=str)

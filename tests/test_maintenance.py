@@ -21,7 +21,7 @@ def test_updates_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_pa
     assert_same_rows(table.read(), run_sql(maintenance_sql.UPSERTED_MATCHES, awkward_dir))
 
 
-def test_a_refresh_leaves_the_new_form_and_a_second_one_changes_nothing(spark, awkward_dir, tmp_path):
+def test_a_refresh_leaves_the_new_form_and_a_second_changes_nothing(spark, awkward_dir, tmp_path):
     new_form = run_sql(form_in(f"({maintenance_sql.UPSERTED_MATCHES})"), awkward_dir)
 
     first, second = (

@@ -16,8 +16,13 @@ from touchline.sources.tables import read_table
 
 SCHEMA = "id int, g string, x double, empty double, y double"
 RULES = (FillRule(("x", "empty"), "_missing", ("g",)), FillRule(("y",), "_missing"))
-TRAIN = [(1, "a", 1.0, None, 0.0), (2, "a", 2.0, None, 3.0), (3, "b", None, None, None), (4, None, 9.0, None, 4.0)]
-LATER = [(number, group, None, None, None) for number, group in enumerate(["a", "b", "unseen", None])]
+TRAIN = [
+    (1, "a", 1.0, None, 0.0),
+    (2, "a", 2.0, None, 3.0),
+    (3, "b", None, None, None),
+    (4, None, 9.0, None, 4.0),
+]
+LATER = [(n, group, None, None, None) for n, group in enumerate(["a", "b", "unseen", None])]
 
 
 def test_gaps_take_the_group_median_then_the_overall_one(spark, tmp_path):
@@ -41,11 +46,13 @@ def test_gaps_take_the_group_median_then_the_overall_one(spark, tmp_path):
 
 def test_the_scaler_leaves_flags_and_ordinals_and_divides_a_constant_by_one(spark, tmp_path):
     schema = "stage int, x_missing int, x double, constant double, empty double"
-    train = frame(spark, schema, [(3, 0, 1.0, 0.5, None), (5, 1, 5.0, 0.5, None), (7, 1, None, 0.5, None)])
+    rows = [(3, 0, 1.0, 0.5, None), (5, 1, 5.0, 0.5, None), (7, 1, None, 0.5, None)]
+    train = frame(spark, schema, rows)
+    later = frame(spark, schema, [(9, 1, 7.0, 2.5, 1.0), (1, 0, None, 0.5, None)])
     FeatureScaler(train.columns).fit(train).save(spark, f"{tmp_path}/scaler.json")
 
     scaler = FeatureScalerModel.load(spark, f"{tmp_path}/scaler.json")
-    scaled = scaler.transform(frame(spark, schema, [(9, 1, 7.0, 2.5, 1.0), (1, 0, None, 0.5, None)]))
+    scaled = scaler.transform(later)
 
     assert scaled.columns == ["x", "constant", "empty", "x_missing", "stage"]
     assert scaled.collect() == [(2.0, 2.0, None, 1, 9), (None, 0.0, None, 0, 1)]
@@ -57,7 +64,8 @@ def test_imputer_and_scaler_compose_as_mllib_stages(spark):
 
     fitted = Pipeline(stages=[MedianImputer(*RULES), FeatureScaler(["x", "x_missing"])]).fit(train)
 
-    assert fitted.transform(train).agg(F.avg("x"), F.stddev_pop("x")).first() == pytest.approx((0, 1))
+    moments = fitted.transform(train).agg(F.avg("x"), F.stddev_pop("x"))
+    assert moments.first() == pytest.approx((0, 1))
 
 
 def test_the_stored_feature_table(spark, small_dir, prepared_dir):
@@ -73,7 +81,8 @@ def test_the_stored_feature_table(spark, small_dir, prepared_dir):
 def test_each_split_is_offered_as_csv(spark, prepared_dir, matrices, split):
     rows = preprocessing.split_rows(matrices, split)
 
-    for kind, own in (("features", rows.drop("label", "split")), ("labels", rows.select("id", "label"))):
+    offered = {"features": rows.drop("label", "split"), "labels": rows.select("id", "label")}
+    for kind, own in offered.items():
         assert_same_rows(read_csv(spark, prepared_dir, f"{split}_{kind}.csv", own.schema), own)
 
 
@@ -91,7 +100,8 @@ def test_matrices_fail_on_an_unknown_outcome_or_an_absent_column(spark, prepared
 def test_the_exploration_describes_the_training_split(spark, small_dir, matrices, out_dir):
     train = preprocessing.split_rows(matrices, "train").toArrow().to_pandas()
 
-    summary = {r.feature_name: r for r in exploration.explore_training_set(spark, small_dir, out_dir).collect()}
+    explored = exploration.explore_training_set(spark, small_dir, out_dir)
+    summary = {row.feature_name: row for row in explored.collect()}
 
     assert len(summary) == 145 + 3
     assert summary["is_draw"].mean == pytest.approx((train.label == 1).mean())

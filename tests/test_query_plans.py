@@ -71,7 +71,8 @@ def test_top_rows_are_limited_before_the_shuffle(spark, tiny_dir, plan_of):
 
 
 @pytest.mark.parametrize(
-    "job", [tactics.previous_season_tactics, lineups.lineup_demographics, forecasts.confusion_matrix]
+    "job",
+    [tactics.previous_season_tactics, lineups.lineup_demographics, forecasts.confusion_matrix],
 )
 def test_tables_that_grow_are_never_forced_into_a_broadcast(spark, tiny_dir, plan_of, job):
     assert "BroadcastExchange" not in operators(plan_of(job(spark, tiny_dir)))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, session_settings, tuples, write_tables
 from touchline.plans import features, player_files, raw_tables, search_logs
-from touchline.sources.csv_files import read_csv, write_csv
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.schemas import SCHEMAS, SOURCE_TABLES, TEXT, TIME
 from touchline.sources.storage import shared_folder
@@ -31,7 +30,7 @@ def test_export_lists_the_source_and_skips_excluded_tables(spark, tmp_path):
     source = write_tables(tmp_path / "source", countries=[{"id": 1}], teams=[], leagues=[])
     store_table(frame(spark, "undeclared int", [(1,)]), source, "notes")
 
-    exported = raw_tables.export_tables(spark, source, f"{tmp_path}/new/folder", exclude={"leagues"})
+    exported = raw_tables.export_tables(spark, source, f"{tmp_path}/a/b", exclude={"leagues"})
 
     assert {name: rows.count() for name, rows in exported.items()} == {
         "countries": 1,
@@ -64,14 +63,15 @@ def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, content):
         raw_tables.load_tables(spark, str(tmp_path), f"{tmp_path}/out", ["countries"])
 
 
-def test_csv_types_can_be_inferred(spark, tmp_path):
-    write_csv(frame(spark, "a long, b double, c string", [(2**40, 0.5, "x")]), str(tmp_path), "t")
+def test_inferred_types_are_compared_with_the_declared_ones(spark, awkward_dir):
+    rows = raw_tables.infer_export_schemas(spark, awkward_dir).collect()
 
-    assert read_csv(spark, str(tmp_path), "t").dtypes == [
-        ("a", "bigint"),
-        ("b", "double"),
-        ("c", "string"),
-    ]
+    matches = {row.column_name: row[2:] for row in rows if row.table_name == "league_matches"}
+    assert len(rows) == sum(len(SCHEMAS[name]) for name in SOURCE_TABLES)
+    assert matches["match_api_id"] == ("bigint", "bigint", True)
+    assert matches["league_id"] == ("bigint", "int", False)
+    assert matches["vch"] == ("double", "double", True)
+    assert matches["vcd"] == ("double", "string", False)
 
 
 def test_the_feature_table_fails_if_a_column_to_drop_is_absent(spark, tiny_dir, tmp_path):
@@ -139,7 +139,8 @@ def test_a_keyed_table_ignores_a_replay_and_survives_a_failed_write(spark, tmp_p
     assert table.upsert(old, version=0)
     assert not table.upsert(new, version=0)
     with pytest.raises(Exception, match="stopped halfway"):
-        table.upsert(new.repartition(2).withColumn("v", F.raise_error("stopped halfway").cast("int")))
+        failure = F.raise_error("stopped halfway").cast("int")
+        table.upsert(new.repartition(2).withColumn("v", failure))
     assert table.read().collect() == [(1, 10)]
 
     table.upsert(new)

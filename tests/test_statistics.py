@@ -75,7 +75,8 @@ def test_exact_auc_counts_pairs(spark):
     for label, auc in result:
         positives = [row[3 + label] for row in rows if row[1] == label]
         negatives = [row[3 + label] for row in rows if row[1] != label]
-        assert auc == pytest.approx(np.mean([(p > n) + (p == n) / 2 for p in positives for n in negatives]))
+        pairs = [(p > n) + (p == n) / 2 for p in positives for n in negatives]
+        assert auc == pytest.approx(np.mean(pairs))
 
 
 def test_binned_auc_keeps_its_bound_when_scores_crowd_or_tie(spark):
@@ -115,7 +116,8 @@ def source_dir(request, data_dir, awkward_dir):
 def test_approximate_auc(spark, source_dir):
     exact = run_sql(forecasts_sql.AUC_ONE_VS_REST, source_dir).to_pylist()
 
-    estimates = {row[:4]: row.approx_auc for row in forecasts.approx_auc(spark, source_dir).collect()}
+    rows = forecasts.approx_auc(spark, source_dir).collect()
+    estimates = {row[:4]: row.approx_auc for row in rows}
 
     assert estimates == pytest.approx({tuple(r.values())[:4]: r["auc"] for r in exact}, abs=0.005)
 

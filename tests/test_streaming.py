@@ -53,7 +53,8 @@ def forget_last_commit(out_dir: Path) -> None:
 def run_in_three_batches(spark, job, source_dir: str, folder: Path):
     """Deliver two files, lose the last commit, deliver a third, and start the job again."""
     name = f"{FEEDS[job]}.parquet"
-    feed = shutil.copytree(source_dir, folder / "source", ignore=shutil.ignore_patterns(name)) / name
+    source = shutil.copytree(source_dir, folder / "source", ignore=shutil.ignore_patterns(name))
+    feed = source / name
     feed.mkdir()
     *early, late = shuffled_parts(pq.read_table(Path(source_dir, name)), 3)
     for number, part in enumerate(early):
@@ -84,7 +85,8 @@ def test_each_ingested_line_is_stored_once(spark, awkward_dir, tmp_path):
 
 def test_streamed_scores_equal_those_of_one_batch(spark, prepared_dir, matrices, tmp_path):
     table = f"{FEATURE_TABLE}.parquet"
-    fitted = shutil.copytree(prepared_dir, tmp_path / "fitted", ignore=shutil.ignore_patterns(table))
+    fitted = tmp_path / "fitted"
+    shutil.copytree(prepared_dir, fitted, ignore=shutil.ignore_patterns(table))
     training.fit_and_save(matrices, LOGISTIC, str(fitted))
     mark_complete(spark, str(fitted))
     (fitted / table).mkdir()

@@ -53,7 +53,7 @@ def all_trees(model: OutcomeModel) -> list:
     ],
     ids=["forest", "boosting", "early stopping"],
 )
-def test_a_model_learns_the_rule_and_predicts_the_same_after_loading(spark, train, tmp_path, settings):
+def test_a_model_learns_the_rule_and_predicts_alike_after_loading(spark, train, tmp_path, settings):
     unseen = puzzle(spark, 2000, scrambled_share=0)
 
     model = fit_model(train, settings, tree_examples(puzzle(spark, 1000), FEATURES))
@@ -88,7 +88,8 @@ def test_class_weights_even_out_the_outcomes_of_a_forest_that_cannot_split(train
     stumps = ForestSettings(n_estimators=50, min_samples_split=2 * train.row_count)
 
     def probabilities(settings: ForestSettings) -> tuple:
-        (only,) = fit_model(train, settings).classify(train.vectors).select(*PROBABILITIES).distinct().collect()
+        scored = fit_model(train, settings).classify(train.vectors)
+        (only,) = scored.select(*PROBABILITIES).distinct().collect()
         return only
 
     shares = [count / train.row_count for count in train.label_counts.values()]
@@ -135,8 +136,10 @@ def test_draws_repeat_with_their_seed_and_stay_in_range(family):
     for params in draws:
         family.settings(**params)
         for name, choices in family.space.items():
-            value = params[name]
-            assert choices.low <= value <= choices.high if isinstance(choices, Between) else value in choices
+            if isinstance(choices, Between):
+                assert choices.low <= params[name] <= choices.high
+            else:
+                assert params[name] in choices
 
 
 @pytest.mark.parametrize(
@@ -156,7 +159,8 @@ def test_a_job_predicts_the_held_out_seasons_with_the_given_settings(
 
     identity = ["id", "split", "label"]
     probabilities = np.column_stack([predictions[name] for name in PROBABILITIES])
-    assert_same_rows(predictions.select(identity), matrices.where("split <> 'train'").select(identity))
+    held_out = matrices.where("split <> 'train'")
+    assert_same_rows(predictions.select(identity), held_out.select(identity))
     assert probabilities.min() >= 0
     np.testing.assert_allclose(probabilities.sum(axis=1), 1)
     np.testing.assert_array_equal(predictions["prediction"], probabilities.argmax(axis=1))

@@ -121,7 +121,8 @@ def test_values_as_of(spark, any_slicing):
 
 
 def a_third_on_one_key_and_day(spark):
-    return spark.range(300_000).selectExpr("id", "IF(id < 100000, -1, id DIV 10) AS key", "0 AS day")
+    key = "IF(id < 100000, -1, id DIV 10) AS key"
+    return spark.range(300_000).selectExpr("id", key, "0 AS day")
 
 
 def test_a_hot_key_is_cut_into_slices_of_about_the_set_size(spark):
@@ -150,8 +151,9 @@ def test_a_table_without_a_hot_key_is_left_alone(spark):
 
 def test_a_row_leads_in_to_every_part_that_begins_within_reach(spark):
     rows = [("x", part, at) for at, part in enumerate([1, 1, 1, 4, 9, 9, 9, 10])]
+    df = frame(spark, "key string, part int, at int", rows)
 
-    lead_ins = lead_in_rows(frame(spark, "key string, part int, at int", rows), ["key"], "part", ["at"], 2)
+    lead_ins = lead_in_rows(df, ["key"], "part", ["at"], 2)
 
     assert tuples(lead_ins, "part", "at") == [(4, 1), (4, 2), (9, 2), (9, 3), (10, 5), (10, 6)]
 

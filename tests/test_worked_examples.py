@@ -10,7 +10,15 @@ from touchline.functions.numeric import row_mean
 from touchline.functions.seasons import age_in_years, previous_season, season_of
 from touchline.ml.folds import fold_membership
 from touchline.ml.weights import balanced_weights
-from touchline.plans import forecasts, form, lineups, player_files, quality, season_progress, tactics
+from touchline.plans import (
+    forecasts,
+    form,
+    lineups,
+    player_files,
+    quality,
+    season_progress,
+    tactics,
+)
 from touchline.sources.schemas import SCHEMAS, SOURCE_TABLES
 
 
@@ -70,7 +78,11 @@ def test_a_match_sees_that_days_snapshot_and_older_values_for_its_gaps(spark):
     )
 
     shown = ("match_api_id", "away_avg_potential", "away_avg_curve", "home_avg_curve")
-    assert tuples(averages, *shown) == [(-1, None, None, None), (4, 50, 40, None), (5, 61, 40, None)]
+    assert tuples(averages, *shown) == [
+        (-1, None, None, None),
+        (4, 50, 40, None),
+        (5, 61, 40, None),
+    ]
 
 
 def test_slot_columns_and_features_that_are_absent_are_skipped(spark):
@@ -110,14 +122,14 @@ def test_previous_season_needs_two_four_digit_years(spark):
 
 
 def test_age_rounds_down_twice_also_below_zero(spark):
-    gaps = [timedelta(365), timedelta(365, -1), timedelta(0, -1), timedelta(-365), timedelta(-365, -1)]
+    year, second = timedelta(days=365), timedelta(seconds=1)
+    gaps = [year, year - second, -second, -year, -year - second]
     rows = [(day(0) - gap, day(0)) for gap in gaps] + [(None, day(0))]
-
     times = frame(spark, "born timestamp_ntz, at timestamp_ntz", rows)
 
-    assert [row[0] for row in times.select(age_in_years("born", "at")).collect()] == [
-        1, 0, -1, -1, -2, None,
-    ]
+    ages = times.select(age_in_years("born", "at")).collect()
+
+    assert [age for (age,) in ages] == [1, 0, -1, -1, -2, None]
     assert times.select(season_of("at")).first()[0] == "2012/2013"
 
 
@@ -129,8 +141,9 @@ def test_row_mean_skips_nulls(spark):
 
 def test_tied_stages_share_their_average_rank(spark):
     rows = [(1, "s", stage) for stage in (1, 1, 2, 4)] + [(2, "s", 0)]
+    matches = frame(spark, "league_id long, season string, stage int", rows)
 
-    stages = season_progress.stage_progress(frame(spark, "league_id long, season string, stage int", rows))
+    stages = season_progress.stage_progress(matches)
 
     assert tuples(stages, "league_id", "stage", "pct_stage", "match_importance") == [
         (1, 1, 1.5 / 4, 0.25),
@@ -152,7 +165,8 @@ def test_phases_fail_clearly_when_edges_coincide(spark, tmp_path, job, stages):
 def test_the_first_fold_takes_the_rows_that_do_not_divide(spark):
     membership = fold_membership(spark.range(10, 17))
 
-    assert tuples(membership.where("fold_role = 'holdout'"), "fold", "id") == [(1, 14), (2, 15), (3, 16)]
+    held_out = membership.where("fold_role = 'holdout'")
+    assert tuples(held_out, "fold", "id") == [(1, 14), (2, 15), (3, 16)]
     assert tuples(membership.groupBy("fold").count(), "fold", "count") == [(1, 5), (2, 6), (3, 7)]
     with pytest.raises(ValueError, match="at least 4 rows"):
         fold_membership(spark.range(3))
@@ -206,6 +220,7 @@ def test_previews_of_long_short_and_empty_tables(spark, tmp_path):
 def test_no_model_can_be_selected_without_validation_forecasts(spark, tmp_path):
     matches = [{**fixtures((1, 2, 1, 0))[0], "season": "2015/2016"}]
     logged = [{"forecast_id": 1, "model_name": "forest", "match_api_id": 1, "pick": 2}]
+    source = write_tables(tmp_path, league_matches=matches, forecasts=logged)
 
     with pytest.raises(ValueError, match="validation season"):
-        forecasts.select_best_model(spark, write_tables(tmp_path, league_matches=matches, forecasts=logged))
+        forecasts.select_best_model(spark, source)

@@ -6,6 +6,7 @@ MLlib's cross-validator trains on all other folds, later ones included, so it ca
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.operators.windows import number_table
 
@@ -35,7 +36,7 @@ class Fold(NamedTuple):
 
 
 def cut_folds(rows: DataFrame) -> tuple[DataFrame, list[Fold]]:
-    """Number the rows by ``id`` and cut three folds with equal holdouts that end at the last row."""
+    """Number the rows by ``id`` and cut three folds whose equal holdouts end at the last row."""
     numbered, total = number_table(rows, "id", ROW_NO)
     parts = len(FOLDS) + 1
     holdout = total // parts
@@ -51,5 +52,6 @@ def fold_membership(rows: DataFrame) -> DataFrame:
     return (
         numbered.selectExpr("*", f"stack({len(folds)}, {bounds}) AS (fold, fit_rows, last_row)")
         .where(f"{ROW_NO} <= last_row")
-        .selectExpr("fold", "id", ROW_NO, f"IF({ROW_NO} <= fit_rows, 'fit', 'holdout') AS fold_role")
+        .withColumn("fold_role", F.expr(f"IF({ROW_NO} <= fit_rows, 'fit', 'holdout')"))
+        .select("fold", "id", ROW_NO, "fold_role")
     )

@@ -27,4 +27,5 @@ def balanced_weights(counts: Mapping[int, int]) -> dict[int, float]:
 
 def by_label(values: Mapping[int, float]) -> Column:
     """The value that belongs to each row's ``label``."""
-    return F.expr(f"array({', '.join(double_literal(values.get(at)) for at in LABELS)})[int(label)]")
+    in_label_order = ", ".join(double_literal(values.get(label)) for label in LABELS)
+    return F.expr(f"array({in_label_order})[int(label)]")

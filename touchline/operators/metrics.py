@@ -130,29 +130,38 @@ def label_report(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate_to_rows(scored, keys, per_label + overall).where("_shown").drop("_shown")
 
 
+def one_against_rest(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Three rows per row: each ``label``, the ``score`` it got, and whether it ``is_positive``."""
+    kept = [quoted(key) for key in keys]
+    return scored.selectExpr(
+        *kept, "label AS _truth", f"posexplode(array({name_list(PROBABILITIES)})) AS (label, score)"
+    ).selectExpr(*kept, "label", "score", "label = _truth AS is_positive")
+
+
 def exact_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``positives``, ``negatives`` and the one-against-rest ``auc`` per key and ``label``.
 
     The AUC is the share of positive-negative pairs that are ranked rightly, ties counting half,
     and null without a pair. It comes from counts per distinct score; no pair is ever formed.
     """
-    return _auc_of_scores(_one_against_rest(scored, keys), [*keys, "label"])
+    return _auc_of_scores(one_against_rest(scored, keys), [*keys, "label"])
 
 
 def binned_auc(scored: DataFrame, keys: Sequence[str], bins: int = AUC_BINS) -> DataFrame:
     """Like ``exact_auc``, but shuffling only a few hundred counts per key and label.
 
     The edges are sketched quantiles of the positives' scores, and a score equal to an edge gets
-    a bin of its own. Only pairs strictly between the same two edges are misjudged, each by a
+    a bin of its own. Only pairs strictly between the same two edges are miscounted, each by a
     half, so the error is below ``1 / (2 * bins) + 1 / SKETCH_ACCURACY`` for any distribution:
     0.004 by default.
     """
     groups = [*keys, "label"]
-    scores = _one_against_rest(scored, keys)
+    scores = one_against_rest(scored, keys)
     levels = ", ".join(double_literal(step / bins) for step in range(1, bins))
     sketch = f"approx_percentile(score, array({levels}), {SKETCH_ACCURACY}) AS _edges"
     edges = scores.where("is_positive").groupBy(*groups).agg(F.expr(sketch))
-    placed = with_edges_reached(scores.join(edges, groups, "left"), "score", "_edges", bins - 1, "_at")
+    beside_edges = scores.join(edges, groups, "left")
+    placed = with_edges_reached(beside_edges, "score", "_edges", bins - 1, "_at")
     binned = placed.withColumn("score", F.expr("2 * _at - int(get(_edges, _at - 1) <=> score)"))
     return _auc_of_scores(binned, groups)
 
@@ -169,13 +178,6 @@ def summary_scores(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.join(exact_auc(scored, keys).groupBy(*keys).agg(macro_auc), list(keys))
 
 
-def _one_against_rest(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    kept = [quoted(key) for key in keys]
-    return scored.selectExpr(
-        *kept, "label AS _truth", f"posexplode(array({name_list(PROBABILITIES)})) AS (label, score)"
-    ).selectExpr(*kept, "label", "score", "label = _truth AS is_positive")
-
-
 def _auc_of_scores(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     counts = scores.groupBy(*groups, "score").agg(
         F.expr("count_if(is_positive) AS _positives"),

@@ -72,7 +72,7 @@ def preview(df: DataFrame, key: str, count: int) -> DataFrame:
         for row_no, (value,) in enumerate(sorted(ordered.take(count)), 1)
     ]
     place_type = "array<struct<edge: string, row_no: int, _key: bigint>>"
-    place_array = ", ".join(f"struct('{edge}', {row_no}, {value}L)" for edge, row_no, value in places)
+    place_array = ", ".join("struct('{}', {}, {}L)".format(*place) for place in places)
     return (
         df.where(F.col(key).isin([value for _, _, value in places]))
         .selectExpr(

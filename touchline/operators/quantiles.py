@@ -29,7 +29,8 @@ def quantiles_from_counts(
     null value with no occurrences keeps a key that has no values in the result.
     """
     groups = list(keys) or ["_all"]
-    counts = materialize(counts.withColumn("_all", F.lit(0)).select(*groups, "value", "occurrences"))
+    counts = counts.withColumn("_all", F.lit(0))
+    counts = materialize(counts.select(*groups, "value", "occurrences"))
     reached = running_total(counts, groups, ["value"], "occurrences", "_reached", "value_count")
 
     def interpolated(q: float) -> str:

@@ -119,7 +119,7 @@ class RawTables(NamedTuple):
 def team_features(matches: DataFrame, tactics: DataFrame) -> DataFrame:
     """The matches with complete form, with every feature that does not depend on a line-up.
 
-    Form is judged over all matches; head-to-head records and season progress then see only the
+    Form is measured over all matches; head-to-head records and season progress then see only the
     kept ones. Several steps read those, so they are materialized, without the bulky columns.
     """
     form = complete_form(matches).select("match_api_id", *per_side(FORM_MEASURES))

@@ -1,4 +1,4 @@
-"""Judging logged forecasts, and the bookmakers, against the results that came in."""
+"""Scoring logged forecasts, and the bookmakers, against the results that came in."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +39,10 @@ def has_probabilities() -> Column:
     return F.expr(" AND ".join(f"{probability} IS NOT NULL" for probability in PROBABILITIES))
 
 
-def judged_forecasts(
+def settled_forecasts(
     forecasts: DataFrame, matches: DataFrame, picks: bool = False, probabilities: bool = False
 ) -> DataFrame:
-    """The forecasts that can be judged on their picks, probabilities or both, with the truth.
+    """The forecasts that can be scored on their picks, probabilities or both, with the truth.
 
     A row that was delivered twice counts once; a match scored again under a new id counts again.
     """
@@ -56,44 +56,44 @@ def judged_forecasts(
     return forecasts.selectExpr(*columns).distinct().join(played_matches(matches), "match_api_id")
 
 
-def _judged(spark: SparkSession, source_dir: str, **needs: bool) -> DataFrame:
+def _settled(spark: SparkSession, source_dir: str, **needs: bool) -> DataFrame:
     forecasts = read_table(spark, source_dir, "forecasts")
-    return judged_forecasts(forecasts, read_table(spark, source_dir, "league_matches"), **needs)
+    return settled_forecasts(forecasts, read_table(spark, source_dir, "league_matches"), **needs)
 
 
 def evaluate_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each model's accuracy, macro F1 and macro AUC, all over the same complete forecasts."""
-    judged = _judged(spark, source_dir, picks=True, probabilities=True)
-    scored = materialize(judged.select(*MODEL, "label", "prediction", *PROBABILITIES))
+    settled = _settled(spark, source_dir, picks=True, probabilities=True)
+    scored = materialize(settled.select(*MODEL, "label", "prediction", *PROBABILITIES))
     return metrics.summary_scores(scored, MODEL).withColumnRenamed("row_count", "forecast_count")
 
 
 def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each model's picks counted against the true outcomes, empty cells included."""
-    cells = metrics.confusion_counts(_judged(spark, source_dir, picks=True), MODEL)
+    cells = metrics.confusion_counts(_settled(spark, source_dir, picks=True), MODEL)
     return cells.toDF(*MODEL, "true_label", "pick", "forecast_count")
 
 
 def classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each model's precision, recall and F1 per outcome, with their averages and its accuracy."""
-    return metrics.label_report(_judged(spark, source_dir, picks=True), MODEL)
+    return metrics.label_report(_settled(spark, source_dir, picks=True), MODEL)
 
 
 def auc_one_vs_rest(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well each model's probabilities rank each outcome against the other two, exactly."""
-    return metrics.exact_auc(_judged(spark, source_dir, probabilities=True), MODEL)
+    return metrics.exact_auc(_settled(spark, source_dir, probabilities=True), MODEL)
 
 
 def approx_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same AUC within 0.004, for logs with too many distinct probabilities to sort."""
-    estimates = metrics.binned_auc(_judged(spark, source_dir, probabilities=True), MODEL)
+    estimates = metrics.binned_auc(_settled(spark, source_dir, probabilities=True), MODEL)
     return estimates.withColumnRenamed("auc", "approx_auc")
 
 
 def multiclass_log_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each model's log loss per season, which punishes confident mistakes."""
     return (
-        _judged(spark, source_dir, probabilities=True)
+        _settled(spark, source_dir, probabilities=True)
         .groupBy(*MODEL, "season")
         .agg(F.count("*").alias("forecast_count"), metrics.log_loss().alias("log_loss"))
     )
@@ -109,7 +109,7 @@ def accuracy_by_league_season(spark: SparkSession, source_dir: str) -> DataFrame
     leagues = read_table(spark, source_dir, "leagues").withColumnRenamed("id", "league_id")
     countries = read_table(spark, source_dir, "countries").withColumnRenamed("id", "country_id")
     return (
-        _judged(spark, source_dir, picks=True)
+        _settled(spark, source_dir, picks=True)
         .groupBy(*MODEL, "league_id", "season")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .join(leagues, "league_id", "left")
@@ -126,7 +126,7 @@ def select_best_model(spark: SparkSession, source_dir: str) -> DataFrame:
     in_val, in_test = in_splits("val"), in_splits("test")
     is_right = (F.col("label") == F.col("prediction")).cast("int")
     scores = materialize(
-        _judged(spark, source_dir, picks=True)
+        _settled(spark, source_dir, picks=True)
         .where(in_splits("val", "test"))
         .groupBy(*MODEL)
         .agg(
@@ -174,3 +174,53 @@ def bookmaker_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
             metrics.macro_f1().alias("macro_f1"),
         )
     )
+
+
+def forecast_calibration(spark: SparkSession, source_dir: str, bands: int = 10) -> DataFrame:
+    """How often an outcome came true, beside the probability that each model gave it.
+
+    There is one row per model, outcome and band of probability, counted from 1. Accuracy and AUC
+    only see the order of a model's probabilities; this shows whether they can be taken literally.
+    """
+    band = f"least(greatest(int(floor(probability * {bands})) + 1, 1), {bands})"
+    return (
+        metrics.one_against_rest(_settled(spark, source_dir, probabilities=True), MODEL)
+        .withColumnRenamed("score", "probability")
+        .groupBy(*MODEL, "label", F.expr(band).alias("band"))
+        .agg(
+            F.count("*").alias("forecast_count"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg(F.col("is_positive").cast("int")).alias("observed_share"),
+        )
+    )
+
+
+def forecasts_against_market(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model's log loss per season beside the bookmakers' on the very same matches.
+
+    The market's probabilities are the inverse odds, summed over the kept bookmakers that price a
+    match in full and scaled to sum to 1. A positive ``edge`` means that the model did better.
+    """
+    matches = read_table(spark, source_dir, "league_matches")
+    implied = ", ".join(_summed_inverse_odds(result) for result in "adh")
+    market = matches.selectExpr("match_api_id", f"array({implied}) AS implied")
+    market_loss = "-ln(implied[label] / (implied[0] + implied[1] + implied[2]))"
+    return (
+        settled_forecasts(read_table(spark, source_dir, "forecasts"), matches, probabilities=True)
+        .join(market.where("implied[0] > 0"), "match_api_id")
+        .groupBy(*MODEL, "season")
+        .agg(
+            F.count("*").alias("forecast_count"),
+            metrics.log_loss().alias("log_loss"),
+            F.avg(F.expr(market_loss)).alias("market_log_loss"),
+        )
+        .withColumn("edge", F.col("market_log_loss") - F.col("log_loss"))
+    )
+
+
+def _summed_inverse_odds(result: str) -> str:
+    def inverse(bookmaker: str) -> str:
+        priced_in_full = " AND ".join(f"{odds} > 0" for odds in odds_of(bookmaker))
+        return f"IF({priced_in_full}, try_divide(1, {bookmaker}{result}), 0D)"
+
+    return " + ".join(map(inverse, KEPT_BOOKMAKERS))

@@ -10,14 +10,14 @@ _HAS_PICK = "pick IN (0, 1, 2)"
 _HAS_PROBABILITIES = "p_loss + p_draw + p_win IS NOT NULL"
 
 
-def _judged(condition: str) -> str:
+def _settled(condition: str) -> str:
     return f"""(SELECT f.*, league_id, season, truth FROM (SELECT DISTINCT * FROM forecasts) f
                 JOIN {_PLAYED} USING (match_api_id) WHERE {condition})"""
 
 
-JUDGED_PICKS = _judged(_HAS_PICK)
-_JUDGED_PROBABILITIES = _judged(_HAS_PROBABILITIES)
-_JUDGED_IN_FULL = _judged(f"{_HAS_PICK} AND {_HAS_PROBABILITIES}")
+SETTLED_PICKS = _settled(_HAS_PICK)
+_SETTLED_PROBABILITIES = _settled(_HAS_PROBABILITIES)
+_SETTLED_IN_FULL = _settled(f"{_HAS_PICK} AND {_HAS_PROBABILITIES}")
 
 
 def _per_label(rows: str, keys: str) -> str:
@@ -53,22 +53,22 @@ def _auc(rows: str) -> str:
 FORECAST_SCORES = f"""
 SELECT *
 FROM (SELECT model_name, count(*) AS forecast_count, avg((pick = truth)::INT) AS accuracy
-      FROM {_JUDGED_IN_FULL} GROUP BY ALL)
+      FROM {_SETTLED_IN_FULL} GROUP BY ALL)
 JOIN (SELECT model_name, avg(f1_score) AS macro_f1
-      FROM {_per_label(_JUDGED_IN_FULL, "model_name")} GROUP BY ALL) USING (model_name)
+      FROM {_per_label(_SETTLED_IN_FULL, "model_name")} GROUP BY ALL) USING (model_name)
 JOIN (SELECT model_name, CASE WHEN min(positives) > 0 THEN avg(auc) END AS macro_auc
-      FROM ({_auc(_JUDGED_IN_FULL)}) GROUP BY ALL) USING (model_name)
+      FROM ({_auc(_SETTLED_IN_FULL)}) GROUP BY ALL) USING (model_name)
 """
 
 CONFUSION_MATRIX = f"""
 SELECT model_name, (cell // 3)::INT AS true_label, mod(cell, 3)::INT AS pick,
        count(*) FILTER (cell = own_cell) AS forecast_count
-FROM (SELECT model_name, 3 * truth + pick AS own_cell, unnest(range(9)) AS cell FROM {JUDGED_PICKS})
+FROM (SELECT model_name, 3 * truth + pick AS own_cell, unnest(range(9)) AS cell FROM {SETTLED_PICKS})
 GROUP BY model_name, cell
 """
 
 CLASSIFICATION_REPORT = f"""
-WITH scores AS {_per_label(JUDGED_PICKS, "model_name")}
+WITH scores AS {_per_label(SETTLED_PICKS, "model_name")}
 SELECT model_name, ['Loss', 'Draw', 'Win'][label + 1] AS report_line, precision_score,
        recall_score, f1_score, support
 FROM scores
@@ -86,19 +86,20 @@ SELECT model_name, 'accuracy', NULL, NULL, sum(hits) / sum(support), sum(support
 FROM scores GROUP BY model_name
 """
 
-AUC_ONE_VS_REST = _auc(_JUDGED_PROBABILITIES)
+AUC_ONE_VS_REST = _auc(_SETTLED_PROBABILITIES)
+
+_LOG_LOSS = "avg(-ln(least(greatest([p_loss, p_draw, p_win][truth + 1], 1e-15), 1)))"
 
 MULTICLASS_LOG_LOSS = f"""
-SELECT model_name, season, count(*) AS forecast_count,
-       avg(-ln(least(greatest([p_loss, p_draw, p_win][truth + 1], 1e-15), 1))) AS log_loss
-FROM {_JUDGED_PROBABILITIES}
+SELECT model_name, season, count(*) AS forecast_count, {_LOG_LOSS} AS log_loss
+FROM {_SETTLED_PROBABILITIES}
 GROUP BY model_name, season
 """
 
 ACCURACY_BY_LEAGUE_SEASON = f"""
 SELECT model_name, league_id, season, league_name, country_name, count(*) AS forecast_count,
        avg((pick = truth)::INT) AS accuracy, avg((truth = 2)::INT) AS home_win_share
-FROM {JUDGED_PICKS}
+FROM {SETTLED_PICKS}
 LEFT JOIN leagues ON leagues.id = league_id
 LEFT JOIN countries ON countries.id = leagues.country_id
 GROUP BY ALL
@@ -115,7 +116,7 @@ FROM (
                avg((pick = truth)::INT) FILTER (season = '2014/2015') AS val_accuracy,
                count(*) FILTER (season = '2015/2016') AS test_count,
                avg((pick = truth)::INT) FILTER (season = '2015/2016') AS test_accuracy
-        FROM {JUDGED_PICKS} GROUP BY model_name
+        FROM {SETTLED_PICKS} GROUP BY model_name
     )
     WHERE val_count > 0
 )
@@ -135,3 +136,26 @@ FROM (SELECT bookmaker, split, count(*) AS match_count, avg((pick = truth)::INT)
 JOIN (SELECT bookmaker, split, avg(f1_score) AS macro_f1
       FROM {_per_label("favourites", "bookmaker, split")} GROUP BY ALL) USING (bookmaker, split)
 """
+
+FORECAST_CALIBRATION = f"""
+SELECT model_name, label, least(greatest(floor(probability * 10), 0), 9)::INT + 1 AS band,
+       count(*) AS forecast_count, avg(probability) AS mean_probability,
+       avg((truth = label)::INT) AS observed_share
+FROM (SELECT model_name, truth, unnest([0, 1, 2]) AS label,
+             unnest([p_loss, p_draw, p_win]) AS probability FROM {_SETTLED_PROBABILITIES})
+GROUP BY ALL
+"""
+
+FORECASTS_AGAINST_MARKET = f"""
+WITH market AS (
+    SELECT match_api_id,
+           sum(1 / odds[truth + 1]) / sum(1 / odds[1] + 1 / odds[2] + 1 / odds[3]) AS given
+    FROM (SELECT match_api_id, truth, {_PRICES} FROM {_PLAYED})
+    WHERE list_count(odds) = 3 AND list_min(odds) > 0
+    GROUP BY match_api_id
+)
+SELECT model_name, season, count(*) AS forecast_count, {_LOG_LOSS} AS log_loss,
+       avg(-ln(given)) AS market_log_loss, market_log_loss - log_loss AS edge
+FROM {_SETTLED_PROBABILITIES} JOIN market USING (match_api_id)
+GROUP BY model_name, season
+"""

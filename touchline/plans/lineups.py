@@ -72,7 +72,9 @@ def player_appearances(matches: DataFrame, keep: Sequence[str] = MATCH_ORDER) ->
         return f"bigint({column if column in present else 'NULL'})"
 
     slots = ", ".join(
-        f"'{side}', {slot}, {player_in(f'{side}_player_{slot}')}" for side in SIDES for slot in SLOTS
+        f"'{side}', {slot}, {player_in(f'{side}_player_{slot}')}"
+        for side in SIDES
+        for slot in SLOTS
     )
     stacked = f"stack({len(PLAYER_SLOTS)}, {slots}) AS (side, slot, {PLAYER})"
     return matches.selectExpr(*keep, stacked).where(f"{PLAYER} IS NOT NULL")

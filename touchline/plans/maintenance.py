@@ -172,7 +172,7 @@ def refresh_form_after_updates(
 def backfill_form_by_year(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, redo: Collection[int] = ()
 ) -> DataFrame:
-    """Build the form table one football year at a time, resuming where a run in ``out_dir`` stopped.
+    """Build the form table one football year at a time, resuming a stopped run in ``out_dir``.
 
     ``redo`` names finished years to build again, by the calendar year in which they begin.
     """

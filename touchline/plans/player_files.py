@@ -25,10 +25,11 @@ PLAYER_FIELDS = tuple(SCHEMAS["players"].names)
 REQUIRED_FIELDS = ("id", "player_api_id")
 HEADER = ",".join(PLAYER_FIELDS)
 
-# How each field's text becomes a typed value. The name stays text.
+# How each field's text becomes a typed value.
 CONVERTERS = {
     "id": as_id,
     "player_api_id": as_id,
+    "player_name": lambda text: text,
     "birthday": as_time,
     "height": as_measure,
     "weight": as_measure,
@@ -48,9 +49,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     split = lines.withColumn("_fields", raw_fields(F.col("line_text"))).withColumns(
         {f"_{name}": field_value(F.get("_fields", at)) for at, name in enumerate(PLAYER_FIELDS)}
     )
-    typed = split.withColumns(
-        {name: CONVERTERS[name](text) if name in CONVERTERS else text for name, text in texts.items()}
-    )
+    typed = split.withColumns({name: CONVERTERS[name](text) for name, text in texts.items()})
     is_ok = reduce(
         operator.and_,
         [

@@ -123,7 +123,8 @@ def _write_split_csv(matrices: DataFrame, split: str, out_dir: str) -> None:
 
 
 def _long_form(matrices: DataFrame) -> DataFrame:
-    values = melt(matrices, ["id", "split", "label"], MODEL_FEATURES, "feature_name", "feature_value")
+    ids = ["id", "split", "label"]
+    values = melt(matrices, ids, MODEL_FEATURES, "feature_name", "feature_value")
     return values.select("id", "feature_name", "split", "label", "feature_value")
 
 

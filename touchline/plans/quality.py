@@ -1,4 +1,4 @@
-"""A first look at the source tables: size, gaps, broken references and bookmaker coverage."""
+"""A first look at the source tables: size, gaps, unknown ids and bookmaker coverage."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ def odds_coverage_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many rows have a broken reference, lack a result or repeat an earlier entry.
+    """How many rows point to an unknown id, lack a result or repeat an earlier entry.
 
     Findings do not stop the job. Rows are counted per key before any lookup, so a key that most
     rows share is looked up once.

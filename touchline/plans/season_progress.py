@@ -66,7 +66,8 @@ def _staged_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each match's stage as a fraction of the last stage of its league and season."""
     matches = _staged_matches(spark, source_dir)
-    stages = materialize(stage_progress(matches).select(*STAGE_KEY, "max_stage", "match_importance"))
+    progress = stage_progress(matches)
+    stages = materialize(progress.select(*STAGE_KEY, "max_stage", "match_importance"))
     return matches.join(broadcast_if_small(stages), STAGE_KEY, "left").select(
         "match_api_id", *stages.columns
     )

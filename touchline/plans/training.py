@@ -152,7 +152,8 @@ def logistic_coefficients(
         for name, coefficient in coefficients.items()
     )
     schema = (
-        "label tinyint, feature_name string, coefficient double, train_rows bigint, objective double"
+        "label tinyint, feature_name string, coefficient double, "
+        "train_rows bigint, objective double"
     )
     return report_frame(spark, rows, schema)
 
@@ -179,7 +180,8 @@ def season_backtest(
         current = labelled_matrix(features.where(F.col("season") == season), imputer)
         scored = fit_model(train, settings).transform(current)
         baseline = F.avg((F.col("label") == commonest).cast("int"))
-        return season, train.row_count, *scored.agg(F.count("*"), metrics.accuracy(), baseline).first()
+        scores = scored.agg(F.count("*"), metrics.accuracy(), baseline).first()
+        return season, train.row_count, *scores
 
     schema = (
         "season string, fit_rows bigint, scored_rows bigint, "

@@ -1,7 +1,7 @@
 """The tables that the streaming jobs end with, in DuckDB SQL over the whole input at once."""
 
 from touchline.columns import RATINGS
-from touchline.plans.forecasts_sql import JUDGED_PICKS
+from touchline.plans.forecasts_sql import SETTLED_PICKS
 from touchline.plans.form_sql import appearances_in
 from touchline.plans.lineups_sql import LINEUP_DEMOGRAPHICS, PLAYER_FEATURES, RATINGS_FORWARD_FILL
 from touchline.plans.maintenance_sql import NEWEST_VERSIONS
@@ -67,6 +67,6 @@ FROM ({LINEUP_DEMOGRAPHICS}) JOIN ({PLAYER_FEATURES}) USING (match_api_id)
 WEEKLY_ACCURACY = f"""
 SELECT model_name, date_trunc('week', scored_at)::DATE AS week_start, count(*) AS forecast_count,
        count(*) FILTER (pick = truth) AS correct_count, avg((pick = truth)::INT) AS accuracy
-FROM {JUDGED_PICKS}
+FROM {SETTLED_PICKS}
 GROUP BY ALL
 """

@@ -27,10 +27,10 @@ def stream_player_csv_ingest(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Append good lines to the typed players and bad ones to the quarantine; count them per file."""
+    """Append good lines to the typed players and bad ones to the quarantine, counting per file."""
     folder = f"{out_dir or new_folder(spark, 'stream')}/player_ingest"
-    tallies = {"line_count": "count(*)"}
-    tallies.update({f"{status}_lines": f"count_if(status = '{status}')" for status in LINE_STATUSES})
+    by_status = {f"{status}_lines": f"count_if(status = '{status}')" for status in LINE_STATUSES}
+    tallies = {"line_count": "count(*)", **by_status}
 
     def derive(classified: DataFrame) -> dict[str, DataFrame]:
         counts = (F.expr(sql).alias(name) for name, sql in tallies.items())
@@ -58,7 +58,8 @@ def stream_lineup_features(
     stored = [read_table(spark, source_dir, name) for name in ("players", "player_attributes")]
 
     def derive(matches: DataFrame) -> dict[str, DataFrame]:
-        playing = broadcast_if_small(materialize(player_appearances(matches).select(PLAYER).distinct()))
+        player_ids = player_appearances(matches).select(PLAYER).distinct()
+        playing = broadcast_if_small(materialize(player_ids))
         players, snapshots = (table.join(playing, PLAYER, "left_semi") for table in stored)
         averages = lineup_averages(matches, players, snapshots)
         return {LINEUPS_TABLE: with_lineup_features(matches.select("match_api_id"), averages)}
