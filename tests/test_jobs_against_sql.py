@@ -1,14 +1,35 @@
 """Every job whose result SQL can state agrees with DuckDB."""
 
+from functools import cache
+
 import pytest
 
 from tests.jobs_with_sql import JOBS_WITH_SQL
 from tests.support import assert_same_rows, run_sql, session_settings
 from touchline.operators.slicing import SLICE_ROWS_SETTING
+from touchline.plans import preprocessing
+from touchline.plans.features import FEATURE_TABLE, write_feature_table
+from touchline.sources.storage import new_folder
+from touchline.sources.tables import store_table
 
 every_job = pytest.mark.parametrize("job", JOBS_WITH_SQL, ids=lambda job: job.__name__)
 
 
+@cache
+def feature_table_of(spark, source_dir):
+    return write_feature_table(spark, source_dir, new_folder(spark, "test"))
+
+
+@pytest.fixture(autouse=True)
+def build_each_feature_table_once(monkeypatch):
+    """The jobs that only start from the feature table get a copy instead of building it anew."""
+
+    def copy(spark, source_dir, out_dir):
+        return store_table(feature_table_of(spark, source_dir), out_dir, FEATURE_TABLE)
+
+    monkeypatch.setattr(preprocessing, "write_feature_table", copy)
+
+
 @every_job
 def test_on_the_sample_tables(spark, small_dir, job):
     assert_same_rows(job(spark, small_dir), run_sql(JOBS_WITH_SQL[job], small_dir))

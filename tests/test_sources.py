@@ -3,11 +3,13 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, session_settings, tuples, write_tables
 from touchline.plans import features, player_files, raw_tables, search_logs
+from touchline.sources.database_dump import DATABASE_NAMES, read_dumped_table
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.schemas import SCHEMAS, SOURCE_TABLES, TEXT, TIME
 from touchline.sources.storage import shared_folder
@@ -26,6 +28,24 @@ def test_tables_survive_the_trip_through_csv_also_when_repeated(spark, awkward_d
         assert_same_rows(read_table(spark, f"{tmp_path}/tables", name), source)
 
 
+def test_a_dump_in_the_databases_own_naming_gives_the_same_tables(spark, tiny_dir, tmp_path):
+    for name, (table, renamed) in DATABASE_NAMES.items():
+        dumped = pd.read_parquet(f"{tiny_dir}/{name}.parquet").rename(columns=renamed)
+        dumped = dumped.assign(further_column=1).rename(columns=str.upper).iloc[:, ::-1]
+        dumped.to_csv(tmp_path / f"{table.title()}.CSV", index=False, lineterminator="\r\n")
+
+    for name, imported in raw_tables.import_dump(spark, str(tmp_path), f"{tmp_path}/out").items():
+        assert_same_rows(imported, read_table(spark, tiny_dir, name).replace("", None))
+
+
+def test_a_dumped_value_that_does_not_fit_fails(spark, tmp_path):
+    # A made-up file with a deliberately fractional id.
+    (tmp_path / "Country.csv").write_text("id,name\n1.5,A\n")
+
+    with pytest.raises(Exception, match="countries.id cannot hold 1.5"):
+        read_dumped_table(spark, str(tmp_path), "countries").collect()
+
+
 def test_export_lists_the_source_and_skips_excluded_tables(spark, tmp_path):
     source = write_tables(tmp_path / "source", countries=[{"id": 1}], teams=[], leagues=[])
     store_table(frame(spark, "undeclared int", [(1,)]), source, "notes")

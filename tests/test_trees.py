@@ -75,6 +75,14 @@ def test_a_forest_has_all_its_trees_and_the_same_seed_repeats_it(spark, train):
     assert_same_rows(first.classify(train.vectors), second.classify(train.vectors))
 
 
+def test_voting_grove_by_grove_gives_the_same_scores(spark, train, monkeypatch):
+    monkeypatch.setattr("touchline.ml.model.LARGE_MODEL_NODES", 1)
+    forest = fit_model(train, ForestSettings(n_estimators=101, max_depth=2))
+    unseen = puzzle(spark, 2000)
+
+    assert_same_rows(forest.score_table(unseen), forest.transform(unseen))
+
+
 def test_no_tree_exceeds_the_leaf_limit(train):
     free = BoostingSettings(n_estimators=2, learning_rate=0.1, max_depth=6)
 

@@ -45,7 +45,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse the seven source tables from CSV into typed tables."""
-    raw_tables.load_tables(spark, args.source_dir, args.out_dir)
+    load = raw_tables.import_dump if args.dump else raw_tables.load_tables
+    load(spark, args.source_dir, args.out_dir)
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +100,9 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(_export).add_argument("--exclude", nargs="+", default=(), metavar="TABLE")
-    command(_load)
+    command(_load).add_argument(
+        "--dump", action="store_true", help="the files use the source database's own names"
+    )
     for handler in (_features, _matrices):
         command(handler).add_argument("--csv", action="store_true", help="also write CSV")
     for handler in (_train, _run):

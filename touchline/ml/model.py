@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.ml import Model, PipelineModel, Transformer
@@ -27,9 +28,11 @@ SCORES = ("prediction", *PROBABILITIES)
 
 # MLlib runs one job per iteration or tree level, so a task should be neither tiny nor too large
 # to stay cached.
-MIN_ROWS_PER_TASK = 8_000
+MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 100_000
 
+LARGE_MODEL_NODES = 200_000
+
 STAGE_TYPES = {
     stage_type.__name__: stage_type
     for stage_type in (
@@ -113,17 +116,23 @@ class OutcomeModel(Model):
 
     def classify(self, vectors: DataFrame) -> DataFrame:
         """Replace the vector by the three probabilities and the likeliest label."""
-        votes = [member.getProbabilityCol() for member in self.members]
-        voted = PipelineModel(self.members).transform(vectors)
-        voted = voted.withColumns({vote: vector_to_array(F.col(vote)) for vote in votes})
-        support = [self._support_for(label, votes) for label in LABELS]
-        shares = {
-            name: F.expr(f"({own}) / ({' + '.join(support)})")
-            for name, own in zip(PROBABILITIES, support, strict=True)
-        }
-        listed = name_list(PROBABILITIES)
-        likeliest = F.expr(f"tinyint(array_position(array({listed}), greatest({listed})) - 1)")
-        return voted.withColumns(shares).withColumn("prediction", likeliest).drop(VECTOR, *votes)
+        return self._combine(PipelineModel(self.members).transform(vectors))
+
+    def score_table(self, rows: DataFrame) -> DataFrame:
+        """Like ``transform``, for a table with a unique ``id``, but quicker for a large forest.
+
+        MLlib embeds a model in the plan, which a single thread then serializes several times.
+        With millions of nodes that outweighs the scoring, so each grove votes in its own job.
+        """
+        if sum(getattr(member, "totalNumNodes", 0) for member in self.members) < LARGE_MODEL_NODES:
+            return self.transform(rows)
+        vectors = materialize(self.encoder.encode(rows))
+
+        def vote(member: Transformer) -> DataFrame:
+            return materialize(member.transform(vectors).select("id", member.getProbabilityCol()))
+
+        votes = run_concurrently(rows.sparkSession, vote, self.members)
+        return self._combine(reduce(lambda voted, more: voted.join(more, "id"), votes, vectors))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in the folder ``path``, with its settings in ``settings.json``."""
@@ -149,6 +158,18 @@ class OutcomeModel(Model):
         encoder = Encoder(scaler, stages.pop("rotation", None))
         return cls(encoder, list(stages.values()), read_json(spark, f"{path}/settings.json"))
 
+    def _combine(self, voted: DataFrame) -> DataFrame:
+        votes = [member.getProbabilityCol() for member in self.members]
+        voted = voted.withColumns({vote: vector_to_array(F.col(vote)) for vote in votes})
+        support = [self._support_for(label, votes) for label in LABELS]
+        shares = {
+            name: F.expr(f"({own}) / ({' + '.join(support)})")
+            for name, own in zip(PROBABILITIES, support, strict=True)
+        }
+        listed = name_list(PROBABILITIES)
+        likeliest = F.expr(f"tinyint(array_position(array({listed}), greatest({listed})) - 1)")
+        return voted.withColumns(shares).withColumn("prediction", likeliest).drop(VECTOR, *votes)
+
     def _support_for(self, label: int, votes: Sequence[str]) -> str:
         """SQL for a label's probability before the three are scaled to sum to 1."""
         if isinstance(self.members[0], GBTClassificationModel):

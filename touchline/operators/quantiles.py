@@ -22,7 +22,7 @@ SKETCH_ACCURACY = 10_000
 def quantiles_from_counts(
     counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Exact quantiles per key, from rows that give a ``value`` and its ``occurrences``.
+    """Exact quantiles per key, from one row per key and ``value`` with its ``occurrences``.
 
     Quantile q lies at place ``q * (n - 1)`` of the n sorted values, interpolated linearly. The
     result has ``value_count`` and one column per entry of ``quantiles``. Keys may be null. A

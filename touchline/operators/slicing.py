@@ -43,12 +43,11 @@ def slice_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if largest_key_rows <= slice_rows:
         return None
 
-    cuts = materialize(_choose_cuts(points, slice_rows))
+    cuts, most_cuts = _bounded_cuts(points, slice_rows)
     same_key = " AND ".join(f"{quoted(key)} <=> _key.{quoted(key)}" for key in keys)
     located = df.join(F.broadcast(cuts), F.expr(same_key), "left").withColumns(
         {LAST_SLICE: F.array_size("_cuts"), "_position": F.expr(position)}
     )
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
     sliced = with_edges_reached(located, "_position", "_cuts", most_cuts, SLICE)
     return sliced.drop("_key", "_cuts", "_position")
 
@@ -65,6 +64,16 @@ def _estimate_sizes(points: DataFrame, slice_rows: int) -> tuple[int, int]:
     return int((total or 0) / rate), int((largest or 0) / rate)
 
 
+def _bounded_cuts(points: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
+    """Stored cuts that have been counted to be at most ``MAX_CUTS``, and the most of any key."""
+    while True:
+        cuts = materialize(_choose_cuts(points, slice_rows))
+        total, most = cuts.agg(F.sum(F.size("_cuts")), F.max(F.size("_cuts"))).first()
+        if (total or 0) <= MAX_CUTS:
+            return cuts, most or 0
+        slice_rows *= 2
+
+
 def _choose_cuts(points: DataFrame, slice_rows: int) -> DataFrame:
     """For each key with more than a slice of rows, the sorted positions at which slices begin."""
     spacing = min(SAMPLED_PER_SLICE, slice_rows)

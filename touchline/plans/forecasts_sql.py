@@ -63,7 +63,8 @@ JOIN (SELECT model_name, CASE WHEN min(positives) > 0 THEN avg(auc) END AS macro
 CONFUSION_MATRIX = f"""
 SELECT model_name, (cell // 3)::INT AS true_label, mod(cell, 3)::INT AS pick,
        count(*) FILTER (cell = own_cell) AS forecast_count
-FROM (SELECT model_name, 3 * truth + pick AS own_cell, unnest(range(9)) AS cell FROM {SETTLED_PICKS})
+FROM (SELECT model_name, 3 * truth + pick AS own_cell, unnest(range(9)) AS cell
+      FROM {SETTLED_PICKS})
 GROUP BY model_name, cell
 """
 

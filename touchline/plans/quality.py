@@ -56,8 +56,8 @@ def odds_coverage_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
 def raw_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many rows point to an unknown id, lack a result or repeat an earlier entry.
 
-    Findings do not stop the job. Rows are counted per key before any lookup, so a key that most
-    rows share is looked up once.
+    Findings do not stop the job. Repeats are found by counting rows per key, not by comparing
+    them, so any number of copies costs one row per task.
     """
     tables = read_tables(spark, source_dir, SOURCE_TABLES)
     matches = tables["league_matches"]

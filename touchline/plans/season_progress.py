@@ -53,7 +53,8 @@ def phase_between(edges: Sequence[float | None] | None) -> Column:
 def season_progress(matches: DataFrame) -> DataFrame:
     """A lookup by stage of ``match_importance``, ``pct_stage`` and the exact ``match_phase``."""
     stages = materialize(stage_progress(matches))
-    counts = stages.selectExpr("pct_stage AS value", "match_count AS occurrences")
+    by_rank = stages.groupBy(F.col("pct_stage").alias("value"))
+    counts = by_rank.agg(F.sum("match_count").alias("occurrences"))
     edges = quantiles_from_counts(counts, [], PHASE_QUANTILES).select(*PHASE_QUANTILES).collect()
     phase = phase_between(edges[0] if edges else None).alias("match_phase")
     return broadcast_if_small(stages.select(*STAGE_KEY, "match_importance", "pct_stage", phase))

@@ -65,7 +65,7 @@ def fit_and_save(
 
 def predict_splits(model: OutcomeModel, matrices: DataFrame, *splits: str) -> DataFrame:
     """The rows of the splits with their true label, the prediction and the probabilities."""
-    return model.transform(split_rows(matrices, *splits)).select("id", "split", "label", *SCORES)
+    return model.score_table(split_rows(matrices, *splits)).select("id", "split", "label", *SCORES)
 
 
 def _train_and_predict(
