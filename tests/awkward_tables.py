@@ -37,6 +37,9 @@ TEXTS = [
     "ends\r",
     "#note",
     "tab\t",
+    "nul\0in",
+    "\0",
+    "\ufeffmark\u2028\x85",
     "Zoë 😀",
 ]
 HEADER = "id,player_api_id,player_name,birthday,height,weight"

@@ -6,6 +6,7 @@ import pytest
 
 from tests.jobs_with_sql import JOBS_WITH_SQL
 from tests.support import assert_same_rows, run_sql, session_settings
+from touchline.operators.lookup import BROADCAST_CELLS_SETTING
 from touchline.operators.slicing import SLICE_ROWS_SETTING
 from touchline.plans import preprocessing
 from touchline.plans.features import FEATURE_TABLE, write_feature_table
@@ -37,8 +38,12 @@ def test_on_the_sample_tables(spark, small_dir, job):
 
 @every_job
 def test_on_awkward_tables_with_the_plans_of_a_large_input(spark, awkward_dir, job):
-    """Tiny slices and no automatic broadcasts force the paths that hot keys take at scale."""
-    at_scale = {SLICE_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
+    """Tiny slices and no broadcast lookups force the paths that hot keys take at scale."""
+    at_scale = {
+        SLICE_ROWS_SETTING: 20,
+        BROADCAST_CELLS_SETTING: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
     expected = run_sql(JOBS_WITH_SQL[job], awkward_dir)
     assert expected.num_rows > 0
     with session_settings(spark, at_scale):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_tables
 from touchline.plans import maintenance, maintenance_sql
 from touchline.plans.form import FORM_KEY
 from touchline.plans.form_sql import form_in
@@ -51,3 +51,11 @@ def test_a_backfill_resumes_after_a_stop_and_can_redo_a_year(spark, tiny_dir, tm
     assert backfill.run(matches) == []
     assert backfill.run(matches, redo=[2010]) == [2010]
     assert_same_rows(backfill.read(), run_sql(maintenance_sql.FORM_BY_YEAR, tiny_dir))
+
+
+def test_a_backfill_of_no_matches_is_empty(spark, tmp_path):
+    source = write_tables(tmp_path, league_matches=[])
+
+    stored = maintenance.backfill_form_by_year(spark, source)
+
+    assert_same_rows(stored, run_sql(maintenance_sql.FORM_BY_YEAR, source))

@@ -3,11 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import session_settings
-from touchline.operators.lookup import broadcast_if_small
+from touchline.columns import PLAYER_SLOTS
+from touchline.operators.lookup import BROADCAST_CELLS_SETTING, broadcast_if_small
 from touchline.operators.slicing import SLICE_ROWS_SETTING
-from touchline.plans import forecasts, form, lineups, preprocessing, search_logs, tactics
+from touchline.plans import (
+    forecasts,
+    form,
+    lineups,
+    maintenance,
+    preprocessing,
+    search_logs,
+    tactics,
+)
+from touchline.sources.schemas import SCHEMAS
+from touchline.sources.tables import read_table, store_table
 
 
 @pytest.fixture(autouse=True)
@@ -70,15 +82,62 @@ def test_top_rows_are_limited_before_the_shuffle(spark, tiny_dir, plan_of):
             assert re.search(r"row_number\(\), 5, Partial", plan_of(job(spark, tiny_dir)))
 
 
-@pytest.mark.parametrize(
-    "job",
-    [tactics.previous_season_tactics, lineups.lineup_demographics, forecasts.confusion_matrix],
-)
-def test_tables_that_grow_are_never_forced_into_a_broadcast(spark, tiny_dir, plan_of, job):
-    assert "BroadcastExchange" not in operators(plan_of(job(spark, tiny_dir)))
-
-
 def test_a_lookup_is_broadcast_only_within_its_bound(spark, plan_of):
     for cells, expected in ((100, True), (99, False)):
-        joined = spark.range(1000).join(broadcast_if_small(spark.range(100), cells), "id")
+        with session_settings(spark, {BROADCAST_CELLS_SETTING: cells}):
+            joined = spark.range(1000).join(broadcast_if_small(spark.range(100)), "id")
         assert ("BroadcastExchange" in operators(plan_of(joined))) is expected
+
+
+@pytest.fixture(scope="module")
+def hot_key_dir(spark, small_dir, tmp_path_factory) -> str:
+    """The sample tables in several files, with one team, player, match and search in most rows."""
+    folder = str(tmp_path_factory.mktemp("hot"))
+    one_team = {"home_team_api_id": "1L", "season": "'2012/2013'"}
+    hot_values = {
+        "league_matches": {**one_team, **dict.fromkeys(PLAYER_SLOTS, "9999L")},
+        "match_updates": one_team,
+        "forecasts": {"match_api_id": "1L"},
+        "search_trials": {"search_id": "1L", "config_no": "int(trial_id)", "model_name": "'m'"},
+        "team_attributes": {},
+        "players": {},
+    }
+    for name, values in hot_values.items():
+        is_hot = f"hash({SCHEMAS[name].names[0]}) > 0"
+        changed = {key: F.expr(f"IF({is_hot}, {value}, {key})") for key, value in values.items()}
+        table = read_table(spark, small_dir, name).withColumns(changed)
+        store_table(table.repartition(4), folder, name)
+    return folder
+
+
+def history_of_updated_teams(spark, source_dir):
+    matches = read_table(spark, source_dir, "league_matches")
+    updates = read_table(spark, source_dir, "match_updates")
+    return maintenance.affected_history(form.team_appearances(matches), matches, updates)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        tactics.previous_season_tactics,
+        lineups.lineup_demographics,
+        forecasts.confusion_matrix,
+        search_logs.rank_search_configs,
+        history_of_updated_teams,
+    ],
+)
+def test_a_join_that_is_too_large_to_broadcast_splits_its_hot_key(spark, hot_key_dir, plan_of, job):
+    everything_looks_large = {
+        BROADCAST_CELLS_SETTING: 0,
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 3,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with session_settings(spark, everything_looks_large):
+        result = job(spark, hot_key_dir)
+        result.collect()
+
+    assert "skew=true" in plan_of(result)

@@ -48,14 +48,14 @@ def test_a_dumped_value_that_does_not_fit_fails(spark, tmp_path):
 
 def test_export_lists_the_source_and_skips_excluded_tables(spark, tmp_path):
     source = write_tables(tmp_path / "source", countries=[{"id": 1}], teams=[], leagues=[])
-    store_table(frame(spark, "undeclared int", [(1,)]), source, "notes")
+    store_table(frame(spark, "undeclared array<int>", [([1, 2],)]), source, "notes")
 
     exported = raw_tables.export_tables(spark, source, f"{tmp_path}/a/b", exclude={"leagues"})
 
-    assert {name: rows.count() for name, rows in exported.items()} == {
-        "countries": 1,
-        "notes": 1,
-        "teams": 0,
+    assert {name: rows.collect() for name, rows in exported.items()} == {
+        "countries": [(1, None)],
+        "notes": [("[1,2]",)],
+        "teams": [],
     }
 
 

@@ -113,7 +113,8 @@ def test_the_best_round_ignores_gains_after_patience_has_run_out(losses, expecte
     assert best_round(losses, patience=2) == expected
 
 
-def test_early_stopping_keeps_the_rounds_up_to_the_best_validation_loss(spark, train):
+def test_early_stopping_keeps_the_rounds_up_to_the_best_validation_loss(spark, train, monkeypatch):
+    monkeypatch.setattr(trees, "_likely_best_round", lambda settings: 1)
     validation = tree_examples(puzzle(spark, 1000), FEATURES)
     unstopped = BoostingSettings(n_estimators=24, learning_rate=0.5, max_depth=1)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.sql_text import double_literal, quoted, text_literal
-from touchline.operators.lookup import MAX_BROADCAST_CELLS
+from touchline.operators.lookup import fits_broadcast
 from touchline.operators.quantiles import exact_medians
 from touchline.operators.reshape import spread
 from touchline.sources.storage import materialize, read_json, write_json
@@ -62,7 +62,7 @@ class MedianImputerModel(Model):
             .collect()
         )
         self.overall = {row.column_name: row.median for row in per_column}
-        self._fits_broadcast = sum(row.cells for row in per_column) <= MAX_BROADCAST_CELLS
+        self._is_small = fits_broadcast(medians.sparkSession, sum(row.cells for row in per_column))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         outputs = {column: quoted(column) for column in dataset.columns}
@@ -121,6 +121,6 @@ class MedianImputerModel(Model):
                 lookup = spread(
                     self.medians.where(own), rule.group_by, "column_name", rule.columns, ["median"]
                 )
-                lookup = F.broadcast(lookup) if self._fits_broadcast else lookup
+                lookup = F.broadcast(lookup) if self._is_small else materialize(lookup)
                 dataset = dataset.join(lookup, list(rule.group_by), "left")
         return dataset

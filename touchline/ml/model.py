@@ -28,7 +28,7 @@ SCORES = ("prediction", *PROBABILITIES)
 
 # MLlib runs one job per iteration or tree level, so a task should be neither tiny nor too large
 # to stay cached.
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 100_000
 
 LARGE_MODEL_NODES = 200_000
@@ -48,12 +48,14 @@ class Encoder(NamedTuple):
     """Turns feature columns into one vector: scaled, nulls as 0, and rotated if there is a PCA."""
 
     scaler: FeatureScalerModel
+    precision: str = "double"
     rotation: PCAModel | None = None
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the feature columns by the vector."""
         values = ", ".join(f"coalesce({scale.scaled_sql()}, 0D)" for scale in self.scaler.scales)
-        vectors = rows.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))
+        array = F.expr(f"CAST(array({values}) AS array<{self.precision}>)")
+        vectors = rows.withColumn(VECTOR, array_to_vector(array))
         return self.rotate(vectors.drop(*self.scaler.features))
 
     def rotate(self, vectors: DataFrame) -> DataFrame:
@@ -144,18 +146,21 @@ class OutcomeModel(Model):
         )
         self.encoder.scaler.save(spark, f"{path}/scaler.json")
         write_json(spark, f"{path}/settings.json", self.settings)
-        write_json(spark, f"{path}/stages.json", {k: type(v).__name__ for k, v in stages.items()})
+        types = {name: type(stage).__name__ for name, stage in stages.items()}
+        layout = {"precision": self.encoder.precision, "stages": types}
+        write_json(spark, f"{path}/layout.json", layout)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OutcomeModel":
         """Load what ``save`` stored."""
-        types = read_json(spark, f"{path}/stages.json")
+        layout = read_json(spark, f"{path}/layout.json")
+        types = layout["stages"]
         loaded = run_concurrently(
             spark, lambda name: STAGE_TYPES[types[name]].load(f"{path}/{name}"), types
         )
         stages = dict(zip(types, loaded, strict=True))
         scaler = FeatureScalerModel.load(spark, f"{path}/scaler.json")
-        encoder = Encoder(scaler, stages.pop("rotation", None))
+        encoder = Encoder(scaler, layout["precision"], stages.pop("rotation", None))
         return cls(encoder, list(stages.values()), read_json(spark, f"{path}/settings.json"))
 
     def _combine(self, voted: DataFrame) -> DataFrame:

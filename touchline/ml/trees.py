@@ -63,8 +63,12 @@ class BoostingSettings:
 
 
 def tree_examples(rows: DataFrame, features: Sequence[str]) -> Examples:
-    """Encode rows for the tree models: the features in role order, unscaled."""
-    return Examples.of(rows, Encoder(FeatureScalerModel.unscaled(features)))
+    """Encode rows for the tree models: the features in role order, unscaled.
+
+    Single precision hides the last bits of an average, which depend on the order of its sum and
+    would otherwise let equal line-ups fall on different sides of a split.
+    """
+    return Examples.of(rows, Encoder(FeatureScalerModel.unscaled(features), precision="float"))
 
 
 def fit_forest(train: Examples, settings: ForestSettings) -> OutcomeModel:
@@ -137,10 +141,9 @@ def _boost_until_stalled(
     """Boost far enough to see the validation loss stall, then drop the rounds after its best.
 
     MLlib's own validation gives up at the first bad round, and it cannot resume a fit. So the fit
-    runs to a horizon, which doubles if the loss was still improving too recently. The first
-    horizon allows for the smaller steps of a low learning rate.
+    runs to a horizon, which doubles if the loss was still improving too recently.
     """
-    horizon = settings.patience + math.ceil(2 / settings.learning_rate)
+    horizon = settings.patience + _likely_best_round(settings)
     while True:
         horizon = min(horizon, settings.n_estimators)
         model = _boost(rows, settings, horizon)
@@ -150,6 +153,11 @@ def _boost_until_stalled(
         horizon *= 2
 
 
+def _likely_best_round(settings: BoostingSettings) -> int:
+    """A guess that only affects the running time: small steps and shallow trees take longer."""
+    return math.ceil(16 / (settings.learning_rate * (settings.max_depth or UNLIMITED_DEPTH)))
+
+
 def _boost(rows: DataFrame, settings: BoostingSettings, rounds: int) -> GBTClassificationModel:
     feature_share = settings.colsample_bytree
     return GBTClassifier(

@@ -21,8 +21,8 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 def latest_known(column: str, order: Sequence[str]) -> Column:
     """An aggregate: the last value of ``column`` by ``order`` that is not null."""
     name = quoted(column)
-    position = f"IF({name} IS NOT NULL, struct({name_list(order)}), NULL)"
-    return F.expr(f"max_by({name}, {position}) AS {name}")
+    placed = f"struct({name_list(order)}, {name} AS _value)"
+    return F.expr(f"max(IF({name} IS NOT NULL, {placed}, NULL))._value AS {name}")
 
 
 def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:

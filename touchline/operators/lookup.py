@@ -1,16 +1,30 @@
-"""Preparing the small side of a many-to-one join."""
+"""Preparing the smaller side of a many-to-one join."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_CELLS = 4_000_000
+from touchline.sources.storage import materialize
 
+BROADCAST_CELLS_SETTING = "spark.touchline.broadcastCells"
+DEFAULT_BROADCAST_CELLS = 4_000_000
 
-def broadcast_if_small(df: DataFrame, max_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
-    """Hint a materialized table of numbers and short keys for broadcast, if its count allows.
 
-    The planner cannot tell how small an aggregate of a large table is, and would shuffle the
-    large side before finding out. A table above the bound is left to an ordinary shuffle join,
-    whose hot partitions adaptive execution splits.
+def fits_broadcast(spark: SparkSession, cells: int) -> bool:
+    """Whether a table of that many numbers and short keys may be sent to every executor."""
+    return cells <= int(spark.conf.get(BROADCAST_CELLS_SETTING, str(DEFAULT_BROADCAST_CELLS)))
+
+
+def broadcast_if_small(stored: DataFrame, cells_per_row: int | None = None) -> DataFrame:
+    """Hint a table that is cheap to count for broadcast, if its count allows."""
+    cells = stored.count() * (cells_per_row or len(stored.columns))
+    return F.broadcast(stored) if fits_broadcast(stored.sparkSession, cells) else stored
+
+
+def as_lookup(df: DataFrame, cells_per_row: int | None = None) -> DataFrame:
+    """Store an aggregate that a large table is about to be joined with.
+
+    Joined directly, it would serve badly at either size. If it is small, the planner finds out
+    only after shuffling the large table. If it is not, the join reuses the aggregate's partitions,
+    and adaptive execution can then no longer split those of a hot key.
     """
-    return F.broadcast(df) if df.count() * len(df.columns) <= max_cells else df
+    return broadcast_if_small(materialize(df), cells_per_row)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from touchline.functions.outcomes import LABELS, OUTCOMES, PROBABILITIES
 from touchline.functions.sql_text import double_literal, name_list, quoted, text_literal
 from touchline.operators.binning import with_edges_reached
+from touchline.operators.lookup import as_lookup
 from touchline.operators.quantiles import SKETCH_ACCURACY
 from touchline.operators.reshape import aggregate_to_rows
 from touchline.operators.windows import running_total
@@ -153,14 +154,14 @@ def binned_auc(scored: DataFrame, keys: Sequence[str], bins: int = AUC_BINS) ->
     The edges are sketched quantiles of the positives' scores, and a score equal to an edge gets
     a bin of its own. Only pairs strictly between the same two edges are miscounted, each by a
     half, so the error is below ``1 / (2 * bins) + 1 / SKETCH_ACCURACY`` for any distribution:
-    0.004 by default.
+    0.004 by default. The input is read twice.
     """
     groups = [*keys, "label"]
     scores = one_against_rest(scored, keys)
     levels = ", ".join(double_literal(step / bins) for step in range(1, bins))
     sketch = f"approx_percentile(score, array({levels}), {SKETCH_ACCURACY}) AS _edges"
     edges = scores.where("is_positive").groupBy(*groups).agg(F.expr(sketch))
-    beside_edges = scores.join(edges, groups, "left")
+    beside_edges = scores.join(as_lookup(edges, cells_per_row=bins), groups, "left")
     placed = with_edges_reached(beside_edges, "score", "_edges", bins - 1, "_at")
     binned = placed.withColumn("score", F.expr("2 * _at - int(get(_edges, _at - 1) <=> score)"))
     return _auc_of_scores(binned, groups)

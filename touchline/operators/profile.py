@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField
 
 from touchline.functions.sql_text import quoted, text_literal
 from touchline.operators.reshape import aggregate_to_rows
+from touchline.sources.reports import report_frame
 
 
 def null_profile(df: DataFrame, subsets: Mapping[str, str] | None = None) -> DataFrame:
@@ -64,27 +65,19 @@ def preview(df: DataFrame, key: str, count: int) -> DataFrame:
     The keys are found from the key column alone. Whole rows are then fetched by a filter that
     reaches the scan, so most of a wide table is never decoded.
     """
-    keys = df.select(key)
-    edges = {"head": keys.orderBy(key), "tail": keys.orderBy(F.desc(key))}
-    places = [
-        (edge, row_no, value)
-        for edge, ordered in edges.items()
-        for row_no, (value,) in enumerate(sorted(ordered.take(count)), 1)
-    ]
-    place_type = "array<struct<edge: string, row_no: int, _key: bigint>>"
-    place_array = ", ".join("struct('{}', {}, {}L)".format(*place) for place in places)
-    return (
-        df.where(F.col(key).isin([value for _, _, value in places]))
-        .selectExpr(
-            quoted(key), "to_json(struct(*), map('ignoreNullFields', 'false')) AS row_json"
-        )
-        .selectExpr(
-            f"inline(CAST(array({place_array}) AS {place_type}))",
-            quoted(key),
-            f"{df.count()}L AS row_count",
-            f"{len(df.columns)} AS column_count",
-            "row_json",
-        )
-        .where(f"_key = {quoted(key)}")
-        .drop("_key")
+    edges = {
+        edge: sorted(value for (value,) in df.select(key).orderBy(order).take(count))
+        for edge, order in (("head", F.asc(key)), ("tail", F.desc(key)))
+    }
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    wanted = df.where(F.col(key).isin([*edges["head"], *edges["tail"]]))
+    shown = dict(wanted.select(key, as_json).collect())
+    size = (df.count(), len(df.columns))
+    rows = (
+        (edge, row_no, value, *size, shown[value])
+        for edge, values in edges.items()
+        for row_no, value in enumerate(values, 1)
     )
+    schema = f"""edge string, row_no int, {quoted(key)} bigint, row_count bigint, column_count int,
+                 row_json string"""
+    return report_frame(df.sparkSession, rows, schema)

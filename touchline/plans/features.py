@@ -1,8 +1,6 @@
 """The feature table: one row per usable match, holding only what was known before kick-off."""
 
 from datetime import datetime
-from functools import partial
-from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,13 +135,15 @@ def feature_rows(raw: RawTables) -> DataFrame:
     """
     matches = drop_strictly(raw.league_matches, [*UNUSED_COLUMNS, *PLAYER_SLOTS])
 
+    def teams() -> DataFrame:
+        return team_features(matches, raw.team_attributes)
+
     def lineups() -> DataFrame:
         averages = lineup_averages(raw.league_matches, raw.players, raw.player_attributes)
         return materialize(averages.select("match_api_id", *LINEUP_FEATURES))
 
-    halves = [partial(team_features, matches, raw.team_attributes), lineups]
-    features = with_lineup_features(*run_concurrently(matches.sparkSession, call, halves))
-    return features.selectExpr(*FEATURE_TABLE_COLUMNS)
+    halves = run_concurrently(matches.sparkSession, lambda build: build(), [teams, lineups])
+    return with_lineup_features(*halves).selectExpr(*FEATURE_TABLE_COLUMNS)
 
 
 def write_feature_table(

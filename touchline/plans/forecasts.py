@@ -22,10 +22,10 @@ from touchline.sources.tables import read_table
 MODEL = ["model_name"]
 
 
-def played_matches(matches: DataFrame) -> DataFrame:
-    """The matches with a result, with their true ``label``, league and season."""
+def played_matches(matches: DataFrame, *further: Column) -> DataFrame:
+    """The matches with a result: league, season, true ``label`` and any further columns."""
     return matches.where(has_result()).select(
-        "match_api_id", "league_id", "season", label_from_goals().alias("label")
+        "match_api_id", "league_id", "season", label_from_goals().alias("label"), *further
     )
 
 
@@ -40,7 +40,7 @@ def has_probabilities() -> Column:
 
 
 def settled_forecasts(
-    forecasts: DataFrame, matches: DataFrame, picks: bool = False, probabilities: bool = False
+    forecasts: DataFrame, played: DataFrame, picks: bool = False, probabilities: bool = False
 ) -> DataFrame:
     """The forecasts that can be scored on their picks, probabilities or both, with the truth.
 
@@ -53,12 +53,12 @@ def settled_forecasts(
     if probabilities:
         forecasts = forecasts.where(has_probabilities())
         columns.extend(PROBABILITIES)
-    return forecasts.selectExpr(*columns).distinct().join(played_matches(matches), "match_api_id")
+    return forecasts.selectExpr(*columns).distinct().join(played, "match_api_id")
 
 
 def _settled(spark: SparkSession, source_dir: str, **needs: bool) -> DataFrame:
-    forecasts = read_table(spark, source_dir, "forecasts")
-    return settled_forecasts(forecasts, read_table(spark, source_dir, "league_matches"), **needs)
+    played = played_matches(read_table(spark, source_dir, "league_matches"))
+    return settled_forecasts(read_table(spark, source_dir, "forecasts"), played, **needs)
 
 
 def evaluate_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,8 +86,9 @@ def auc_one_vs_rest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same AUC within 0.004, for logs with too many distinct probabilities to sort."""
-    estimates = metrics.binned_auc(_settled(spark, source_dir, probabilities=True), MODEL)
-    return estimates.withColumnRenamed("auc", "approx_auc")
+    settled = _settled(spark, source_dir, probabilities=True)
+    scored = materialize(settled.select(*MODEL, "label", *PROBABILITIES))
+    return metrics.binned_auc(scored, MODEL).withColumnRenamed("auc", "approx_auc")
 
 
 def multiclass_log_loss(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,11 +204,10 @@ def forecasts_against_market(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     matches = read_table(spark, source_dir, "league_matches")
     implied = ", ".join(_summed_inverse_odds(result) for result in "adh")
-    market = matches.selectExpr("match_api_id", f"array({implied}) AS implied")
+    priced = played_matches(matches, F.expr(f"array({implied}) AS implied")).where("implied[0] > 0")
     market_loss = "-ln(implied[label] / (implied[0] + implied[1] + implied[2]))"
     return (
-        settled_forecasts(read_table(spark, source_dir, "forecasts"), matches, probabilities=True)
-        .join(market.where("implied[0] > 0"), "match_api_id")
+        settled_forecasts(read_table(spark, source_dir, "forecasts"), priced, probabilities=True)
         .groupBy(*MODEL, "season")
         .agg(
             F.count("*").alias("forecast_count"),

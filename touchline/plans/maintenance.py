@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.columns import MATCH_CORE
+from touchline.concurrency import run_concurrently
 from touchline.functions.seasons import season_start_year
 from touchline.functions.sql_text import name_list
 from touchline.operators.latest import latest_rows
+from touchline.operators.lookup import as_lookup, broadcast_if_small
 from touchline.operators.reshape import union_all
 from touchline.operators.windows import lead_in_rows
 from touchline.plans.form import (
@@ -20,6 +22,7 @@ from touchline.plans.form import (
     with_form,
 )
 from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.reports import report_frame
 from touchline.sources.storage import list_names, materialize, new_folder
 from touchline.sources.tables import read_table, store_table
 
@@ -28,6 +31,10 @@ VERSION_ORDER = ("changed_at", "update_id")
 VERSIONED_MATCH = (*MATCH_CORE, "update_id", "changed_at")
 FORM_VALUES = tuple(column for column in FORM_COLUMNS if column not in FORM_KEY)
 PERIOD = "period_year"
+FORM_BY_YEAR_SCHEMA = """
+    match_api_id bigint, side string, period_year int, team_id bigint, match_date timestamp_ntz,
+    wins_last5 double, avg_gs_last5 double, avg_gc_last5 double
+"""
 
 
 def newest_versions(updates: DataFrame) -> DataFrame:
@@ -58,19 +65,22 @@ def merge_match_updates(table: KeyedTable, updates: DataFrame) -> None:
     )
 
 
+def affected_history(stored_form: DataFrame, matches: DataFrame, updates: DataFrame) -> DataFrame:
+    """All appearances, as they now stand, of the teams that are or were in an updated match."""
+    newest = materialize(newest_versions(updates).select(*MATCH_CORE))
+    updated = broadcast_if_small(newest.select(*MATCH_KEY))
+    current = union_all([matches.select(*MATCH_CORE).join(updated, MATCH_KEY, "left_anti"), newest])
+    before_and_after = stored_form.join(updated, MATCH_KEY, "left_semi"), team_appearances(newest)
+    teams = union_all(rows.select("team_id") for rows in before_and_after).distinct()
+    return team_appearances(current).join(as_lookup(teams), "team_id", "left_semi")
+
+
 def form_changes(stored_form: DataFrame, matches: DataFrame, updates: DataFrame) -> DataFrame:
     """The form rows that the updates add or change, with their ``change_kind``.
 
-    Form is worked out again only for teams that play in an updated match, before or after it.
+    Form is worked out again only for the teams that the updates affect.
     """
-    newest = newest_versions(updates).select(*MATCH_CORE)
-    current = union_all([matches.select(*MATCH_CORE).join(updates, MATCH_KEY, "left_anti"), newest])
-    affected_teams = union_all(
-        rows.select("team_id")
-        for rows in (stored_form.join(updates, MATCH_KEY, "left_semi"), team_appearances(newest))
-    ).distinct()
-    history = materialize(team_appearances(current).join(affected_teams, "team_id", "left_semi"))
-
+    history = materialize(affected_history(stored_form, matches, updates))
     values = f"struct({name_list(FORM_VALUES)})"
     return (
         with_form(history)
@@ -127,10 +137,10 @@ class FormBackfill:
 
     def read(self) -> DataFrame:
         """The rows of all finished periods."""
-        periods = self.finished_periods()
-        if not periods:
-            raise FileNotFoundError(f"no finished period at {self.path}")
-        return union_all(self._part(period).read() for period in periods)
+        parts = [self._part(period) for period in self.finished_periods()]
+        if not parts:
+            return report_frame(self.spark, [], FORM_BY_YEAR_SCHEMA)
+        return union_all(run_concurrently(self.spark, KeyedTable.read, parts))
 
     def _stage(self, appearances: DataFrame, periods: Sequence[int]) -> DataFrame:
         lead_ins = lead_in_rows(appearances, ["team_id"], PERIOD, APPEARANCE_ORDER, FORM_DEPTH)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.binning import bin_number
-from touchline.operators.lookup import broadcast_if_small
+from touchline.operators.lookup import as_lookup, broadcast_if_small
 from touchline.operators.quantiles import SKETCH_ACCURACY, quantiles_from_counts
 from touchline.sources.storage import materialize
 from touchline.sources.tables import read_table
@@ -68,10 +68,8 @@ def match_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each match's stage as a fraction of the last stage of its league and season."""
     matches = _staged_matches(spark, source_dir)
     progress = stage_progress(matches)
-    stages = materialize(progress.select(*STAGE_KEY, "max_stage", "match_importance"))
-    return matches.join(broadcast_if_small(stages), STAGE_KEY, "left").select(
-        "match_api_id", *stages.columns
-    )
+    stages = as_lookup(progress.select(*STAGE_KEY, "max_stage", "match_importance"))
+    return matches.join(stages, STAGE_KEY, "left").select("match_api_id", *stages.columns)
 
 
 def match_phase(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,8 +83,8 @@ def match_phase(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_match_phase(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact stage ranks cut into phases at sketched edges, which every row repeats."""
     matches = _staged_matches(spark, source_dir)
-    stages = materialize(stage_progress(matches).select(*STAGE_KEY, "pct_stage"))
-    ranked = matches.join(broadcast_if_small(stages), STAGE_KEY, "left")
+    stages = as_lookup(stage_progress(matches).select(*STAGE_KEY, "pct_stage"))
+    ranked = matches.join(stages, STAGE_KEY, "left")
     edges = ranked.approxQuantile("pct_stage", list(PHASE_QUANTILES.values()), 1 / SKETCH_ACCURACY)
     phase = phase_between(edges)
     return ranked.select("match_api_id", "pct_stage").withColumns(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.columns import SIDES, TACTICS, per_side
 from touchline.functions.seasons import previous_season, season_of
 from touchline.operators.latest import latest_rows
+from touchline.operators.lookup import as_lookup
 from touchline.sources.tables import read_table
 
 SIDE_TACTICS = per_side(TACTICS)
@@ -37,7 +38,7 @@ def tactic_differences() -> dict[str, Column]:
 
 def with_previous_tactics(matches: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add ``prev_season``, both teams' closing tactics of that season, and their differences."""
-    closing = season_tactics(snapshots)
+    closing = as_lookup(season_tactics(snapshots).drop("id", "attr_date"))
     matches = matches.withColumn("prev_season", previous_season("season"))
     for side in SIDES:
         team = f"{side}_team_api_id"

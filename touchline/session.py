@@ -7,8 +7,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Lookups carry no broadcast hints: adaptive execution broadcasts a side once it has measured
-    # it, and otherwise splits the partitions of hot join keys.
+    # Joins that are too large to broadcast rely on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -1,8 +1,10 @@
 """CSV data sets that round-trip text exactly: quotes, line breaks and outer spaces included."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
+from touchline.functions.sql_text import quoted
 from touchline.sources.storage import exists
 
 # RFC 4180 quoting. Fixing the line end keeps carriage returns inside values as they are.
@@ -28,6 +30,12 @@ def csv_path(folder: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
+def nested_as_json(df: DataFrame) -> DataFrame:
+    """Turn arrays, maps and structs, which CSV cannot hold, into JSON text."""
+    nested = (f.name for f in df.schema if isinstance(f.dataType, ArrayType | MapType | StructType))
+    return df.withColumns({name: F.to_json(quoted(name)) for name in nested})
+
+
 def write_csv(df: DataFrame, folder: str, name: str) -> None:
     """Write ``df`` as CSV files with headers under ``folder/name``, replacing that data set."""
     writer = df.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)

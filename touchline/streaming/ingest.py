@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.columns import PLAYER_SLOTS
-from touchline.operators.lookup import broadcast_if_small
+from touchline.operators.lookup import as_lookup
 from touchline.plans.lineups import (
     MATCH_ORDER,
     PLAYER,
@@ -13,7 +13,7 @@ from touchline.plans.lineups import (
     with_lineup_features,
 )
 from touchline.plans.player_files import LINE_STATUSES, classify_lines, route_lines
-from touchline.sources.storage import materialize, new_folder
+from touchline.sources.storage import new_folder
 from touchline.sources.tables import read_table
 from touchline.streaming.feeds import FILES_PER_BATCH, append_batches, read_feed
 
@@ -58,8 +58,7 @@ def stream_lineup_features(
     stored = [read_table(spark, source_dir, name) for name in ("players", "player_attributes")]
 
     def derive(matches: DataFrame) -> dict[str, DataFrame]:
-        player_ids = player_appearances(matches).select(PLAYER).distinct()
-        playing = broadcast_if_small(materialize(player_ids))
+        playing = as_lookup(player_appearances(matches).select(PLAYER).distinct())
         players, snapshots = (table.join(playing, PLAYER, "left_semi") for table in stored)
         averages = lineup_averages(matches, players, snapshots)
         return {LINEUPS_TABLE: with_lineup_features(matches.select("match_api_id"), averages)}
