@@ -148,6 +148,7 @@ class _Maker:
             "one_column.csv": ["n", "", "-5", "9" * 19, "1,2"],
         }
         numbered = [(name, *line) for name, texts in files.items() for line in enumerate(texts, 1)]
+        numbered += [("twice.csv", 1, "a,7"), ("twice.csv", 2, "1,2")] * 2
         return [
             {"line_id": line_id, "file_name": name, "line_no": line_no, "line_text": text}
             for line_id, (name, line_no, text) in enumerate(numbered)

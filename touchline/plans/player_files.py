@@ -17,6 +17,7 @@ from touchline.functions.csv_text import (
     raw_fields,
     unquoted,
 )
+from touchline.operators.latest import top_rows
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.storage import materialize, new_folder
 from touchline.sources.tables import read_table, store_table
@@ -82,19 +83,15 @@ def column_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits every value of each file's columns, and their counts.
 
     Lines are tallied by how many fields they have before they meet their file's header, which
-    then picks the tallies of its own width. So only tallies are shuffled, never lines.
+    then picks the tallies of its own width. So only tallies are shuffled, never data lines. If a
+    file was delivered twice, its second first line is data, like any repeated header.
     """
-    cells = (
-        lines.where("line_text <> ''")
-        .select("file_name", "line_no", raw_fields(F.col("line_text")).alias("fields"))
-        .withColumn("width", F.size("fields"))
-        .selectExpr("file_name", "line_no", "width", "posexplode_outer(fields) AS (place, field)")
-    )
-    column_key = ["file_name", "width", "place"]
-    headers = cells.where("line_no = 1").select(
-        *column_key, unquoted(F.col("field")).alias("column_name")
-    )
+    first_lines = lines.where("line_no = 1")
+    header_lines = top_rows(first_lines, ["file_name"], [F.asc("line_id")], 1, "_place")
+    repeated_headers = first_lines.join(header_lines, "line_id", "left_anti")
+    data_lines = lines.where("line_no <> 1").unionByName(repeated_headers)
 
+    column_key = ["file_name", "width", "column_no"]
     value = F.col("value")
     type_no = (
         F.when(matches_fully(value, "-?[0-9]{1,18}"), INFERRED_TYPES.index("bigint"))
@@ -102,21 +99,33 @@ def column_types(lines: DataFrame) -> DataFrame:
         .when(value.isNotNull(), INFERRED_TYPES.index("string"))
     )
     tallies = (
-        cells.where("line_no <> 1")
+        _cells(data_lines)
         .withColumn("value", field_value(F.col("field")))
         .groupBy(*column_key)
         .agg(F.max(type_no).alias("type_no"), F.count("value").alias("value_count"))
     )
     widest_type = F.get(F.lit(list(INFERRED_TYPES)), "type_no")
-    return headers.join(tallies, column_key, "left").where("place IS NOT NULL").select(
+    columns = _cells(header_lines).join(tallies, column_key, "left")
+    return columns.select(
         "file_name",
-        (F.col("place") + 1).alias("column_no"),
-        "column_name",
+        "column_no",
+        unquoted(F.col("field")).alias("column_name"),
         F.coalesce(widest_type, F.lit("double")).alias("inferred_type"),
         F.coalesce("value_count", F.lit(0)).alias("value_count"),
     )
 
 
+def _cells(lines: DataFrame) -> DataFrame:
+    """One row per raw ``field`` of each non-empty, well-formed line, with the line's ``width``."""
+    return (
+        lines.where("line_text <> ''")
+        .select("file_name", raw_fields(F.col("line_text")).alias("fields"))
+        .withColumn("width", F.size("fields"))
+        .selectExpr("file_name", "width", "posexplode(fields) AS (place, field)")
+        .selectExpr("file_name", "width", "place + 1 AS column_no", "field")
+    )
+
+
 def parse_player_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store good lines as typed players and bad ones in a quarantine; return every verdict."""
     out_dir = out_dir or new_folder(spark, "player-files")

@@ -44,13 +44,15 @@ _TYPE_OF_VALUES = r"""CASE WHEN count(value) = 0 THEN 'double'
 CSV_COLUMN_TYPES = f"""
 WITH lines AS (SELECT * FROM ({_SPLIT_LINES}) WHERE line_text <> '' AND f IS NOT NULL),
 cells AS (
-    SELECT file_name, line_no, len(f) AS width, unnest(range(1, len(f) + 1))::INT AS column_no,
-           unnest(texts) AS text, unnest(f) AS value
+    SELECT file_name, len(f) AS width, unnest(range(1, len(f) + 1))::INT AS column_no,
+           unnest(texts) AS text, unnest(f) AS value,
+           line_id IN (SELECT min(line_id) FROM player_lines WHERE line_no = 1 GROUP BY file_name)
+               AS is_header
     FROM lines
 )
 SELECT file_name, column_no, column_name, {_TYPE_OF_VALUES} AS inferred_type,
        count(value) AS value_count
-FROM (SELECT file_name, width, column_no, text AS column_name FROM cells WHERE line_no = 1)
-LEFT JOIN (SELECT * FROM cells WHERE line_no <> 1) USING (file_name, width, column_no)
+FROM (SELECT file_name, width, column_no, text AS column_name FROM cells WHERE is_header)
+LEFT JOIN (SELECT * FROM cells WHERE NOT is_header) USING (file_name, width, column_no)
 GROUP BY file_name, column_no, column_name
 """

@@ -25,6 +25,8 @@ def read_dumped_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Case does not matter in file or column names, lines may end in either style, and further
     columns are ignored. A whole number may be written like ``7.0``, as tools do for columns with
     gaps. A missing column, or any other value that does not fit its type, fails the job.
+
+    Values may span lines, so one task reads each file. Dump a large table as a folder of files.
     """
     table, renamed = DATABASE_NAMES[name]
     files = {entry.lower(): entry for entry in list_names(spark, folder)}

@@ -13,7 +13,7 @@ from touchline.plans.lineups import (
     with_lineup_features,
 )
 from touchline.plans.player_files import LINE_STATUSES, classify_lines, route_lines
-from touchline.sources.storage import new_folder
+from touchline.sources.storage import materialize, new_folder
 from touchline.sources.tables import read_table
 from touchline.streaming.feeds import FILES_PER_BATCH, append_batches, read_feed
 
@@ -32,7 +32,8 @@ def stream_player_csv_ingest(
     by_status = {f"{status}_lines": f"count_if(status = '{status}')" for status in LINE_STATUSES}
     tallies = {"line_count": "count(*)", **by_status}
 
-    def derive(classified: DataFrame) -> dict[str, DataFrame]:
+    def derive(batch: DataFrame) -> dict[str, DataFrame]:
+        classified = materialize(batch)
         counts = (F.expr(sql).alias(name) for name, sql in tallies.items())
         per_file = classified.groupBy("file_name").agg(*counts)
         return {**route_lines(classified), FILE_COUNTS_TABLE: per_file}
