@@ -6,11 +6,13 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import PCAModel
+from pyspark.ml.linalg import DenseMatrix
 
 from tests.support import assert_same_rows, frame, run_sql
 from touchline.functions.outcomes import PROBABILITIES
 from touchline.ml.families import LOGISTIC, fit_model
-from touchline.ml.logistic import linear_examples
+from touchline.ml.logistic import feature_coefficients, linear_examples
 from touchline.ml.model import OutcomeModel
 from touchline.ml.scaler import feature_role
 from touchline.plans import features_sql, scoring, training, tuning
@@ -184,6 +186,20 @@ def test_tiny_training_sets_that_lack_labels_still_give_three_probabilities(spar
         assert row.prediction in labels
 
 
+def test_axes_that_are_no_rotation_are_not_used(spark, monkeypatch):
+    examples = [(number, number // 4, float(number), float(number & 5)) for number in range(12)]
+    train = frame(spark, "id long, label tinyint, x double, y double", examples)
+    rotated = fit_model(linear_examples(train, ["x", "y"]), LOGISTIC.defaults)
+
+    monkeypatch.setattr(PCAModel, "pc", DenseMatrix(2, 2, [1, 0, 1, 0]))
+    plain = fit_model(linear_examples(train, ["x", "y"]), LOGISTIC.defaults)
+    monkeypatch.undo()
+
+    assert rotated.encoder.rotation is not None and plain.encoder.rotation is None
+    for got, wanted in zip(feature_coefficients(plain), feature_coefficients(rotated)):
+        assert got == pytest.approx(wanted, abs=1e-4)
+
+
 def test_there_must_be_training_rows(spark):
     nothing = frame(spark, "id long, label tinyint, x double", [])
 

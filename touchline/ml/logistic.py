@@ -1,11 +1,12 @@
 """Multinomial logistic regression on standardised features."""
 
+import threading
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, PCAModel
 from pyspark.sql import DataFrame
 
 from touchline.ml.model import VECTOR, Encoder, Examples, OutcomeModel
@@ -16,6 +17,10 @@ PENALTIES = ("l2", "none")
 # Directions with a smaller share of the variance are rounding noise of exactly dependent columns.
 NEGLIGIBLE_VARIANCE = 1e-14
 
+# Without a native library, Spark's PCA uses a Java LAPACK that is not thread-safe. If a JVM's
+# first decompositions overlap, they and all later ones can silently return wrong axes.
+_ONE_DECOMPOSITION_AT_A_TIME = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LogisticSettings:
@@ -40,13 +45,21 @@ def linear_examples(rows: DataFrame, features: Sequence[str]) -> Examples:
     scaled = Examples.of(rows, Encoder(FeatureScaler(features).fit(rows)))
     if scaled.row_count < 2:
         return scaled
-    axes = PCA(k=len(features), inputCol=VECTOR, outputCol="_rotated")
-    variances = axes.fit(scaled.vectors).explainedVariance.toArray()
-    rank = max(1, int(np.count_nonzero(variances > NEGLIGIBLE_VARIANCE)))
-    encoder = scaled.encoder._replace(rotation=axes.setK(rank).fit(scaled.vectors))
+    encoder = scaled.encoder._replace(rotation=_principal_axes(scaled.vectors, len(features)))
     return scaled._replace(vectors=encoder.rotate(scaled.vectors), encoder=encoder)
 
 
+def _principal_axes(vectors: DataFrame, size: int) -> PCAModel | None:
+    """All the axes along which the vectors vary; None unless they really form a rotation."""
+    pca = PCA(k=size, inputCol=VECTOR, outputCol="_rotated")
+    with _ONE_DECOMPOSITION_AT_A_TIME:
+        variances = pca.fit(vectors).explainedVariance.toArray()
+        rank = max(1, int(np.count_nonzero(variances > NEGLIGIBLE_VARIANCE)))
+        model = pca.setK(rank).fit(vectors)
+    axes = model.pc.toArray()
+    return model if np.allclose(axes.T @ axes, np.eye(rank)) else None
+
+
 def fit_logistic(train: Examples, settings: LogisticSettings) -> OutcomeModel:
     """Fit the regression. MLlib averages the loss, hence the row count in the penalty's weight."""
     regression = LogisticRegression(
