@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="touchline-")
     if not context.getCheckpointDir():
@@ -38,6 +38,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: compressed, and read back only as far as needed."""
+    spark = df.sparkSession
+    path = new_folder(spark, "table")
+    df.write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -57,28 +65,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small JSON document, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, replacing an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a document written by ``write_json``."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"no such file: {path}")
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one small JSON document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a document written by ``write_json``."""
+    return json.loads(read_bytes(spark, path))
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that a folder is fully written. The marker is empty, so it is never half there."""
     file_system, location = _locate(spark, f"{folder}/{COMPLETE_MARKER}")
