@@ -208,7 +208,8 @@ def masked(text: Column, spans: Column) -> Column:
         return F.when(F.size(ordered) > 0, rewritten).otherwise(text)
 
     def by_place(span: Column) -> Column:
-        return F.struct(*(span[name].alias(name) for name in ("byte_start", "byte_end", "kind")))
+        start, end, kind = (span[name].alias(name) for name in ("byte_start", "byte_end", "kind"))
+        return F.struct(start, (-span["byte_end"]).alias("longest_first"), end, kind)
 
     return let(F.sort_array(F.transform(spans, by_place)), mask)
 
