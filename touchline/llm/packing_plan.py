@@ -6,15 +6,15 @@ The method is the non-negative least squares histogram packing of Krell et al.,
 Packing without Cross-contamination" (2021).
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-# A slot of this many tokens or fewer is cheap to leave empty, so its misfit hardly counts.
-_PADDING_LENGTH = 8
-_PADDING_WEIGHT = 0.03
+from touchline.llm.least_squares import solve_nonnegative
+
+# How much a token of padding weighs in the fit against a piece without a slot.
+_PADDING_WEIGHT = 1e-3
 # Counts are rounded to the nearest, down, and down by one more, which leaves best fit more choice.
 _ROUNDING_LIFTS = (0.5, 1e-6, -1)
 
@@ -29,23 +29,27 @@ class Layout(NamedTuple):
 def plan_packing(histogram: np.ndarray) -> list[Layout]:
     """Layouts with exactly ``histogram[n]`` slots of length ``n``, for ``n`` up to the capacity.
 
-    Repeat counts of patterns are fitted to the histogram and rounded. Whatever pieces those
-    sequences leave over are then placed by best fit.
+    Repeat counts of patterns are fitted to the histogram and rounded. The residual pieces are then
+    placed by best fit: those left without a slot, and those of sequences that stay too empty. A few
+    ways of rounding and measures of "too empty" are tried, down to leaving every piece as a
+    residual, so the plan is never worse than best fit alone.
     """
-    patterns = full_patterns(len(histogram) - 1)
-    usable = (histogram > 0) | (np.arange(len(histogram)) <= _PADDING_LENGTH)
-    patterns = patterns[usable[patterns].all(axis=1) & (histogram[patterns[:, 0]] > 0)]
+    capacity = len(histogram) - 1
+    patterns = full_patterns(capacity)
     repeats = fit_repeats(patterns, histogram)
-    roundings = (np.floor(repeats + lift).astype(np.int64) for lift in _ROUNDING_LIFTS)
-    plans = (_complete(patterns, rounded, histogram) for rounded in roundings)
-    return min(plans, key=lambda layouts: sum(layout.repeats for layout in layouts))
 
+    def plans() -> Iterator[list[Layout]]:
+        for lift in _ROUNDING_LIFTS:
+            filled = list(_fill(patterns, np.floor(repeats + lift).astype(np.int64), histogram))
+            for most_room in (0, capacity // 64, capacity // 16, capacity // 4):
+                kept = [layout for layout in filled if capacity - sum(layout.lengths) <= most_room]
+                residual = histogram.copy()
+                for lengths, count in kept:
+                    np.subtract.at(residual, list(lengths), count)
+                yield best_fit(kept, residual)
+        yield best_fit([], histogram)
 
-def _complete(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> list[Layout]:
-    left, layouts = histogram.copy(), []
-    for number in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats > 0)]:
-        layouts += _take_pieces(patterns[number].tolist(), int(repeats[number]), left)
-    return best_fit(layouts, left)
+    return min(plans(), key=lambda layouts: sum(layout.repeats for layout in layouts))
 
 
 def full_patterns(capacity: int) -> np.ndarray:
@@ -58,94 +62,34 @@ def full_patterns(capacity: int) -> np.ndarray:
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """The non-negative repeat counts whose slots come closest to the histogram, in least squares.
 
-    This is the active set method of Lawson and Hanson. It ends with no more patterns in use than
-    there are lengths, so rounding moves few pieces.
+    A slot may also take a shorter piece. One more unknown per length says how many slots are handed
+    down to the next length, and one more equation asks that the padding this causes be zero.
     """
-    repeats = np.zeros(len(patterns))
-    weights = np.ones(len(histogram))
-    weights[: _PADDING_LENGTH + 1] = _PADDING_WEIGHT
-    weights[0] = 0
-    slots = patterns.T.copy()
-    active = _ActiveSet(slots, weights, histogram)
-    for _ in range(8 * len(histogram) if len(patterns) else 0):
-        gains = active.weighted_misfit(repeats[active.members])[slots].sum(axis=0)
-        best = int(gains.argmax())
-        if gains[best] < 1e-2 or not active.add(best):
-            break
-        while (fitted := active.solve()).min() <= 0:
-            # Go towards the unconstrained optimum until a count reaches zero, and drop that one.
-            current = repeats[active.members]
-            reach = np.where(fitted <= 0, current / np.maximum(current - fitted, 1e-300), np.inf)
-            repeats[active.members] = np.maximum(current + reach.min() * (fitted - current), 0)
-            repeats[active.remove(int(reach.argmin()))] = 0
-        repeats[active.members] = fitted
-    return repeats
-
-
-class _ActiveSet:
-    """The patterns in use, and the inverse of their Gram matrix, kept up by rank-one updates."""
-
-    def __init__(self, slots: np.ndarray, weights: np.ndarray, histogram: np.ndarray) -> None:
-        self._slots, self._weights, self._histogram = slots, weights, histogram
-        self._space = np.zeros((len(weights), len(weights)))
-        self.members = np.empty(0, int)
-
-    @property
-    def _inverse(self) -> np.ndarray:
-        return self._space[: len(self.members), : len(self.members)]
-
-    def _per_member(self, by_length: np.ndarray) -> np.ndarray:
-        return by_length[self._slots[:, self.members]].sum(axis=0)
-
-    def weighted_misfit(self, repeats: np.ndarray) -> np.ndarray:
-        slots = self._slots[:, self.members]
-        offered = np.bincount(slots.ravel(), np.tile(repeats, len(slots)), len(self._weights))
-        return self._weights * (self._histogram - offered)
-
-    def solve(self) -> np.ndarray:
-        repeats = self._inverse @ self._per_member(self._weights * self._histogram)
-        # One step of refinement removes the rounding errors that the updates have gathered.
-        return repeats + self._inverse @ self._per_member(self.weighted_misfit(repeats))
-
-    def add(self, pattern: int) -> bool:
-        """Take a pattern in, unless it is a combination of the members."""
-        column = np.bincount(self._slots[:, pattern], minlength=len(self._weights))
-        overlaps = self._per_member(self._weights * column)
-        through = self._inverse @ overlaps
-        novelty = self._weights @ column**2 - overlaps @ through
-        if novelty < 1e-7:
-            return False
-        self._space[len(self.members)] = self._space[:, len(self.members)] = 0
-        self.members = np.append(self.members, pattern)
-        self._update(np.append(through, -1), 1 / novelty)
-        return True
-
-    def remove(self, place: int) -> int:
-        """Let the member at ``place`` go, and return it."""
-        pattern, inverse = self.members[place], self._inverse
-        self._update(inverse[place].copy(), -1 / inverse[place, place])
-        inverse[place] = inverse[-1]
-        inverse[:, place] = inverse[:, -1]
-        self.members[place] = self.members[-1]
-        self.members = self.members[:-1]
-        return pattern
-
-    def _update(self, vector: np.ndarray, factor: float) -> None:
-        np.add(self._inverse, np.outer(factor * vector, vector), out=self._inverse)
-
-
-def _take_pieces(pattern: list[int], repeats: int, left: np.ndarray) -> Iterator[Layout]:
-    """Fill up to ``repeats`` sequences from the pieces ``left``. Only short slots may stay empty."""
-    while repeats:
-        slots = Counter(pattern)
-        filled = Counter({length: min(count, int(left[length])) for length, count in slots.items()})
-        if not +filled or any(length > _PADDING_LENGTH for length in slots - filled):
-            return
-        taken = min(repeats, *(int(left[length]) // count for length, count in (+filled).items()))
-        for length, count in filled.items():
-            left[length] -= taken * count
-        repeats -= taken
-        yield Layout(tuple(filled.elements()), taken)
+    lengths, padding_row = np.arange(1, len(histogram)), len(histogram)
+    handing_down = np.column_stack([lengths, lengths - 1, np.full_like(lengths, padding_row)])
+    rows = np.concatenate([patterns, handing_down])
+    values = np.ones(rows.shape)
+    values[len(patterns) :] = -1, 1, _PADDING_WEIGHT**0.5
+    values[rows == 0] = 0
+    return solve_nonnegative(rows, values, np.append(histogram, 0))[: len(patterns)]
+
+
+def _fill(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> Iterator[Layout]:
+    """Give each slot the longest piece left that fits it."""
+    left = histogram.copy()
+    for number in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats > 0)]:
+        unfilled = int(repeats[number])
+        while unfilled:
+            each = np.zeros_like(left)
+            for slot in patterns[number]:
+                each[np.flatnonzero((left > each)[: slot + 1])[-1:]] += 1
+            (lengths,) = each.nonzero()
+            if not len(lengths):
+                break
+            taken = min(unfilled, int((left[lengths] // each[lengths]).min()))
+            left -= taken * each
+            unfilled -= taken
+            yield Layout(tuple(np.repeat(lengths, each[lengths])[::-1].tolist()), taken)
 
 
 def best_fit(layouts: list[Layout], histogram: np.ndarray) -> list[Layout]:
