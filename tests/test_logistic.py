@@ -11,9 +11,8 @@ from pyspark.ml.linalg import DenseMatrix
 
 from tests.support import assert_same_rows, frame, run_sql
 from touchline.functions.outcomes import PROBABILITIES
-from touchline.ml.families import LOGISTIC, fit_model
+from touchline.ml.families import LOGISTIC, fit_model, load_model
 from touchline.ml.logistic import feature_coefficients, linear_examples
-from touchline.ml.model import OutcomeModel
 from touchline.ml.scaler import feature_role
 from touchline.plans import features_sql, scoring, training, tuning
 from touchline.plans.features import FEATURE_TABLE
@@ -79,7 +78,7 @@ def test_predictions_are_those_of_the_optimum_and_of_the_saved_model(
     np.testing.assert_allclose(probabilities, exact.probabilities(held_out), atol=0.005)
     np.testing.assert_array_equal(got.prediction, probabilities.argmax(axis=1))
 
-    loaded = OutcomeModel.load(spark, training.model_path(out_dir, "logistic"))
+    loaded = load_model(spark, training.model_path(out_dir, "logistic"))
     assert loaded.settings == {"C": 0.562, "penalty": "l2", "max_iter": 4000}
     assert_same_rows(training.predict_splits(loaded, matrices, "val", "test"), predictions)
 
@@ -116,7 +115,7 @@ def test_the_search_ranks_its_trials_and_saves_the_best(spark, small_dir, out_di
     best = json.loads(next(trial for trial in trials if trial.config_rank == 1).params)
     saved = training.model_path(out_dir, "logistic")
     assert json.loads(Path(saved, "best_params.json").read_text()) == best
-    assert OutcomeModel.load(spark, saved).settings["C"] == best["model__C"]
+    assert load_model(spark, saved).settings["C"] == best["model__C"]
 
 
 def test_a_saved_model_is_measured_from_its_stored_predictions(

@@ -6,26 +6,29 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark import SparkContext
 
 from tests.support import assert_same_rows
 from touchline.functions.outcomes import PROBABILITIES
-from touchline.ml import families, trees
-from touchline.ml.families import Between, fit_model
-from touchline.ml.model import OutcomeModel
-from touchline.ml.trees import BoostingSettings, ForestSettings, best_round, tree_examples
+from touchline.ml import boosting, families
+from touchline.ml.boosting import best_round
+from touchline.ml.families import Between, encode_examples, fit_model, load_model
+from touchline.ml.row_blocks import Block, RowBlocks
+from touchline.ml.tree_growth import Binned, Limits, Sample, Trees, from_bytes, grow
+from touchline.ml.tree_model import TreeModel, softmax
+from touchline.ml.trees import ROWS_PER_TREE, BoostingSettings, ForestSettings, one_hot
 from touchline.operators import metrics
 from touchline.plans import training
 
 FEATURES = ["x", "y", "noise"]
 
 
-def puzzle(spark, first_id: int, scrambled_share: float = 0.1):
-    """600 rows whose label follows from ``x`` and ``y``, apart from a share of random labels."""
+def puzzle(spark, first_id: int, scrambled_share: float = 0.1, rows: int = 600):
+    """Rows whose label follows from ``x`` and ``y``, apart from a share of random labels."""
     uniform = "pmod(hash(id, {}), 1000) / 1000".format
     rule = "CASE WHEN x < 0.3 THEN 0 WHEN y < 0.25 THEN 1 ELSE 2 END"
     return (
-        spark.range(first_id, first_id + 600)
+        spark.range(first_id, first_id + rows)
         .selectExpr("id", f"{uniform(1)} AS x", f"{uniform(2)} AS y")
         .selectExpr(
             "*",
@@ -35,15 +38,35 @@ def puzzle(spark, first_id: int, scrambled_share: float = 0.1):
     )
 
 
+def tree_examples(rows, block_rows: int = ROWS_PER_TREE) -> RowBlocks:
+    return RowBlocks.of(rows, FEATURES, block_rows)
+
+
 @pytest.fixture(scope="module")
 def train(spark):
-    return tree_examples(puzzle(spark, 0), FEATURES)
+    return tree_examples(puzzle(spark, 0))
+
+
+def only_block(rows: RowBlocks) -> Block:
+    ((_, content),) = rows.table.collect()
+    return Block(*from_bytes(content))
+
+
+def all_trees(model: TreeModel) -> Trees:
+    return Trees.joined([Trees(*from_bytes(trees)) for _, trees in sorted(model.groves.collect())])
+
+
+def leaf_sizes(model: TreeModel, block: Block) -> list[np.ndarray]:
+    return [np.unique_counts(leaves).counts for leaves in all_trees(model).leaves(block.features)]
 
 
-def all_trees(model: OutcomeModel) -> list:
-    return [tree for member in model.members for tree in member.trees]
+def single_tree(block: Block, limits: Limits) -> tuple[Trees, np.ndarray]:
+    size = len(block.ids)
+    sample = Sample(np.zeros(size, int), np.arange(size), np.ones(size), one_hot(block.labels) - 1 / 3)
+    return grow(Binned.of(block.features), sample, limits)
 
 
+@pytest.mark.parametrize("block_rows", [ROWS_PER_TREE, 250], ids=["one block", "three blocks"])
 @pytest.mark.parametrize(
     "settings",
     [
@@ -53,50 +76,124 @@ def all_trees(model: OutcomeModel) -> list:
     ],
     ids=["forest", "boosting", "early stopping"],
 )
-def test_a_model_learns_the_rule_and_predicts_alike_after_loading(spark, train, tmp_path, settings):
+def test_a_model_learns_the_rule_and_predicts_alike_after_loading(
+    spark, tmp_path, settings, block_rows
+):
+    train, validation = (tree_examples(puzzle(spark, first), block_rows) for first in (0, 1000))
     unseen = puzzle(spark, 2000, scrambled_share=0)
 
-    model = fit_model(train, settings, tree_examples(puzzle(spark, 1000), FEATURES))
+    model = fit_model(train, settings, validation)
     model.save(spark, str(tmp_path))
 
     scored = model.transform(unseen)
     assert scored.agg(metrics.accuracy()).first()[0] > 0.93
-    assert_same_rows(OutcomeModel.load(spark, str(tmp_path)).transform(unseen), scored)
+    assert_same_rows(load_model(spark, str(tmp_path)).transform(unseen), scored)
+
+
+def test_a_forest_has_all_its_trees_in_groves_that_stay_in_a_table(spark, train):
+    forest = fit_model(train, ForestSettings(n_estimators=703, max_depth=3))
+
+    trees, block = all_trees(forest), only_block(train)
+    assert len(trees.roots) == 703 and forest.groves.select("trees").distinct().count() == 3
+    scored = forest.transform(puzzle(spark, 0)).orderBy("id").select(*PROBABILITIES).collect()
+    at_once = np.mean([trees.values[leaves] for leaves in trees.leaves(block.features)], axis=0)
+    np.testing.assert_allclose(scored, at_once, atol=1e-5)
+    assert forest.transform(puzzle(spark, 0, rows=0)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        ForestSettings(8, max_depth=6, rows_per_tree=6000),
+        BoostingSettings(4, 0.3, max_depth=3, subsample=0.7, rows_per_tree=6000),
+        families.LOGISTIC.defaults,
+    ],
+    ids=["forest", "boosting", "logistic"],
+)
+def test_a_seed_gives_one_model_on_any_number_of_cores(spark, monkeypatch, settings):
+    def predictions(cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = encode_examples(puzzle(spark, 0, rows=17_000).repartition(cores), FEATURES, settings)
+        return fit_model(rows, settings).transform(puzzle(spark, 20_000)).toArrow()
+
+    assert_same_rows(predictions(1), predictions(5))
+
+
+def test_the_minimum_to_split_and_the_minimum_per_leaf_hold_separately(train):
+    tree, leaves = single_tree(only_block(train), Limits(30, rows_to_split=8, rows_per_leaf=1))
+
+    sizes, splits = np.bincount(leaves), np.flatnonzero(np.isfinite(tree.threshold))
+    assert sizes[sizes > 0].min() == 1
+    for node in splits[::-1]:
+        sizes[node] = sizes[tree.left[node]] + sizes[tree.left[node] + 1]
+    assert sizes[splits].min() == 8 and sizes[0] == train.row_count
+
 
+def test_a_forest_passes_on_both_minimums(train):
+    def nodes(**minimums: int) -> int:
+        return len(all_trees(fit_model(train, ForestSettings(5, **minimums))).left)
 
-def test_a_forest_has_all_its_trees_and_the_same_seed_repeats_it(spark, train):
-    settings = ForestSettings(n_estimators=203, max_depth=3)
-    reordered = tree_examples(puzzle(spark, 0).repartition(5), FEATURES)
+    assert nodes() > nodes(min_samples_split=8) > nodes(min_samples_split=8, min_samples_leaf=4)
 
-    first, second = fit_model(train, settings), fit_model(reordered, settings)
 
-    assert [grove.getNumTrees for grove in first.members] == [68, 68, 67]
-    assert len({tuple(grove.featureImportances) for grove in first.members}) == 3
-    assert_same_rows(first.classify(train.vectors), second.classify(train.vectors))
+def test_a_limited_tree_is_the_one_that_always_splitting_the_best_leaf_gives(train):
+    block = only_block(train)
+    codes, truth = Binned.of(block.features).codes, one_hot(block.labels)
 
+    def impurity(parts) -> float:
+        return sum(len(rows) * truth[rows].var(axis=0).sum() for rows in parts)
 
-def test_voting_grove_by_grove_gives_the_same_scores(spark, train, monkeypatch):
-    monkeypatch.setattr("touchline.ml.model.LARGE_MODEL_NODES", 1)
-    forest = fit_model(train, ForestSettings(n_estimators=101, max_depth=2))
-    unseen = puzzle(spark, 2000)
+    def with_one_more_split(parts):
+        for number, rows in enumerate(parts):
+            for left in (column <= code for column in codes[rows].T for code in set(column)):
+                if 5 <= left.sum() <= len(rows) - 5:
+                    yield [*parts[:number], rows[left], rows[~left], *parts[number + 1 :]]
 
-    assert_same_rows(forest.score_table(unseen), forest.transform(unseen))
+    parts = [np.arange(len(truth))]
+    while len(parts) < 9:
+        parts = min(with_one_more_split(parts), key=impurity)
+    tree, leaves = single_tree(block, Limits(30, 2, rows_per_leaf=5, leaves=9))
 
+    np.testing.assert_array_equal(leaves, next(tree.leaves(block.features)))
+    assert impurity(np.flatnonzero(leaves == n) for n in set(leaves)) == pytest.approx(impurity(parts))
+
+
+def test_the_leaf_limit_counts_leaves_and_the_leaf_minimum_counts_rows(train):
+    free, block = BoostingSettings(3, 0.1, max_depth=None, num_leaves=228), only_block(train)
+
+    def sizes(**changes: int) -> list[np.ndarray]:
+        return leaf_sizes(fit_model(train, replace(free, **changes)), block)
+
+    assert {len(tree) for tree in sizes(num_leaves=7)} == {7}
+    assert min(map(min, sizes(min_child_samples=12))) == 12
+    assert 50 <= min(map(min, sizes(min_child_samples=50))) < 56
+
+
+def test_the_first_round_starts_from_the_prior_and_obeys_the_learning_rate(train):
+    bold, timid = (fit_model(train, BoostingSettings(1, rate, max_depth=2)) for rate in (0.1, 0.001))
+
+    shares = [count / train.row_count for count in train.label_counts.values()]
+    assert np.exp(bold.voting.start) == pytest.approx(shares)
+    assert all_trees(bold).values.any()
+    np.testing.assert_allclose(all_trees(bold).values, 100 * all_trees(timid).values, rtol=1e-5)
 
-def test_no_tree_exceeds_the_leaf_limit(train):
-    free = BoostingSettings(n_estimators=2, learning_rate=0.1, max_depth=6)
 
-    def most_leaves(settings: BoostingSettings) -> int:
-        return max((tree.numNodes + 1) // 2 for tree in all_trees(fit_model(train, settings)))
+def test_leaf_values_come_from_the_rows_of_all_blocks(spark, train):
+    model = fit_model(tree_examples(puzzle(spark, 0), 100), BoostingSettings(1, 0.3, max_depth=2))
 
-    assert 3 <= most_leaves(replace(free, num_leaves=7)) <= 7 < most_leaves(free)
+    tree, block, prior = all_trees(model), only_block(train), np.exp(model.voting.start)
+    leaves = next(tree.leaves(block.features))
+    for leaf in set(leaves):
+        residuals = one_hot(block.labels[leaves == leaf]) - prior
+        newton = residuals.sum(axis=0) / (len(residuals) * prior * (1 - prior) + 1)
+        assert tree.values[leaf] == pytest.approx(0.3 * 2 / 3 * newton, rel=1e-5)
 
 
-def test_class_weights_even_out_the_outcomes_of_a_forest_that_cannot_split(train):
+def test_class_weights_even_out_the_outcomes_of_a_forest_that_cannot_split(spark, train):
     stumps = ForestSettings(n_estimators=50, min_samples_split=2 * train.row_count)
 
     def probabilities(settings: ForestSettings) -> tuple:
-        scored = fit_model(train, settings).classify(train.vectors)
+        scored = fit_model(train, settings).transform(puzzle(spark, 0))
         (only,) = scored.select(*PROBABILITIES).distinct().collect()
         return only
 
@@ -114,21 +211,22 @@ def test_the_best_round_ignores_gains_after_patience_has_run_out(losses, expecte
 
 
 def test_early_stopping_keeps_the_rounds_up_to_the_best_validation_loss(spark, train, monkeypatch):
-    monkeypatch.setattr(trees, "_likely_best_round", lambda settings: 1)
-    validation = tree_examples(puzzle(spark, 1000), FEATURES)
-    unstopped = BoostingSettings(n_estimators=24, learning_rate=0.5, max_depth=1)
+    validation = tree_examples(puzzle(spark, 1000))
+    unstopped = BoostingSettings(n_estimators=30, learning_rate=0.4, max_depth=4, subsample=0.9)
 
     whole = fit_model(train, unstopped)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STINT", 4)
     stopped = fit_model(train, replace(unstopped, patience=3), validation)
 
-    kept = []
-    for label, (member, cut) in enumerate(zip(whole.members, stopped.members)):
-        binary = {"label": (F.col("label") == label).cast("double"), "weight": F.lit(1.0)}
-        held_out = validation.vectors.withColumns(binary)
-        losses = member.evaluateEachIteration(held_out)
-        kept.append(best_round(losses, 3))
-        assert cut.evaluateEachIteration(held_out) == pytest.approx(losses[: kept[-1]])
-    assert min(kept) < 24 and trees.rounds_used(stopped) == max(kept) > 4
+    trees, held_out = all_trees(whole), only_block(validation)
+    steps = np.cumsum([trees.values[leaves] for leaves in trees.leaves(held_out.features)], axis=0)
+    shares = (np.choose(held_out.labels, softmax(step + whole.voting.start).T) for step in steps)
+    best = best_round([-np.log(given).sum() for given in shares], 3)
+    assert 4 < stopped.voting.tree_count == best < 20
+    # Each stint went on from the stored trees, so they are those of the unbroken fit, each once.
+    fitted = all_trees(stopped)
+    assert best + 3 <= len(fitted.roots) < best + 7
+    np.testing.assert_allclose(fitted.values, trees.values[: len(fitted.values)], atol=1e-6)
 
 
 def test_early_stopping_needs_validation_rows(train):

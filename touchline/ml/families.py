@@ -1,23 +1,24 @@
 """The five model families: their default settings and the ranges in which they are tuned."""
 
 import random
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from touchline.ml.boosting import boost
+from touchline.ml.forest import grow_forests
 from touchline.ml.logistic import LogisticSettings, fit_logistic, linear_examples
-from touchline.ml.model import Examples, OutcomeModel
-from touchline.ml.trees import (
-    BoostingSettings,
-    ForestSettings,
-    fit_boosting,
-    fit_forest,
-    tree_examples,
-)
+from touchline.ml.model import Examples, LinearModel
+from touchline.ml.row_blocks import RowBlocks
+from touchline.ml.tree_model import Ensembles, TreeModel
+from touchline.ml.trees import BoostingSettings, ForestSettings
+from touchline.sources.storage import read_json
 
 Settings = LogisticSettings | ForestSettings | BoostingSettings
+TrainingRows = Examples | RowBlocks
+Model = LinearModel | TreeModel
 
 SEARCH_SEED = 42
 
@@ -142,8 +143,7 @@ LOGISTIC = Family(
 # In order of precedence: of two families with the same validation accuracy, the earlier wins.
 FAMILIES = (BOOST_LEAFWISE, BOOST_SAMPLED, FOREST, GRADIENT_BOOST, LOGISTIC)
 
-# The full search grows about 200,000 boosted trees, each a few Spark jobs, and so takes hours
-# however small the data is. This budget tunes the regression in full and the trees briefly.
+# For trying out an installation: the regression in full, and a few small tree models.
 BRIEF_FAMILIES = (
     BOOST_LEAFWISE.narrowed(2, n_estimators=range(5, 11)),
     BOOST_SAMPLED.narrowed(2, n_estimators=range(10, 21)),
@@ -158,19 +158,35 @@ def needs_validation(settings: Settings) -> bool:
     return isinstance(settings, BoostingSettings) and bool(settings.patience)
 
 
-def encode_examples(rows: DataFrame, features: Sequence[str], linear: bool) -> Examples:
-    """Encode labelled rows for the linear family or for the tree families."""
-    return linear_examples(rows, features) if linear else tree_examples(rows, features)
+def encode_examples(rows: DataFrame, features: Sequence[str], settings: Settings) -> TrainingRows:
+    """Encode labelled rows in the way that a fit with these settings needs."""
+    if isinstance(settings, LogisticSettings):
+        return linear_examples(rows, features)
+    return RowBlocks.of(rows, features, settings.rows_per_tree)
+
+
+def fit_trees(
+    fits: Sequence[tuple[RowBlocks, Settings]], validation: RowBlocks | None
+) -> Iterator[Ensembles]:
+    """Fit several forests, or several boosted models, in shared jobs."""
+    is_forest = isinstance(fits[0][1], ForestSettings)
+    return grow_forests(fits) if is_forest else boost(fits, validation)
 
 
 def fit_model(
-    train: Examples, settings: Settings, validation: Examples | None = None
-) -> OutcomeModel:
-    """Fit the kind of model that the settings describe."""
+    train: TrainingRows, settings: Settings, validation: TrainingRows | None = None
+) -> Model:
+    """Fit the kind of model that the settings describe, to rows that were encoded for them."""
     if not train.row_count:
         raise ValueError("there are no training rows")
     if isinstance(settings, LogisticSettings):
         return fit_logistic(train, settings)
-    if isinstance(settings, ForestSettings):
-        return fit_forest(train, settings)
-    return fit_boosting(train, settings, validation)
+    ((votings, groves),) = fit_trees([(train, settings)], validation)
+    used = asdict(settings) | {"rows_per_tree": train.block_rows}
+    return TreeModel(train.features, votings[0], groves.drop("fit"), used)
+
+
+def load_model(spark: SparkSession, path: str) -> Model:
+    """Load a saved model of any family."""
+    has_trees = "voting" in read_json(spark, f"{path}/layout.json")
+    return (TreeModel if has_trees else LinearModel).load(spark, path)

@@ -6,11 +6,12 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, PCAModel
+from pyspark.ml.feature import PCA
 from pyspark.sql import DataFrame
 
-from touchline.ml.model import VECTOR, Encoder, Examples, OutcomeModel
+from touchline.ml.model import VECTOR, Encoder, Examples, LinearModel, Rotation
 from touchline.ml.scaler import FeatureScaler
+from touchline.sources.storage import materialize
 
 PENALTIES = ("l2", "none")
 
@@ -43,24 +44,23 @@ def linear_examples(rows: DataFrame, features: Sequence[str]) -> Examples:
     the solution, but MLlib then reaches it in a few dozen.
     """
     scaled = Examples.of(rows, Encoder(FeatureScaler(features).fit(rows)))
-    if scaled.row_count < 2:
+    rotation = scaled.row_count > 1 and _principal_axes(scaled.vectors, len(features))
+    if not rotation:
         return scaled
-    encoder = scaled.encoder._replace(rotation=_principal_axes(scaled.vectors, len(features)))
-    return scaled._replace(vectors=encoder.rotate(scaled.vectors), encoder=encoder)
+    encoder = scaled.encoder._replace(rotation=rotation)
+    return scaled._replace(vectors=materialize(rotation.apply(scaled.vectors)), encoder=encoder)
 
 
-def _principal_axes(vectors: DataFrame, size: int) -> PCAModel | None:
+def _principal_axes(vectors: DataFrame, size: int) -> Rotation | None:
     """All the axes along which the vectors vary; None unless they really form a rotation."""
-    pca = PCA(k=size, inputCol=VECTOR, outputCol="_rotated")
     with _ONE_DECOMPOSITION_AT_A_TIME:
-        variances = pca.fit(vectors).explainedVariance.toArray()
-        rank = max(1, int(np.count_nonzero(variances > NEGLIGIBLE_VARIANCE)))
-        model = pca.setK(rank).fit(vectors)
-    axes = model.pc.toArray()
-    return model if np.allclose(axes.T @ axes, np.eye(rank)) else None
+        model = PCA(k=size, inputCol=VECTOR, outputCol="_rotated").fit(vectors)
+    rank = max(1, int(np.count_nonzero(model.explainedVariance.toArray() > NEGLIGIBLE_VARIANCE)))
+    axes = model.pc.toArray()[:, :rank]
+    return Rotation(model, rank) if np.allclose(axes.T @ axes, np.eye(rank)) else None
 
 
-def fit_logistic(train: Examples, settings: LogisticSettings) -> OutcomeModel:
+def fit_logistic(train: Examples, settings: LogisticSettings) -> LinearModel:
     """Fit the regression. MLlib averages the loss, hence the row count in the penalty's weight."""
     regression = LogisticRegression(
         family="multinomial",
@@ -68,22 +68,20 @@ def fit_logistic(train: Examples, settings: LogisticSettings) -> OutcomeModel:
         regParam=1 / (settings.C * train.row_count) if settings.penalty == "l2" else 0.0,
         maxIter=settings.max_iter,
     )
-    return OutcomeModel(train.encoder, [regression.fit(train.vectors)], asdict(settings))
+    return LinearModel(train.encoder, regression.fit(train.vectors), asdict(settings))
 
 
-def feature_coefficients(model: OutcomeModel) -> list[dict[str, float]]:
+def feature_coefficients(model: LinearModel) -> list[dict[str, float]]:
     """For each label, the coefficient of each standardised feature and the ``intercept``."""
-    (regression,) = model.members
-    weights = regression.coefficientMatrix.toArray()
+    weights = model.regression.coefficientMatrix.toArray()
     if model.encoder.rotation:
-        weights = weights @ model.encoder.rotation.pc.toArray().T
-    intercepts = regression.interceptVector.toArray()
+        weights = weights @ model.encoder.rotation.axes.T
+    intercepts = model.regression.interceptVector.toArray()
     table = np.column_stack([weights, intercepts - intercepts.mean()])
     names = [*model.encoder.scaler.features, "intercept"]
     return [dict(zip(names, row, strict=True)) for row in table.tolist()]
 
 
-def objective_reached(model: OutcomeModel, train: Examples) -> float:
+def objective_reached(model: LinearModel, train: Examples) -> float:
     """The value at which a freshly fitted model's objective stopped."""
-    (regression,) = model.members
-    return regression.summary.objectiveHistory[-1] * model.settings["C"] * train.row_count
+    return model.regression.summary.objectiveHistory[-1] * model.settings["C"] * train.row_count

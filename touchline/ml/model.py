@@ -1,16 +1,12 @@
-"""A trained outcome model: its preprocessing and its classifiers, saved and loaded as one."""
+"""The trained regression with its preprocessing, saved and loaded as one."""
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
 from typing import Any, NamedTuple
 
-from pyspark.ml import Model, PipelineModel, Transformer
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-)
+import numpy as np
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import PCAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -25,45 +21,46 @@ from touchline.sources.storage import materialize, read_json, write_json
 
 VECTOR = "features"
 SCORES = ("prediction", *PROBABILITIES)
+_SHARES = "_shares"
 
-# MLlib runs one job per iteration or tree level, so a task should be neither tiny nor too large
-# to stay cached.
+# MLlib runs one job per iteration, so a task should be neither tiny nor too large to stay cached.
 MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 100_000
+SMALL_TASKS = 64
 
-LARGE_MODEL_NODES = 200_000
+STAGE_TYPES = {"regression": LogisticRegressionModel, "rotation": PCAModel}
 
-STAGE_TYPES = {
-    stage_type.__name__: stage_type
-    for stage_type in (
-        PCAModel,
-        LogisticRegressionModel,
-        RandomForestClassificationModel,
-        GBTClassificationModel,
-    )
-}
+
+class Rotation(NamedTuple):
+    """A turn onto the first ``rank`` principal axes."""
+
+    pca: PCAModel
+    rank: int
+
+    @property
+    def axes(self) -> np.ndarray:
+        """The axes as the columns of a matrix."""
+        return self.pca.pc.toArray()[:, : self.rank]
+
+    def apply(self, vectors: DataFrame) -> DataFrame:
+        """Replace the vectors by their coordinates along the axes."""
+        rotated = self.pca.getOutputCol()
+        leading = array_to_vector(F.slice(vector_to_array(rotated), 1, self.rank))
+        return self.pca.transform(vectors).withColumn(VECTOR, leading).drop(rotated)
 
 
 class Encoder(NamedTuple):
     """Turns feature columns into one vector: scaled, nulls as 0, and rotated if there is a PCA."""
 
     scaler: FeatureScalerModel
-    precision: str = "double"
-    rotation: PCAModel | None = None
+    rotation: Rotation | None = None
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the feature columns by the vector."""
         values = ", ".join(f"coalesce({scale.scaled_sql()}, 0D)" for scale in self.scaler.scales)
-        array = F.expr(f"CAST(array({values}) AS array<{self.precision}>)")
-        vectors = rows.withColumn(VECTOR, array_to_vector(array))
-        return self.rotate(vectors.drop(*self.scaler.features))
-
-    def rotate(self, vectors: DataFrame) -> DataFrame:
-        """Apply only the rotation, to vectors that are already scaled."""
-        if self.rotation is None:
-            return vectors
-        rotated = self.rotation.transform(vectors).drop(VECTOR)
-        return rotated.withColumnRenamed(self.rotation.getOutputCol(), VECTOR)
+        vectors = rows.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))
+        vectors = vectors.drop(*self.scaler.features)
+        return self.rotation.apply(vectors) if self.rotation else vectors
 
 
 class Examples(NamedTuple):
@@ -77,13 +74,12 @@ class Examples(NamedTuple):
     def of(cls, rows: DataFrame, encoder: Encoder) -> "Examples":
         """Encode rows that have ``id``, ``label`` and the features.
 
-        MLlib seeds its row samples by partition and position, so the rows get a fixed layout.
-        That makes a fit repeatable, also when an executor is lost in the middle of it.
+        Their layout depends on the rows alone, never on the cluster, so a fit is repeatable.
         """
         counts = label_counts(rows)
         total = sum(counts.values())
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(total // MIN_ROWS_PER_TASK, cores), math.ceil(total / MAX_ROWS_PER_TASK), 1)
+        small_tasks = min(total // MIN_ROWS_PER_TASK, SMALL_TASKS)
+        tasks = max(small_tasks, math.ceil(total / MAX_ROWS_PER_TASK), 1)
         three_classes = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
         label = F.col("label").cast("double").alias("label", metadata=three_classes)
         vectors = encoder.encode(rows).select("id", label, VECTOR)
@@ -96,88 +92,46 @@ class Examples(NamedTuple):
         return sum(self.label_counts.values())
 
 
-class OutcomeModel(Model):
-    """Predicts loss, draw or win from filled feature columns, on tables and on streams.
-
-    ``members`` are MLlib classifiers whose probabilities are combined: one logistic regression,
-    the groves of a forest, or one boosted model per label.
-    """
+class LinearModel(Model):
+    """Predicts loss, draw or win from filled feature columns, on tables and on streams."""
 
     def __init__(
-        self, encoder: Encoder, members: Sequence[Transformer], settings: Mapping[str, Any]
+        self, encoder: Encoder, regression: LogisticRegressionModel, settings: Mapping[str, Any]
     ) -> None:
         super().__init__()
         self.encoder = encoder
-        self.members = list(members)
+        self.regression = regression
         self.settings = dict(settings)
-        for number, member in enumerate(self.members):
-            member.setProbabilityCol(f"_vote{number}").setRawPredictionCol("").setPredictionCol("")
+        regression.setProbabilityCol(_SHARES).setRawPredictionCol("").setPredictionCol("")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.classify(self.encoder.encode(dataset))
 
     def classify(self, vectors: DataFrame) -> DataFrame:
         """Replace the vector by the three probabilities and the likeliest label."""
-        return self._combine(PipelineModel(self.members).transform(vectors))
-
-    def score_table(self, rows: DataFrame) -> DataFrame:
-        """Like ``transform``, for a table with a unique ``id``, but quicker for a large forest.
-
-        MLlib embeds a model in the plan, which a single thread then serializes several times.
-        With millions of nodes that outweighs the scoring, so each grove votes in its own job.
-        """
-        if sum(getattr(member, "totalNumNodes", 0) for member in self.members) < LARGE_MODEL_NODES:
-            return self.transform(rows)
-        vectors = materialize(self.encoder.encode(rows))
-
-        def vote(member: Transformer) -> DataFrame:
-            return materialize(member.transform(vectors).select("id", member.getProbabilityCol()))
-
-        votes = run_concurrently(rows.sparkSession, vote, self.members)
-        return self._combine(reduce(lambda voted, more: voted.join(more, "id"), votes, vectors))
+        scored = self.regression.transform(vectors).withColumn(_SHARES, vector_to_array(_SHARES))
+        shares = {name: F.col(_SHARES)[label] for label, name in zip(LABELS, PROBABILITIES)}
+        listed = name_list(PROBABILITIES)
+        likeliest = F.expr(f"tinyint(array_position(array({listed}), greatest({listed})) - 1)")
+        return scored.withColumns(shares).withColumn("prediction", likeliest).drop(VECTOR, _SHARES)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in the folder ``path``, with its settings in ``settings.json``."""
-        stages = {f"member{number}": member for number, member in enumerate(self.members)}
-        if self.encoder.rotation:
-            stages["rotation"] = self.encoder.rotation
-        run_concurrently(
-            spark, lambda name: stages[name].write().overwrite().save(f"{path}/{name}"), stages
-        )
+        pca, rank = self.encoder.rotation or (None, None)
+        stages = {"regression": self.regression, "rotation": pca}
+        names = [name for name, stage in stages.items() if stage]
+        run_concurrently(spark, lambda n: stages[n].write().overwrite().save(f"{path}/{n}"), names)
         self.encoder.scaler.save(spark, f"{path}/scaler.json")
         write_json(spark, f"{path}/settings.json", self.settings)
-        types = {name: type(stage).__name__ for name, stage in stages.items()}
-        layout = {"precision": self.encoder.precision, "stages": types}
-        write_json(spark, f"{path}/layout.json", layout)
+        write_json(spark, f"{path}/layout.json", {"stages": names, "rank": rank})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "OutcomeModel":
+    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """Load what ``save`` stored."""
         layout = read_json(spark, f"{path}/layout.json")
-        types = layout["stages"]
-        loaded = run_concurrently(
-            spark, lambda name: STAGE_TYPES[types[name]].load(f"{path}/{name}"), types
+        regression, *pca = run_concurrently(
+            spark, lambda name: STAGE_TYPES[name].load(f"{path}/{name}"), layout["stages"]
         )
-        stages = dict(zip(types, loaded, strict=True))
         scaler = FeatureScalerModel.load(spark, f"{path}/scaler.json")
-        encoder = Encoder(scaler, layout["precision"], stages.pop("rotation", None))
-        return cls(encoder, list(stages.values()), read_json(spark, f"{path}/settings.json"))
-
-    def _combine(self, voted: DataFrame) -> DataFrame:
-        votes = [member.getProbabilityCol() for member in self.members]
-        voted = voted.withColumns({vote: vector_to_array(F.col(vote)) for vote in votes})
-        support = [self._support_for(label, votes) for label in LABELS]
-        shares = {
-            name: F.expr(f"({own}) / ({' + '.join(support)})")
-            for name, own in zip(PROBABILITIES, support, strict=True)
-        }
-        listed = name_list(PROBABILITIES)
-        likeliest = F.expr(f"tinyint(array_position(array({listed}), greatest({listed})) - 1)")
-        return voted.withColumns(shares).withColumn("prediction", likeliest).drop(VECTOR, *votes)
-
-    def _support_for(self, label: int, votes: Sequence[str]) -> str:
-        """SQL for a label's probability before the three are scaled to sum to 1."""
-        if isinstance(self.members[0], GBTClassificationModel):
-            return f"{votes[label]}[1]"
-        sizes = (getattr(member, "getNumTrees", 1) for member in self.members)
-        return " + ".join(f"{n} * {vote}[{label}]" for n, vote in zip(sizes, votes, strict=True))
+        encoder = Encoder(scaler, Rotation(*pca, layout["rank"]) if pca else None)
+        return cls(encoder, regression, read_json(spark, f"{path}/settings.json"))

@@ -1,0 +1,142 @@
+"""Rows in blocks of bounded size, and the shuffle that brings blocks and stored trees together.
+
+Both stay tables throughout. A task gets one block and streams through the groves of one model, so
+neither the rows nor a whole model are ever gathered in one process.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, groupby
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from touchline.functions.sql_text import quoted
+from touchline.ml.scaler import in_role_order
+from touchline.ml.tree_growth import Trees, from_bytes, to_bytes
+from touchline.ml.weights import label_counts
+from touchline.operators.reshape import union_all
+from touchline.shipping import ship_library
+from touchline.sources.storage import materialize_columns
+
+GROVE_SCHEMA = "fit int, first_tree int, trees binary"
+MOST_TASKS = 100_000
+
+
+class Block(NamedTuple):
+    """The rows of one block, in order of their ids."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    features: np.ndarray
+
+
+@dataclass(frozen=True, eq=False)
+class RowBlocks:
+    """A stored table with one row per ``block`` of about ``block_rows`` rows or fewer."""
+
+    table: DataFrame
+    count: int
+    block_rows: int
+    features: Sequence[str]
+    label_counts: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str], block_rows: int) -> "RowBlocks":
+        """Deal rows with ``id``, ``label`` and the features into blocks, by a hash of the id.
+
+        So every block is a fair sample, and the same on any cluster. Nulls count as 0. Single
+        precision hides the last bits of an average, which depend on the order of its sum and would
+        otherwise let equal line-ups fall on different sides of a split.
+        """
+        ship_library(rows.sparkSession)
+        counts, features = label_counts(rows), in_role_order(features)
+        blocks = -(-sum(counts.values()) // block_rows)
+        values = ", ".join(f"coalesce(float({quoted(name)}), 0F)" for name in features)
+        block = f"int(pmod(xxhash64(id), {blocks or 1})) AS block"
+
+        def pack(members: pa.Table) -> pa.Table:
+            members = members.sort_by("id")
+            matrix = members["values"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
+            content = to_bytes([members["id"].to_numpy(), members["label"].to_numpy(), matrix])
+            return pa.table({"block": members["block"][:1], "content": [content]})
+
+        dealt = rows.selectExpr(block, "id", "label", f"array({values}) AS values").groupBy("block")
+        table = materialize_columns(dealt.applyInArrow(pack, "block int, content binary"))
+        return cls(table, blocks, block_rows, features, counts)
+
+    @property
+    def row_count(self) -> int:
+        """How many rows there are."""
+        return sum(self.label_counts.values())
+
+
+class Visit(NamedTuple):
+    """The ``fit`` visits ``blocks`` that many of ``rows``' blocks, from ``first_block`` on."""
+
+    fit: int
+    rows: RowBlocks
+    first_block: int
+    blocks: int
+
+    @classmethod
+    def to_all(cls, fit: int, rows: RowBlocks) -> "Visit":
+        """A visit to every block."""
+        return cls(fit, rows, 0, rows.count)
+
+
+class Grove(NamedTuple):
+    """Consecutive trees of a model, numbered from ``first_tree``."""
+
+    first_tree: int
+    trees: Trees
+
+
+# Given the visit's number, a block and the fit's groves in order, it yields batches of columns.
+Work = Callable[[int, Block, Iterator[Grove]], Iterable[Mapping[str, Any]]]
+
+
+def at_blocks(visits: Sequence[Visit], groves: DataFrame | None, work: Work, schema: str) -> DataFrame:
+    """Do ``work`` once per visit and block. One job serves any number of fits."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    calls = sum(visit.blocks for visit in visits)
+
+    def listed(chosen: Callable[[Visit], bool]) -> str:
+        entries = (
+            f"struct({number} AS visit, {v.fit} AS of_fit, {v.first_block} AS low, "
+            f"{v.first_block + v.blocks - 1} AS high)"
+            for number, v in enumerate(visits)
+            if chosen(v)
+        )
+        return f"array({', '.join(entries)})"
+
+    def hosts(rows: RowBlocks) -> DataFrame:
+        own = f"filter({listed(lambda v: v.rows is rows)}, v -> block BETWEEN v.low AND v.high)"
+        return rows.table.selectExpr(f"explode({own}.visit) AS visit", "block", "content")
+
+    parts = list(map(hosts, dict.fromkeys(visit.rows for visit in visits)))
+    if groves is not None:
+        own = f"inline(filter({listed(lambda v: True)}, v -> v.of_fit = fit AND v.low <= v.high))"
+        invited = groves.selectExpr(own, "first_tree", "trees")
+        parts.append(invited.selectExpr("visit", "explode(sequence(low, high)) AS block", *Grove._fields))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (visit, _), met in groupby(rows, lambda row: (row["visit"], row["block"])):
+            if content := next(met)["content"]:
+                sent = (Grove(row["first_tree"], Trees(*from_bytes(row["trees"]))) for row in met)
+                for columns in work(visit, Block(*from_bytes(content)), sent):
+                    yield pa.record_batch(dict(columns), arrow_schema)
+
+    # Few bytes mean much work here, so the number of tasks is not left to adaptive execution.
+    cores = parts[0].sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(min(calls, 2 * cores), calls // 16, 1), MOST_TASKS)
+    before = ", ".join(map(str, accumulate((visit.blocks for visit in visits), initial=0)))
+    dealt = union_all(parts).repartitionById(tasks, F.expr(f"array({before})[visit] + block"))
+    order = ["visit", "block", *(["first_tree"] if groves is not None else [])]
+    return dealt.sortWithinPartitions(order).mapInArrow(meet, schema)

@@ -1,53 +1,42 @@
-"""Random forests and boosted trees, grown by MLlib on unscaled features."""
-
-import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from touchline.concurrency import run_concurrently
+"""The settings of the tree models, and what forests and boosting have in common."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import numpy as np
+
 from touchline.functions.outcomes import LABELS
-from touchline.ml.model import Encoder, Examples, OutcomeModel
-from touchline.ml.scaler import FeatureScalerModel
-from touchline.ml.weights import balanced_weights, by_label
+from touchline.ml.weights import balanced_weights
 
-# The deepest tree that MLlib can grow stands in for a depth of None.
 UNLIMITED_DEPTH = 30
-TREES_PER_GROVE = 100
+ROWS_PER_TREE = 50_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A forest of ``n_estimators`` trees, each on a bootstrap sample.
+    """A forest of ``n_estimators`` trees, each on a bootstrap sample of one block of the rows.
 
-    A fully grown forest is about as large as its training data, and MLlib holds it in one
-    process. ``num_leaves`` bounds each tree; the default has no effect below some 30,000 rows.
+    A block has at most about ``rows_per_tree`` rows, which bounds the size of a tree. The groves
+    of a forest take the blocks in turn.
     """
 
     n_estimators: int
     max_depth: int | None = None
     min_samples_split: int = 2
     min_samples_leaf: int = 1
-    num_leaves: int | None = 8192
     class_weighted: bool = True
     seed: int = 42
+    rows_per_tree: int = ROWS_PER_TREE
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """At most ``n_estimators`` boosting rounds per label.
+    """At most ``n_estimators`` rounds, each of which adds one tree for all three labels.
 
-    ``subsample`` is the share of rows per round, ``colsample_bytree`` the share of features
-    offered to each split. With ``patience``, boosting stops after that many rounds without a
-    better validation log loss, and keeps the rounds up to the best one.
+    ``subsample`` and ``colsample_bytree`` are the shares of rows and features per round. With
+    ``patience``, boosting stops after that many rounds without a better validation log loss, and
+    keeps the rounds up to the best one. A tree's splits are chosen on a block of at most about
+    ``rows_per_tree`` rows; its leaf values come from all blocks.
     """
 
     n_estimators: int
@@ -60,137 +49,15 @@ class BoostingSettings:
     patience: int | None = None
     class_weighted: bool = False
     seed: int = 42
+    rows_per_tree: int = ROWS_PER_TREE
 
 
-def tree_examples(rows: DataFrame, features: Sequence[str]) -> Examples:
-    """Encode rows for the tree models: the features in role order, unscaled.
-
-    Single precision hides the last bits of an average, which depend on the order of its sum and
-    would otherwise let equal line-ups fall on different sides of a split.
-    """
-    return Examples.of(rows, Encoder(FeatureScalerModel.unscaled(features), precision="float"))
-
-
-def fit_forest(train: Examples, settings: ForestSettings) -> OutcomeModel:
-    """Fit a random forest as several smaller groves at once.
-
-    MLlib ships the growing trees with every task, so a few small forests are quicker than a large
-    one. It has no minimum for splitting a node; requiring half of it in each child enforces it.
-    """
-    rows = _weighted(train, settings.class_weighted)
-    groves = math.ceil(settings.n_estimators / TREES_PER_GROVE)
-
-    def fit_grove(number: int) -> RandomForestClassificationModel:
-        return RandomForestClassifier(
-            numTrees=len(range(number, settings.n_estimators, groves)),
-            maxDepth=settings.max_depth or UNLIMITED_DEPTH,
-            minInstancesPerNode=max(
-                settings.min_samples_leaf, math.ceil(settings.min_samples_split / 2)
-            ),
-            minWeightFractionPerNode=_leaf_share(settings.num_leaves),
-            featureSubsetStrategy="sqrt",
-            weightCol="weight",
-            cacheNodeIds=True,
-            seed=settings.seed + number * 1_000_003,
-        ).fit(rows)
-
-    members = run_concurrently(rows.sparkSession, fit_grove, range(groves))
-    return OutcomeModel(train.encoder, members, asdict(settings))
-
-
-def fit_boosting(
-    train: Examples, settings: BoostingSettings, validation: Examples | None = None
-) -> OutcomeModel:
-    """Fit one boosted model per label against the rest, the three at once.
-
-    MLlib's boosting is binary, and its one-against-rest wrapper gives no probabilities.
-    """
-    if settings.patience and not (validation and validation.row_count):
-        raise ValueError("early stopping needs validation rows")
-    rows = _weighted(train, settings.class_weighted)
-
-    def fit_label(label: int) -> GBTClassificationModel:
-        if not settings.patience:
-            return _boost(_against_rest(rows, label), settings, settings.n_estimators)
-        held_out = _against_rest(_weighted(validation, class_weighted=False), label)
-        return _boost_until_stalled(_against_rest(rows, label), held_out, settings)
-
-    members = run_concurrently(rows.sparkSession, fit_label, LABELS)
-    return OutcomeModel(train.encoder, members, asdict(settings))
-
-
-def rounds_used(model: OutcomeModel) -> int:
-    """The most boosting rounds that a boosted model kept for any label."""
-    return max(member.getNumTrees for member in model.members)
-
-
-def best_round(losses: Sequence[float], patience: int) -> int:
-    """The round, from 1, with the lowest loss before ``patience`` rounds pass without a lower."""
-    best = 1
-    for number, loss in enumerate(losses, 1):
-        if loss < losses[best - 1]:
-            best = number
-        elif number - best >= patience:
-            break
-    return best
-
-
-def _boost_until_stalled(
-    rows: DataFrame, held_out: DataFrame, settings: BoostingSettings
-) -> GBTClassificationModel:
-    """Boost far enough to see the validation loss stall, then drop the rounds after its best.
-
-    MLlib's own validation gives up at the first bad round, and it cannot resume a fit. So the fit
-    runs to a horizon, which doubles if the loss was still improving too recently.
-    """
-    horizon = settings.patience + _likely_best_round(settings)
-    while True:
-        horizon = min(horizon, settings.n_estimators)
-        model = _boost(rows, settings, horizon)
-        best = best_round(model.evaluateEachIteration(held_out), settings.patience)
-        if best + settings.patience <= horizon or horizon == settings.n_estimators:
-            return _first_rounds(rows.sparkSession, model, best)
-        horizon *= 2
-
-
-def _likely_best_round(settings: BoostingSettings) -> int:
-    """A guess that only affects the running time: small steps and shallow trees take longer."""
-    return math.ceil(16 / (settings.learning_rate * (settings.max_depth or UNLIMITED_DEPTH)))
-
-
-def _boost(rows: DataFrame, settings: BoostingSettings, rounds: int) -> GBTClassificationModel:
-    feature_share = settings.colsample_bytree
-    return GBTClassifier(
-        maxIter=rounds,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth or UNLIMITED_DEPTH,
-        subsamplingRate=settings.subsample,
-        featureSubsetStrategy=str(feature_share) if feature_share < 1 else "all",
-        minInstancesPerNode=settings.min_child_samples,
-        minWeightFractionPerNode=_leaf_share(settings.num_leaves),
-        weightCol="weight",
-        seed=settings.seed,
-    ).fit(rows)
-
-
-def _first_rounds(
-    spark: SparkSession, model: GBTClassificationModel, rounds: int
-) -> GBTClassificationModel:
-    """The model's leading trees. Only the JVM class exposes the constructor that takes trees."""
-    trees, weights = model._java_obj.trees()[:rounds], model._java_obj.treeWeights()[:rounds]
-    constructor = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return GBTClassificationModel(constructor(model.uid, trees, weights))
-
-
-def _leaf_share(num_leaves: int | None) -> float:
-    """The least share of the weight per leaf that keeps a tree within ``num_leaves`` leaves."""
-    return 1 / (num_leaves + 0.5) if num_leaves else 0.0
-
-
-def _weighted(examples: Examples, class_weighted: bool) -> DataFrame:
-    weight = by_label(balanced_weights(examples.label_counts)) if class_weighted else F.lit(1.0)
-    return examples.vectors.withColumn("weight", weight)
+def label_weights(counts: Mapping[int, int], class_weighted: bool) -> np.ndarray:
+    """The weight of a row of each label."""
+    weights = balanced_weights(counts) if class_weighted else {}
+    return np.array([weights.get(label, 1.0) for label in LABELS])
 
 
-def _against_rest(rows: DataFrame, label: int) -> DataFrame:
-    return rows.withColumn("label", (F.col("label") == label).cast("double"))
+def one_hot(labels: np.ndarray) -> np.ndarray:
+    """Per row, 1 for its label and 0 for the others."""
+    return np.eye(len(LABELS))[labels]

@@ -16,6 +16,7 @@ from touchline.ml.families import (
     GRADIENT_BOOST,
     LOGISTIC,
     Family,
+    Model,
     Settings,
     encode_examples,
     fit_model,
@@ -27,8 +28,8 @@ from touchline.ml.logistic import (
     linear_examples,
     objective_reached,
 )
-from touchline.ml.model import SCORES, OutcomeModel
-from touchline.ml.trees import BoostingSettings, ForestSettings, rounds_used
+from touchline.ml.model import SCORES
+from touchline.ml.trees import BoostingSettings, ForestSettings
 from touchline.operators import metrics
 from touchline.plans.features import write_feature_table
 from touchline.plans.preprocessing import (
@@ -51,26 +52,26 @@ def model_path(out_dir: str, family_name: str) -> str:
 
 def fit_and_save(
     matrices: DataFrame, family: Family, out_dir: str, settings: Settings | None = None
-) -> OutcomeModel:
+) -> Model:
     """Fit a model to the training split, by default with its family's settings, and save it."""
     settings = settings or family.defaults
-    train = encode_examples(split_rows(matrices, "train"), MODEL_FEATURES, family.is_linear)
+    train = encode_examples(split_rows(matrices, "train"), MODEL_FEATURES, settings)
     validation = None
     if needs_validation(settings):
-        validation = encode_examples(split_rows(matrices, "val"), MODEL_FEATURES, family.is_linear)
+        validation = encode_examples(split_rows(matrices, "val"), MODEL_FEATURES, settings)
     model = fit_model(train, settings, validation)
     model.save(matrices.sparkSession, model_path(out_dir, family.name))
     return model
 
 
-def predict_splits(model: OutcomeModel, matrices: DataFrame, *splits: str) -> DataFrame:
+def predict_splits(model: Model, matrices: DataFrame, *splits: str) -> DataFrame:
     """The rows of the splits with their true label, the prediction and the probabilities."""
-    return model.score_table(split_rows(matrices, *splits)).select("id", "split", "label", *SCORES)
+    return model.transform(split_rows(matrices, *splits)).select("id", "split", "label", *SCORES)
 
 
 def _train_and_predict(
     spark: SparkSession, source_dir: str, out_dir: str | None, family: Family, settings: Settings
-) -> tuple[OutcomeModel, DataFrame]:
+) -> tuple[Model, DataFrame]:
     out_dir = out_dir or new_folder(spark, family.name)
     matrices = prepare_matrices(spark, source_dir, out_dir)
     model = fit_and_save(matrices, family, out_dir, settings)
@@ -118,7 +119,7 @@ def train_sampled_boosting(
     Returns the held-out predictions, with the number of rounds that were kept.
     """
     model, predictions = _train_and_predict(spark, source_dir, out_dir, BOOST_SAMPLED, settings)
-    return predictions.withColumn("rounds_used", F.lit(rounds_used(model)))
+    return predictions.withColumn("rounds_used", F.lit(model.voting.tree_count))
 
 
 def train_leafwise_boosting(
@@ -132,7 +133,7 @@ def train_leafwise_boosting(
     Returns the held-out predictions, with the number of rounds that were kept.
     """
     model, predictions = _train_and_predict(spark, source_dir, out_dir, BOOST_LEAFWISE, settings)
-    return predictions.withColumn("rounds_used", F.lit(rounds_used(model)))
+    return predictions.withColumn("rounds_used", F.lit(model.voting.tree_count))
 
 
 def logistic_coefficients(
