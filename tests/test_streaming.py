@@ -1,5 +1,6 @@
 """Streams end in the same state for any batching and order, across restarts and replays."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -11,12 +12,13 @@ import pytest
 from tests.jobs_with_sql import JOBS_WITH_SQL
 from tests.support import assert_same_rows, run_sql, session_settings
 from touchline.ml.families import LOGISTIC
-from touchline.plans import player_files, training
+from touchline.plans import lineups, player_files, training
 from touchline.plans.features import FEATURE_TABLE
 from touchline.plans.scoring import MatchScorer
 from touchline.sources.storage import mark_complete
 from touchline.sources.tables import read_table
 from touchline.streaming import ingest, predictions, results, snapshots
+from touchline.streaming.rating_history import RatingHistory
 
 FEEDS = {
     ingest.stream_player_csv_ingest: "player_lines",
@@ -53,9 +55,7 @@ def forget_last_commit(out_dir: Path) -> None:
 def run_in_three_batches(spark, job, source_dir: str, folder: Path):
     """Deliver two files, lose the last commit, deliver a third, and start the job again."""
     name = f"{FEEDS[job]}.parquet"
-    source = shutil.copytree(source_dir, folder / "source", ignore=shutil.ignore_patterns(name))
-    feed = source / name
-    feed.mkdir()
+    feed = with_empty_feed(source_dir, FEEDS[job], folder)
     *early, late = shuffled_parts(pq.read_table(Path(source_dir, name)), 3)
     for number, part in enumerate(early):
         pq.write_table(part, feed / f"early{number}.parquet")
@@ -74,6 +74,57 @@ def test_the_final_state_survives_a_restart_with_a_replay(spark, awkward_dir, tm
     assert_same_rows(final, run_sql(JOBS_WITH_SQL[job], awkward_dir))
 
 
+def with_empty_feed(source_dir: str, feed: str, folder: Path) -> Path:
+    """The folder of the feed in a copy of the tables."""
+    name = f"{feed}.parquet"
+    source = shutil.copytree(source_dir, folder / "source", ignore=shutil.ignore_patterns(name))
+    (source / name).mkdir()
+    return source / name
+
+
+@pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
+def test_a_feed_without_files_gives_no_rows(spark, awkward_dir, tmp_path, job):
+    feed = with_empty_feed(awkward_dir, FEEDS[job], tmp_path)
+
+    assert_same_rows(job(spark, str(feed.parent)), run_sql(JOBS_WITH_SQL[job], awkward_dir)[:0])
+
+
+def test_a_redelivery_counts_once_even_after_the_clock_has_gone_back(spark, awkward_dir, tmp_path):
+    job, feed = predictions.stream_forecast_accuracy, with_empty_feed(awkward_dir, "forecasts", tmp_path)
+    shutil.copy(Path(awkward_dir, feed.name), feed / "first.parquet")
+    job(spark, str(feed.parent), str(tmp_path / "out"))
+    (offsets,) = tmp_path.glob("out/*.checkpoint/offsets/0")
+    logged = offsets.read_text()
+    offsets.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', lambda ms: str(int(ms[0]) + 10**7), logged))
+    offsets.with_name(".0.crc").unlink()
+
+    shutil.copy(Path(awkward_dir, feed.name), feed / "again.parquet")
+    final = job(spark, str(feed.parent), str(tmp_path / "out"))
+
+    assert offsets.read_text() != logged and not list(tmp_path.glob("out/*.checkpoint/state"))
+    assert_same_rows(final, run_sql(JOBS_WITH_SQL[job], awkward_dir))
+
+
+def test_a_few_appearances_read_only_their_own_part_of_the_ratings(spark, tiny_dir, tmp_path):
+    all_snapshots = read_table(spark, tiny_dir, "player_attributes")
+    appearances = lineups.lineup_slots(spark, tiny_dir)
+    few = appearances.where("player_api_id = 9999 AND year(match_date) = 2012")
+    history = RatingHistory.stored_once(all_snapshots, str(tmp_path))
+
+    files = list(tmp_path.glob("ratings.parquet/*/*/*.parquet"))
+    for file in files:
+        held = pq.ParquetFile(file).read().to_pandas().query("player_api_id == 9999")
+        if held.attr_date.dt.year.max() != 2012:
+            # Deliberately corrupted, so that reading the file would fail.
+            file.write_bytes(b"unreadable")
+
+    assert len(files) > 50 and not few.isEmpty()
+    assert_same_rows(
+        lineups.known_on_match_day(few, history.snapshots_for(few)),
+        lineups.known_on_match_day(few, all_snapshots),
+    )
+
+
 def test_each_ingested_line_is_stored_once(spark, awkward_dir, tmp_path):
     run_in_three_batches(spark, ingest.stream_player_csv_ingest, awkward_dir, tmp_path)
 

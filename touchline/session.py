@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep a row of state per match, player or team season, which belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # The matrices have about 150 columns, and a feature build generates hundreds of classes.
     "spark.sql.codegen.maxFields": "200",
     "spark.sql.codegen.cache.maxEntries": "1000",

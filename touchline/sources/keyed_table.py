@@ -1,31 +1,47 @@
-"""Upserts into plain Parquet folders."""
+"""Upserts and lookups by key in plain Parquet folders."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.operators.latest import latest_rows
-from touchline.sources.storage import is_complete, list_names, mark_complete
+from touchline.sources.storage import is_complete, list_names, mark_complete, read_json, write_json
 
-VERSION = "_version"
-FOLDER_NAME = re.compile(r"v(\d+)-(full|changes)")
+BUCKETS_SETTING = "spark.touchline.tableBuckets"
+DEFAULT_BUCKETS = 8
+
+VERSION, IS_REMOVED, BUCKET = "_version", "_is_removed", "key_bucket"
+# The keys that a write changed; the whole of the buckets with such changes; the whole table.
+KINDS = CHANGES, MERGED, FULL = "changes", "merged", "full"
+FOLDER_NAME = re.compile(rf"v(\d+)-({'|'.join(KINDS)})")
+
+
+def configured_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new stored table is cut."""
+    return int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+
+def bucket_of(keys: Sequence[str | Column], buckets: int) -> Column:
+    """The bucket that holds a key."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias(BUCKET)
 
 
 class _Version(NamedTuple):
     number: int
-    is_full: bool
+    kind: str
     path: str
 
 
 class KeyedTable:
-    """A stored table with one row per key, for a single writer.
+    """A stored table with one row per key, cut into buckets by a hash of the key, for one writer.
 
     Each upsert writes only its own rows, to a new numbered folder that counts once it is marked
     complete. A stop halfway therefore leaves the previous state readable. After ``max_changes``
-    such folders the next upsert writes the full table, which bounds the work of a read.
+    such folders, the buckets that they touch are rewritten, which bounds the work of a read.
     """
 
     def __init__(
@@ -38,69 +54,110 @@ class KeyedTable:
 
     def latest_version(self) -> int | None:
         """The number of the last complete write, or None while the table has none."""
-        live = self._live_versions()
-        return live[-1].number if live else None
+        complete = (v for v in reversed(self._versions()) if is_complete(self.spark, v.path))
+        return next((version.number for version in complete), None)
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not affect the returned DataFrame."""
-        live = self._live_versions()
-        if not live:
-            raise FileNotFoundError(f"no complete table at {self.path}")
-        rows = self.spark.read.parquet(live[0].path)
-        columns = [column for column in rows.columns if column != VERSION]
-        if len(live) > 1:
-            changes = self.spark.read.schema(rows.schema).parquet(*(v.path for v in live[1:]))
-            unchanged = rows.join(changes, self.keys, "left_anti")
-            if len(live) > 2:
-                changes = latest_rows(changes, self.keys, [VERSION])
-            rows = unchanged.unionByName(changes)
-        return rows.select(*columns)
+        return self._read(range(self._layout()[1]))
+
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """Like ``read``, but a table that was never written has no rows and this schema."""
+        return self._parquet(schema, []) if self.latest_version() is None else self.read()
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """The rows of just those buckets that can hold a key of ``wanted``, to join it with."""
+        schema, buckets = self._layout()
+        keys = [F.col(key).cast(schema[key].dataType) for key in self.keys]
+        return self._read({n for (n,) in wanted.select(bucket_of(keys, buckets)).distinct().collect()})
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         latest = self.latest_version()
-        self._commit(rows, 0 if latest is None else latest + 1, "full")
+        self._commit(rows, 0 if latest is None else latest + 1, FULL)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert ``rows``, at most one per key, replacing stored rows with the same keys.
 
-        A caller that numbers its writes, as a stream does, can repeat one safely: a ``version``
-        that the table already has is not written again, and the result is False.
+        A row with a true ``IS_REMOVED`` column deletes its key instead. A caller that numbers its
+        writes, as a stream does, can repeat one safely: a ``version`` that the table already has
+        is not written again, and the result is False.
         """
-        live = self._live_versions()
-        following = live[-1].number + 1 if live else 0
+        latest = self.latest_version()
+        following = 0 if latest is None else latest + 1
         number = following if version is None else version
         if number < following:
             return False
-        if not live:
-            self._commit(rows, number, "full")
-            return True
-        self._commit(rows, number, "changes")
-        if len(live) > self.max_changes:
-            self._commit(self.read(), number, "full")
+        self._commit(rows, number, FULL if latest is None else CHANGES)
+        changed = [held for v, held in self._live().items() if v.kind == CHANGES]
+        if len(changed) > self.max_changes:
+            self._commit(self._read(touched := set().union(*changed)), number, MERGED, touched)
         return True
 
     def obsolete_folders(self) -> list[str]:
-        """Folders from before the last full write, which the table's owner may remove."""
-        live = self._live_versions()
-        versions = self._versions()
-        return [version.path for version in versions[: versions.index(live[0])]] if live else []
-
-    def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
+        """Folders whose buckets have all been rewritten since, which the table's owner may remove."""
+        live, latest = self._live(), self.latest_version()
+        return [v.path for v in self._versions() if live and v not in live and v.number <= latest]
+
+    def _read(self, buckets: Collection[int]) -> DataFrame:
+        schema, _ = self._layout()
+        base, changed = [], []
+        for version, held in self._live().items():
+            names = {f"{BUCKET}={n}" for n in held.intersection(buckets)}
+            filled = sorted(names.intersection(list_names(self.spark, version.path)))
+            folders = [f"{version.path}/{name}" for name in filled]
+            (changed if version.kind == CHANGES else base).append(folders)
+
+        rows = self._parquet(schema, sum(base, []))
+        if not any(changed):
+            return rows
+        marked = StructType(list(schema)).add(VERSION, "long").add(IS_REMOVED, "boolean")
+        changes = self._parquet(marked, sum(changed, []))
+        unchanged = rows.join(changes, self.keys, "left_anti")
+        if len(changed) > 1:
+            changes = latest_rows(changes, self.keys, [VERSION])
+        staying = changes.where(f"{IS_REMOVED} IS NOT TRUE").drop(VERSION, IS_REMOVED)
+        return unchanged.unionByName(staying).select(*schema.names)
+
+    def _parquet(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _commit(self, rows: DataFrame, number: int, kind: str, touched: Collection[int] = ()) -> None:
         folder = f"{self.path}/v{number:010d}-{kind}"
-        rows.withColumn(VERSION, F.lit(number).cast("long")).write.parquet(folder, mode="overwrite")
+        buckets = configured_buckets(self.spark) if kind == FULL else self._layout()[1]
+        labels = {VERSION: F.lit(number).cast("long"), BUCKET: bucket_of(self.keys, buckets)}
+        writer = rows.withColumns(labels).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+
+        written = re.findall(rf"{BUCKET}=(\d+)", " ".join(list_names(self.spark, folder)))
+        held = {*touched, *map(int, written)}
+        schema = rows.drop(IS_REMOVED).schema.jsonValue()
+        layout = {"schema": schema, "buckets": buckets, "held": sorted(held)}
+        write_json(self.spark, f"{folder}/_layout.json", layout)
         mark_complete(self.spark, folder)
 
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
-        return sorted(_Version(int(m[1]), m[2] == "full", f"{self.path}/{m[0]}") for m in matches)
+        return sorted(_Version(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches)
+
+    def _layout(self) -> tuple[StructType, int]:
+        for version in reversed(self._versions()):
+            if is_complete(self.spark, version.path):
+                layout = read_json(self.spark, f"{version.path}/_layout.json")
+                return StructType.fromJson(layout["schema"]), layout["buckets"]
+        raise FileNotFoundError(f"no complete table at {self.path}")
 
-    def _live_versions(self) -> list[_Version]:
-        """The last complete full write and the complete changes after it, oldest first."""
-        live = []
+    def _live(self) -> dict[_Version, set[int]]:
+        """The complete writes that still count, newest first, with the buckets that they count for."""
+        live, rewritten = {}, set()
         for version in reversed(self._versions()):
             if is_complete(self.spark, version.path):
-                live.insert(0, version)
-                if version.is_full:
+                layout = read_json(self.spark, f"{version.path}/_layout.json")
+                held = set(layout["held"]) - rewritten
+                if held or not live:
+                    live[version] = held
+                if version.kind == MERGED:
+                    rewritten |= held
+                if version.kind == FULL or len(rewritten) == layout["buckets"]:
                     break
         return live

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from touchline.columns import PLAYER_SLOTS
 from touchline.operators.lookup import as_lookup
 from touchline.plans.lineups import (
+    BODY_FACTS,
+    LINEUP_FEATURES,
     MATCH_ORDER,
     PLAYER,
     lineup_averages,
@@ -13,12 +15,15 @@ from touchline.plans.lineups import (
     with_lineup_features,
 )
 from touchline.plans.player_files import LINE_STATUSES, classify_lines, route_lines
+from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.storage import materialize, new_folder
 from touchline.sources.tables import read_table
-from touchline.streaming.feeds import FILES_PER_BATCH, append_batches, read_feed
+from touchline.streaming.feeds import FILES_PER_BATCH, append_batches, read_appended, read_feed
+from touchline.streaming.rating_history import RatingHistory
 
 FILE_COUNTS_TABLE = "file_counts"
 LINEUPS_TABLE = "lineup_features"
+LINEUPS_SCHEMA = ", ".join(["match_api_id bigint", *(f"{name} double" for name in LINEUP_FEATURES)])
 
 
 def stream_player_csv_ingest(
@@ -40,7 +45,8 @@ def stream_player_csv_ingest(
 
     lines = read_feed(spark, source_dir, "player_lines", files_per_batch)
     append_batches(classify_lines(lines), folder, derive)
-    per_batch = read_table(spark, folder, FILE_COUNTS_TABLE)
+    schema = ", ".join(["file_name string", *(f"{name} bigint" for name in tallies)])
+    per_batch = read_appended(spark, folder, FILE_COUNTS_TABLE, schema)
     return per_batch.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in tallies))
 
 
@@ -52,18 +58,24 @@ def stream_lineup_features(
 ) -> DataFrame:
     """Append each arriving match with its line-ups' build and the ratings known on its own date.
 
-    The stored player tables are first cut down to the players of the micro-batch, so a small
-    batch causes a small shuffle.
+    The first run in ``out_dir`` lays the player tables out by player and period. A micro-batch then
+    reads only the parts that its own players and dates fall into.
     """
     folder = f"{out_dir or new_folder(spark, 'stream')}/lineups"
-    stored = [read_table(spark, source_dir, name) for name in ("players", "player_attributes")]
+    bodies = KeyedTable(spark, f"{folder}/players", [PLAYER])
+    if bodies.latest_version() is None:
+        bodies.replace(read_table(spark, source_dir, "players").select(PLAYER, *BODY_FACTS))
+    snapshots = read_table(spark, source_dir, "player_attributes")
+    history = RatingHistory.stored_once(snapshots, f"{folder}/rating_history")
 
     def derive(matches: DataFrame) -> dict[str, DataFrame]:
-        playing = as_lookup(player_appearances(matches).select(PLAYER).distinct())
-        players, snapshots = (table.join(playing, PLAYER, "left_semi") for table in stored)
-        averages = lineup_averages(matches, players, snapshots)
+        appearances = player_appearances(matches)
+        playing = as_lookup(appearances.select(PLAYER).distinct())
+        players = bodies.read_near(playing).join(playing, PLAYER, "left_semi")
+        needed = map(materialize, (players, history.snapshots_for(appearances)))
+        averages = lineup_averages(matches, *needed)
         return {LINEUPS_TABLE: with_lineup_features(matches.select("match_api_id"), averages)}
 
     matches = read_feed(spark, source_dir, "league_matches", files_per_batch)
     append_batches(matches.select(*MATCH_ORDER, *PLAYER_SLOTS), folder, derive)
-    return read_table(spark, folder, LINEUPS_TABLE).drop("batch_id")
+    return read_appended(spark, folder, LINEUPS_TABLE, LINEUPS_SCHEMA)

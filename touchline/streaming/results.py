@@ -48,7 +48,7 @@ class RecentHistory(NamedTuple):
         counts = rows.groupBy(*keys).agg(F.count("*").alias(self.count_name))
         parts = [counts, last_rows(rows, keys, self.order, self.depth).selectExpr(*keys, entry)]
         if table.latest_version() is not None:
-            stored = table.read().select(*keys, self.count_name, "recent")
+            stored = table.read_near(rows).select(*keys, self.count_name, "recent")
             parts.append(stored.join(counts, keys, "left_semi"))
         newest = f"slice(sort_array(flatten(collect_list(recent)), false), 1, {self.depth})"
         return (
@@ -66,6 +66,8 @@ class RecentHistory(NamedTuple):
             table.upsert(measure(self.merge(table, batch)), batch_id)
 
         catch_up(stream.writeStream.foreachBatch(write_batch), checkpoint_of(table.path))
+        if table.latest_version() is None:
+            return measure(self.merge(table, table.read_or_empty(stream.schema))).drop("recent")
         return table.read().drop("recent")
 
 
