@@ -3,10 +3,13 @@
 import random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.support import frame, run_sql, session_settings, tuples
 from touchline.operators import metrics
+from touchline.operators.correlation import pairwise_correlations
 from touchline.operators.quantiles import exact_medians, quantiles_from_counts
 from touchline.operators.slicing import SLICE_ROWS_SETTING
 from touchline.plans import (
@@ -33,6 +36,38 @@ def assert_near_median(median: float | None, count: int, values) -> None:
         assert farther_side <= 0.501 * count + 1
 
 
+@pytest.fixture(scope="module")
+def gappy() -> pd.DataFrame:
+    """Columns with different gaps: one far from zero, two nearly empty, one constant in places."""
+    draw = np.random.default_rng(1)
+    table = pd.DataFrame(draw.normal(size=(6000, 2)), columns=["x", "noise"])
+    table["far"] = (1e9 + table.x + table.noise).where(draw.random(6000) < 0.7)
+    table["positive"], table["step"] = table.x.where(table.x > 0), 0.1 * (table.x > 0)
+    table["two"], table["some"] = table.x[:2], table.noise[:130]
+    return table.assign(Empty=np.nan)
+
+
+def test_correlations_use_the_rows_that_have_both_values(spark, gappy):
+    rows = spark.createDataFrame(pa.Table.from_pandas(gappy)).repartition(3)
+
+    pairs = pairwise_correlations(rows, list(gappy)).collect()
+
+    assert len(pairs) == 28 and all(a < b for a, b, *_ in pairs)
+    for a, b, count, correlation in pairs:
+        both = gappy[[a, b]].dropna()
+        expected = both[a].corr(both[b]) if both.nunique().min() > 1 else None
+        assert (count, correlation) == pytest.approx((len(both), expected), abs=1e-9)
+    assert {row[2:] for row in pairwise_correlations(rows.limit(0), ["x", "far"]).collect()} == {(0, None)}
+
+
+def test_a_bracketed_median_is_exact_however_few_values_a_column_has(spark, gappy):
+    rows = spark.createDataFrame(pa.Table.from_pandas(gappy)).repartition(7)
+
+    medians = exact_medians(rows, dict.fromkeys(gappy, ())).select("column_name", "median")
+
+    assert dict(medians.collect()) == {**gappy.median(), "Empty": None}
+
+
 @pytest.mark.parametrize("slice_rows", [5, 10_000])
 def test_quantiles_from_counts(spark, slice_rows):
     draw = random.Random(3)

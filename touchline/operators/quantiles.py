@@ -7,7 +7,7 @@ at the wanted places.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.sql_text import double_literal, quoted, text_literal
@@ -17,6 +17,8 @@ from touchline.sources.storage import materialize
 
 # A sketch of this accuracy is off by at most one ten-thousandth of the rows in rank.
 SKETCH_ACCURACY = 10_000
+# The share of the rows by which the ends of a bracket around the median may be off in rank.
+BRACKET_ERROR = 0.002
 
 
 def quantiles_from_counts(
@@ -60,7 +62,8 @@ def exact_medians(df: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFr
 
     levels = []
     for grouping, names in by_grouping.items():
-        counts = melt(df, grouping, names).groupBy(*grouping, "column_name", "value")
+        values = df if grouping else _clamped_near_median(df, names)
+        counts = melt(values, grouping, names).groupBy(*grouping, "column_name", "value")
         counts = counts.agg(F.count("value").alias("occurrences"))
         if grouping:
             levels.append(counts.withColumn("is_overall", F.lit(False)))
@@ -74,6 +77,26 @@ def exact_medians(df: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFr
     )
 
 
+def _clamped_near_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Move each value into a sketched bracket that is certain to hold the column's middle values.
+
+    The median stays exactly the same, but only the few values inside the bracket remain distinct.
+    """
+    ends = F.approx_percentile(
+        "value", [0.5 - 2 * BRACKET_ERROR, 0.5 + 2 * BRACKET_ERROR], round(1 / BRACKET_ERROR)
+    )
+    # Among few values, the two middle ones lie farther apart in rank than the bracket is wide.
+    has_many = F.count("value") * BRACKET_ERROR > 2
+    sketched = melt(df, [], columns).groupBy("column_name").agg(F.when(has_many, ends))
+    brackets = {name: bracket for name, bracket in sketched.collect() if bracket}
+
+    def clamped(name: str) -> Column:
+        value, (low, high) = quoted(name), map(double_literal, brackets[name])
+        return F.expr(f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))")
+
+    return df.withColumns({name: clamped(name) for name in brackets})
+
+
 def sketched_medians(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``value_count`` and an approximate ``median`` per key and ``column_name``, in one pass."""
     rows = (

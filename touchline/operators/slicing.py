@@ -26,6 +26,7 @@ DEFAULT_SLICE_ROWS = 100_000
 MAX_CUTS = 100_000
 SAMPLED_PER_SLICE = 32
 SAMPLE_SEED = 7
+THINNING_SEED = 1 << 40
 
 
 def slice_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
@@ -38,12 +39,18 @@ def slice_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     points = df.selectExpr(f"struct({name_list(keys)}) AS _key", f"{position} AS _position")
 
     slice_rows = int(df.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    table_rows, largest_key_rows = _estimate_sizes(points, slice_rows)
-    slice_rows = max(slice_rows, table_rows // MAX_CUTS)
-    if largest_key_rows <= slice_rows:
-        return None
+    rate = _sample_rate(slice_rows)
+    sample = points.sample(rate, SAMPLE_SEED).persist()
+    try:
+        per_key = sample.groupBy("_key").count()
+        sampled, of_largest_key = per_key.agg(F.sum("count"), F.max("count")).first()
+        slice_rows = max(slice_rows, int((sampled or 0) / rate) // MAX_CUTS)
+        if int((of_largest_key or 0) / rate) <= slice_rows:
+            return None
+        cuts, most_cuts = _bounded_cuts(sample, rate, slice_rows)
+    finally:
+        sample.unpersist()
 
-    cuts, most_cuts = _bounded_cuts(points, slice_rows)
     same_key = " AND ".join(f"{quoted(key)} <=> _key.{quoted(key)}" for key in keys)
     located = df.join(F.broadcast(cuts), F.expr(same_key), "left").withColumns(
         {LAST_SLICE: F.array_size("_cuts"), "_position": F.expr(position)}
@@ -56,31 +63,23 @@ def _sample_rate(slice_rows: int) -> float:
     return min(1.0, SAMPLED_PER_SLICE / slice_rows)
 
 
-def _estimate_sizes(points: DataFrame, slice_rows: int) -> tuple[int, int]:
-    """About how many rows the table and its largest key have."""
-    rate = _sample_rate(slice_rows)
-    per_key = points.sample(rate, SAMPLE_SEED).groupBy("_key").count()
-    total, largest = per_key.agg(F.sum("count"), F.max("count")).first()
-    return int((total or 0) / rate), int((largest or 0) / rate)
-
-
-def _bounded_cuts(points: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
+def _bounded_cuts(sample: DataFrame, rate: float, slice_rows: int) -> tuple[DataFrame, int]:
     """Stored cuts that have been counted to be at most ``MAX_CUTS``, and the most of any key."""
     while True:
-        cuts = materialize(_choose_cuts(points, slice_rows))
+        thinned = sample.sample(_sample_rate(slice_rows) / rate, THINNING_SEED)
+        cuts = materialize(_choose_cuts(thinned, slice_rows))
         total, most = cuts.agg(F.sum(F.size("_cuts")), F.max(F.size("_cuts"))).first()
         if (total or 0) <= MAX_CUTS:
             return cuts, most or 0
         slice_rows *= 2
 
 
-def _choose_cuts(points: DataFrame, slice_rows: int) -> DataFrame:
+def _choose_cuts(sample: DataFrame, slice_rows: int) -> DataFrame:
     """For each key with more than a slice of rows, the sorted positions at which slices begin."""
     spacing = min(SAMPLED_PER_SLICE, slice_rows)
     place = F.row_number().over(Window.partitionBy("_key").orderBy("_position")) - 1
     return (
-        points.sample(_sample_rate(slice_rows), SAMPLE_SEED)
-        .withColumn("_run", F.floor(place / spacing))
+        sample.withColumn("_run", F.floor(place / spacing))
         .where("_run > 0")
         .groupBy("_key", "_run")
         .agg(F.min("_position").alias("_cut"))
