@@ -3,6 +3,8 @@
 from touchline.plans import (
     exploration,
     exploration_sql,
+    feature_refresh,
+    feature_refresh_sql,
     features,
     features_sql,
     forecasts,
@@ -25,6 +27,8 @@ from touchline.plans import (
     search_logs_sql,
     season_progress,
     season_progress_sql,
+    split_files,
+    split_files_sql,
     tactics,
     tactics_sql,
 )
@@ -72,6 +76,8 @@ JOBS_WITH_SQL = {
     preprocessing.build_model_matrices: preprocessing_sql.MATRIX_VALUES,
     preprocessing.fit_feature_scaler: preprocessing_sql.FEATURE_SCALES,
     preprocessing.standardize_features: preprocessing_sql.STANDARDIZED_VALUES,
+    split_files.preprocess_feature_csv: split_files_sql.SPLIT_FILE_CONTENT,
+    split_files.load_split_csv: split_files_sql.VALUES_BY_POSITION,
     exploration.feature_drift: exploration_sql.FEATURE_DRIFT,
     forecasts.evaluate_forecasts: forecasts_sql.FORECAST_SCORES,
     forecasts.confusion_matrix: forecasts_sql.CONFUSION_MATRIX,
@@ -88,6 +94,7 @@ JOBS_WITH_SQL = {
     search_logs.export_best_params: search_logs_sql.BEST_PARAMS,
     maintenance.upsert_match_updates: maintenance_sql.UPSERTED_MATCHES,
     maintenance.refresh_form_after_updates: maintenance_sql.FORM_CHANGES,
+    feature_refresh.refresh_feature_table: feature_refresh_sql.CHANGED_FEATURE_VALUES,
     maintenance.backfill_form_by_year: maintenance_sql.FORM_BY_YEAR,
     ingest.stream_player_csv_ingest: final_states_sql.LINES_PER_FILE,
     ingest.stream_lineup_features: final_states_sql.LINEUP_FEATURES,

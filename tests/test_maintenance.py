@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_same_rows, run_sql, write_tables
-from touchline.plans import maintenance, maintenance_sql
+from touchline.plans import feature_refresh, feature_refresh_sql, maintenance, maintenance_sql
 from touchline.plans.form import FORM_KEY
 from touchline.plans.form_sql import form_in
 from touchline.sources.keyed_table import KeyedTable
@@ -32,6 +32,16 @@ def test_a_refresh_leaves_the_new_form_and_a_second_changes_nothing(spark, awkwa
     assert_same_rows(KeyedTable(spark, f"{tmp_path}/form", FORM_KEY).read(), new_form)
 
 
+def test_a_refresh_leaves_the_new_features_and_a_second_changes_nothing(spark, tiny_dir, tmp_path):
+    first, second = (
+        feature_refresh.refresh_feature_table(spark, tiny_dir, str(tmp_path)) for _ in range(2)
+    )
+
+    stored = KeyedTable(spark, f"{tmp_path}/features", maintenance.MATCH_KEY).read()
+    assert not first.isEmpty() and second.isEmpty()
+    assert_same_rows(stored, run_sql(feature_refresh_sql.REFRESHED_ROWS, tiny_dir))
+
+
 class BackfillThatStops(maintenance.FormBackfill):
     def store_period(self, period, appearances):
         if period == 2012:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, session_settings, tuples, write_tables
 from touchline.plans import features, player_files, raw_tables, search_logs
+from touchline.sources import csv_files
 from touchline.sources.database_dump import DATABASE_NAMES, read_dumped_table
-from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.keyed_table import IS_REMOVED, KeyedTable
 from touchline.sources.schemas import SCHEMAS, SOURCE_TABLES, TEXT, TIME
 from touchline.sources.storage import shared_folder
 from touchline.sources.tables import list_tables, read_table, store_table
@@ -167,6 +168,43 @@ def test_a_keyed_table_ignores_a_replay_and_survives_a_failed_write(spark, tmp_p
     assert (table.latest_version(), table.read().collect()) == (1, [(1, 20)])
 
 
+def test_lookups_and_compactions_touch_only_the_buckets_of_their_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], max_changes=1)
+    table.replace(spark.range(200).selectExpr("id AS k", "0 AS v"))
+    for value in (1, 2):
+        table.upsert(frame(spark, "k bigint, v int", [(7, value)]))
+
+    nearby = table.read_near(frame(spark, "k int", [(7,)]))
+
+    assert len(list(tmp_path.glob("*-merged/*/*.parquet"))) == len(nearby.inputFiles()) == 1
+    assert (7, 2) in nearby.collect() and len(table.read().inputFiles()) == 8
+    assert tuples(table.read(), "k", "v") == [(k, 2 * (k == 7)) for k in range(200)]
+    assert not any(folder.endswith("full") for folder in table.obsolete_folders())
+
+
+@pytest.mark.parametrize("max_changes", [0, 16])
+def test_a_removed_key_stays_away_until_it_is_written_again(spark, tmp_path, max_changes):
+    table = KeyedTable(spark, str(tmp_path), ["k"], max_changes)
+    rows = frame(spark, "k int, v int", [(1, 10), (2, 20)])
+    table.replace(rows)
+
+    table.upsert(rows.where("k = 1").withColumn(IS_REMOVED, F.lit(True)))
+    table.upsert(rows.limit(0))
+    assert table.read().collect() == [(2, 20)]
+
+    table.upsert(rows)
+    assert_same_rows(table.read(), rows)
+
+
+def test_csv_files_with_long_texts_get_fewer_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "BYTES_PER_FILE", 100_000)
+    for name, length in (("short", 1), ("long", 1000)):
+        rows = spark.range(1000, numPartitions=1).selectExpr(f"repeat('x', {length}) AS text")
+        csv_files.write_csv(rows, str(tmp_path), name)
+
+    assert [len(list(tmp_path.glob(f"{name}/*.csv"))) for name in ("short", "long")] == [1, 10]
+
+
 def stand_in_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder
@@ -180,5 +218,6 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
 
     assert shared_folder(configured) == "hdfs:///shared"
     assert shared_folder(local) == shared_folder(local) == local.sparkContext.folder
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(stand_in_session("yarn", {}))
+    for cluster in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(stand_in_session(cluster, {}))

@@ -3,15 +3,24 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import plans, streaming
-from touchline.ml.families import BRIEF_FAMILIES, FAMILIES
-from touchline.ml.model import OutcomeModel
-from touchline.plans import features, preprocessing, raw_tables, scoring, training, tuning, workflow
+from touchline.ml.families import BRIEF_FAMILIES, FAMILIES, load_model
+from touchline.plans import (
+    features,
+    preprocessing,
+    raw_tables,
+    scoring,
+    split_files,
+    training,
+    tuning,
+    workflow,
+)
 from touchline.session import build_session
 from touchline.sources.tables import read_table, store_table
 
@@ -56,17 +65,28 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _matrices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split and fill a stored feature table."""
-    preprocessing.write_matrices(spark, args.source_dir, args.out_dir, args.csv)
+    if args.from_csv:
+        split_files.import_feature_csv(spark, args.source_dir, args.out_dir)
+    stored_in = args.out_dir if args.from_csv else args.source_dir
+    preprocessing.write_matrices(spark, stored_in, args.out_dir, args.csv)
+
+
+def _split(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Split and fill a feature table in CSV into the data sets X_train to y_test."""
+    return split_files.split_feature_csv(spark, args.source_dir, args.out_dir, args.drop)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune five model families on stored matrices and choose the best."""
-    return tuning.select_model(spark, args.source_dir, args.out_dir, args.families)
+    if args.from_csv:
+        split_files.import_split_csv(spark, args.source_dir, args.out_dir)
+    stored_in = args.out_dir if args.from_csv else args.source_dir
+    return tuning.select_model(spark, stored_in, args.out_dir, args.families)
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Measure a saved model on the matrices stored beside it."""
-    model = OutcomeModel.load(spark, training.model_path(args.source_dir, args.model))
+    model = load_model(spark, training.model_path(args.source_dir, args.model))
     matrices = read_table(spark, args.source_dir, preprocessing.MATRICES_TABLE)
     return scoring.evaluate_model(model, matrices, args.out_dir)
 
@@ -95,6 +115,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler)
         if handler is _job:
             subparser.add_argument("name", choices=sorted(available_jobs()), metavar="name")
+        if handler in (_matrices, _train):
+            subparser.add_argument("--from-csv", action="store_true", help="the input is CSV")
         subparser.add_argument("source_dir", help="folder to read from")
         subparser.add_argument("out_dir", help="folder to write to")
         return subparser
@@ -105,6 +127,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     for handler in (_features, _matrices):
         command(handler).add_argument("--csv", action="store_true", help="also write CSV")
+    command(_split).add_argument(
+        "--drop", nargs="*", default=("id", *features.CONTEXT_COLUMNS), metavar="COLUMN"
+    )
     for handler in (_train, _run):
         command(handler).add_argument(
             "--brief",
@@ -122,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print its result if it has one."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = args.handler(build_session(args.master), args)
     if result is not None:
         result.show(SHOWN_ROWS, truncate=60)

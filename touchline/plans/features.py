@@ -1,5 +1,6 @@
 """The feature table: one row per usable match, holding only what was known before kick-off."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -32,10 +33,11 @@ from touchline.plans.season_progress import STAGE_KEY, season_progress
 from touchline.plans.tactics import SIDE_TACTICS, TACTIC_DIFFERENCES, with_previous_tactics
 from touchline.sources.csv_files import write_csv
 from touchline.sources.schemas import COUNT, ID, NUMBER, TEXT
-from touchline.sources.storage import materialize, new_folder
+from touchline.sources.storage import materialize_columns, new_folder
 from touchline.sources.tables import read_table, read_tables, store_table
 
 FEATURE_TABLE = "feature_table"
+FEATURE_CSV = "feature_table.csv"
 
 # Columns that no feature is derived from: reports of the match itself, and the odds of
 # bookmakers that price too few matches.
@@ -118,16 +120,17 @@ def team_features(matches: DataFrame, tactics: DataFrame) -> DataFrame:
     """The matches with complete form, with every feature that does not depend on a line-up.
 
     Form is measured over all matches; head-to-head records and season progress then see only the
-    kept ones. Several steps read those, so they are materialized, without the bulky columns.
+    kept ones. Several steps read those, most of them a few columns, so they are stored as Parquet.
     """
     form = complete_form(matches).select("match_api_id", *per_side(FORM_MEASURES))
-    kept = materialize(matches.drop(*UNUSED_COLUMNS, *PLAYER_SLOTS).join(form, "match_api_id"))
+    slim = matches.drop(*UNUSED_COLUMNS, *PLAYER_SLOTS)
+    kept = materialize_columns(slim.join(form, "match_api_id"))
     progress = season_progress(kept)
     enriched = with_previous_tactics(with_head_to_head(kept), tactics)
     return with_outcome(enriched).join(progress, STAGE_KEY, "left")
 
 
-def feature_rows(raw: RawTables) -> DataFrame:
+def feature_rows(raw: RawTables, columns: Sequence[str] = FEATURE_TABLE_COLUMNS) -> DataFrame:
     """The rows of the feature table. Nothing is imputed, and all seasons stay.
 
     Fails if the match table lacks a column that is meant to be left out, since that means its
@@ -140,10 +143,10 @@ def feature_rows(raw: RawTables) -> DataFrame:
 
     def lineups() -> DataFrame:
         averages = lineup_averages(raw.league_matches, raw.players, raw.player_attributes)
-        return materialize(averages.select("match_api_id", *LINEUP_FEATURES))
+        return materialize_columns(averages.select("match_api_id", *LINEUP_FEATURES))
 
     halves = run_concurrently(matches.sparkSession, lambda build: build(), [teams, lineups])
-    return with_lineup_features(*halves).selectExpr(*FEATURE_TABLE_COLUMNS)
+    return with_lineup_features(*halves).selectExpr(*columns)
 
 
 def write_feature_table(
@@ -152,7 +155,7 @@ def write_feature_table(
     """Store the feature table in ``out_dir``, also as CSV if asked, and return the stored rows."""
     stored = store_table(feature_rows(RawTables.read(spark, source_dir)), out_dir, FEATURE_TABLE)
     if csv:
-        write_csv(stored, out_dir, f"{FEATURE_TABLE}.csv")
+        write_csv(stored, out_dir, FEATURE_CSV)
     return stored
 
 

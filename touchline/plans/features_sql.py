@@ -38,13 +38,16 @@ JOIN (SELECT match_api_id, match_importance FROM ({importance_in("kept")})) USIN
 JOIN (SELECT match_api_id, match_phase FROM ({phase_in("kept")})) USING (match_api_id)
 """
 
-FEATURE_ROWS = f"""
-SELECT {", ".join(f"f.{c}" if c in MATCH_FEATURE_COLUMNS else c for c in FEATURE_TABLE_COLUMNS)}
+KEYED_FEATURE_ROWS = f"""
+SELECT match_api_id,
+       {", ".join(f"f.{c}" if c in MATCH_FEATURE_COLUMNS else c for c in FEATURE_TABLE_COLUMNS)}
 FROM ({MATCH_FEATURES}) f
 JOIN league_matches USING (match_api_id)
 JOIN ({PLAYER_FEATURES}) USING (match_api_id)
 """
 
+FEATURE_ROWS = f"SELECT * EXCLUDE (match_api_id) FROM ({KEYED_FEATURE_ROWS})"
+
 FEATURE_VALUES = f"""
 SELECT id, feature_name, league_id, season, prev_season, home_team_api_id, away_team_api_id,
        outcome, feature_value

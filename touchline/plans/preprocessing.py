@@ -4,6 +4,8 @@ Whatever is learned here is learned from the training seasons alone and then app
 splits, so the held-out seasons never shape the input of a model.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,10 +75,12 @@ def fill_features(features: DataFrame, imputer: MedianImputerModel) -> DataFrame
     return imputer.transform(features).withColumns(filled_differences())
 
 
-def labelled_matrix(features: DataFrame, imputer: MedianImputerModel) -> DataFrame:
-    """Model input with its ``label``, without the outcome text and the context columns."""
+def labelled_matrix(
+    features: DataFrame, imputer: MedianImputerModel, drop: Sequence[str] = CONTEXT_COLUMNS
+) -> DataFrame:
+    """Model input with its ``label``, without the outcome text and the columns in ``drop``."""
     labelled = fill_features(features.withColumn("label", label_from_outcome()), imputer)
-    return drop_strictly(labelled, [*CONTEXT_COLUMNS, "outcome"])
+    return drop_strictly(labelled, [*drop, "outcome"])
 
 
 def write_matrices(

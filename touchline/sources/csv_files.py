@@ -1,11 +1,15 @@
 """CSV data sets that round-trip text exactly: quotes, line breaks and outer spaces included."""
 
+from statistics import fmean
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, MapType, StructField, StructType
 
-from touchline.functions.sql_text import quoted
-from touchline.sources.storage import exists
+from touchline.functions.sql_text import quoted, text_literal
+from touchline.operators.lookup import as_lookup
+from touchline.operators.windows import running_total
+from touchline.sources.storage import exists, materialize, materialize_columns
 
 # RFC 4180 quoting. Fixing the line end keeps carriage returns inside values as they are.
 DIALECT = {
@@ -20,9 +24,13 @@ DIALECT = {
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+ANY_LINE_END = {option: value for option, value in DIALECT.items() if option != "lineSep"}
+RECORD_NO = "_record_no"
 
 # A file whose values span lines is read by a single task, so files are kept to a modest size.
-ROWS_PER_FILE = 500_000
+BYTES_PER_FILE = 128 << 20
+_BYTES_PER_NUMBER = 10
+_MEASURED_ROWS = 10_000
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -38,10 +46,20 @@ def nested_as_json(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, folder: str, name: str) -> None:
     """Write ``df`` as CSV files with headers under ``folder/name``, replacing that data set."""
-    writer = df.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer = df.write.options(**DIALECT, maxRecordsPerFile=_rows_per_file(df))
     writer.csv(csv_path(folder, name), mode="overwrite")
 
 
+def _rows_per_file(df: DataFrame) -> int:
+    """How many rows make ``BYTES_PER_FILE``, going by the texts of the first ones."""
+    texts = [quoted(name) for name, kind in df.dtypes if kind == "string"]
+    row_bytes = _BYTES_PER_NUMBER * len(df.columns)
+    if texts:
+        sizes = df.selectExpr(f"octet_length(concat_ws('', {', '.join(texts)})) AS size")
+        row_bytes += fmean(size for (size,) in sizes.take(_MEASURED_ROWS) or [(0,)])
+    return int(BYTES_PER_FILE / row_bytes) + 1
+
+
 def read_csv(
     spark: SparkSession, folder: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
@@ -50,8 +68,56 @@ def read_csv(
     With a schema, a header that names other columns or a value that does not fit its type fails
     the first action that reads it.
     """
-    path = csv_path(folder, name)
-    if not exists(spark, path):
-        raise FileNotFoundError(f"the CSV data set {name} is missing from {folder}")
     reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return reader.csv(_existing(spark, folder, name), schema=schema, inferSchema=schema is None)
+
+
+def _existing(spark: SparkSession, folder: str, name: str) -> str:
+    for path in (csv_path(folder, name), csv_path(folder, f"{name}.csv")):
+        if exists(spark, path):
+            return path
+    raise FileNotFoundError(f"the CSV data set {name} is missing from {folder}")
+
+
+def typed_sql(header: str, field: StructField, data_set: str) -> str:
+    """SQL that reads a text column as ``field``, and fails on a value that does not fit.
+
+    A whole number may be written like ``7.0``, as tools do for columns with gaps.
+    """
+    text = quoted(header)
+    if isinstance(field.dataType, IntegralType):
+        text = f"regexp_replace({text}, '[.]0$', '')"
+    misfit = f"raise_error(concat({text_literal(f'{data_set}.{field.name} cannot hold ')}, {text}))"
+    value = f"coalesce(try_cast({text} AS {field.dataType.simpleString()}), {misfit})"
+    return f"IF({text} IS NULL, NULL, {value}) AS {quoted(field.name)}"
+
+
+def read_by_header(
+    spark: SparkSession, folder: str, name: str, schema: StructType, *further: str
+) -> DataFrame:
+    """The columns of ``schema``, wherever they stand, and ``further`` SQL expressions.
+
+    Every record must be one line, which lets several tasks share a large file.
+    """
+    reader = spark.read.options(**ANY_LINE_END, enforceSchema=False, mode="FAILFAST")
+    columns = (typed_sql(field.name, field, name) for field in schema)
+    return reader.csv(_existing(spark, folder, name)).selectExpr(*columns, *further)
+
+
+def read_in_order(
+    spark: SparkSession, folder: str, name: str, schema: StructType
+) -> tuple[DataFrame, int]:
+    """Like ``read_by_header``, with a ``RECORD_NO`` from 1 that runs through the files by name.
+
+    A task numbers the records of its piece of a file consecutively, and a running total over the
+    pieces' sizes shifts those numbers into place. Also returns the number of records.
+    """
+    place = "struct(_metadata.file_name, _metadata.file_block_start) AS _piece"
+    records = materialize_columns(
+        read_by_header(spark, folder, name, schema, place, "monotonically_increasing_id() AS _tick")
+    )
+    pieces = records.groupBy("_piece").agg(F.count("*").alias("size"), F.max("_tick").alias("last"))
+    reached = running_total(materialize(pieces.selectExpr("*", "0 AS all")), ["all"], ["_piece"], "size", "end")
+    shifts = as_lookup(reached.selectExpr("_piece", "end - last AS _shift"), cells_per_row=16)
+    numbered = records.join(shifts, "_piece").withColumn(RECORD_NO, F.expr("_tick + _shift"))
+    return numbered.drop("_piece", "_tick", "_shift"), records.count()

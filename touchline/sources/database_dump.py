@@ -1,9 +1,8 @@
 """CSV dumps made straight from the source database, one file per table in its own naming."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructField
 
-from touchline.sources.csv_files import DIALECT
+from touchline.sources.csv_files import ANY_LINE_END, typed_sql
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.storage import list_names
 
@@ -34,14 +33,6 @@ def read_dumped_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if file_name is None:
         raise FileNotFoundError(f"{table}.csv is missing from {folder}")
 
-    def typed(field: StructField) -> str:
-        text = f"`{renamed.get(field.name, field.name)}`"
-        if isinstance(field.dataType, IntegralType):
-            text = f"regexp_replace({text}, '[.]0$', '')"
-        misfit = f"raise_error(concat('{name}.{field.name} cannot hold ', {text}))"
-        value = f"coalesce(try_cast({text} AS {field.dataType.simpleString()}), {misfit})"
-        return f"IF({text} IS NULL, NULL, {value}) AS {field.name}"
-
-    any_line_end = {option: value for option, value in DIALECT.items() if option != "lineSep"}
-    reader = spark.read.options(**any_line_end, multiLine=True, mode="FAILFAST")
-    return reader.csv(f"{folder}/{file_name}").selectExpr(*map(typed, SCHEMAS[name]))
+    columns = (typed_sql(renamed.get(f.name, f.name), f, name) for f in SCHEMAS[name])
+    reader = spark.read.options(**ANY_LINE_END, multiLine=True, mode="FAILFAST")
+    return reader.csv(f"{folder}/{file_name}").selectExpr(*columns)
