@@ -15,7 +15,7 @@ from touchline.sources.tables import read_table
 def trained_dir(spark, data_dir, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("trained"))
     matrices = preprocessing.prepare_matrices(spark, str(data_dir / "sf0.1"), folder)
-    run_concurrently(spark, lambda family: training.fit_and_save(matrices, family, folder), FAMILIES)
+    run_concurrently(spark, lambda each: training.fit_and_save(matrices, each, folder), FAMILIES)
     return folder
 
 

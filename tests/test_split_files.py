@@ -70,7 +70,8 @@ def test_a_shuffled_feature_csv_is_split_without_the_dropped_columns(
 ):
     features = pd.read_parquet(f"{prepared_dir}/{FEATURE_TABLE}.parquet")
     without_test = features[features.season != "2015/2016"]
-    without_test.sample(frac=1, random_state=1).iloc[:, ::-1].to_csv(tmp_path / FEATURE_CSV, index=False)
+    shuffled = without_test.sample(frac=1, random_state=1).iloc[:, ::-1]
+    shuffled.to_csv(tmp_path / FEATURE_CSV, index=False)
 
     account = split_files.split_feature_csv(spark, str(tmp_path), str(tmp_path), ["id", "stage"])
 

@@ -57,7 +57,7 @@ def test_correlations_use_the_rows_that_have_both_values(spark, gappy):
         both = gappy[[a, b]].dropna()
         expected = both[a].corr(both[b]) if both.nunique().min() > 1 else None
         assert (count, correlation) == pytest.approx((len(both), expected), abs=1e-9)
-    assert {row[2:] for row in pairwise_correlations(rows.limit(0), ["x", "far"]).collect()} == {(0, None)}
+    assert pairwise_correlations(rows.limit(0), ["x", "far"]).collect() == [("far", "x", 0, None)]
 
 
 def test_a_bracketed_median_is_exact_however_few_values_a_column_has(spark, gappy):

@@ -90,12 +90,14 @@ def test_a_feed_without_files_gives_no_rows(spark, awkward_dir, tmp_path, job):
 
 
 def test_a_redelivery_counts_once_even_after_the_clock_has_gone_back(spark, awkward_dir, tmp_path):
-    job, feed = predictions.stream_forecast_accuracy, with_empty_feed(awkward_dir, "forecasts", tmp_path)
+    job = predictions.stream_forecast_accuracy
+    feed = with_empty_feed(awkward_dir, "forecasts", tmp_path)
     shutil.copy(Path(awkward_dir, feed.name), feed / "first.parquet")
     job(spark, str(feed.parent), str(tmp_path / "out"))
     (offsets,) = tmp_path.glob("out/*.checkpoint/offsets/0")
     logged = offsets.read_text()
-    offsets.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', lambda ms: str(int(ms[0]) + 10**7), logged))
+    batch_time = re.compile(r'(?<="batchTimestampMs":)\d+')
+    offsets.write_text(batch_time.sub(lambda millis: str(int(millis[0]) + 10**7), logged))
     offsets.with_name(".0.crc").unlink()
 
     shutil.copy(Path(awkward_dir, feed.name), feed / "again.parquet")

@@ -62,7 +62,8 @@ def leaf_sizes(model: TreeModel, block: Block) -> list[np.ndarray]:
 
 def single_tree(block: Block, limits: Limits) -> tuple[Trees, np.ndarray]:
     size = len(block.ids)
-    sample = Sample(np.zeros(size, int), np.arange(size), np.ones(size), one_hot(block.labels) - 1 / 3)
+    residuals = one_hot(block.labels) - 1 / 3
+    sample = Sample(np.zeros(size, int), np.arange(size), np.ones(size), residuals)
     return grow(Binned.of(block.features), sample, limits)
 
 
@@ -155,7 +156,8 @@ def test_a_limited_tree_is_the_one_that_always_splitting_the_best_leaf_gives(tra
     tree, leaves = single_tree(block, Limits(30, 2, rows_per_leaf=5, leaves=9))
 
     np.testing.assert_array_equal(leaves, next(tree.leaves(block.features)))
-    assert impurity(np.flatnonzero(leaves == n) for n in set(leaves)) == pytest.approx(impurity(parts))
+    grown = [np.flatnonzero(leaves == leaf) for leaf in set(leaves)]
+    assert impurity(grown) == pytest.approx(impurity(parts))
 
 
 def test_the_leaf_limit_counts_leaves_and_the_leaf_minimum_counts_rows(train):
@@ -170,7 +172,7 @@ def test_the_leaf_limit_counts_leaves_and_the_leaf_minimum_counts_rows(train):
 
 
 def test_the_first_round_starts_from_the_prior_and_obeys_the_learning_rate(train):
-    bold, timid = (fit_model(train, BoostingSettings(1, rate, max_depth=2)) for rate in (0.1, 0.001))
+    bold, timid = (fit_model(train, BoostingSettings(1, r, max_depth=2)) for r in (0.1, 0.001))
 
     shares = [count / train.row_count for count in train.label_counts.values()]
     assert np.exp(bold.voting.start) == pytest.approx(shares)

@@ -26,14 +26,15 @@ def september(day: int) -> datetime:
 
 def match(number: int, home_goals: int | None = 0, away_goals: int | None = 0, **more) -> dict:
     """Teams 1 and 2 meet on day ``number``, which is also the match's id and stage."""
-    fixture = {"id": number, "match_api_id": number, "stage": number, "match_date": september(number)}
+    fixture = dict(id=number, match_api_id=number, stage=number, match_date=september(number))
     setting = {"country_id": 1, "league_id": 1, "season": "2014/2015"}
     teams = {"home_team_api_id": 1, "away_team_api_id": 2}
-    return fixture | setting | teams | {"home_team_goal": home_goals, "away_team_goal": away_goals} | more
+    goals = {"home_team_goal": home_goals, "away_team_goal": away_goals}
+    return fixture | setting | teams | goals | more
 
 
 def rating(number: int, player: int, day: int, overall: float | None = None) -> dict:
-    return {"id": number, "player_api_id": player, "attr_date": september(day), "overall_rating": overall}
+    return dict(id=number, player_api_id=player, attr_date=september(day), overall_rating=overall)
 
 
 @pytest.fixture(scope="module")
@@ -110,7 +111,7 @@ def test_each_integrity_check_counts_its_own_fault(spark, tmp_path):
 def test_one_odd_field_widens_a_columns_type_and_gaps_do_not(spark, tmp_path):
     # Lines made up for the test.
     lines = [",".join(SCHEMAS["players"].names), "1,5,Ann,1990-01-02,170,NA", "2,x,Bo,,170.5,"]
-    rows = [{"line_id": n, "file_name": "f", "line_no": n, "line_text": t} for n, t in enumerate(lines, 1)]
+    rows = [dict(line_id=n, file_name="f", line_no=n, line_text=t) for n, t in enumerate(lines, 1)]
 
     types = player_files.infer_csv_column_types(spark, write_tables(tmp_path, player_lines=rows))
 

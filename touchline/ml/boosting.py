@@ -86,7 +86,7 @@ class _Booster(NamedTuple):
             values = self.leaf_values(leaf_sums(leaves, amounts, len(tree.left)))
             margins += values[next(tree.leaves(block.features))]
             grown.append(tree._replace(values=values))
-        yield {"fit": [self.fit], "first_tree": [rounds.start], "trees": [to_bytes(Trees.joined(grown))]}
+        yield self._grove_row(rounds, Trees.joined(grown))
 
     def sum_by_leaf(self, rounds: range, block: Block, groves: Iterator[Grove]) -> Iterator[dict]:
         """The newest trees, with this block's sums of slopes and curvatures in place of values."""
@@ -96,7 +96,7 @@ class _Booster(NamedTuple):
             sample, amounts = self.sample(block, margins, number)
             sums += leaf_sums(leaves[sample.rows], amounts, len(sums))
             margins += trees.values[leaves]
-        yield {"fit": [self.fit], "first_tree": [rounds.start], "trees": [to_bytes(trees._replace(values=sums))]}
+        yield self._grove_row(rounds, trees._replace(values=sums))
 
     def measure(self, rounds: range, block: Block, groves: Iterator[Grove]) -> Iterator[dict]:
         margins, trees = self._before_newest(rounds, block, groves)
@@ -145,7 +145,8 @@ def boost(
         grown = step(_Booster.choose_splits, running, visits, store.groves, GROVE_SCHEMA)
         if any(visit.rows.count > 1 for visit in visits):
             visits = [Visit.to_all(visit.fit, visit.rows) for visit in visits]
-            sums = step(_Booster.sum_by_leaf, running, visits, store.with_draft(grown), GROVE_SCHEMA)
+            drafted = store.with_draft(grown)
+            sums = step(_Booster.sum_by_leaf, running, visits, drafted, GROVE_SCHEMA)
             grown = _with_merged_values(sums, running)
         store.add(grown)
 
@@ -175,7 +176,10 @@ def _step(
     schema: str,
     rounds: range,
 ) -> DataFrame:
-    return at_blocks(visits, groves, lambda visit, *met: method(boosters[visit], rounds, *met), schema)
+    def work(visit: int, block: Block, sent: Iterator[Grove]) -> Iterator[dict]:
+        return method(boosters[visit], rounds, block, sent)
+
+    return at_blocks(visits, groves, work, schema)
 
 
 def _with_merged_values(sums: DataFrame, boosters: Sequence[_Booster]) -> DataFrame:
@@ -183,7 +187,9 @@ def _with_merged_values(sums: DataFrame, boosters: Sequence[_Booster]) -> DataFr
     by_fit = {booster.fit: booster for booster in boosters}
 
     def merged(df: DataFrame, keys: Sequence, finish: Callable[[_Booster, np.ndarray], np.ndarray]):
-        def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_up(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
             parts = (Trees(*from_bytes(c.as_py())) for batch in batches for c in batch["trees"])
             trees = next(parts)
             values = finish(by_fit[key[0].as_py()], sum((p.values for p in parts), trees.values))

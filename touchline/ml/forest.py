@@ -47,12 +47,17 @@ def _grow_together(fits: dict[int, tuple[RowBlocks, ForestSettings]]) -> Ensembl
 
 
 def _bagged_trees(
-    block: Block, binned: Binned, numbers: Sequence[int], settings: ForestSettings, weights: np.ndarray
+    block: Block,
+    binned: Binned,
+    numbers: Sequence[int],
+    settings: ForestSettings,
+    weights: np.ndarray,
 ) -> Trees:
     """Trees on bootstrap samples, each split chosen by Gini gain among the root of all features."""
     random = np.random.default_rng([settings.seed, numbers[0]])
     size, columns = binned.codes.shape
-    draws = np.array([np.bincount(random.integers(size, size=size), minlength=size) for _ in numbers])
+    drawn = random.integers(size, size=(len(numbers), size))
+    draws = np.array([np.bincount(rows, minlength=size) for rows in drawn])
     tree, rows = draws.nonzero()
     truth = one_hot(block.labels[rows])
     sample = Sample(tree, rows, draws[tree, rows] * (truth @ weights), truth - 1 / truth.shape[1])

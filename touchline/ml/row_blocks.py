@@ -62,7 +62,8 @@ class RowBlocks:
 
         def pack(members: pa.Table) -> pa.Table:
             members = members.sort_by("id")
-            matrix = members["values"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
+            cells = members["values"].combine_chunks().flatten().to_numpy()
+            matrix = cells.reshape(len(members), -1)
             content = to_bytes([members["id"].to_numpy(), members["label"].to_numpy(), matrix])
             return pa.table({"block": members["block"][:1], "content": [content]})
 
@@ -101,7 +102,9 @@ class Grove(NamedTuple):
 Work = Callable[[int, Block, Iterator[Grove]], Iterable[Mapping[str, Any]]]
 
 
-def at_blocks(visits: Sequence[Visit], groves: DataFrame | None, work: Work, schema: str) -> DataFrame:
+def at_blocks(
+    visits: Sequence[Visit], groves: DataFrame | None, work: Work, schema: str
+) -> DataFrame:
     """Do ``work`` once per visit and block. One job serves any number of fits."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     calls = sum(visit.blocks for visit in visits)
@@ -123,7 +126,8 @@ def at_blocks(visits: Sequence[Visit], groves: DataFrame | None, work: Work, sch
     if groves is not None:
         own = f"inline(filter({listed(lambda v: True)}, v -> v.of_fit = fit AND v.low <= v.high))"
         invited = groves.selectExpr(own, "first_tree", "trees")
-        parts.append(invited.selectExpr("visit", "explode(sequence(low, high)) AS block", *Grove._fields))
+        each_block = "explode(sequence(low, high)) AS block"
+        parts.append(invited.selectExpr("visit", each_block, *Grove._fields))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())

@@ -34,10 +34,12 @@ class Trees(NamedTuple):
     def leaves(self, features: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree in turn, the leaf that each row ends in."""
         cells, row_starts = features.ravel(), np.arange(len(features)) * features.shape[1]
-        for roots in np.array_split(self.roots, len(self.roots) * len(features) // _PATHS_AT_ONCE + 1):
+        turns = len(self.roots) * len(features) // _PATHS_AT_ONCE + 1
+        for roots in np.array_split(self.roots, turns):
             nodes, before = np.repeat(roots[:, None], len(features), axis=1), None
             while not np.array_equal(nodes, before):
-                above = cells.take(row_starts + self.feature.take(nodes)) > self.threshold.take(nodes)
+                values = cells.take(row_starts + self.feature.take(nodes))
+                above = values > self.threshold.take(nodes)
                 nodes, before = self.left.take(nodes) + above, nodes
             yield from nodes
 

@@ -13,7 +13,7 @@ from touchline.sources.storage import read_json, write_json
 from touchline.sources.tables import read_table, store_table
 
 GROVES_TABLE = "groves"
-_SCORES_SCHEMA = ", ".join(["id bigint", *(f"{p} double" for p in PROBABILITIES), "prediction tinyint"])
+_SCORES_SCHEMA = f"id bigint, {' double, '.join(PROBABILITIES)} double, prediction tinyint"
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
@@ -82,7 +82,8 @@ class TreeModel(NamedTuple):
 
         def predict(_visit: int, block: Block, groves: Iterator[Grove]) -> Iterator[dict]:
             shares = voting.probabilities(block.features, groves)
-            yield {"id": block.ids, **dict(zip(PROBABILITIES, shares.T)), "prediction": shares.argmax(1)}
+            by_label = dict(zip(PROBABILITIES, shares.T, strict=True))
+            yield {"id": block.ids, **by_label, "prediction": shares.argmax(axis=1)}
 
         groves = self.groves.withColumn("fit", F.lit(0))
         scores = at_blocks([Visit.to_all(0, blocks)], groves, predict, _SCORES_SCHEMA)

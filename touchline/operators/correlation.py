@@ -42,18 +42,22 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         figures = (matrix[pair] for matrix in (*sums, *maxima) for pair in ((a, b), (b, a)))
         yield pa.record_batch([names[a], names[b], *figures], ["feature_a", "feature_b", *merges])
 
-    merges = {f"{n}_{side}": F.sum if n in _SUMS else F.max for n in _SUMS + _MAXIMA for side in "ab"}
+    by_figure = dict.fromkeys(_SUMS, F.sum) | dict.fromkeys(_MAXIMA, F.max)
+    merges = {f"{name}_{side}": merge for name, merge in by_figure.items() for side in "ab"}
     schema = ", ".join(["feature_a string, feature_b string", *(f"{n} double" for n in merges)])
     numbers = df.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in names))
     # A row of nulls adds nothing, but gives an empty table its pairs.
     nulls = df.sparkSession.range(1, numPartitions=1).select()
     partial = union_all([numbers, nulls]).mapInArrow(summarize, schema)
-    merged = partial.groupBy("feature_a", "feature_b").agg(*(f(n).alias(n) for n, f in merges.items()))
+    merged = partial.groupBy("feature_a", "feature_b").agg(
+        *(merge(name).alias(name) for name, merge in merges.items())
+    )
 
     varies = " AND ".join(f"greatest_{side} > -negated_least_{side}" for side in "ab")
-    spreads = " * ".join(f"sqrt(greatest(squares_{s} - sum_{s} * sum_{s} / count_a, 0))" for s in "ab")
-    exact = F.expr(f"IF({varies}, try_divide(products_a - sum_a * sum_b / count_a, {spreads}), NULL)")
-    tidy = f"CASE WHEN abs(exact) < {NEGLIGIBLE} THEN 0 WHEN abs(exact) > 1 THEN sign(exact) ELSE exact END"
+    spread = "sqrt(greatest(squares_{0} - sum_{0} * sum_{0} / count_a, 0))".format
+    ratio = f"try_divide(products_a - sum_a * sum_b / count_a, {spread('a')} * {spread('b')})"
+    exact = F.expr(f"IF({varies}, {ratio}, NULL)")
+    tidy = f"IF(abs(exact) < {NEGLIGIBLE}, 0, exact / greatest(abs(exact), 1))"
     return merged.withColumn("exact", exact).selectExpr(
         "feature_a", "feature_b", "bigint(count_a) AS pair_count", f"{tidy} AS correlation"
     )

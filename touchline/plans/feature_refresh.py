@@ -48,7 +48,7 @@ def refreshed_rows(stored: DataFrame, raw: RawTables, updates: DataFrame) -> Dat
 
 
 def refresh_features(table: KeyedTable, raw: RawTables, updates: DataFrame) -> DataFrame:
-    """Apply added, changed and removed matches to ``table`` in one write; list the changed values."""
+    """Apply added, changed and removed matches to ``table`` in one write, and list the changes."""
     row = f"struct({name_list(FEATURE_TABLE_COLUMNS)})"
     stored = table.read()
     old = stored.selectExpr(*MATCH_KEY, f"{row} AS old")

@@ -40,14 +40,17 @@ LABELS_SCHEMA = StructType().add("outcome", "byte")
 SEASON_COLUMNS = ("season", "prev_season")
 
 
-def write_split_csv(matrices: DataFrame, columns: Sequence[str], csv_dir: str) -> dict[str, StructType]:
-    """Write each split's ``columns`` and labels in order of ``id``; return the data sets' schemas."""
+def write_split_csv(
+    matrices: DataFrame, columns: Sequence[str], csv_dir: str
+) -> dict[str, StructType]:
+    """Write each split's ``columns`` and labels in order of ``id``, and return their schemas."""
     data_sets = {
         f"{side}_{split}": split_rows(matrices, split).orderBy("id").selectExpr(*selected)
         for side, selected in (("X", columns), ("y", ["label AS outcome"]))
         for split in SPLITS
     }
-    run_concurrently(matrices.sparkSession, lambda n: write_csv(data_sets[n], csv_dir, n), data_sets)
+    spark = matrices.sparkSession
+    run_concurrently(spark, lambda name: write_csv(data_sets[name], csv_dir, name), data_sets)
     return {name: rows.schema for name, rows in data_sets.items()}
 
 
@@ -76,7 +79,7 @@ def import_split_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFra
 
 
 def import_feature_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
-    """Store the feature table's CSV as the typed feature table, whatever the order of its columns."""
+    """Store the feature table's CSV as the typed table, whatever the order of its columns."""
     parsed = read_by_header(spark, csv_dir, FEATURE_CSV, FEATURE_TABLE_SCHEMA)
     return store_table(parsed, out_dir, FEATURE_TABLE)
 
@@ -84,7 +87,7 @@ def import_feature_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataF
 def split_feature_csv(
     spark: SparkSession, csv_dir: str, out_dir: str, drop: Sequence[str] = CONTEXT_COLUMNS
 ) -> DataFrame:
-    """Split and fill the feature table's CSV into the six data sets, without the columns in ``drop``.
+    """Split and fill the feature table's CSV into the six data sets, less the columns in ``drop``.
 
     Returns an account of every column, taken from the written files.
     """
@@ -132,10 +135,11 @@ def preprocess_feature_csv(
 
 
 def load_split_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the matrices without ids, load them again by position, and return them in long form."""
+    """Export the matrices without ids, load them by position, and return them in long form."""
     out_dir = out_dir or new_folder(spark, "split-files")
     built = prepare_matrices(spark, source_dir, new_folder(spark, "matrices"))
     write_split_csv(built, MODEL_FEATURES, out_dir)
     loaded = import_split_csv(spark, out_dir, out_dir)
-    values = melt(loaded, ["split", "row_no", "label"], MODEL_FEATURES, "feature_name", "feature_value")
+    ids = ["split", "row_no", "label"]
+    values = melt(loaded, ids, MODEL_FEATURES, "feature_name", "feature_value")
     return values.select("split", "row_no", "feature_name", "label", "feature_value")

@@ -117,7 +117,8 @@ def read_in_order(
         read_by_header(spark, folder, name, schema, place, "monotonically_increasing_id() AS _tick")
     )
     pieces = records.groupBy("_piece").agg(F.count("*").alias("size"), F.max("_tick").alias("last"))
-    reached = running_total(materialize(pieces.selectExpr("*", "0 AS all")), ["all"], ["_piece"], "size", "end")
+    pieces = materialize(pieces.withColumn("data_set", F.lit(name)))
+    reached = running_total(pieces, ["data_set"], ["_piece"], "size", "end")
     shifts = as_lookup(reached.selectExpr("_piece", "end - last AS _shift"), cells_per_row=16)
     numbered = records.join(shifts, "_piece").withColumn(RECORD_NO, F.expr("_tick + _shift"))
     return numbered.drop("_piece", "_tick", "_shift"), records.count()

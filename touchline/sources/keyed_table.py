@@ -69,7 +69,8 @@ class KeyedTable:
         """The rows of just those buckets that can hold a key of ``wanted``, to join it with."""
         schema, buckets = self._layout()
         keys = [F.col(key).cast(schema[key].dataType) for key in self.keys]
-        return self._read({n for (n,) in wanted.select(bucket_of(keys, buckets)).distinct().collect()})
+        needed = wanted.select(bucket_of(keys, buckets)).distinct().collect()
+        return self._read({bucket for (bucket,) in needed})
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -95,7 +96,7 @@ class KeyedTable:
         return True
 
     def obsolete_folders(self) -> list[str]:
-        """Folders whose buckets have all been rewritten since, which the table's owner may remove."""
+        """Folders whose buckets have all been rewritten since, which the owner may remove."""
         live, latest = self._live(), self.latest_version()
         return [v.path for v in self._versions() if live and v not in live and v.number <= latest]
 
@@ -122,7 +123,9 @@ class KeyedTable:
     def _parquet(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _commit(self, rows: DataFrame, number: int, kind: str, touched: Collection[int] = ()) -> None:
+    def _commit(
+        self, rows: DataFrame, number: int, kind: str, touched: Collection[int] = ()
+    ) -> None:
         folder = f"{self.path}/v{number:010d}-{kind}"
         buckets = configured_buckets(self.spark) if kind == FULL else self._layout()[1]
         labels = {VERSION: F.lit(number).cast("long"), BUCKET: bucket_of(self.keys, buckets)}
@@ -148,7 +151,7 @@ class KeyedTable:
         raise FileNotFoundError(f"no complete table at {self.path}")
 
     def _live(self) -> dict[_Version, set[int]]:
-        """The complete writes that still count, newest first, with the buckets that they count for."""
+        """The complete writes that still count, newest first, each with its current buckets."""
         live, rewritten = {}, set()
         for version in reversed(self._versions()):
             if is_complete(self.spark, version.path):

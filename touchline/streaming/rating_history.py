@@ -39,7 +39,8 @@ class RatingHistory:
         """The history at ``path``, which is built from ``snapshots`` unless it is there already."""
         spark = snapshots.sparkSession
         if not is_complete(spark, path):
-            years = sorted(year for (year,) in snapshots.select(F.year("attr_date")).distinct().collect())
+            distinct_years = snapshots.select(F.year("attr_date")).distinct().collect()
+            years = sorted(year for (year,) in distinct_years)
             layout = {"years": years, "buckets": configured_buckets(spark)}
             rows = _by_period(snapshots, years).select("*", bucket_of([PLAYER], layout["buckets"]))
             store_table(rows.hint("rebalance", PERIOD, BUCKET), path, _TABLE, [PERIOD, BUCKET])
@@ -53,7 +54,10 @@ class RatingHistory:
         bucket = bucket_of([PLAYER], self._layout["buckets"])
         wanted = materialize(appearances.select(PLAYER, period, bucket).distinct())
         parts = wanted.groupBy(PERIOD).agg(F.collect_set(BUCKET)).collect()
-        conditions = (f"{PERIOD} = {p} AND {BUCKET} IN ({', '.join(map(str, b))})" for p, b in parts)
+        conditions = (
+            f"{PERIOD} = {number} AND {BUCKET} IN ({', '.join(map(str, buckets))})"
+            for number, buckets in parts
+        )
         nearby = self._stored.where(" OR ".join(["false", *conditions]))
         keys = broadcast_if_small(wanted.drop(BUCKET))
         return nearby.join(keys, [PLAYER, PERIOD], "left_semi").drop(PERIOD, BUCKET)
