@@ -190,7 +190,7 @@ def remove_repeated_passages(
     A null text stays null and has no words. Repeats within one document stay. Rows that share an id
     do not remove from each other, and a row without an id neither loses nor removes anything.
     """
-    texts = docs.select(document_key().alias("key"), "text")
+    texts = docs.select("text", document_key().alias("key"))
     key, repeats, kept = (unused_name(docs, name) for name in ("_key", "_repeats", "_kept"))
     found = _repeated_windows(texts, window, counters_per_anchor).toDF(key, repeats)
     joined = docs.withColumn(key, document_key()).join(found, key, "left")
