@@ -32,10 +32,10 @@ from touchline.llm.documents import document_key
 from touchline.llm.words import SequenceHasher, mixed, split_words, string_hashes
 from touchline.sources.storage import materialize_columns
 
-DOCUMENTS_PER_GROUP = 16
+DOCUMENTS_PER_GROUP = 64
 _WINDOWS_SCHEMA = """
-    doc_id bigint, version bigint, start int, anchor bigint, part bigint,
-    digest bigint, more_digest int, repeated_by bigint
+    doc_id bigint, version bigint, start int, further_starts array<int>,
+    anchor bigint, part bigint, digest bigint, more_digest int, repeated_by bigint
 """
 _IS_SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
 
@@ -77,7 +77,7 @@ def _anchors_by_text(texts: pa.Array, length: int) -> list[pa.Array]:
 
 
 def _suspect_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """One row per window whose anchor is among the ``suspects``.
+    """One row per document and distinct window whose anchor is among the ``suspects``.
 
     Two things keep the groups small. The windows of a common anchor are spread over ``part``
     numbers. And where one batch already shows that a window is repeated, ``repeated_by`` holds the
@@ -95,26 +95,42 @@ def _suspect_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
             rows = windows.run_rows[runs]
             doc_ids, versions = (field.to_numpy()[rows] for field in keys.flatten())
             identity = windows.run_anchors[runs], *windows.digests(starts)
+            starts = (starts - windows.words.offsets[rows]).astype(np.int32)
+            firsts, further_starts, is_repeat = _combined(identity, doc_ids, rows, starts)
+            anchor, digest, more_digest = (part[firsts] for part in identity)
+            parts = estimates[runs[firsts]] // DOCUMENTS_PER_GROUP + 1
             columns = {
-                "doc_id": doc_ids,
-                "version": versions,
-                "start": (starts - windows.words.offsets[rows]).astype(np.int32),
-                "anchor": identity[0],
-                "part": identity[1] % (estimates[runs] // DOCUMENTS_PER_GROUP + 1),
-                "digest": identity[1],
-                "more_digest": identity[2],
-                "repeated_by": pa.array(doc_ids, mask=_is_first_holder(doc_ids, identity)),
+                "doc_id": doc_ids[firsts],
+                "version": versions[firsts],
+                "start": starts[firsts],
+                "further_starts": further_starts,
+                "anchor": pa.array(anchor, mask=is_repeat),
+                "part": pa.array(digest % parts, mask=is_repeat),
+                "digest": pa.array(digest, mask=is_repeat),
+                "more_digest": pa.array(more_digest, mask=is_repeat),
+                "repeated_by": pa.array(doc_ids[firsts], mask=~is_repeat),
             }
             yield pa.record_batch(columns)
 
 
-def _is_first_holder(doc_ids: np.ndarray, identity: tuple[np.ndarray, ...]) -> np.ndarray:
+def _combined(
+    identity: tuple[np.ndarray, ...], doc_ids: np.ndarray, rows: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Each text's first of equal windows, where the others start, and if a smaller id has them."""
     order = np.lexsort((doc_ids, identity[1]))
-    begins = np.any([np.diff(part[order], prepend=0) != 0 for part in identity], axis=0)
-    firsts = np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))
-    is_first = np.empty(len(order), bool)
-    is_first[order] = doc_ids[order] == doc_ids[order[firsts]]
-    return is_first
+
+    def changes(values: np.ndarray) -> np.ndarray:
+        return np.diff(values[order], prepend=~values[order[:1]]) != 0
+
+    new_window = np.any(list(map(changes, identity)), axis=0)
+    first_holders = doc_ids[order[new_window]][np.cumsum(new_window) - 1]
+    is_first = new_window | changes(rows)
+    others = np.diff(np.flatnonzero(is_first), append=len(order)) - 1
+    further = pa.ListArray.from_arrays(
+        offsets_of(others), starts[order[~is_first]], mask=pa.array(others == 0)
+    )
+    back = np.argsort(order[is_first])
+    return order[is_first][back], further.take(back), (doc_ids[order] > first_holders)[is_first][back]
 
 
 def _repeated_windows(texts: DataFrame, length: int, counters_per_anchor: float) -> DataFrame:
@@ -143,6 +159,7 @@ def _repeated_windows(texts: DataFrame, length: int, counters_per_anchor: float)
         windows.repartition("anchor", "part", "repeated_by")
         .withColumn("first_holder", F.min("doc_id").over(alike))
         .where("repeated_by IS NOT NULL OR doc_id > first_holder")
+        .withColumn("start", F.expr("explode(array_append(nvl(further_starts, array()), start))"))
         .groupBy("doc_id", "version", F.expr("start - start % 64").alias("start"))
         .agg(F.expr("bit_or(shiftleft(1L, start % 64))").alias("mask"))
         .groupBy("doc_id", "version")
