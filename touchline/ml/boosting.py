@@ -106,6 +106,9 @@ class _Booster(NamedTuple):
             losses.append(-np.log(np.choose(block.labels, softmax(margins).T)).sum())
         yield {"fit": [self.fit] * len(losses), "round": np.arange(len(losses)), "loss": losses}
 
+    def _grove_row(self, rounds: range, trees: Trees) -> dict:
+        return {"fit": [self.fit], "first_tree": [rounds.start], "trees": [to_bytes(trees)]}
+
     def _before_newest(
         self, rounds: range, block: Block, groves: Iterator[Grove]
     ) -> tuple[np.ndarray, Trees]:
