@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding as relational queries, run by DuckDB in each partition."""
 
 import base64
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -20,6 +20,7 @@ from touchline.llm.batches import (
     with_batch_results,
 )
 from touchline.llm.chunked_encoding import TOKEN_TYPE, ChunkedEncoder, joined
+from touchline.llm.words import as_bytes
 
 # How byte-level vocabularies of about 50,000 tokens divide a text into words.
 SPLIT_PATTERN = regex.compile(
@@ -130,9 +131,9 @@ class RelationalBpe:
         single_bytes = "SELECT token FROM vocabulary WHERE length(hex) = 2 ORDER BY hex"
         self._byte_tokens = self._run(single_bytes)["token"].to_numpy()
 
-    def encode_chunks(self, chunks: Sequence[bytes]) -> pa.Array:
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk of text: those of its words, one after the other."""
-        words = [SPLIT_PATTERN.findall(chunk.decode(errors="replace")) for chunk in chunks]
+        words = [SPLIT_PATTERN.findall(chunk.decode(errors="replace")) for chunk in as_bytes(chunks)]
         distinct = pa.array(list(chain.from_iterable(words)), pa.string()).dictionary_encode()
         ids = pa.concat_arrays(list(self._encode_words(distinct.dictionary)))
         return joined(ids.take(distinct.indices), offsets_of(np.fromiter(map(len, words), int)))

@@ -1,4 +1,4 @@
-"""Byte-level BPE over a corpus, with each distinct word encoded once per task.
+"""Byte-level BPE over a corpus, with each distinct word encoded about once per worker.
 
 The split pattern of such a tokenizer never looks back across a blank that is followed by anything
 but white space. Texts can therefore be cut before those blanks and their chunks encoded separately,
@@ -6,17 +6,17 @@ with the same ids as a result. Most chunks recur, so most need no encoding at al
 """
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
 from touchline.llm.batches import binary_array, byte_view
-from touchline.llm.words import as_bytes
+from touchline.llm.words import string_hashes
 
 TOKEN_TYPE = np.dtype("<u4")
-MEMORY_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 120
+MEMORY_BYTES = 64 << 20
+_SLOTS = 1 << 22
 
 # The first bytes that a white space character can have in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -31,12 +31,20 @@ def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts, and the offsets that say which belong to which text."""
     data, offsets = byte_view(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: len(data[1:])] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
+    blanks = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[blanks] = ~_MAY_BE_SPACE[data[blanks + 1]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def follows_freely(chunks: pa.Array) -> np.ndarray:
+    """Which chunks begin at a cut whatever stands before them, unlike most first ones of a text."""
+    data, offsets = byte_view(chunks)
+    first, second = data[offsets[:-1]], data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
+    return (first == ord(" ")) & ~_MAY_BE_SPACE[second]
+
+
 def joined(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
     """The concatenation of the binaries between each two ``offsets``."""
     data, part_offsets = byte_view(parts)
@@ -46,25 +54,30 @@ def joined(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
 class ChunkedEncoder:
     """Encodes texts through ``encode_chunks``, remembering up to ``MEMORY_BYTES`` of its answers.
 
-    Ids travel as binaries of ``TOKEN_TYPE``, one per chunk and one per text.
+    Ids travel as binaries of ``TOKEN_TYPE``, one per chunk and one per text. The memory is a few
+    flat arrays in which a chunk is known by a 128-bit hash, at a third of a dictionary's size.
     """
 
-    def __init__(self, encode_chunks: Callable[[Sequence[bytes]], pa.Array]) -> None:
+    def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array]) -> None:
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
+        if self._hashes.nbytes + self._ids.nbytes > MEMORY_BYTES:
+            self._forget()
         chunks, offsets = cut_into_chunks(texts)
         distinct = chunks.dictionary_encode()
-        keys = as_bytes(distinct.dictionary)
-        ids = np.fromiter(map(self._known.get, keys), object, len(keys))
-        new = np.flatnonzero(np.equal(ids, None))
+        hashes = string_hashes(distinct.dictionary).T
+        slots = hashes[:, 0] % _SLOTS
+        entries = self._entry_in_slot[slots]
+        new = np.flatnonzero((self._hashes[entries] != hashes).any(axis=1))
         if len(new):
-            encoded = self._encode_chunks(keys[new])
-            ids[new] = as_bytes(encoded)
-            self._known.update(zip(keys[new], ids[new]))
-            self._known_bytes += 2 * encoded.nbytes + _BYTES_PER_ENTRY * len(new)
-        return joined(pa.array(ids, pa.large_binary()).take(distinct.indices), offsets)
+            ids = self._encode_chunks(distinct.dictionary.take(new))
+            entries[new] = self._entry_in_slot[slots[new]] = len(self._ids) + np.arange(len(new))
+            self._hashes = np.concatenate([self._hashes, hashes[new]])
+            self._ids = pa.concat_arrays([self._ids, ids])
+        return joined(self._ids.take(entries).take(distinct.indices), offsets)
+
+    def _forget(self) -> None:
+        self._entry_in_slot = np.zeros(_SLOTS, np.int32)
+        self._hashes, self._ids = np.zeros((1, 2), np.uint64), pa.array([b""], pa.large_binary())

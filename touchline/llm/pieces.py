@@ -1,6 +1,7 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
-from collections.abc import Sequence
+import os
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,8 @@ from touchline.llm.batches import (
     offsets_of,
     with_batch_results,
 )
-from touchline.llm.chunked_encoding import TOKEN_TYPE, ChunkedEncoder
+from touchline.llm.chunked_encoding import TOKEN_TYPE, ChunkedEncoder, follows_freely, joined
+from touchline.llm.words import as_bytes
 
 _PIECES_SCHEMA = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 _CHUNKS_PER_CALL = 512
@@ -28,6 +30,8 @@ class _ByteLevelTokenizer:
     """Encodes many chunks per call, and finds their ends again by the bytes that tokens spell."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, on which a pool of threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -40,15 +44,12 @@ class _ByteLevelTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._widths = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
 
-    def encode_chunks(self, chunks: Sequence[bytes]) -> pa.Array:
-        texts = [chunk.decode(errors="replace") for chunk in chunks]
-        # Only a chunk that begins with a blank and then no white space may follow any other.
-        stands_apart = np.fromiter((t[0] != " " or not t[1:2].strip() for t in texts), bool)
-        stands_apart[::_CHUNKS_PER_CALL] = True
-        cuts = [*np.flatnonzero(stands_apart), len(texts)]
-        runs = ["".join(texts[start:end]) for start, end in zip(cuts, cuts[1:])]
-        ids = np.concatenate([self._encode(run) for run in runs])
-        _, chunk_ends = byte_view(pa.array(texts))
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        begins_run = ~follows_freely(chunks)
+        begins_run[::_CHUNKS_PER_CALL] = True
+        runs = joined(chunks, np.append(np.flatnonzero(begins_run), len(chunks)))
+        ids = np.concatenate([self._encode(run.decode()) for run in as_bytes(runs)])
+        _, chunk_ends = byte_view(chunks)
         return binary_array(ids, np.searchsorted(offsets_of(self._widths[ids]), chunk_ends))
 
     def _encode(self, text: str) -> np.ndarray:
@@ -56,6 +57,11 @@ class _ByteLevelTokenizer:
         return np.array(encoding.ids, TOKEN_TYPE)
 
 
+@lru_cache(maxsize=1)
+def _encoder_of_this_worker(definition: str) -> ChunkedEncoder:
+    return ChunkedEncoder(_ByteLevelTokenizer(definition).encode_chunks)
+
+
 def _cut(encoded: pa.Array, end_id: int, max_length: int) -> pa.Array:
     data, offsets = byte_view(encoded)
     offsets = offsets // TOKEN_TYPE.itemsize
@@ -85,8 +91,9 @@ def cut_into_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def start_task() -> BatchFunction:
-        encode = ChunkedEncoder(_ByteLevelTokenizer(definition).encode_chunks)
+        encode = _encoder_of_this_worker(definition)
         return lambda texts: [_cut(encode(texts), end_id, max_length)]
 
-    cut = with_batch_results(docs.select("doc_id", "text"), ["text"], _PIECES_SCHEMA, start_task)
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    cut = with_batch_results(texts, ["text"], _PIECES_SCHEMA, start_task)
     return cut.select("doc_id", F.inline_outer("pieces"))
