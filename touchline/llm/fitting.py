@@ -1,7 +1,7 @@
 """The sparse products and the minimiser behind the text classifiers."""
 
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +9,7 @@ import numpy as np
 from touchline.llm.batches import offsets_of
 
 _REMEMBERED_STEPS = 8
+_ENTRIES_AT_ONCE = 1 << 16
 
 
 class SparseRows(NamedTuple):
@@ -22,7 +23,8 @@ class SparseRows(NamedTuple):
     def counting(cls, rows: np.ndarray, columns: np.ndarray, height: int) -> "SparseRows":
         """The matrix of how often each pair of a row and a column is listed."""
         cells, counts = np.unique(rows << 32 | columns, return_counts=True)
-        return cls(np.bincount(cells >> 32, minlength=height), cells & 0xFFFFFFFF, counts)
+        sizes = np.bincount(cells >> 32, minlength=height)
+        return cls(sizes, cells.astype(np.int32), counts.astype(np.int32))
 
     @classmethod
     def stacked(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
@@ -31,18 +33,26 @@ class SparseRows(NamedTuple):
 
     def times(self, vector: np.ndarray) -> np.ndarray:
         """The matrix times a vector."""
-        sums = np.zeros(len(self.counts))
-        filled = self.counts > 0
-        products = vector.astype(float, copy=False)[self.columns]
-        products *= self.values
-        sums[filled] = np.add.reduceat(products, offsets_of(self.counts)[:-1][filled])
+        sums, vector = np.zeros(len(self.counts)), vector.astype(float, copy=False)
+        for rows, entries, starts in self._stretches():
+            products = vector.take(self.columns[entries]) * self.values[entries]
+            sums[rows] = np.add.reduceat(products, starts)
         return sums
 
     def transposed_times(self, vector: np.ndarray, width: int) -> np.ndarray:
         """The transposed matrix times a vector."""
-        products = np.repeat(vector, self.counts)
-        products *= self.values
-        return np.bincount(self.columns, products, width)
+        sums, vector = np.zeros(width), vector.astype(float, copy=False)
+        for rows, entries, _ in self._stretches():
+            products = np.repeat(vector[rows], self.counts[rows]) * self.values[entries]
+            np.add.at(sums, self.columns[entries], products)
+        return sums
+
+    def _stretches(self) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+        """The rows with entries, a few at a time: their numbers, entries and starts among those."""
+        offsets, filled = offsets_of(self.counts), np.flatnonzero(self.counts)
+        cuts = np.flatnonzero(np.diff(offsets[filled] // _ENTRIES_AT_ONCE, prepend=-1))
+        for rows in np.split(filled, cuts)[1:]:
+            yield rows, slice(offsets[rows[0]], offsets[rows[-1] + 1]), offsets[rows] - offsets[rows[0]]
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

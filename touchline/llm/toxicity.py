@@ -19,6 +19,7 @@ from touchline.llm.training_sample import SampleBounds, TrainingSample, draw_sam
 from touchline.llm.words import SequenceHasher, mixed, split_words
 
 NGRAM_LENGTHS = (3, 4, 5)
+_WORDS_AT_ONCE = 8192
 
 # For training only: the subwords in a typical text, the share below which all count as equally
 # rare, and the radius within which the penalty on a vector's length is rounded off.
@@ -61,19 +62,21 @@ class SubwordBags:
             vocabularies.append(pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation))
             known += len(words.vocabulary)
         merged = pa.concat_arrays(vocabularies).dictionary_encode()
-        subwords = _subwords(merged.dictionary, buckets)
+        firsts = range(0, len(merged.dictionary) + 1, _WORDS_AT_ONCE)
+        some_words = (merged.dictionary.slice(first, _WORDS_AT_ONCE) for first in firsts)
+        subwords = SparseRows.stacked([_subwords(words, buckets) for words in some_words])
         uses = SparseRows.stacked(parts)
-        uses = uses._replace(columns=merged.indices.to_numpy().astype(np.int64)[uses.columns])
+        uses = uses._replace(columns=merged.indices.to_numpy()[uses.columns])
         sizes = np.maximum(uses.times(subwords.counts), 1)
         return cls(subwords, uses._replace(values=uses.values / np.repeat(sizes, uses.counts)))
 
-    def trainable(self, min_uses: int) -> tuple["SubwordBags", np.ndarray]:
+    def trainable(self, buckets: int, min_uses: int) -> tuple["SubwordBags", np.ndarray]:
         """The bags with only the subwords used often enough, numbered anew, and their buckets."""
         by_word = np.bincount(self.shares.columns, minlength=len(self.subwords.counts))
-        is_known = self.subwords.transposed_times(by_word, 0) >= min_uses
+        is_known = self.subwords.transposed_times(by_word, buckets) >= min_uses
         kept = is_known[self.subwords.columns]
-        counts = np.bincount(owners(self.subwords.counts)[kept], minlength=len(by_word))
-        places = (np.cumsum(is_known) - 1)[self.subwords.columns[kept]]
+        counts = self.subwords.times(is_known).astype(np.int64)
+        places = (np.cumsum(is_known, dtype=np.int32) - 1)[self.subwords.columns[kept]]
         subwords = SparseRows(counts, places, self.subwords.values[kept])
         return SubwordBags(subwords, self.shares), np.flatnonzero(is_known)
 
@@ -101,7 +104,7 @@ def _subwords(words: pa.Array, buckets: int) -> SparseRows:
     starts, kinds = np.nonzero(lengths)
     hashes = SequenceHasher(mixed(characters + 1))(starts, lengths[starts, kinds])
     counts = np.diff(np.searchsorted(starts, offsets))
-    return SparseRows(counts, (hashes % buckets).astype(np.int64), np.ones(len(hashes), np.int8))
+    return SparseRows(counts, (hashes % buckets).astype(np.int32), np.ones(len(hashes), np.int8))
 
 
 @dataclass(frozen=True)
@@ -151,7 +154,8 @@ def train_jointly(sample: TrainingSample, settings: ToxicitySettings) -> Toxicit
     The minimiser sees each subword's share centred and divided by its expected spread. Otherwise
     the commonest n-grams would dictate a step size at which rare ones learn nothing.
     """
-    bags, known = SubwordBags.of(sample.texts, settings.buckets).trainable(settings.min_uses)
+    bags = SubwordBags.of(sample.texts, settings.buckets)
+    bags, known = bags.trainable(settings.buckets, settings.min_uses)
     toxic, dimensions = sample.labels == 1, settings.dimensions
     usual = bags.spread(sample.weights, len(known))
     scales = 1 / np.sqrt((usual + _RARE_SHARE) / _TYPICAL_BAG)
