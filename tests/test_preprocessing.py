@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, run_sql, tuples
 from touchline.functions.seasons import SPLITS
 from touchline.ml.imputer import FillRule, MedianImputer, MedianImputerModel
-from touchline.ml.scaler import FeatureScaler, FeatureScalerModel
+from touchline.ml.scaler import FeatureScaler, FeatureScalerModel, in_role_order
 from touchline.plans import exploration, features_sql, preprocessing
 from touchline.plans.features import FEATURE_TABLE, FEATURE_TABLE_SCHEMA, FEATURES
 from touchline.sources.csv_files import read_csv
@@ -56,7 +56,7 @@ def test_the_scaler_leaves_flags_and_ordinals_and_divides_a_constant_by_one(spar
 
     assert scaled.columns == ["x", "constant", "empty", "x_missing", "stage"]
     assert scaled.collect() == [(2.0, 2.0, None, 1, 9), (None, 0.0, None, 0, 1)]
-    assert FeatureScalerModel.unscaled(train.columns).features == scaled.columns
+    assert in_role_order(train.columns) == scaled.columns
 
 
 def test_imputer_and_scaler_compose_as_mllib_stages(spark):

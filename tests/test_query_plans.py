@@ -15,11 +15,13 @@ from touchline.plans import (
     lineups,
     maintenance,
     preprocessing,
+    quality,
     search_logs,
     tactics,
 )
-from touchline.sources.schemas import SCHEMAS
+from touchline.sources.schemas import SCHEMAS, SOURCE_TABLES
 from touchline.sources.tables import read_table, store_table
+from touchline.streaming.rating_history import RatingHistory
 
 
 @pytest.fixture(autouse=True)
@@ -97,16 +99,20 @@ def hot_key_dir(spark, small_dir, tmp_path_factory) -> str:
     hot_values = {
         "league_matches": {**one_team, **dict.fromkeys(PLAYER_SLOTS, "9999L")},
         "match_updates": one_team,
+        "player_attributes": {
+            "player_api_id": "9999L",
+            "attr_date": "timestampadd(SECOND, id % 100000, TIMESTAMP_NTZ '2012-03-01')",
+        },
         "forecasts": {"match_api_id": "1L"},
         "search_trials": {"search_id": "1L", "config_no": "int(trial_id)", "model_name": "'m'"},
-        "team_attributes": {},
-        "players": {},
     }
+    hot_values = {name: {} for name in SOURCE_TABLES} | hot_values
     for name, values in hot_values.items():
         is_hot = f"hash({SCHEMAS[name].names[0]}) > 0"
         changed = {key: F.expr(f"IF({is_hot}, {value}, {key})") for key, value in values.items()}
         table = read_table(spark, small_dir, name).withColumns(changed)
         store_table(table.repartition(4), folder, name)
+    RatingHistory.stored_once(read_table(spark, folder, "player_attributes"), f"{folder}/history")
     return folder
 
 
@@ -116,6 +122,11 @@ def history_of_updated_teams(spark, source_dir):
     return maintenance.affected_history(form.team_appearances(matches), matches, updates)
 
 
+def ratings_of_a_micro_batch(spark, source_dir):
+    history = RatingHistory(spark, f"{source_dir}/history")
+    return history.snapshots_for(lineups.lineup_slots(spark, source_dir))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -124,6 +135,8 @@ def history_of_updated_teams(spark, source_dir):
         forecasts.confusion_matrix,
         search_logs.rank_search_configs,
         history_of_updated_teams,
+        quality.raw_integrity_report,
+        ratings_of_a_micro_batch,
     ],
 )
 def test_a_join_that_is_too_large_to_broadcast_splits_its_hot_key(spark, hot_key_dir, plan_of, job):

@@ -92,10 +92,10 @@ def test_a_model_learns_the_rule_and_predicts_alike_after_loading(
 
 
 def test_a_forest_has_all_its_trees_in_groves_that_stay_in_a_table(spark, train):
-    forest = fit_model(train, ForestSettings(n_estimators=703, max_depth=3))
+    forest = fit_model(train, ForestSettings(n_estimators=203, max_depth=3))
 
     trees, block = all_trees(forest), only_block(train)
-    assert len(trees.roots) == 703 and forest.groves.select("trees").distinct().count() == 3
+    assert len(trees.roots) == 203 and forest.groves.select("trees").distinct().count() == 3
     scored = forest.transform(puzzle(spark, 0)).orderBy("id").select(*PROBABILITIES).collect()
     at_once = np.mean([trees.values[leaves] for leaves in trees.leaves(block.features)], axis=0)
     np.testing.assert_allclose(scored, at_once, atol=1e-5)

@@ -35,7 +35,7 @@ from touchline.ml.tree_growth import (
 )
 from touchline.ml.tree_model import Ensembles, Voting, softmax
 from touchline.ml.trees import UNLIMITED_DEPTH, BoostingSettings, label_weights, one_hot
-from touchline.sources.storage import new_folder
+from touchline.sources.storage import write_scratch_table
 
 ROUNDS_PER_STINT = 32
 # Added to a leaf's curvature, which damps the values of leaves with few rows.
@@ -214,16 +214,11 @@ class _GroveStore:
         self.groves: DataFrame | None = None
 
     def add(self, groves: DataFrame) -> None:
-        self._folders.append(self._written(groves))
+        self._folders.append(write_scratch_table(groves))
         self.groves = self._read(*self._folders)
 
     def with_draft(self, groves: DataFrame) -> DataFrame:
-        return self._read(*self._folders, self._written(groves))
-
-    def _written(self, groves: DataFrame) -> str:
-        folder = new_folder(self._spark, "groves")
-        groves.write.parquet(folder)
-        return folder
+        return self._read(*self._folders, write_scratch_table(groves))
 
     def _read(self, *folders: str) -> DataFrame:
         return self._spark.read.schema(GROVE_SCHEMA).parquet(*folders)

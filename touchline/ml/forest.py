@@ -12,6 +12,7 @@ from touchline.ml.trees import UNLIMITED_DEPTH, ForestSettings, label_weights, o
 from touchline.sources.storage import materialize_columns
 
 FORESTS_PER_JOB = 15
+TREES_PER_GROVE = 100
 # The rows, summed over its trees, that one grove is grown on, and that are in work at one time.
 _ROWS_PER_GROVE = 200_000
 _ROWS_AT_ONCE = 16_000
@@ -28,7 +29,7 @@ def _grow_together(fits: dict[int, tuple[RowBlocks, ForestSettings]]) -> Ensembl
     for fit, (train, settings) in fits.items():
         weights = label_weights(train.label_counts, settings.class_weighted)
         by_work = _ROWS_PER_GROVE * train.count // train.row_count
-        size = max(min(by_work, settings.n_estimators // train.count), 1)
+        size = max(min(by_work, TREES_PER_GROVE, settings.n_estimators // train.count), 1)
         for turn, trees in enumerate(batched(range(settings.n_estimators), size)):
             visits.append(Visit(fit, train, turn % train.count, 1))
             orders.append((fit, range(trees[0], trees[-1] + 1), settings, weights))

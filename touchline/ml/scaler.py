@@ -75,11 +75,6 @@ class FeatureScalerModel(Model):
         super().__init__()
         self.scales = tuple(scales)
 
-    @classmethod
-    def unscaled(cls, features: Sequence[str]) -> "FeatureScalerModel":
-        """A model that only orders the features, which is all that trees need."""
-        return cls(Scale(name, feature_role(name)) for name in in_role_order(features))
-
     @property
     def features(self) -> list[str]:
         """The feature names in role order."""

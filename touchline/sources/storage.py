@@ -40,10 +40,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_columns(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: compressed, and read back only as far as needed."""
-    spark = df.sparkSession
-    path = new_folder(spark, "table")
-    df.write.parquet(path, compression="zstd")
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(write_scratch_table(df))
+
+
+def write_scratch_table(df: DataFrame) -> str:
+    """Write ``df`` to a new folder in the shared one, which goes when the application ends."""
+    path = new_folder(df.sparkSession, "scratch")
+    df.write.parquet(path, mode="errorifexists", compression="zstd")
+    file_system, location = _locate(df.sparkSession, path)
+    file_system.deleteOnExit(location)
+    return path
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
