@@ -33,6 +33,7 @@ from touchline.llm.words import SequenceHasher, mixed, split_words, string_hashe
 from touchline.sources.storage import materialize_columns
 
 DOCUMENTS_PER_GROUP = 64
+_REMEMBERED_WINDOWS = 50_000
 _WINDOWS_SCHEMA = """
     doc_id bigint, version bigint, start int, further_starts array<int>,
     anchor bigint, part bigint, digest bigint, more_digest int, repeated_by bigint
@@ -70,7 +71,7 @@ class _Windows:
         return other.view(np.int64), self._hasher(starts, self._length).astype(np.int32)
 
 
-def _anchors_by_text(texts: pa.Array, length: int) -> list[pa.Array]:
+def _anchors_by_text(length: int, texts: pa.Array) -> list[pa.Array]:
     windows = _Windows(texts, length)
     offsets = offsets_of(np.bincount(windows.run_rows, minlength=len(texts)))
     return [pa.ListArray.from_arrays(offsets, windows.run_anchors)]
@@ -80,9 +81,10 @@ def _suspect_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
     """One row per document and distinct window whose anchor is among the ``suspects``.
 
     Two things keep the groups small. The windows of a common anchor are spread over ``part``
-    numbers. And where one batch already shows that a window is repeated, ``repeated_by`` holds the
-    repeating document, so of any one window only a document per batch is left to be compared.
+    numbers. And where the task itself has seen that a window is repeated, ``repeated_by`` holds the
+    repeating document, so of a common window only about one document per task is left to compare.
     """
+    least_holders: dict[tuple[int, ...], int] = {}
     for batch in batches:
         for texts, keys, suspects in text_batches(batch["text"], batch["key"], batch["suspects"]):
             windows = _Windows(texts, length)
@@ -99,6 +101,9 @@ def _suspect_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
             firsts, further_starts, is_repeat = _combined(identity, doc_ids, rows, starts)
             anchor, digest, more_digest = (part[firsts] for part in identity)
             parts = estimates[runs[firsts]] // DOCUMENTS_PER_GROUP + 1
+            common = np.flatnonzero((parts > 1) & ~is_repeat)
+            described = (column[firsts[common]].tolist() for column in (doc_ids, *identity))
+            is_repeat[common] = _seen_earlier(least_holders, *described)
             columns = {
                 "doc_id": doc_ids[firsts],
                 "version": versions[firsts],
@@ -113,6 +118,15 @@ def _suspect_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
             yield pa.record_batch(columns)
 
 
+def _seen_earlier(
+    least_holders: dict[tuple[int, ...], int], doc_ids: list[int], *identity: list[int]
+) -> list[bool]:
+    """Whether an earlier batch had each window under a smaller id, as far as is remembered."""
+    if len(least_holders) > _REMEMBERED_WINDOWS:
+        least_holders.clear()
+    return [least_holders.setdefault(w, own) < own for own, w in zip(doc_ids, zip(*identity))]
+
+
 def _combined(
     identity: tuple[np.ndarray, ...], doc_ids: np.ndarray, rows: np.ndarray, starts: np.ndarray
 ) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -130,16 +144,18 @@ def _combined(
         offsets_of(others), starts[order[~is_first]], mask=pa.array(others == 0)
     )
     back = np.argsort(order[is_first])
-    return order[is_first][back], further.take(back), (doc_ids[order] > first_holders)[is_first][back]
+    is_repeat = doc_ids[order] > first_holders
+    return order[is_first][back], further.take(back), is_repeat[is_first][back]
 
 
 def _repeated_windows(texts: DataFrame, length: int, counters_per_anchor: float) -> DataFrame:
     """Per ``key``, the starts of the windows that an earlier document has, as 64-bit masks."""
     identified = texts.where(F.col("key.doc_id").isNotNull())
     listed = with_batch_results(
-        identified, ["text"], "anchors array<bigint>", lambda: partial(_anchors_by_text, length=length)
+        identified, ["text"], "anchors array<bigint>", lambda: partial(_anchors_by_text, length)
     )
-    listed = materialize_columns(listed.select("key.*", F.array_distinct("anchors").alias("anchors")))
+    distinct = F.array_distinct("anchors").alias("anchors")
+    listed = materialize_columns(listed.select("key.*", distinct))
     anchors = listed.select("doc_id", "version", F.explode("anchors").alias("anchor"))
     sketch = CountMin(width=int(counters_per_anchor * anchors.count()) + 1)
 
@@ -180,7 +196,8 @@ def _cut_out(texts: pa.Array, repeats: pa.Array, length: int) -> tuple:
     mask_starts, masks = (field.to_numpy() for field in repeats.flatten().flatten())
     rows = owners(pc.list_value_length(repeats).fill_null(0).to_numpy())
     mask, bit = np.nonzero(masks[:, None] >> np.arange(64) & 1)
-    begins = np.bincount(first_words[rows[mask]] + mask_starts[mask] + bit, minlength=first_words[-1])
+    window_starts = first_words[rows[mask]] + mask_starts[mask] + bit
+    begins = np.bincount(window_starts, minlength=len(word_starts))
     covering = np.cumsum(begins)
     covering[length:] -= covering[:-length].copy()
     removed = np.flatnonzero(covering)
@@ -212,7 +229,8 @@ def remove_repeated_passages(
     found = _repeated_windows(texts, window, counters_per_anchor).toDF(key, repeats)
     joined = docs.withColumn(key, document_key()).join(found, key, "left")
     schema = f"{kept} string, n_words bigint, n_removed bigint"
-    cut = with_batch_results(joined, ["text", repeats], schema, lambda: partial(_cut_out, length=window))
+    cut_out = partial(_cut_out, length=window)
+    cut = with_batch_results(joined, ["text", repeats], schema, lambda: cut_out)
     # With the id taken from the key, a job that needs no further column shuffles its texts once.
     doc_id = F.col(key)["doc_id"].cast(docs.schema["doc_id"].dataType)
     text = F.when(F.col("text").isNotNull(), F.col(kept))
