@@ -46,10 +46,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     in_run = F.expr("length = slot_length AND number >= first_number AND number < end_number")
     placed = _numbered_by_length(rows, histogram).join(F.broadcast(slots), in_run, "left")
+    turn = "(number - first_number)"
     piece = (
         F.col("piece")
-        .withField("sequence_id", F.expr("first_sequence + (number - first_number) div per_sequence"))
-        .withField("offset", F.expr("first_offset + (number - first_number) % per_sequence * length"))
+        .withField("sequence_id", F.expr(f"first_sequence + {turn} div per_sequence"))
+        .withField("offset", F.expr(f"first_offset + {turn} % per_sequence * length"))
     )
     return placed.select(piece.alias("piece")).select("piece.*").drop(row_id)
 
@@ -68,8 +69,12 @@ def _slot_runs(layouts: Sequence[Layout]) -> Iterator[tuple[int, ...]]:
 
 
 def _numbered_by_length(rows: DataFrame, histogram: np.ndarray) -> DataFrame:
-    """Number the rows of each length from 0, in salted groups of about ``GROUP_ROWS``."""
-    salts = F.lit(histogram // GROUP_ROWS + 1)[F.col("length").cast("int")]
+    """Number the rows of each length from 0, in salted groups of ``GROUP_ROWS`` or more.
+
+    Neither a group nor the list of a length's groups grows beyond the root of that length's rows.
+    """
+    group_counts = np.minimum(histogram // GROUP_ROWS, np.sqrt(histogram).astype(np.int64)) + 1
+    salts = F.lit(group_counts)[F.col("length").cast("int")]
     salted = rows.withColumn("salt", F.pmod(F.xxhash64("row_id"), salts))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     groups = salted.groupBy("length", "salt").count()
