@@ -27,7 +27,8 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 
 def _restored(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("others").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("others").withField("text", F.col("text"))
+    return docs.select(row.alias("row")).select("row.*")
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, as in ``<EMAIL>``. Every row stays; so does a null text."""
+    """Replace personal data by its kind, as in ``<EMAIL>``. Every row stays, null texts too."""
     return _recounted(mask_personal_data(docs))
 
 

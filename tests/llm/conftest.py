@@ -8,6 +8,9 @@ from tests.support import session_settings
 @pytest.fixture(autouse=True)
 def several_small_batches(spark):
     """Few rows per Arrow batch, so that even a small table crosses batch boundaries."""
-    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": 37, "spark.sql.shuffle.partitions": 3}
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
+        "spark.sql.shuffle.partitions": 3,
+    }
     with session_settings(spark, settings):
         yield

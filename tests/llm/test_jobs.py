@@ -68,7 +68,7 @@ def test_packed_pieces_cover_every_document_and_waste_little(spark, small_dir, t
         assert piece.ids_crc32 == zlib.crc32(np.array(ids, "<u4"))
 
 
-def test_encoding_reports_the_librarys_ids_and_the_original_text(spark, small_dir, texts, token_ids):
+def test_encoding_reports_the_librarys_ids_and_the_text(spark, small_dir, texts, token_ids):
     expected = [
         (i, len(ids), sha256(np.array(ids, "<u4").tobytes()), sha256(texts[i].encode()))
         for i, ids in token_ids.items()
@@ -114,7 +114,8 @@ def test_approximate_neighbours_reach_their_recall(spark, data_dir):
     stored = pd.read_parquet(data_dir / "sf0.1" / "embeddings.parquet").sort_values("vec_id")
     expected = {row[::2] for row in best_of_all(np.stack(stored.embedding).astype(float), 20, 20)}
 
-    found = {row[::2] for row in jobs.search_approximately(spark, str(data_dir / "sf0.1")).collect()}
+    rows = jobs.search_approximately(spark, str(data_dir / "sf0.1")).collect()
+    found = {row[::2] for row in rows}
 
     assert len(found) == len(expected) and len(found & expected) >= 0.9 * len(expected)
 

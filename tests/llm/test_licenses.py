@@ -46,7 +46,7 @@ EXPECTED = {
     "Available under CC BY-NC-SA 4.0.": (["CC-BY-NC-SA"], "restricted"),
     "Licensed under a Creative Commons Attribution 4.0 licence.": (["CC-BY"], "permissive"),
     "Released under CC0.": (["CC0-1.0"], "public_domain"),
-    "Licensed under GPLv2. Parts are licensed under the MIT License.": (["MIT", "GPL-2.0"], "copyleft"),
+    "Licensed under GPLv2. Also licensed under the MIT License.": (["MIT", "GPL-2.0"], "copyleft"),
     "All rights reserved.": (["All-Rights-Reserved"], "proprietary"),
     "Licensed under the Example Terms. All rights reserved.": (["Unknown"], "unknown"),
     "She has a driving licence. The MIT License is short. All rights matter.": ([], "none"),

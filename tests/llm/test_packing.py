@@ -78,7 +78,7 @@ def test_every_piece_gets_one_place_and_little_room_is_left(spark, hot_length):
     lengths = [generator.randint(1, 128) for _ in range(4000)] + [hot_length] * 2000
     rows = [*enumerate(lengths), (0, lengths[0]), (None, 5)]
     clashing = ("_row", "piece", "salt", "number", "row_id")
-    pieces = with_extra_columns(frame(spark, "doc_id bigint, length int", rows), *clashing, "offset")
+    pieces = with_extra_columns(frame(spark, "doc_id long, length int", rows), *clashing, "offset")
 
     packed = pack_pieces(pieces.repartition(3), capacity=128).collect()
 

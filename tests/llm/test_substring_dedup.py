@@ -21,7 +21,7 @@ from touchline.llm.substring_dedup import remove_repeated_passages
 
 
 def overlapping_corpus() -> list[tuple]:
-    """Passages just below and above a window, copies, runs of one word, a long text and odd rows."""
+    """Passages of about a window's length, copies, runs of one word, a long text and odd rows."""
     generator = random.Random(1)
 
     def some(most: int) -> list[str]:

@@ -127,7 +127,9 @@ def test_chi_square_quantiles_are_the_tabulated_ones(degrees, tabulated):
     assert chi_square_quantile(0.95, degrees) == pytest.approx(tabulated, abs=1e-3)
 
 
-@pytest.mark.parametrize(("search", "found"), [(exact_top_k, [4, 3, 2]), (approximate_top_k, [4, 2])])
+@pytest.mark.parametrize(
+    ("search", "found"), [(exact_top_k, [4, 3, 2]), (approximate_top_k, [4, 2])]
+)
 def test_few_or_no_candidates_are_all_returned(spark, search, found):
     table = vector_table(spark, [(1, [1, 0]), (2, [-1, 0]), (3, [0, 0]), (4, [1, 1])])
     query, nothing = table.where("vec_id = 1"), vector_table(spark, [])

@@ -22,7 +22,7 @@ def merge_components(
 
     The links are dealt out evenly, whatever their ends. Each task finds the components of its own
     share, every node takes the name of the best-ranked node that any task connected it with, and
-    the links are renamed. Ranks are drawn anew each time, so even a long chain shrinks by a constant
+    the links are renamed. Ranks are drawn anew each time, so even a long chain shrinks by a fixed
     share per pass. The name that a component ends with is one of its old names.
     """
     ship_library(links.sparkSession)

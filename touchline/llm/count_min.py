@@ -30,10 +30,11 @@ class CountMin:
         return items.select(F.explode(cells).alias("cell")).groupBy("cell").count()
 
     def frequent(self, items: DataFrame, item: str, least: int) -> DataFrame:
-        """The rows whose item is estimated to occur ``least`` times or more, with that ``estimate``."""
+        """The rows whose item has an ``estimate`` of ``least`` or more, with that estimate."""
         counters = materialize_columns(self.counters(items, item).where(F.col("count") >= least))
         passed = items.withColumn("estimate", F.lit(None).cast("long"))
         for row in range(self.depth):
             looked_up = passed.withColumn("cell", self._cell(item, row)).join(counters, "cell")
-            passed = looked_up.select(*items.columns, F.least("estimate", "count").alias("estimate"))
+            estimate = F.least("estimate", "count").alias("estimate")
+            passed = looked_up.select(*items.columns, estimate)
         return passed

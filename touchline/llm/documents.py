@@ -10,4 +10,5 @@ def document_key() -> Column:
     It joins a result back to the text that it was computed from, even where ids are null or one id
     has several texts.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"))
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("version"))

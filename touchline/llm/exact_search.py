@@ -54,7 +54,8 @@ class SortedLists:
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the most that each query can score with each candidate."""
         at_floor, leeway = queries @ self.floor.T, (self.ceiling - self.floor).T
-        return at_floor + np.minimum(queries, 0) @ leeway, at_floor + np.maximum(queries, 0) @ leeway
+        loss, gain = np.minimum(queries, 0) @ leeway, np.maximum(queries, 0) @ leeway
+        return at_floor + loss, at_floor + gain
 
 
 def settle_leaders(lists: SortedLists, queries: np.ndarray, k: int) -> np.ndarray:

@@ -52,7 +52,8 @@ class SparseRows(NamedTuple):
         offsets, filled = offsets_of(self.counts), np.flatnonzero(self.counts)
         cuts = np.flatnonzero(np.diff(offsets[filled] // _ENTRIES_AT_ONCE, prepend=-1))
         for rows in np.split(filled, cuts)[1:]:
-            yield rows, slice(offsets[rows[0]], offsets[rows[-1] + 1]), offsets[rows] - offsets[rows[0]]
+            first, end = offsets[rows[0]], offsets[rows[-1] + 1]
+            yield rows, slice(first, end), offsets[rows] - first
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

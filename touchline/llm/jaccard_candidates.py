@@ -44,7 +44,7 @@ class _Members(NamedTuple):
 
 
 def parity_bitmaps(keys: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    """Each key flips one bit, so two sets differ in at least as many keys as their bitmaps do bits."""
+    """Each key flips one bit, so two bitmaps differ in no more bits than their sets in keys."""
     flips = np.zeros(len(sizes) * BITMAP_BITS, np.uint8)
     np.add.at(flips, owners(sizes) * BITMAP_BITS + keys % BITMAP_BITS, np.uint8(1))
     return list(map(bytes, np.packbits(flips & 1).reshape(len(sizes), -1)))
@@ -84,7 +84,8 @@ def group_members(sets: DataFrame) -> DataFrame:
 def leaders_probe(members: DataFrame) -> DataFrame:
     """Let each group's leader ``probe`` the others, while every set is still its own component."""
     probes = F.col("row_id") == F.col("leader")
-    return members.withColumns({"component": F.col("row_id"), "probes": probes, "probers": F.lit(1)})
+    alone = members.withColumn("component", F.col("row_id"))
+    return alone.withColumns({"probes": probes, "probers": F.lit(1)})
 
 
 def outsiders_probe(members: DataFrame) -> DataFrame:
@@ -120,7 +121,8 @@ def candidate_pairs(members: DataFrame, threshold: Fraction, partners: int) -> D
         return df.groupBy("gram", "holders", block).agg(gathered)
 
     every_block = F.explode(F.sequence(F.lit(0), blocks_for("holders") - 1))
-    probing = in_blocks(members.where("probes"), "probers", "probing").withColumn("block", every_block)
+    probing = in_blocks(members.where("probes"), "probers", "probing")
+    probing = probing.withColumn("block", every_block)
     tiles = probing.join(in_blocks(members, "holders", "probed"), ["gram", "holders", "block"])
     pairs = tiles.select("probing", "probed").mapInArrow(
         partial(_pairs_of_tiles, threshold=threshold, partners=partners), _CANDIDATES_SCHEMA
@@ -139,7 +141,8 @@ def _pairs_of_tiles(
             tile = owners(heights[start:end])
             firsts, counts = offsets_of(widths[start:end])[tile], widths[start:end][tile]
             sides = (_Members.of(side[start:end]) for side in batch.columns)
-            yield _likely_pairs(*sides, owners(counts), expand_ranges(firsts, counts), threshold, partners)
+            pairs = owners(counts), expand_ranges(firsts, counts)
+            yield _likely_pairs(*sides, *pairs, threshold, partners)
 
 
 def _likely_pairs(
@@ -161,7 +164,8 @@ def _likely_pairs(
     chosen = np.zeros(len(i), bool)
     for side in (i, j):
         order = np.lexsort((differing, side))
-        chosen[order] |= np.arange(len(order)) - np.searchsorted(side[order], side[order]) < partners
+        places = np.arange(len(order)) - np.searchsorted(side[order], side[order])
+        chosen[order] |= places < partners
     i, j = i[chosen], j[chosen]
     columns = {
         "left": np.minimum(x.row_id[i], y.row_id[j]),

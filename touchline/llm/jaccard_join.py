@@ -48,7 +48,8 @@ def _profile(texts: pa.Array, order: NgramOrder, threshold: Fraction) -> tuple:
     digests = [xxhash.xxh3_128_digest(keys[start:end]) for start, end in zip(offsets, offsets[1:])]
     may_lack, whole = (1 - threshold).as_integer_ratio()
     lengths = np.minimum(sizes * may_lack // whole + 1, sizes)
-    prefixes = pa.ListArray.from_arrays(offsets_of(lengths), keys[expand_ranges(offsets[:-1], lengths)])
+    leading = keys[expand_ranges(offsets[:-1], lengths)]
+    prefixes = pa.ListArray.from_arrays(offsets_of(lengths), leading)
     return sizes, digests, parity_bitmaps(keys, sizes), prefixes
 
 
@@ -125,7 +126,8 @@ class _Join:
     def _connect(self, labels: DataFrame, pairs: DataFrame) -> DataFrame:
         """The labels after merging the components of those ``pairs`` that reach the threshold."""
         involved = pairs.select(F.explode(F.array("left", "right")).alias("row_id")).distinct()
-        wanted = as_lookup(self.rows.join(involved, "row_id", "left_semi").select("key", "row_id"), 4)
+        keys = self.rows.join(involved, "row_id", "left_semi").select("key", "row_id")
+        wanted = as_lookup(keys, cells_per_row=4)
         texts = self.texts.join(wanted, "key").select("row_id", "text").dropDuplicates(["row_id"])
         share, whole = self.threshold.as_integer_ratio()
         links = with_overlaps(pairs, texts, self.order).where(
@@ -155,9 +157,12 @@ def jaccard_components(
     ``component_id``. Other columns are ignored.
     """
     rows = _grouped(docs, n, threshold, fragments).select("key.doc_id", "size", "component")
-    named = rows.groupBy("component").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
+    least = F.min("doc_id").alias("least")
+    named = rows.groupBy("component").agg(least, F.count("*").alias("rows"))
     return rows.join(as_lookup(named.where("rows > 1")), "component", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id")
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("least", "doc_id").alias("component_id"),
     )
 
 

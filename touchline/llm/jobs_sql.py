@@ -12,14 +12,16 @@ WITH vectors AS (
     FROM vectors AS q JOIN vectors AS c ON len(q.v) = len(c.v) AND q.vec_id <> c.vec_id
     WHERE q.vec_id % 100 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored QUALIFY rank <= 10
 """
 
 NEAR_COPY_GROUPS = f"""
 WITH RECURSIVE lowered AS (
-    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    SELECT doc_id,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 ), split AS (
     SELECT doc_id, {_WORDS} AS words FROM lowered

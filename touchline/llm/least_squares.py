@@ -10,7 +10,7 @@ _STEPS_PER_ROW = 8
 def solve_nonnegative(rows: np.ndarray, values: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The ``x >= 0`` that brings ``A x`` closest to ``target``.
 
-    Column ``j`` of ``A`` has ``values[j]`` in the rows ``rows[j]``. This is the active set method of
+    Column ``j`` of ``A`` has ``values[j]`` in the rows ``rows[j]``. It is the active set method of
     Lawson and Hanson, so no more entries of ``x`` are positive than ``A`` has rows.
     """
     solution = np.zeros(len(rows))

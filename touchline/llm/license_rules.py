@@ -17,12 +17,12 @@ SENTENCES = {
     "Copyright": r"copyright (?:c )?[12][0-9]{3}",
     "AllRightsReserved": "all rights reserved",
     "MitName": rf"{_UNDER}mit license|license identifier mit",
-    "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy of this",
+    "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy of",
     "MitKeepNotice": "the above copyright notice and this permission notice shall be included",
     "AsIs": "provided as is (?:without warranty|and the author disclaims all warranties)",
     "IscName": rf"{_UNDER}isc license|license identifier isc",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose "
-    "with or without fee",
+    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any "
+    "purpose with or without fee",
     "Bsd2Name": rf"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "Bsd3Name": rf"{_UNDER}(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)",
     "BsdGrant": "redistribution and use in source and binary forms",
@@ -72,7 +72,9 @@ def _with_later_versions(license: str, sentence: str) -> tuple[Rule, Rule]:
 
 # A rule uses up the sentences that it matches, so each stands before the more general ones.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdAdvertising BsdEndorsement"),
+    Rule(
+        "BSD-4-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdAdvertising BsdEndorsement"
+    ),
     Rule("BSD-3-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdEndorsement"),
     Rule("BSD-2-Clause", "permissive", "BsdGrant BsdSource BsdBinary"),
     Rule("BSD-3-Clause", "permissive", "Bsd3Name"),

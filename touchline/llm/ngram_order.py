@@ -43,7 +43,7 @@ def _ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 @dataclass(frozen=True)
 class NgramOrder:
-    """The frequency class of each counter, and the keys at which one fragment gives way to the next."""
+    """The frequency class of each counter, and the keys at which the fragments meet."""
 
     n: int
     classes: np.ndarray
@@ -55,7 +55,7 @@ class NgramOrder:
         counters, by_brevity = np.split(_tally(docs, n), [_COUNTERS])
         usual = np.median(counters)
         standing_out = np.maximum((counters - usual) / (4 * np.sqrt(usual) + 8), 1)
-        classes = np.minimum(np.ceil(np.log2(standing_out)), (1 << _CLASS_BITS) - 1).astype(np.uint8)
+        classes = np.ceil(np.log2(standing_out)).clip(max=(1 << _CLASS_BITS) - 1).astype(np.uint8)
 
         by_class = np.bincount(classes, counters)
         mass = np.append(0, np.cumsum(np.outer(by_class, by_brevity)))
@@ -91,7 +91,9 @@ def _tally(docs: DataFrame, n: int) -> np.ndarray:
             slices = binary_array(narrow, np.arange(_SLICES + 1) * (size // _SLICES))
             yield pa.record_batch({"slice": np.arange(_SLICES), "counts": slices.cast(pa.binary())})
 
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         parts = (byte_view(batch["counts"])[0].view(np.uint32) for batch in batches)
         total = sum(part.reshape(-1, size // _SLICES).sum(axis=0, dtype=np.int64) for part in parts)
         yield pa.record_batch({"slice": [key[0].as_py()], "counts": [total.tobytes()]})

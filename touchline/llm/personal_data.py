@@ -119,7 +119,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?=[(0-9])(?<![0-9+])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
+        r"(?=[(0-9])(?<![0-9+])(?<![0-9][ .-])"
+        r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
         lambda match: match.rlike(r"^\(?[2-9]"),
         0.35,
         _PHONE_WORDS,

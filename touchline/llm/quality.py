@@ -88,7 +88,7 @@ def fit_quality(
 def _maximize_likelihood(
     sample: TrainingSample, grades: np.ndarray, settings: QualitySettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The thresholds and weights. Gaps between thresholds are fitted as logarithms, so they rise."""
+    """The thresholds and weights. The thresholds rise, as their gaps are fitted as logarithms."""
     features = SparseRows.stacked(
         [text_features(texts, settings.buckets) for (texts,) in text_batches(sample.texts)]
     )

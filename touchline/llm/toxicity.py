@@ -190,7 +190,8 @@ def train_jointly(sample: TrainingSample, settings: ToxicitySettings) -> Toxicit
     unpack(start)[1][:] = random.normal(0, (2 * dimensions) ** -0.5, (2, dimensions))
     bias, output, vectors = unpack(minimize(objective, start, settings.steps))
     vectors = (vectors * scales[:, None]).astype(np.float32)
-    return ToxicityModel(settings.buckets, known, vectors, output, bias - output @ (usual @ vectors))
+    bias = bias - output @ (usual @ vectors)
+    return ToxicityModel(settings.buckets, known, vectors, output, bias)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
