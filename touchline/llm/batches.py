@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from touchline.shipping import ship_library
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 BatchFunction = Callable[..., Sequence[pa.Array | np.ndarray | list]]
 
@@ -28,7 +28,8 @@ def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between ``offsets``, counted in its elements, as binaries."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
+    in_bytes = offsets if data.itemsize == 1 else offsets * data.itemsize
+    buffers = [None, pa.py_buffer(in_bytes.astype(np.int64, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
@@ -74,7 +75,10 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
 
 
 def with_batch_results(
-    df: DataFrame, inputs: Sequence[str], schema: str, start_task: Callable[[], BatchFunction]
+    df: DataFrame,
+    inputs: Sequence[str | Column],
+    schema: str,
+    start_task: Callable[[], BatchFunction],
 ) -> DataFrame:
     """Add the columns of ``schema``, computed from batches of the columns ``inputs``.
 

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.llm.batches import (
     BatchFunction,
@@ -133,7 +134,7 @@ class RelationalBpe:
 
     def encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk of text: those of its words, one after the other."""
-        words = [SPLIT_PATTERN.findall(chunk.decode(errors="replace")) for chunk in as_bytes(chunks)]
+        words = [SPLIT_PATTERN.findall(chunk.decode()) for chunk in as_bytes(chunks)]
         distinct = pa.array(list(chain.from_iterable(words)), pa.string()).dictionary_encode()
         ids = pa.concat_arrays(list(self._encode_words(distinct.dictionary)))
         return joined(ids.take(distinct.indices), offsets_of(np.fromiter(map(len, words), int)))
@@ -193,7 +194,7 @@ def with_token_ids(docs: DataFrame, vocabulary: pa.Table) -> DataFrame:
         encode = ChunkedEncoder(RelationalBpe(vocabulary).encode_chunks)
         return lambda texts: [encode(texts)]
 
-    return with_batch_results(docs, ["text"], "ids binary", start_task)
+    return with_batch_results(docs, [F.make_valid_utf8("text")], "ids binary", start_task)
 
 
 def with_decoded(encoded: DataFrame, vocabulary: pa.Table) -> DataFrame:

@@ -15,7 +15,8 @@ from touchline.llm.batches import binary_array, byte_view
 from touchline.llm.words import string_hashes
 
 TOKEN_TYPE = np.dtype("<u4")
-MEMORY_BYTES = 64 << 20
+REMEMBERED_CHUNKS = 1_500_000
+_IDS_PER_CHUNK = 6
 _SLOTS = 1 << 22
 
 # The first bytes that a white space character can have in UTF-8.
@@ -52,7 +53,7 @@ def joined(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
 
 
 class ChunkedEncoder:
-    """Encodes texts through ``encode_chunks``, remembering up to ``MEMORY_BYTES`` of its answers.
+    """Encodes texts through ``encode_chunks``, remembering ``REMEMBERED_CHUNKS`` of its answers.
 
     Ids travel as binaries of ``TOKEN_TYPE``, one per chunk and one per text. The memory is a few
     flat arrays in which a chunk is known by a 128-bit hash, at a third of a dictionary's size.
@@ -60,24 +61,36 @@ class ChunkedEncoder:
 
     def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array]) -> None:
         self._encode_chunks = encode_chunks
-        self._forget()
+        self._forget(REMEMBERED_CHUNKS)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._hashes.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._forget()
         chunks, offsets = cut_into_chunks(texts)
         distinct = chunks.dictionary_encode()
+        # A byte makes at most one chunk and one id.
+        most = len(byte_view(distinct.dictionary)[0])
+        is_crowded = self._count + len(distinct.dictionary) > len(self._hashes)
+        if is_crowded or self._offsets[self._count] + most * TOKEN_TYPE.itemsize > len(self._ids):
+            self._forget(max(REMEMBERED_CHUNKS, most + 1))
+
         hashes = string_hashes(distinct.dictionary).T
         slots = hashes[:, 0] % _SLOTS
         entries = self._entry_in_slot[slots]
-        new = np.flatnonzero((self._hashes[entries] != hashes).any(axis=1))
+        new = np.flatnonzero((self._hashes.take(entries, axis=0) != hashes).any(axis=1))
         if len(new):
-            ids = self._encode_chunks(distinct.dictionary.take(new))
-            entries[new] = self._entry_in_slot[slots[new]] = len(self._ids) + np.arange(len(new))
-            self._hashes = np.concatenate([self._hashes, hashes[new]])
-            self._ids = pa.concat_arrays([self._ids, ids])
-        return joined(self._ids.take(entries).take(distinct.indices), offsets)
-
-    def _forget(self) -> None:
-        self._entry_in_slot = np.zeros(_SLOTS, np.int32)
-        self._hashes, self._ids = np.zeros((1, 2), np.uint64), pa.array([b""], pa.large_binary())
+            added = self._add(hashes[new], self._encode_chunks(distinct.dictionary.take(new)))
+            entries[new] = self._entry_in_slot[slots[new]] = added
+        known = binary_array(self._ids, self._offsets[: self._count + 1])
+        return joined(known.take(entries).take(distinct.indices), offsets)
+
+    def _add(self, hashes: np.ndarray, ids: pa.Array) -> np.ndarray:
+        data, offsets = byte_view(ids)
+        entries, start = self._count + np.arange(len(ids)), self._offsets[self._count]
+        self._hashes[entries], self._offsets[entries + 1] = hashes, start + offsets[1:]
+        self._ids[start : start + len(data)] = data
+        self._count += len(ids)
+        return entries
+
+    def _forget(self, room: int) -> None:
+        self._entry_in_slot, self._count = np.zeros(_SLOTS, np.int32), 1
+        self._hashes, self._offsets = np.zeros((room, 2), np.uint64), np.zeros(room + 1, np.int64)
+        self._ids = np.zeros(room * _IDS_PER_CHUNK * TOKEN_TYPE.itemsize, np.uint8)

@@ -94,6 +94,5 @@ def cut_into_pieces(
         encode = _encoder_of_this_worker(definition)
         return lambda texts: [_cut(encode(texts), end_id, max_length)]
 
-    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    cut = with_batch_results(texts, ["text"], _PIECES_SCHEMA, start_task)
+    cut = with_batch_results(docs, [F.make_valid_utf8("text")], _PIECES_SCHEMA, start_task)
     return cut.select("doc_id", F.inline_outer("pieces"))
