@@ -61,8 +61,9 @@ def test_pieces_hold_the_tokenizers_ids_and_the_end_mark(spark):
     expected = []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
-        parts = enumerate(np.split(ids, range(64, len(ids), 64)))
-        expected += [(doc_id, n, 64 * n, len(part), part.tobytes()) for n, part in parts]
+        starts = [0, *reversed(range(len(ids) - 64, 0, -64))]
+        for number, part in enumerate(np.split(ids, starts[1:])):
+            expected.append((doc_id, number, starts[number], len(part), part.tobytes()))
     assert in_any_order(pieces.collect()) == in_any_order(expected)
 
 

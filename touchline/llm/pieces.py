@@ -69,8 +69,9 @@ def _cut(encoded: pa.Array, end_id: int, max_length: int) -> pa.Array:
     totals = np.diff(offsets) + 1
     counts = -(-totals // max_length)
     piece = expand_ranges(np.zeros_like(counts), counts)
-    start = piece * max_length
-    length = np.minimum(np.repeat(totals, counts) - start, max_length)
+    end = np.repeat(totals - (counts - 1) * max_length, counts) + piece * max_length
+    start = np.maximum(end - max_length, 0)
+    length = end - start
     columns = [piece, start, length, binary_array(ids, offsets_of(length))]
     pieces = pa.StructArray.from_arrays(columns, ["piece", "start", "length", "ids"])
     return pa.ListArray.from_arrays(offsets_of(counts), pieces)
@@ -82,8 +83,8 @@ def cut_into_pieces(
     """One row per piece: ``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``ids``.
 
     A document is the ids of its whole text and then ``end_id``, as little-endian unsigned 32-bit
-    integers. Only one of more than ``max_length`` ids is cut, into full pieces and a last, shorter
-    one; ``start`` counts the ids before a piece. The name of a special token is ordinary text.
+    integers. Only one of more than ``max_length`` ids is cut, and then all its pieces but the first
+    are full; ``start`` counts the ids before a piece. A special token's name is ordinary text.
 
     A null or empty text gives one piece with just ``end_id``. Every row is cut, also if it is
     repeated or has a null id. Other columns are not carried over.
