@@ -14,10 +14,11 @@ class KdTree:
         self._highs = np.array([points[rows].max(axis=0) for rows in leaves])
         # Leaves are padded to one size with points at infinity, which are never handed out.
         self._rows = np.zeros((len(leaves), max(map(len, leaves))), np.int64)
-        self._points = np.full((*self._rows.shape, points.shape[1]), np.inf, points.dtype)
+        self._squares = np.full(self._rows.shape, np.inf)
         for leaf, rows in enumerate(leaves):
             self._rows[leaf, : len(rows)] = rows
-            self._points[leaf, : len(rows)] = points[rows]
+            self._squares[leaf, : len(rows)] = np.square(points[rows]).sum(axis=1)
+        self._points = points[self._rows]
 
     @classmethod
     def _split(cls, points: np.ndarray, rows: np.ndarray, leaf_size: int) -> Iterator[np.ndarray]:
@@ -32,29 +33,31 @@ class KdTree:
         """Batches of rows with their squared distances, none nearer than one of an earlier batch.
 
         Leaves are opened in order of the distance to their boxes. A point is handed out once no
-        closed leaf can hold a nearer one. Batches double in size, so stopping early saves work.
+        closed leaf can hold a nearer one. Batches grow, so stopping early saves work.
         """
         outside = np.maximum(np.maximum(self._lows - query, query - self._highs), 0)
         box_distances = np.einsum("ij,ij->i", outside, outside)
         order = np.argsort(box_distances)
         horizons = np.append(box_distances[order], np.finfo(box_distances.dtype).max)
-        tiled = np.tile(query, (self._rows.shape[1], 1))
 
         rows, distances = np.empty(0, np.int64), np.empty(0, box_distances.dtype)
         opened, batch_size = 0, 256
         while True:
             ready = np.count_nonzero(distances <= horizons[opened])
             if ready < batch_size and opened < len(order):
-                leaves = order[opened : 4 * opened + 16]
+                leaves = order[opened : 4 * opened + 64]
                 opened += len(leaves)
-                gaps = self._points[leaves] - tiled
+                products = self._points.take(leaves, axis=0).reshape(-1, len(query)) @ query
+                squares = self._squares[leaves].ravel() + query @ query
                 rows = np.append(rows, self._rows[leaves])
-                distances = np.append(distances, np.einsum("ijk,ijk->ij", gaps, gaps))
+                distances = np.append(distances, squares - 2 * products)
             elif ready:
-                last = min(ready, batch_size) - 1
-                taken = np.flatnonzero(distances <= np.partition(distances, last)[last])
+                limit = horizons[opened]
+                if ready > batch_size:
+                    limit = np.partition(distances, batch_size)[batch_size]
+                taken = np.flatnonzero(distances <= limit)
                 yield rows[taken], distances[taken]
                 distances[taken] = np.inf
-                batch_size *= 2
+                batch_size *= 4
             else:
                 return

@@ -45,7 +45,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 10.0 * degrees + 100
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        is_below = chi_square_cdf(middle, degrees) < probability
+        low, high = (middle, high) if is_below else (low, middle)
     return high
 
 
@@ -62,23 +63,29 @@ class ProjectedIndex:
         lifted = np.column_stack([vectors, np.sqrt(squares.max() - squares)]) / self._radius
         random = np.random.default_rng(settings.seed)
         self._projection = random.normal(size=(lifted.shape[1], settings.dimensions))
-        self._tree = KdTree((lifted @ self._projection).astype(np.float32))
+        self._tree = KdTree(lifted @ self._projection)
+        self._rounded = lifted[:, :-1].astype(np.float32)
         self._stretch = chi_square_quantile(settings.confidence, settings.dimensions)
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ``k`` rows found, their scores, and how many rows were verified."""
         length = np.linalg.norm(query)
-        projected = (query / length @ self._projection[:-1]).astype(np.float32)
-        best, scores, reach, verified = np.empty(0, np.int64), np.empty(0), np.inf, 0
-        for rows, distances in self._tree.nearest_first(projected):
+        direction = query / length
+        best, scores, verified = np.empty(0, np.int64), np.empty(0), 0
+        reach, least_cosine = np.inf, -np.inf
+        for rows, distances in self._tree.nearest_first(direction @ self._projection[:-1]):
             rows = rows[distances <= reach]
             verified += len(rows)
+            # Single precision is enough to turn most rows away, with room left for its error.
+            rough = self._rounded.take(rows, axis=0) @ direction.astype(np.float32)
+            rows = rows[rough >= least_cosine - (len(query) + 2) * np.finfo(np.float32).eps]
             best = np.append(best, rows)
-            scores = np.append(scores, np.einsum("ij,j->i", self._vectors.take(rows, 0), query))
+            scores = np.append(scores, np.einsum("ij,j->i", self._vectors[rows], query))
             if len(best) >= k:
                 bar = np.partition(scores, -k)[-k]
                 best, scores = best[scores >= bar], scores[scores >= bar]
-                reach = self._stretch * (2 - 2 * bar / (length * self._radius) + _ROUNDING_ROOM)
+                least_cosine = bar / (length * self._radius)
+                reach = self._stretch * (2 - 2 * least_cosine + _ROUNDING_ROOM)
                 if distances.max() > reach:
                     break
         order = np.lexsort((best, -scores))[:k]
