@@ -9,12 +9,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def report_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+def report_frame(
+    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of a few rows, such as one per fold or per coefficient.
 
     Going through Arrow puts the rows into the plan itself; a plain list would start Python
     workers every time the result is read.
     """
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -29,6 +29,7 @@ from touchline.plans.form import (
     with_head_to_head_rate,
 )
 from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.reports import report_frame
 from touchline.sources.storage import new_folder
 from touchline.streaming.feeds import FILES_PER_BATCH, catch_up, checkpoint_of, read_feed
 
@@ -67,7 +68,8 @@ class RecentHistory(NamedTuple):
 
         catch_up(stream.writeStream.foreachBatch(write_batch), checkpoint_of(table.path))
         if table.latest_version() is None:
-            return measure(self.merge(table, table.read_or_empty(stream.schema))).drop("recent")
+            no_rows = report_frame(table.spark, [], stream.schema)
+            return measure(self.merge(table, no_rows)).drop("recent")
         return table.read().drop("recent")
 
 
