@@ -13,7 +13,7 @@ from touchline.sources import csv_files
 from touchline.sources.database_dump import DATABASE_NAMES, read_dumped_table
 from touchline.sources.keyed_table import IS_REMOVED, KeyedTable
 from touchline.sources.schemas import SCHEMAS, SOURCE_TABLES, TEXT, TIME
-from touchline.sources.storage import shared_folder
+from touchline.sources.storage import scratch_tables, shared_folder
 from touchline.sources.tables import list_tables, read_table, store_table
 
 
@@ -205,6 +205,14 @@ def test_csv_files_with_long_texts_get_fewer_rows(spark, tmp_path, monkeypatch):
     assert [len(list(tmp_path.glob(f"{name}/*.csv"))) for name in ("short", "long")] == [1, 10]
 
 
+def test_scratch_tables_last_only_as_long_as_their_block(spark):
+    with scratch_tables(spark) as store:
+        (file,) = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert (folder := Path(file.removeprefix("file:")).parent).exists()
+
+    assert not folder.exists() and folder.parent.exists()
+
+
 def stand_in_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder

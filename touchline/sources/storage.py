@@ -3,6 +3,8 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +54,21 @@ def write_scratch_table(df: DataFrame) -> str:
     return path
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize_columns`` whose tables go as soon as the block ends."""
+    made: list[str] = []
+
+    def store(df: DataFrame) -> DataFrame:
+        made.append(path := write_scratch_table(df))
+        return spark.read.schema(df.schema).parquet(path)
+
+    yield store
+    for path in made:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
