@@ -115,9 +115,10 @@ def test_the_chi_square_test_stops_early_when_neighbours_are_close():
 def test_the_tree_hands_out_every_point_once_and_nearest_first():
     points = np.random.default_rng(6).normal(size=(3001, 3)).round(1)
 
-    batches = list(KdTree(points).nearest_first(np.zeros(3)))
+    tree = KdTree(points)
+    batches = list(tree.nearest_first(np.zeros(3)))
 
-    assert sorted(np.concatenate([rows for rows, _ in batches])) == list(range(len(points)))
+    assert sorted(np.concatenate([tree.rows[places] for places, _ in batches])) == [*range(3001)]
     distances = np.concatenate([np.sort(batch) for _, batch in batches])
     assert distances == pytest.approx(np.sort((points**2).sum(axis=1)))
 

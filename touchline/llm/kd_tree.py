@@ -4,21 +4,29 @@ from collections.abc import Iterator
 
 import numpy as np
 
+# A batch need only be of about the right size, so every so many distances suffice to cut it.
+_STRIDE = 16
+
 
 class KdTree:
-    """Points split at the median of their widest dimension until ``leaf_size`` or fewer remain."""
+    """Points split at the median of their widest dimension until ``leaf_size`` or fewer remain.
+
+    The tree knows a point by its place among the leaves, and ``rows`` says which row is there.
+    Whatever a caller stores in that order is then read in long runs.
+    """
 
     def __init__(self, points: np.ndarray, leaf_size: int = 32) -> None:
         leaves = list(self._split(points, np.arange(len(points)), leaf_size))
         self._lows = np.array([points[rows].min(axis=0) for rows in leaves])
         self._highs = np.array([points[rows].max(axis=0) for rows in leaves])
         # Leaves are padded to one size with points at infinity, which are never handed out.
-        self._rows = np.zeros((len(leaves), max(map(len, leaves))), np.int64)
-        self._squares = np.full(self._rows.shape, np.inf)
+        padded = np.zeros((len(leaves), max(map(len, leaves))), np.int64)
+        self._squares = np.full(padded.shape, np.inf, points.dtype)
         for leaf, rows in enumerate(leaves):
-            self._rows[leaf, : len(rows)] = rows
+            padded[leaf, : len(rows)] = rows
             self._squares[leaf, : len(rows)] = np.square(points[rows]).sum(axis=1)
-        self._points = points[self._rows]
+        self._points, self.rows = points[padded], padded.ravel()
+        self._places = np.arange(padded.size).reshape(padded.shape)
 
     @classmethod
     def _split(cls, points: np.ndarray, rows: np.ndarray, leaf_size: int) -> Iterator[np.ndarray]:
@@ -30,7 +38,7 @@ class KdTree:
             yield from cls._split(points, half, leaf_size)
 
     def nearest_first(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of rows with their squared distances, none nearer than one of an earlier batch.
+        """Batches of places with their squared distances, none nearer than in an earlier batch.
 
         Leaves are opened in order of the distance to their boxes. A point is handed out once no
         closed leaf can hold a nearer one. Batches grow, so stopping early saves work.
@@ -40,23 +48,24 @@ class KdTree:
         order = np.argsort(box_distances)
         horizons = np.append(box_distances[order], np.finfo(box_distances.dtype).max)
 
-        rows, distances = np.empty(0, np.int64), np.empty(0, box_distances.dtype)
+        places, distances = np.empty(0, np.int64), np.empty(0, box_distances.dtype)
         opened, batch_size = 0, 256
         while True:
-            ready = np.count_nonzero(distances <= horizons[opened])
+            limit = horizons[opened]
+            ready = np.count_nonzero(distances <= limit)
             if ready < batch_size and opened < len(order):
                 leaves = order[opened : 4 * opened + 64]
                 opened += len(leaves)
                 products = self._points.take(leaves, axis=0).reshape(-1, len(query)) @ query
-                squares = self._squares[leaves].ravel() + query @ query
-                rows = np.append(rows, self._rows[leaves])
+                squares = self._squares.take(leaves, axis=0).ravel() + query @ query
+                places = np.append(places, self._places.take(leaves, axis=0))
                 distances = np.append(distances, squares - 2 * products)
             elif ready:
-                limit = horizons[opened]
                 if ready > batch_size:
-                    limit = np.partition(distances, batch_size)[batch_size]
+                    rank = batch_size // _STRIDE
+                    limit = min(limit, np.partition(distances[::_STRIDE], rank)[rank])
                 taken = np.flatnonzero(distances <= limit)
-                yield rows[taken], distances[taken]
+                yield places.take(taken), distances.take(taken)
                 distances[taken] = np.inf
                 batch_size *= 4
             else:

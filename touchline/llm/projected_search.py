@@ -20,7 +20,7 @@ from touchline.llm.kd_tree import KdTree
 from touchline.llm.vector_blocks import Block, BlockSizes, search_in_blocks, usable_vectors
 
 # Added to a squared distance on the unit sphere, so that rounding cannot part equal vectors.
-_ROUNDING_ROOM = 1e-9
+_ROUNDING_ROOM = 1e-5
 
 
 @dataclass(frozen=True)
@@ -63,22 +63,24 @@ class ProjectedIndex:
         lifted = np.column_stack([vectors, np.sqrt(squares.max() - squares)]) / self._radius
         random = np.random.default_rng(settings.seed)
         self._projection = random.normal(size=(lifted.shape[1], settings.dimensions))
-        self._tree = KdTree(lifted @ self._projection)
-        self._rounded = lifted[:, :-1].astype(np.float32)
+        self._tree = KdTree((lifted @ self._projection).astype(np.float32))
+        self._rounded = lifted[self._tree.rows, :-1].astype(np.float32)
         self._stretch = chi_square_quantile(settings.confidence, settings.dimensions)
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ``k`` rows found, their scores, and how many rows were verified."""
         length = np.linalg.norm(query)
-        direction = query / length
+        direction = (query / length).astype(np.float32)
+        projected = (direction @ self._projection[:-1]).astype(np.float32)
+        rough_error = (len(query) + 2) * np.finfo(np.float32).eps
         best, scores, verified = np.empty(0, np.int64), np.empty(0), 0
         reach, least_cosine = np.inf, -np.inf
-        for rows, distances in self._tree.nearest_first(direction @ self._projection[:-1]):
-            rows = rows[distances <= reach]
-            verified += len(rows)
+        for places, distances in self._tree.nearest_first(projected):
+            places = places[distances <= reach]
+            verified += len(places)
             # Single precision is enough to turn most rows away, with room left for its error.
-            rough = self._rounded.take(rows, axis=0) @ direction.astype(np.float32)
-            rows = rows[rough >= least_cosine - (len(query) + 2) * np.finfo(np.float32).eps]
+            rough = self._rounded.take(places, axis=0) @ direction
+            rows = self._tree.rows[places[rough >= least_cosine - rough_error]]
             best = np.append(best, rows)
             scores = np.append(scores, np.einsum("ij,j->i", self._vectors[rows], query))
             if len(best) >= k:
