@@ -10,5 +10,5 @@ def document_key() -> Column:
     It joins a result back to the text that it was computed from, even where ids are null or one id
     has several texts.
     """
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("version"))
+    # The type is the one that a stored key comes back with, or a join would shuffle to convert it.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, version: bigint>")
