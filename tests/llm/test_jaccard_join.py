@@ -68,9 +68,9 @@ def test_a_large_group_is_connected_without_counting_all_its_pairs(spark, monkey
     base = invented_words(generator, 200)
     rows = [(number, " ".join(edited(generator, base, 1))) for number in range(1500)]
 
-    def counting(pairs, texts, order):
+    def counting(pairs, *others):
         counted.append(pairs.count())
-        return with_overlaps(pairs, texts, order)
+        return with_overlaps(pairs, *others)
 
     monkeypatch.setattr(jaccard_join, "with_overlaps", counting)
     found = jaccard_components(documents(spark, rows)).collect()

@@ -5,7 +5,7 @@ global order. So only the sets that list the same prefix n-gram form a group, an
 exact bounds rule out most pairs. A group is cut into blocks and never gathered in one place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from touchline.llm.batches import byte_view, expand_ranges, offsets_of, owners
 from touchline.llm.ngram_order import FIRST_FREQUENT_KEY
 from touchline.operators.lookup import as_lookup
-from touchline.sources.storage import materialize_columns
 
 BLOCK_ROWS = 128
 BITMAP_BITS = 2048
@@ -50,7 +49,7 @@ def parity_bitmaps(keys: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     return list(map(bytes, np.packbits(flips & 1).reshape(len(sizes), -1)))
 
 
-def group_members(sets: DataFrame) -> DataFrame:
+def group_members(sets: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One row per set and group: ``gram``, its ``place`` in the set, and whether the set ``leads``.
 
     Of several n-grams with the same members only the first forms a group, since the bounds are
@@ -65,7 +64,7 @@ def group_members(sets: DataFrame) -> DataFrame:
         .where("holders > 1")
         .drop("holders")
     )
-    shared = materialize_columns(rare.union(listed.where(F.col("gram") >= FIRST_FREQUENT_KEY)))
+    shared = store(rare.union(listed.where(F.col("gram") >= FIRST_FREQUENT_KEY)))
     groups = (
         shared.groupBy("gram")
         .agg(

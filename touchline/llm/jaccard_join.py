@@ -9,6 +9,7 @@ The result is the connected groups. A pair whose sets are connected already can
 never counted, which keeps the work for a large group of near copies close to linear.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -36,11 +37,13 @@ from touchline.llm.jaccard_candidates import (
 )
 from touchline.llm.ngram_order import NgramOrder
 from touchline.operators.lookup import as_lookup, broadcast_if_small
-from touchline.sources.storage import materialize, materialize_columns
+from touchline.sources.storage import materialize, materialize_columns, scratch_tables
 
 _PROFILE_SCHEMA = "size bigint, digest binary, bitmap binary, prefix array<bigint>"
 _PARTNERS_GROW_BY = 16
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _profile(texts: pa.Array, order: NgramOrder, threshold: Fraction) -> tuple:
     keys, offsets = order.sorted_sets(texts)
@@ -63,11 +66,13 @@ def _segments(texts: pa.Array, order: NgramOrder) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(np.arange(len(texts) + 1) * fragments, segments)]
 
 
-def with_overlaps(pairs: DataFrame, texts: DataFrame, order: NgramOrder) -> DataFrame:
+def with_overlaps(
+    pairs: DataFrame, texts: DataFrame, order: NgramOrder, store: Store = materialize_columns
+) -> DataFrame:
     """Add the number of n-grams that the ``texts`` with row ids ``left`` and ``right`` share."""
     schema = "segments array<array<bigint>>"
     cut = with_batch_results(texts, ["text"], schema, lambda: partial(_segments, order=order))
-    segments = materialize_columns(cut.select("row_id", F.posexplode_outer("segments")))
+    segments = store(cut.select("row_id", F.posexplode_outer("segments")))
     return (
         pairs.join(segments.toDF("left", "fragment", "left_keys"), "left")
         .join(segments.toDF("right", "fragment", "right_keys"), ["right", "fragment"])
@@ -79,22 +84,22 @@ def with_overlaps(pairs: DataFrame, texts: DataFrame, order: NgramOrder) -> Data
 class _Join:
     """The stored tables of one run: a profile of every row, and the groups of the distinct sets."""
 
-    def __init__(self, docs: DataFrame, n: int, threshold: Fraction, fragments: int) -> None:
-        self.threshold = threshold
+    def __init__(
+        self, docs: DataFrame, n: int, threshold: Fraction, fragments: int, store: Store
+    ) -> None:
+        self.threshold, self.store = threshold, store
         self.texts = docs.select(document_key().alias("key"), "text")
         self.order = NgramOrder.of(docs, n, fragments)
         profile = partial(_profile, order=self.order, threshold=threshold)
         rows = with_batch_results(self.texts, ["text"], _PROFILE_SCHEMA, lambda: profile)
-        self.rows = materialize_columns(
-            rows.drop("text").withColumn("row_id", F.monotonically_increasing_id())
-        )
+        self.rows = store(rows.drop("text").withColumn("row_id", F.monotonically_increasing_id()))
 
         equal_sets = self.rows.where("size > 0").groupBy("digest")
         originals = equal_sets.agg(F.min("row_id").alias("original"), F.count("*").alias("rows"))
         copied = self.rows.join(as_lookup(originals.where("rows > 1"), 4), "digest")
         self.copies = as_lookup(copied.where("row_id != original").select("row_id", "original"))
         sets = self.rows.join(self.copies, "row_id", "left_anti")
-        self.members = materialize_columns(group_members(sets))
+        self.members = store(group_members(sets, store))
 
     def components(self) -> DataFrame:
         """Every row's ``key``, ``size`` and ``row_id``, with a number for its ``component``.
@@ -130,7 +135,7 @@ class _Join:
         wanted = as_lookup(keys, cells_per_row=4)
         texts = self.texts.join(wanted, "key").select("row_id", "text").dropDuplicates(["row_id"])
         share, whole = self.threshold.as_integer_ratio()
-        links = with_overlaps(pairs, texts, self.order).where(
+        links = with_overlaps(pairs, texts, self.order, self.store).where(
             whole * F.col("overlap") >= share * (F.col("total_size") - F.col("overlap"))
         )
         return as_lookup(merge_components(labels, links))
@@ -140,7 +145,8 @@ def _grouped(docs: DataFrame, n: int, threshold: float, fragments: int) -> DataF
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    return _Join(docs, n, exact, fragments).components()
+    with scratch_tables(docs.sparkSession) as store:
+        return materialize_columns(_Join(docs, n, exact, fragments, store).components())
 
 
 def jaccard_components(
