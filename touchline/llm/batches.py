@@ -56,6 +56,9 @@ def text_batches(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array,
     cuts = np.flatnonzero(np.diff(offsets[:-1] // BATCH_BYTES, prepend=-1, append=-1))
     for start, end in zip(cuts, cuts[1:]):
         yield tuple(column[start:end] for column in (texts, *others))
+    # Workers outlive their tasks, and would each go on holding the most that they ever needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def unused_name(df: DataFrame, name: str) -> str:
