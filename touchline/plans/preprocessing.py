@@ -5,6 +5,7 @@ splits, so the held-out seasons never shape the input of a model.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,13 +96,12 @@ def write_matrices(
     features = read_table(spark, features_dir, FEATURE_TABLE)
     imputer = fit_imputer(features.where(in_splits("train")))
     matrices = labelled_matrix(with_split(features), imputer)
-    stored = store_table(
-        matrices.selectExpr("id", "label", *MODEL_FEATURES, "split"),
-        out_dir,
-        MATRICES_TABLE,
-        partition_by=["split"],
+    columns = matrices.selectExpr("id", "label", *MODEL_FEATURES, "split")
+    writes = (
+        partial(store_table, columns, out_dir, MATRICES_TABLE, partition_by=["split"]),
+        partial(imputer.save, f"{out_dir}/{IMPUTER_FOLDER}"),
     )
-    imputer.save(f"{out_dir}/{IMPUTER_FOLDER}")
+    stored, _ = run_concurrently(spark, lambda write: write(), writes)
     if csv:
         run_concurrently(spark, lambda split: _write_split_csv(stored, split, out_dir), SPLITS)
     return stored
