@@ -191,6 +191,22 @@ def test_leaf_values_come_from_the_rows_of_all_blocks(spark, train):
         assert tree.values[leaf] == pytest.approx(0.3 * 2 / 3 * newton, rel=1e-5)
 
 
+def test_every_tree_of_several_blocks_is_a_newton_step_of_the_stored_model(spark, train):
+    model = fit_model(tree_examples(puzzle(spark, 0), 200), BoostingSettings(5, 0.3, max_depth=2))
+
+    trees, block = all_trees(model), only_block(train)
+    margins = np.tile(model.voting.start, (train.row_count, 1))
+    steps = np.zeros(trees.values.shape)
+    for leaves in trees.leaves(block.features):
+        for leaf in set(leaves):
+            shares = softmax(margins[leaves == leaf])
+            slope = (one_hot(block.labels[leaves == leaf]) - shares).sum(axis=0)
+            steps[leaf] = 0.3 * 2 / 3 * slope / ((shares * (1 - shares)).sum(axis=0) + 1)
+        margins += trees.values[leaves]
+    assert len(trees.roots) == 5
+    np.testing.assert_allclose(trees.values, steps, atol=1e-6)
+
+
 def test_class_weights_even_out_the_outcomes_of_a_forest_that_cannot_split(spark, train):
     stumps = ForestSettings(n_estimators=50, min_samples_split=2 * train.row_count)
 

@@ -4,11 +4,11 @@ Fits advance in stints of some rounds, and a stint has up to three jobs:
 
 1. Each fit chooses the splits of its next trees on one block, and moves on to another next time.
 2. All blocks send their rows through those trees, and the merged sums give the leaf values. With
-   a single block, the first job has these already.
+   a single block, the first job has these already. With more, a stint is a single round, because
+   the next tree must start from the merged values.
 3. All validation blocks measure the loss after each new round.
 
-A stint continues from the stored trees, so no round is fitted twice. That keeps a search to some
-hundred jobs, where a job for each level of each tree would make it a million.
+A stint continues from the stored trees, so no round is fitted twice.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -89,13 +89,11 @@ class _Booster(NamedTuple):
         yield self._grove_row(rounds, Trees.joined(grown))
 
     def sum_by_leaf(self, rounds: range, block: Block, groves: Iterator[Grove]) -> Iterator[dict]:
-        """The newest trees, with this block's sums of slopes and curvatures in place of values."""
+        """The newest tree, with this block's sums of slopes and curvatures in place of values."""
         margins, trees = self._before_newest(rounds, block, groves)
-        sums = np.zeros((len(trees.left), 2 * len(LABELS)))
-        for number, leaves in zip(rounds, trees.leaves(block.features)):
-            sample, amounts = self.sample(block, margins, number)
-            sums += leaf_sums(leaves[sample.rows], amounts, len(sums))
-            margins += trees.values[leaves]
+        (leaves,) = trees.leaves(block.features)
+        sample, amounts = self.sample(block, margins, rounds.start)
+        sums = leaf_sums(leaves[sample.rows], amounts, len(trees.left))
         yield self._grove_row(rounds, trees._replace(values=sums))
 
     def measure(self, rounds: range, block: Block, groves: Iterator[Grove]) -> Iterator[dict]:
@@ -137,11 +135,12 @@ def boost(
     running = [_Booster.of(number, *fit) for number, fit in enumerate(fits)]
     losses: list[list[float]] = [[] for _ in fits]
     store = _GroveStore(trains[0].table.sparkSession)
+    length = 1 if any(train.count > 1 for train in trains) else ROUNDS_PER_STINT
 
     for stint in count():
         if not running:
             return
-        rounds = range(stint * ROUNDS_PER_STINT, (stint + 1) * ROUNDS_PER_STINT)
+        rounds = range(stint * length, (stint + 1) * length)
         step = partial(_step, rounds=rounds)
 
         visits = [Visit(b.fit, trains[b.fit], stint % trains[b.fit].count, 1) for b in running]
