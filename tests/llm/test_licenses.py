@@ -68,6 +68,68 @@ def test_notices_are_named_and_other_texts_are_left_alone(spark):
     assert sentences == ["Copyright", "AllRightsReserved", "MitGrant", "MitKeepNotice", "AsIs"]
 
 
+def scanned(spark, texts) -> dict:
+    rows = with_licenses(documents(spark, [(None, text) for text in texts])).collect()
+    return {row.text: row for row in rows}
+
+
+def test_an_unknown_grant_is_reported_beside_known_ones(spark):
+    # These notices are made up for the test.
+    mit, other = "Released under the MIT License", "under the Server Side Public License."
+    both, only_mit = (["MIT", "Unknown"], "unknown"), (["MIT"], "permissive")
+    expected = {
+        f"{mit}. Parts are licensed {other}": both,
+        f"{mit}. Parts are distributed {other}": both,
+        f"Licensed under the MIT License, but parts are licensed {other}": both,
+        f"{mit}. Parts are subject to the terms of the Example License.": both,
+        f"{mit}. {BSD[0]}": both,
+        "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: SSPL-1.0": both,
+        f"Released {other}": (["Unknown"], "unknown"),
+        f"Licensed under CC BY-NC 4.0. Licensed {other}": (["CC-BY-NC", "Unknown"], "restricted"),
+        "Licensed under the terms of the MIT License. All rights reserved.": only_mit,
+        f"{mit}. Software distributed under the License is distributed as is.": only_mit,
+        f"{mit}. Tickets are available under the counter without a licence.": only_mit,
+    }
+
+    rows = scanned(spark, expected)
+
+    assert {text: (row.licenses, row.license_category) for text, row in rows.items()} == expected
+
+
+def test_every_known_sentence_gets_past_the_cues(spark):
+    # These notices are made up for the test. Words that qualify a grant stand in its sentence.
+    mpl = "This file is subject to the terms of the MPL 2.0."
+    expected = {
+        mpl: "Mpl2Name",
+        "# This file is subject\n# to the terms of the MPL v2.0": "Mpl2Name",
+        "Provided under MPL 2.0": "Mpl2Name",
+        MIT_IN_A_COMMENT: "Copyright AllRightsReserved MitGrant MitKeepNotice AsIs",
+        "\n\n".join(BSD): "BsdGrant BsdSource BsdBinary BsdEndorsement",
+        "All advertising materials mentioning features": "BsdAdvertising",
+        "Provided as is and the author disclaims all warranties": "AsIs",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or "
+        "without fee": "IscGrant",
+        "License-Identifier: MIT. License-Identifier: ISC": "MitName IscName",
+        "Released under BSD 2-Clause. Available under the new BSD": "Bsd2Name Bsd3Name",
+        "Released under Apache 2.0": "Apache2Name",
+        "You may not use this file except in compliance with the License": "ApacheCompliance",
+        "It is free software; you can redistribute it": "FreeSoftware",
+        "Under the terms of GPLv2. Released under GPLv3 or later": "Gpl2Name Gpl3Name OrLater",
+        "Released under LGPL 2.1. Released under LGPLv3": "Lgpl21Name Lgpl3Name",
+        "Released under AGPLv3": "Agpl3Name",
+        "Released under CC BY-NC-ND": "CcByName CcNonCommercial CcNoDerivatives",
+        "Released under CC BY-SA. Released under CC0": "CcByName CcShareAlike Cc0Name",
+        "Free and unencumbered software released into the public domain": "Unencumbered",
+        "Licensed under the Example Terms": "OtherGrant",
+    }
+
+    rows = scanned(spark, expected)
+
+    assert {text: " ".join(row.sentence_ids) for text, row in rows.items()} == expected
+    assert set(" ".join(expected.values()).split()) == set(SENTENCES)
+    assert (rows[mpl].licenses, rows[mpl].license_category) == (["MPL-2.0"], "copyleft")
+
+
 def test_rules_use_only_known_sentences_and_categories():
     for rule in (*RULES, *FALLBACK_RULES):
         assert set(rule.sentences.replace("?", "").replace("|", " ").split()) <= set(SENTENCES)

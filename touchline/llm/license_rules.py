@@ -3,9 +3,20 @@
 from typing import NamedTuple
 
 # Only a sentence that holds one of these, in lower case, is taken for part of a notice.
-CUES = ("licen", "right", "permission", "distribut", "warrant", "domain", "advertis", "under")
+CUES = (
+    "licen",
+    "right",
+    "permission",
+    "distribut",
+    "warrant",
+    "domain",
+    "advertis",
+    "under",
+    "subject",
+)
 
-_GRANT = r"(?:(?:licensed|released|distributed|available|provided) under|license identifier)"
+_OFFERED = "(?:licensed|released|distributed|available|provided)"
+_GRANT = rf"(?:{_OFFERED} under|license identifier)"
 _UNDER = rf"{_GRANT} (?:the terms of )?(?:the |an? )?"
 _GNU = rf"(?:{_GRANT}|under the terms of) (?:the terms of )?(?:the )?(?:gnu )?"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)?(?: version | v ?| |v)"
@@ -13,7 +24,7 @@ _COMMONS = rf"{_UNDER}(?:cc by|creative commons attribution)"
 
 # Identifier and pattern of each sentence, as it reads after normalisation: in lower case, spelled
 # "license", with single blanks for all punctuation but the points in version numbers.
-SENTENCES = {
+_SPECIFIC_SENTENCES = {
     "Copyright": r"copyright (?:c )?[12][0-9]{3}",
     "AllRightsReserved": "all rights reserved",
     "MitName": rf"{_UNDER}mit license|license identifier mit",
@@ -48,7 +59,20 @@ SENTENCES = {
     "CcShareAlike": r"(?:by|nc|attribution|noncommercial) (?:sa|share ?alike)",
     "Cc0Name": rf"{_UNDER}(?:creative commons )?cc0",
     "Unencumbered": "free and unencumbered software released into the public domain",
-    "OtherGrant": "licensed under|license identifier",
+}
+
+# Much else is released or available under something, so these wordings need a licence's name. Small
+# words are no part of one, which also keeps out "under the License", a mere pointer to a grant.
+_NAME_WORD = r"(?!(?:the|this|that|an?|its|his|her|their|is|was|of|to|in|on|by|with|without) )\S++ "
+_SOME_NAME = rf"(?:{_NAME_WORD}){{1,8}}licenses?|(?:gnu )?(?:[al]?gpl|mpl|sspl|bsd)(?:v[0-9.]+)?"
+_TERMS = rf"(?:(?<!{_OFFERED} )under|subject to) the terms of (?:the |an? )?"
+_ANY_GRANT = rf"licensed under|license identifier|(?:{_UNDER}|{_TERMS})(?:{_SOME_NAME})"
+_NAMED_GRANT = "|".join(form for name, form in _SPECIFIC_SENTENCES.items() if name.endswith("Name"))
+
+SENTENCES = {
+    **_SPECIFIC_SENTENCES,
+    # Each grant is judged where it starts, since a sentence may hold a known one and another.
+    "OtherGrant": rf"(?={_ANY_GRANT})(?!(?:{_NAMED_GRANT})(?![\w.]))(?:{_ANY_GRANT})",
 }
 
 # What a licence asks of a user, from the most restrictive to the least.
@@ -101,9 +125,12 @@ RULES = (
     Rule("Unlicense", "public_domain", "Unencumbered"),
 )
 
+# This counts for every grant that the rules leave over, whatever else the text holds.
+UNKNOWN_RULE = Rule("Unknown", "unknown", "OtherGrant|MitGrant|BsdGrant|FreeSoftware")
+
 # These count only for a text to which no rule applies, and only the first that matches. Open
 # licences, too, are often headed by a reservation of rights.
 FALLBACK_RULES = (
-    Rule("Unknown", "unknown", "OtherGrant|MitGrant|BsdGrant|FreeSoftware"),
+    UNKNOWN_RULE,
     Rule("All-Rights-Reserved", "proprietary", "AllRightsReserved"),
 )

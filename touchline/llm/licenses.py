@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from touchline.llm.array_expressions import let
 from touchline.llm.batches import with_fields
-from touchline.llm.license_rules import CATEGORIES, CUES, FALLBACK_RULES, RULES, SENTENCES, Rule
+from touchline.llm.license_rules import (
+    CATEGORIES,
+    CUES,
+    FALLBACK_RULES,
+    RULES,
+    SENTENCES,
+    UNKNOWN_RULE,
+    Rule,
+)
 
 # A full stop before white space, unless it shortens "version"; or a line without letters or digits.
 # A single line break ends no sentence, since notices are wrapped.
@@ -52,8 +60,12 @@ def sentence_ids(text: Column) -> Column:
     return F.coalesce(let(F.lower(text), scan), F.array().cast("array<string>"))
 
 
-def _matching_rules(ids: Column, rules: Sequence[Rule]) -> Column:
-    """The rules that match in turn, each on the identifiers that the earlier ones left."""
+def _sequence(ids: Column) -> Column:
+    return F.array_join(F.transform(ids, lambda name: F.concat(F.lit("<"), name, F.lit(">"))), "")
+
+
+def _apply_rules(sequence: Column, rules: Sequence[Rule]) -> Column:
+    """The rules ``matched`` in turn, each on what the earlier ones left, and what is ``left``."""
 
     def literal(rule: Rule) -> Column:
         steps = (
@@ -72,23 +84,25 @@ def _matching_rules(ids: Column, rules: Sequence[Rule]) -> Column:
         return F.when(F.regexp_like(so_far["left"], rule["sentences"]), after).otherwise(so_far)
 
     table = F.array(*map(literal, rules))
-    sequence = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
-    tried = F.slice(table, 1, F.when(F.size(ids) > 0, len(rules)).otherwise(0))
-    return F.aggregate(tried, state(sequence, F.slice(table, 1, 0)), apply)["matched"]
+    tried = F.slice(table, 1, F.when(sequence != "", len(rules)).otherwise(0))
+    return F.aggregate(tried, state(sequence, F.slice(table, 1, 0)), apply)
 
 
 def with_licenses(docs: DataFrame) -> DataFrame:
     """Add ``licenses``, their most restrictive ``license_category`` and the ``sentence_ids`` found.
 
-    A grant of a licence that no rule knows is reported as ``Unknown``. A text without a notice, a
-    null one or an empty one gets empty lists and the category ``none``. Rows are independent, so
-    null ids and repeated rows are treated like any other.
+    A grant of a licence that no rule knows is reported as ``Unknown``, also beside known ones. A
+    text without a notice, a null one or an empty one gets empty lists and the category ``none``.
+    Rows are independent, so null ids and repeated rows are treated like any other.
     """
 
     def report(ids: Column) -> Column:
-        def or_fallback(matched: Column) -> Column:
-            fallback = F.slice(_matching_rules(ids, FALLBACK_RULES), 1, 1)
-            return F.when(F.size(matched) > 0, matched).otherwise(fallback)
+        def with_leftovers(specific: Column) -> Column:
+            general = _sequence(F.filter(ids, lambda name: name == _GENERAL_GRANT))
+            matched, left = specific["matched"], F.concat(specific["left"], general)
+            unknown = _apply_rules(left, [UNKNOWN_RULE])["matched"]
+            fallback = F.slice(_apply_rules(left, FALLBACK_RULES)["matched"], 1, 1)
+            return F.when(F.size(matched) > 0, F.concat(matched, unknown)).otherwise(fallback)
 
         def fields(matched: Column) -> Column:
             strictest = F.get(F.array_intersect(F.lit(list(CATEGORIES)), matched["category"]), 0)
@@ -98,7 +112,7 @@ def with_licenses(docs: DataFrame) -> DataFrame:
                 ids.alias("sentence_ids"),
             )
 
-        specific = _matching_rules(F.array_remove(ids, _GENERAL_GRANT), RULES)
-        return let(let(specific, or_fallback), fields)
+        specific = _apply_rules(_sequence(F.array_remove(ids, _GENERAL_GRANT)), RULES)
+        return let(let(specific, with_leftovers), fields)
 
     return with_fields(docs, let(sentence_ids(F.col("text")), report))
