@@ -14,6 +14,7 @@ from touchline.ml import boosting, families
 from touchline.ml.boosting import best_round
 from touchline.ml.families import Between, encode_examples, fit_model, load_model
 from touchline.ml.row_blocks import Block, RowBlocks
+from touchline.ml.split_search import BLOCKS_PER_MERGE, Bins
 from touchline.ml.tree_growth import Binned, Limits, Sample, Trees, from_bytes, grow
 from touchline.ml.tree_model import TreeModel, softmax
 from touchline.ml.trees import ROWS_PER_TREE, BoostingSettings, ForestSettings, one_hot
@@ -207,6 +208,44 @@ def test_every_tree_of_several_blocks_is_a_newton_step_of_the_stored_model(spark
     np.testing.assert_allclose(trees.values, steps, atol=1e-6)
 
 
+def test_boosted_trees_are_the_same_however_the_rows_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STINT", 2)
+    whole, *dealt = (tree_examples(puzzle(spark, 0, 0.5, 3000), n) for n in (3000, 1500, 700))
+    candidates = [
+        BoostingSettings(3, 0.3, max_depth=3, colsample_bytree=0.7),
+        BoostingSettings(2, 0.3, max_depth=3, min_child_samples=800),
+        BoostingSettings(1, 0.3, max_depth=7, min_child_samples=25),
+        BoostingSettings(2, 0.3, None, num_leaves=7, min_child_samples=40, class_weighted=True),
+    ]
+    fits = [(rows, settings) for rows in (whole, *dealt) for settings in candidates]
+
+    features, steps = only_block(whole).features, {}
+    for votings, groves in boosting.boost(fits):
+        stored = sorted(groves.collect())
+        for fit in votings:
+            trees = Trees.joined([Trees(*from_bytes(g.trees)) for g in stored if g.fit == fit])
+            steps[fit] = [trees.values[leaves] for leaves in trees.leaves(features)]
+
+    for fit, (_, settings) in enumerate(fits):
+        assert len(steps[fit]) == settings.n_estimators and np.any(steps[fit])
+        np.testing.assert_allclose(steps[fit], steps[fit % len(candidates)], atol=1e-6)
+
+
+def test_the_bins_of_many_blocks_are_those_of_all_rows_together(spark):
+    more = {"signed": "(x - 0.5) * y * 1e6", "few": "id % 5 - 2", "copy": "2 * x", "flat": "7"}
+    rows = puzzle(spark, 0).selectExpr("*", *(f"{sql} AS {name}" for name, sql in more.items()))
+    whole, dealt = (RowBlocks.of(rows, [*FEATURES, *more], size) for size in (600, 15))
+
+    bins, features = Bins.of(dealt), only_block(whole).features
+
+    expected = Binned.of(features)
+    assert dealt.count > BLOCKS_PER_MERGE and len(bins.features) == 5
+    np.testing.assert_array_equal(bins.features, expected.features)
+    np.testing.assert_array_equal(bins.codes(features), expected.codes)
+    for edges, padded in zip(bins.edges, expected.edges):
+        np.testing.assert_array_equal(edges, np.unique(padded))
+
+
 def test_class_weights_even_out_the_outcomes_of_a_forest_that_cannot_split(spark, train):
     stumps = ForestSettings(n_estimators=50, min_samples_split=2 * train.row_count)
 

@@ -1,19 +1,19 @@
 """Gradient boosting for three labels, with any number of fits advancing in the same Spark jobs.
 
-Fits advance in stints of some rounds, and a stint has up to three jobs:
+Fits advance in stints of some rounds. Every tree takes its splits and its leaf values from all
+training rows, and starts from the values that were stored for the trees before it.
 
-1. Each fit chooses the splits of its next trees on one block, and moves on to another next time.
-2. All blocks send their rows through those trees, and the merged sums give the leaf values. With
-   a single block, the first job has these already. With more, a stint is a single round, because
-   the next tree must start from the merged values.
-3. All validation blocks measure the loss after each new round.
+- Rows that span several blocks take one job per tree level, which sums the blocks' histograms, one
+  for the leaf values and one that moves the rows' margins on.
+- For rows in a single block there is nothing to merge, so one task grows the trees of a stint.
 
-A stint continues from the stored trees, so no round is fitted twice.
+After a stint, all validation blocks measure the loss after each new round.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
-from itertools import count
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +22,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import LABELS
-from touchline.ml.row_blocks import GROVE_SCHEMA, Block, Grove, RowBlocks, Visit, at_blocks
+from touchline.ml.row_blocks import (
+    GROVE_SCHEMA,
+    MOST_TASKS,
+    Block,
+    Grove,
+    RowBlocks,
+    Visit,
+    at_blocks,
+)
+from touchline.ml.split_search import Bins, best_splits, each_row, histograms, merge_blocks
 from touchline.ml.tree_growth import (
     Binned,
     Limits,
     Sample,
+    Sapling,
     Trees,
     from_bytes,
     grow,
@@ -35,11 +45,15 @@ from touchline.ml.tree_growth import (
 )
 from touchline.ml.tree_model import Ensembles, Voting, softmax
 from touchline.ml.trees import UNLIMITED_DEPTH, BoostingSettings, label_weights, one_hot
-from touchline.sources.storage import write_scratch_table
+from touchline.operators.reshape import union_all
+from touchline.sources.storage import scratch_tables, write_scratch_table
 
 ROUNDS_PER_STINT = 32
 # Added to a leaf's curvature, which damps the values of leaves with few rows.
 _RIDGE = 1.0
+# So many fits keep their margins beside one copy of a block's bin numbers.
+_FITS_PER_COPY = 8
+_STATE_SCHEMA = "block bigint, content binary, fits array<bigint>, margins array<binary>"
 
 
 class _Booster(NamedTuple):
@@ -56,6 +70,16 @@ class _Booster(NamedTuple):
         prior = weights * [train.label_counts.get(label, 1e-6) for label in LABELS]
         return cls(fit, settings, weights, np.log(prior / prior.sum()).tolist())
 
+    @property
+    def limits(self) -> Limits:
+        depth = self.settings.max_depth or UNLIMITED_DEPTH
+        return Limits(depth, 2, self.settings.min_child_samples, self.settings.num_leaves)
+
+    def columns(self, width: int, number: int) -> np.ndarray:
+        """Those of ``width`` binned features that a round may split on."""
+        order = np.random.default_rng([self.settings.seed, number]).permutation(width)
+        return np.sort(order[: max(round(self.settings.colsample_bytree * width), 1)])
+
     def sample(self, block: Block, margins: np.ndarray, number: int) -> tuple[Sample, np.ndarray]:
         """A round's rows, and per row the loss's weighted slope and curvature for each label."""
         random = np.random.default_rng([self.settings.seed, number, int(block.ids[0]) % 2**64])
@@ -72,46 +96,139 @@ class _Booster(NamedTuple):
         shrinkage = self.settings.learning_rate * (1 - 1 / len(LABELS))
         return (shrinkage * slopes / (curvatures + _RIDGE)).astype(np.float32)
 
-    def choose_splits(self, rounds: range, block: Block, groves: Iterator[Grove]) -> Iterator[dict]:
-        settings, binned, grown = self.settings, Binned.of(block.features), []
-        depth = settings.max_depth or UNLIMITED_DEPTH
-        limits = Limits(depth, 2, settings.min_child_samples, settings.num_leaves)
+    def grow_trees(self, rounds: range, block: Block, groves: Iterator[Grove]) -> Iterator[dict]:
+        """A stint's trees, for a block that holds all training rows."""
+        binned, grown = Binned.of(block.features), []
         margins = Voting(rounds.start, self.start).sums(block.features, groves)
-        for number in rounds[: settings.n_estimators - rounds.start]:
-            order = np.random.default_rng([settings.seed, number]).permutation(len(binned.features))
-            some = np.sort(order[: max(round(settings.colsample_bytree * len(order)), 1)])
+        for number in rounds[: self.settings.n_estimators - rounds.start]:
+            some = self.columns(len(binned.features), number)
             offered = Binned(binned.features[some], binned.edges[some], binned.codes.take(some, 1))
             sample, amounts = self.sample(block, margins, number)
-            tree, leaves = grow(offered, sample, limits)
+            tree, leaves = grow(offered, sample, self.limits)
             values = self.leaf_values(leaf_sums(leaves, amounts, len(tree.left)))
             margins += values[next(tree.leaves(block.features))]
             grown.append(tree._replace(values=values))
-        yield self._grove_row(rounds, Trees.joined(grown))
-
-    def sum_by_leaf(self, rounds: range, block: Block, groves: Iterator[Grove]) -> Iterator[dict]:
-        """The newest tree, with this block's sums of slopes and curvatures in place of values."""
-        margins, trees = self._before_newest(rounds, block, groves)
-        (leaves,) = trees.leaves(block.features)
-        sample, amounts = self.sample(block, margins, rounds.start)
-        sums = leaf_sums(leaves[sample.rows], amounts, len(trees.left))
-        yield self._grove_row(rounds, trees._replace(values=sums))
+        trees = to_bytes(Trees.joined(grown))
+        yield {"fit": [self.fit], "first_tree": [rounds.start], "trees": [trees]}
 
     def measure(self, rounds: range, block: Block, groves: Iterator[Grove]) -> Iterator[dict]:
-        margins, trees = self._before_newest(rounds, block, groves)
+        *earlier, (_, trees) = groves
+        margins = Voting(rounds.start, self.start).sums(block.features, earlier)
         losses = []
         for leaves in trees.leaves(block.features):
             margins += trees.values[leaves]
             losses.append(-np.log(np.choose(block.labels, softmax(margins).T)).sum())
         yield {"fit": [self.fit] * len(losses), "round": np.arange(len(losses)), "loss": losses}
 
-    def _grove_row(self, rounds: range, trees: Trees) -> dict:
-        return {"fit": [self.fit], "first_tree": [rounds.start], "trees": [to_bytes(trees)]}
 
-    def _before_newest(
-        self, rounds: range, block: Block, groves: Iterator[Grove]
-    ) -> tuple[np.ndarray, Trees]:
-        *earlier, newest = groves
-        return Voting(rounds.start, self.start).sums(block.features, earlier), newest.trees
+class _SpreadFits:
+    """The fits whose rows span several blocks, with a table of those rows' bins and margins."""
+
+    def __init__(self, boosters: Sequence[_Booster], trains: Sequence[RowBlocks]) -> None:
+        self._bins: dict[int, Bins] = {}
+        self._blocks = max(trains[booster.fit].count for booster in boosters)
+        self._scratch = ExitStack()
+        parts = []
+        for train in dict.fromkeys(trains[booster.fit] for booster in boosters):
+            starts = {b.fit: b.start for b in boosters if trains[b.fit] is train}
+            bins = Bins.of(train)
+            self._bins |= dict.fromkeys(starts, bins)
+            parts.append(_first_state(train, bins, starts))
+        self._store(union_all(parts))
+
+    def grow_trees(self, rounds: range, boosters: Sequence[_Booster]) -> DataFrame:
+        """A stint's trees, as one grove per fit."""
+        grown: dict[int, list[Trees]] = {booster.fit: [] for booster in boosters}
+        for number in rounds:
+            if active := {b.fit: b for b in boosters if number < b.settings.n_estimators}:
+                trees = self._with_values(active, number, self._shapes(active, number))
+                self._store(self._state.mapInArrow(partial(_moved_on, trees), _STATE_SCHEMA))
+                for fit, tree in trees.items():
+                    grown[fit].append(self._bins[fit].for_values(tree))
+        rows = [(fit, rounds.start, to_bytes(Trees.joined(own))) for fit, own in grown.items()]
+        return self._state.sparkSession.createDataFrame(rows, GROVE_SCHEMA)
+
+    def close(self) -> None:
+        """Give up the table of margins."""
+        self._scratch.close()
+
+    def _shapes(self, boosters: Mapping[int, _Booster], number: int) -> dict[int, Trees]:
+        columns = {f: b.columns(len(self._bins[f].features), number) for f, b in boosters.items()}
+        saplings = dict.fromkeys(boosters, Sapling.root())
+
+        def tally(growing: Mapping[int, Sapling], row: dict) -> Iterator[tuple]:
+            for fit, block, margins in _fits_at(row, growing):
+                sample, _ = boosters[fit].sample(block, margins, number)
+                tree, waiting = growing[fit].tree(columns[fit]), growing[fit].waiting
+                codes = block.features[sample.rows]
+                slot = next(tree.leaves(codes)) - (len(tree.left) - waiting)
+                parts = histograms(codes.take(columns[fit], 1), sample, slot, waiting)
+                yield from ((fit, part, sums) for part, sums in enumerate(parts))
+
+        def choose(fit: int, sums: np.ndarray) -> np.ndarray:
+            return best_splits(sums, boosters[fit].limits)
+
+        while growing := {fit: sapling for fit, sapling in saplings.items() if sapling.waiting}:
+            chosen = merge_blocks(self._state, self._blocks, partial(tally, growing), choose)
+            for fit, sapling in growing.items():
+                saplings[fit] = sapling.extended(chosen[fit], boosters[fit].limits)
+        return {fit: sapling.tree(columns[fit]) for fit, sapling in saplings.items()}
+
+    def _with_values(
+        self, boosters: Mapping[int, _Booster], number: int, trees: Mapping[int, Trees]
+    ) -> dict[int, Trees]:
+        def sum_by_leaf(row: dict) -> Iterator[tuple]:
+            for fit, block, margins in _fits_at(row, trees):
+                sample, amounts = boosters[fit].sample(block, margins, number)
+                leaves = next(trees[fit].leaves(block.features[sample.rows]))
+                yield fit, 0, leaf_sums(leaves, amounts, len(trees[fit].left))
+
+        sums = merge_blocks(self._state, self._blocks, sum_by_leaf)
+        return {f: t._replace(values=boosters[f].leaf_values(sums[f])) for f, t in trees.items()}
+
+    def _store(self, state: DataFrame) -> None:
+        """Write the new table, and only then drop the one that it was computed from."""
+        with self._scratch.pop_all():
+            self._state = self._scratch.enter_context(scratch_tables(state.sparkSession))(state)
+
+
+def _first_state(train: RowBlocks, bins: Bins, starts: Mapping[int, list[float]]) -> DataFrame:
+    teams = list(batched(starts, _FITS_PER_COPY))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            block = Block(*from_bytes(row["content"]))
+            row["content"] = to_bytes(block._replace(features=bins.codes(block.features)))
+            for team in teams:
+                yield _state_row(row, {f: np.tile(starts[f], (len(block.ids), 1)) for f in team})
+
+    tasks = min(train.count * len(teams), MOST_TASKS)
+    return train.table.mapInArrow(encode, _STATE_SCHEMA).repartition(tasks, "block", "fits")
+
+
+def _moved_on(
+    trees: Mapping[int, Trees], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The margins after each fit's new tree. Fits without one have ended, and drop out."""
+    for row in each_row(batches):
+        moved = {
+            fit: margins + trees[fit].values[next(trees[fit].leaves(block.features))]
+            for fit, block, margins in _fits_at(row, trees)
+        }
+        if moved:
+            yield _state_row(row, moved)
+
+
+def _state_row(row: dict, margins: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    stored = [to_bytes([own]) for own in margins.values()]
+    return pa.RecordBatch.from_pylist([row | {"fits": list(margins), "margins": stored}])
+
+
+def _fits_at(row: dict, wanted: Container[int]) -> Iterator[tuple[int, Block, np.ndarray]]:
+    block = Block(*from_bytes(row["content"]))
+    for fit, margins in zip(row["fits"], row["margins"]):
+        if fit in wanted:
+            yield fit, block, next(from_bytes(margins))
 
 
 def best_round(losses: Sequence[float], patience: int) -> int:
@@ -135,22 +252,21 @@ def boost(
     running = [_Booster.of(number, *fit) for number, fit in enumerate(fits)]
     losses: list[list[float]] = [[] for _ in fits]
     store = _GroveStore(trains[0].table.sparkSession)
-    length = 1 if any(train.count > 1 for train in trains) else ROUNDS_PER_STINT
+    large = [booster for booster in running if trains[booster.fit].count > 1]
+    spread = _SpreadFits(large, trains) if large else None
 
     for stint in count():
         if not running:
-            return
-        rounds = range(stint * length, (stint + 1) * length)
-        step = partial(_step, rounds=rounds)
-
-        visits = [Visit(b.fit, trains[b.fit], stint % trains[b.fit].count, 1) for b in running]
-        grown = step(_Booster.choose_splits, running, visits, store.groves, GROVE_SCHEMA)
-        if any(visit.rows.count > 1 for visit in visits):
-            visits = [Visit.to_all(visit.fit, visit.rows) for visit in visits]
-            drafted = store.with_draft(grown)
-            sums = step(_Booster.sum_by_leaf, running, visits, drafted, GROVE_SCHEMA)
-            grown = _with_merged_values(sums, running)
-        store.add(grown)
+            break
+        rounds = range(stint * ROUNDS_PER_STINT, (stint + 1) * ROUNDS_PER_STINT)
+        step, grown = partial(_step, rounds=rounds), []
+
+        if small := [booster for booster in running if trains[booster.fit].count <= 1]:
+            visits = [Visit.to_all(booster.fit, trains[booster.fit]) for booster in small]
+            grown.append(step(_Booster.grow_trees, small, visits, store.groves, GROVE_SCHEMA))
+        if large := [booster for booster in running if trains[booster.fit].count > 1]:
+            grown.append(spread.grow_trees(rounds, large))
+        store.add(union_all(grown))
 
         if watched := [booster for booster in running if booster.settings.patience]:
             visits = [Visit.to_all(booster.fit, validation) for booster in watched]
@@ -168,6 +284,8 @@ def boost(
         running = [booster for booster in running if booster.fit not in ended]
         if ended:
             yield Ensembles(ended, store.groves)
+    if spread:
+        spread.close()
 
 
 def _step(
@@ -184,26 +302,6 @@ def _step(
     return at_blocks(visits, groves, work, schema)
 
 
-def _with_merged_values(sums: DataFrame, boosters: Sequence[_Booster]) -> DataFrame:
-    """Add up the blocks' sums, in two levels so that no task reads all of a fit's, into values."""
-    by_fit = {booster.fit: booster for booster in boosters}
-
-    def merged(df: DataFrame, keys: Sequence, finish: Callable[[_Booster, np.ndarray], np.ndarray]):
-        def add_up(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            parts = (Trees(*from_bytes(c.as_py())) for batch in batches for c in batch["trees"])
-            trees = next(parts)
-            values = finish(by_fit[key[0].as_py()], sum((p.values for p in parts), trees.values))
-            columns = [[key[0]], [key[1]], [to_bytes(trees._replace(values=values))]]
-            yield pa.record_batch(columns, ["fit", "first_tree", "trees"])
-
-        return df.groupBy("fit", "first_tree", *keys).applyInArrow(add_up, GROVE_SCHEMA)
-
-    share = F.pmod(F.xxhash64("trees"), F.lit(256)).alias("share")
-    return merged(merged(sums, [share], lambda _, total: total), [], _Booster.leaf_values)
-
-
 class _GroveStore:
     """The groves of all stints so far, one Parquet folder per stint."""
 
@@ -214,10 +312,4 @@ class _GroveStore:
 
     def add(self, groves: DataFrame) -> None:
         self._folders.append(write_scratch_table(groves))
-        self.groves = self._read(*self._folders)
-
-    def with_draft(self, groves: DataFrame) -> DataFrame:
-        return self._read(*self._folders, write_scratch_table(groves))
-
-    def _read(self, *folders: str) -> DataFrame:
-        return self._spark.read.schema(GROVE_SCHEMA).parquet(*folders)
+        self.groves = self._spark.read.schema(GROVE_SCHEMA).parquet(*self._folders)

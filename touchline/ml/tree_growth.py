@@ -142,6 +142,42 @@ def grow(
     return Trees(roots, feature, threshold, left.astype(np.int32), np.empty((0, 0))), place
 
 
+class Sapling(NamedTuple):
+    """A tree that is given its splits level by level. Its last ``waiting`` nodes have none yet.
+
+    ``nodes`` has a row of gain, column and last left bin for each node.
+    """
+
+    nodes: np.ndarray
+    waiting: int
+    depth: int
+
+    @classmethod
+    def root(cls) -> "Sapling":
+        """A single node, waiting for its split."""
+        return cls(np.zeros((1, 3)), 1, 0)
+
+    def extended(self, splits: np.ndarray, limits: Limits) -> "Sapling":
+        """The tree with its waiting nodes split, where they gain by it.
+
+        A split that misses the limit on leaves goes at once: deeper levels only add rivals.
+        """
+        children = np.zeros((2 * np.count_nonzero(splits[:, 0]), 3))
+        nodes, waiting = np.vstack([self.nodes[: -self.waiting], splits, children]), len(children)
+        if limits.leaves and np.count_nonzero(nodes[:, 0]) >= limits.leaves:
+            is_split, kept, _ = _best_first(nodes[:, 0], limits.leaves, np.empty(0, int))
+            nodes, waiting = nodes[kept] * is_split[:, None], int(kept[len(self.nodes) :].sum())
+        return Sapling(nodes, waiting if self.depth + 1 < limits.depth else 0, self.depth + 1)
+
+    def tree(self, columns: np.ndarray) -> Trees:
+        """The tree so far, without values, splitting on the bin numbers in ``columns``."""
+        gain, column, code = self.nodes.T
+        left = np.where(gain > 0, 2 * np.cumsum(gain > 0) - 1, np.arange(len(gain)))
+        threshold = np.where(gain > 0, code, np.inf).astype(np.float32)
+        roots, feature = np.zeros(1, np.int32), columns[column.astype(int)]
+        return Trees(roots, feature, threshold, left.astype(np.int32), np.empty((0, 0)))
+
+
 def _best_first(gain: np.ndarray, leaves: int, place: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut a tree back to what always splitting the leaf with the best gain would have grown."""
     left, splits = 2 * np.cumsum(gain > 0) - 1, np.zeros(len(gain), bool)
@@ -183,15 +219,21 @@ class _Tallies:
         # Taking each column's total back out lets one running sum serve all columns and slots.
         below[..., -1] -= whole
         below = np.cumsum(below.ravel()).reshape(2, slots, -1)
-
-        (rows, first, weight, second), totals = _unpacked(below), _unpacked(whole)
-        first -= weight * (totals[1] / totals[2])
-        second -= weight * (totals[3] / totals[2])
-        gains = (first * (first + second) + second * second) / (weight * (totals[2] - weight) + 1)
-        gains *= (rows >= limits.rows_per_leaf) & (rows <= totals[0] - limits.rows_per_leaf)
-        best = gains.argmax(axis=1)
-        per_weight = gains[np.arange(slots), best]
-        return np.where(per_weight > 1e-9, per_weight * totals[2][:, 0], 0), *np.divmod(best, BINS)
+        return best_cuts(_unpacked(below), _unpacked(whole), limits)
+
+
+def best_cuts(
+    below: Sequence[np.ndarray], totals: Sequence[np.ndarray], limits: Limits
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each slot's best gain, column and bin, from its tallies up to each bin, which are used up."""
+    rows, first, weight, second = below
+    first -= weight * (totals[1] / totals[2])
+    second -= weight * (totals[3] / totals[2])
+    gains = (first * (first + second) + second * second) / (weight * (totals[2] - weight) + 1)
+    gains *= (rows >= limits.rows_per_leaf) & (rows <= totals[0] - limits.rows_per_leaf)
+    best = gains.argmax(axis=1)
+    per_weight = gains[np.arange(len(gains)), best]
+    return np.where(per_weight > 1e-9, per_weight * totals[2][:, 0], 0), *np.divmod(best, BINS)
 
 
 def _unpacked(packed: np.ndarray) -> list[np.ndarray]:

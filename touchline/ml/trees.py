@@ -35,8 +35,8 @@ class BoostingSettings:
 
     ``subsample`` and ``colsample_bytree`` are the shares of rows and features per round. With
     ``patience``, boosting stops after that many rounds without a better validation log loss, and
-    keeps the rounds up to the best one. A tree's splits are chosen on a block of at most about
-    ``rows_per_tree`` rows; its leaf values come from all blocks.
+    keeps the rounds up to the best one. Splits, leaf values and ``min_child_samples`` go by the
+    rows of all blocks; ``rows_per_tree`` only sets about how many rows a task holds at once.
     """
 
     n_estimators: int
