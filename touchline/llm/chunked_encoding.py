@@ -59,17 +59,23 @@ class ChunkedEncoder:
     flat arrays in which a chunk is known by a 128-bit hash, at a third of a dictionary's size.
     """
 
-    def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array]) -> None:
-        self._encode_chunks = encode_chunks
+    def __init__(
+        self,
+        encode_chunks: Callable[[pa.Array], pa.Array],
+        cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]] = cut_into_chunks,
+        ids_per_byte: int = 1,
+    ) -> None:
+        self._encode_chunks, self._cut = encode_chunks, cut
+        self._growth = ids_per_byte * TOKEN_TYPE.itemsize
         self._forget(REMEMBERED_CHUNKS)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        chunks, offsets = cut_into_chunks(texts)
+        chunks, offsets = self._cut(texts)
         distinct = chunks.dictionary_encode()
-        # A byte makes at most one chunk and one id.
+        # A byte makes at most one chunk and ``ids_per_byte`` ids.
         most = len(byte_view(distinct.dictionary)[0])
         is_crowded = self._count + len(distinct.dictionary) > len(self._hashes)
-        if is_crowded or self._offsets[self._count] + most * TOKEN_TYPE.itemsize > len(self._ids):
+        if is_crowded or self._offsets[self._count] + most * self._growth > len(self._ids):
             self._forget(max(REMEMBERED_CHUNKS, most + 1))
 
         hashes = string_hashes(distinct.dictionary).T
@@ -93,4 +99,4 @@ class ChunkedEncoder:
     def _forget(self, room: int) -> None:
         self._entry_in_slot, self._count = np.zeros(_SLOTS, np.int32), 1
         self._hashes, self._offsets = np.zeros((room, 2), np.uint64), np.zeros(room + 1, np.int64)
-        self._ids = np.zeros(room * _IDS_PER_CHUNK * TOKEN_TYPE.itemsize, np.uint8)
+        self._ids = np.zeros(room * _IDS_PER_CHUNK * self._growth, np.uint8)

@@ -18,13 +18,17 @@ from touchline.llm.pieces import cut_into_pieces
 from touchline.llm.projected_search import approximate_top_k
 from touchline.llm.quality import fit_quality, with_quality
 from touchline.llm.substring_dedup import remove_repeated_passages
+from touchline.llm.token_alignment import TokenizerPair, with_alignment, with_notation
+from touchline.llm.token_links import link_counts, with_link_scores
 from touchline.llm.toxicity import fit_toxicity, with_toxicity
+from touchline.sources.storage import materialize_columns
 from touchline.sources.tables import read_table
 
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 ACCEPTABLE_GRADE = 1
 TOXICITY_THRESHOLD = 0.3
 
@@ -127,3 +131,16 @@ def scan_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
         "license_category",
         F.array_join("sentence_ids", ",").alias("sentence_ids"),
     )
+
+
+def align_tokenizers(
+    spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its links are."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in (TOKENIZER_FILE, SENTENCE_PIECE_FILE))
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    aligned = materialize_columns(with_alignment(docs, TokenizerPair.read(*files)).drop("text"))
+    return with_notation(with_link_scores(aligned, link_counts(aligned))).select(
+        *("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
+        F.expr("IF(n_groups = 0, '', sha2(notation, 256)) AS groups_sha256"),
+    )
