@@ -182,6 +182,21 @@ def test_lookups_and_compactions_touch_only_the_buckets_of_their_keys(spark, tmp
     assert not any(folder.endswith("full") for folder in table.obsolete_folders())
 
 
+def test_a_batch_of_recent_ids_reads_a_small_part_of_a_long_history(spark, tmp_path):
+    history, table = 6_000_000, KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(history))
+    table.upsert(spark.range(history, history + 10))
+    batch = spark.range(history - 20, history + 1000).union(spark.range(7, 8))
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        nearby = table.read_near(batch)
+        found = sorted(row.id for row in nearby.collect())
+
+    scans = nearby._jdf.queryExecution().executedPlan().collectLeaves()
+    read = sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+    assert found == [7, *range(history - 20, history + 10)] and 0 < read < history / 20
+
+
 @pytest.mark.parametrize("max_changes", [0, 16])
 def test_a_removed_key_stays_away_until_it_is_written_again(spark, tmp_path, max_changes):
     table = KeyedTable(spark, str(tmp_path), ["k"], max_changes)

@@ -2,17 +2,23 @@
 
 import re
 from collections.abc import Collection, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from touchline.functions.sql_text import quoted
 from touchline.operators.latest import latest_rows
 from touchline.sources.storage import is_complete, list_names, mark_complete, read_json, write_json
 
 BUCKETS_SETTING = "spark.touchline.tableBuckets"
 DEFAULT_BUCKETS = 8
+# A lookup's keys are looked at in stretches of this width, and described by so many ranges.
+_KEYS_PER_STRETCH = 1 << 12
+_MOST_STRETCHES = 10_000
+_MOST_RANGES = 32
 
 VERSION, IS_REMOVED, BUCKET = "_version", "_is_removed", "key_bucket"
 # The keys that a write changed; the whole of the buckets with such changes; the whole table.
@@ -30,6 +36,18 @@ def bucket_of(keys: Sequence[str | Column], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias(BUCKET)
 
 
+def _near_keys(wanted: DataFrame, key: str) -> str:
+    """An SQL filter of a few ranges that hold all whole-number keys, and skip their widest gaps."""
+    name = quoted(key)
+    stretches = wanted.select(name).dropna().groupBy(F.expr(f"{name} div {_KEYS_PER_STRETCH}"))
+    spans = sorted(stretches.agg(F.min(name), F.max(name)).take(_MOST_STRETCHES))
+    if len(spans) in (0, _MOST_STRETCHES):
+        return "true"
+    by_gap = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
+    ranges = pairwise([0, *sorted(by_gap[: _MOST_RANGES - 1]), len(spans)])
+    return " OR ".join(f"{name} BETWEEN {spans[a][0]} AND {spans[b - 1][1]}" for a, b in ranges)
+
+
 class _Version(NamedTuple):
     number: int
     kind: str
@@ -66,11 +84,17 @@ class KeyedTable:
         return self._parquet(schema, []) if self.latest_version() is None else self.read()
 
     def read_near(self, wanted: DataFrame) -> DataFrame:
-        """The rows of just those buckets that can hold a key of ``wanted``, to join it with."""
+        """Rows that include those with a key of ``wanted``, to join it with.
+
+        Only the buckets of those keys are opened. Their files are sorted by key, so for whole
+        numbers, such as ids that rise with time, Parquet also skips the pages of other ranges.
+        """
         schema, buckets = self._layout()
         keys = [F.col(key).cast(schema[key].dataType) for key in self.keys]
         needed = wanted.select(bucket_of(keys, buckets)).distinct().collect()
-        return self._read({bucket for (bucket,) in needed})
+        is_number = isinstance(schema[self.keys[0]].dataType, IntegralType)
+        condition = _near_keys(wanted, self.keys[0]) if is_number else "true"
+        return self._read({bucket for (bucket,) in needed}, condition)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -100,7 +124,7 @@ class KeyedTable:
         live, latest = self._live(), self.latest_version()
         return [v.path for v in self._versions() if live and v not in live and v.number <= latest]
 
-    def _read(self, buckets: Collection[int]) -> DataFrame:
+    def _read(self, buckets: Collection[int], condition: str = "true") -> DataFrame:
         schema, _ = self._layout()
         base, changed = [], []
         for version, held in self._live().items():
@@ -109,11 +133,11 @@ class KeyedTable:
             folders = [f"{version.path}/{name}" for name in filled]
             (changed if version.kind == CHANGES else base).append(folders)
 
-        rows = self._parquet(schema, sum(base, []))
+        rows = self._parquet(schema, sum(base, [])).where(condition)
         if not any(changed):
             return rows
         marked = StructType(list(schema)).add(VERSION, "long").add(IS_REMOVED, "boolean")
-        changes = self._parquet(marked, sum(changed, []))
+        changes = self._parquet(marked, sum(changed, [])).where(condition)
         unchanged = rows.join(changes, self.keys, "left_anti")
         if len(changed) > 1:
             changes = latest_rows(changes, self.keys, [VERSION])
@@ -129,7 +153,8 @@ class KeyedTable:
         folder = f"{self.path}/v{number:010d}-{kind}"
         buckets = configured_buckets(self.spark) if kind == FULL else self._layout()[1]
         labels = {VERSION: F.lit(number).cast("long"), BUCKET: bucket_of(self.keys, buckets)}
-        writer = rows.withColumns(labels).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        dealt = rows.withColumns(labels).hint("rebalance", BUCKET)
+        writer = dealt.sortWithinPartitions(BUCKET, *self.keys).write.partitionBy(BUCKET)
         writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
 
         written = re.findall(rf"{BUCKET}=(\d+)", " ".join(list_names(self.spark, folder)))
