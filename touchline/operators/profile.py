@@ -2,14 +2,31 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import (
+    DateType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from touchline.functions.sql_text import quoted, text_literal
-from touchline.operators.reshape import aggregate_to_rows
+from touchline.operators.reshape import aggregate_to_rows, union_all
 from touchline.sources.reports import report_frame
 
+# The kinds of value that a profile tells apart, with their Spark types and the type that holds all.
+_KINDS = {
+    "whole": (IntegralType, "bigint"),
+    "fraction": (FractionalType, "double"),
+    "text": (StringType, "string"),
+    "time": (DateType | TimestampNTZType | TimestampType, "timestamp_ntz"),
+    "other": (object, "string"),
+}
+
 
 def null_profile(df: DataFrame, subsets: Mapping[str, str] | None = None) -> DataFrame:
     """``row_count``, ``null_count`` and ``null_rank`` per ``column_name``.
@@ -59,6 +76,57 @@ def fill_profile(df: DataFrame) -> DataFrame:
     return aggregate_to_rows(df, [], (figures(n, field) for n, field in enumerate(df.schema, 1)))
 
 
+def value_profile(
+    spark: SparkSession, tables: Mapping[str, DataFrame], counts_empty_text: bool = True
+) -> DataFrame:
+    """One row per ``table_name`` and ``column_name``, with figures that any changed value moves.
+
+    These are ``row_count``, ``value_count`` and the exact ``distinct_count``, and as far as the
+    ``column_type`` has them: ``min_whole``, ``max_whole``, ``value_sum``, ``text_chars``,
+    ``max_text`` and ``last_time``. Each table is read once, and equal values are counted before
+    the shuffle.
+    """
+
+    def cell(number: int, field: StructField) -> str:
+        own = next(kind for kind, (types, _) in _KINDS.items() if isinstance(field.dataType, types))
+        value = quoted(field.name)
+        if own == "text" and not counts_empty_text:
+            value = f"nullif({value}, '')"
+        slots = (
+            f"CAST({value if kind == own else 'NULL'} AS {holder}) AS {kind}"
+            for kind, (_, holder) in _KINDS.items()
+        )
+        return f"struct({number} AS column_no, {', '.join(slots)})"
+
+    def counted_values(name: str, table: DataFrame) -> DataFrame:
+        cells = ", ".join(cell(number, field) for number, field in enumerate(table.schema, 1))
+        distinct = table.selectExpr(f"inline(array({cells}))").groupBy("column_no", *_KINDS)
+        return distinct.agg(F.count("*").alias("rows"), F.lit(name).alias("table_name"))
+
+    # One uncounted row names each column, also in a table without rows.
+    columns = report_frame(
+        spark,
+        ((name, *c, n, 0) for name, table in tables.items() for n, c in enumerate(table.dtypes, 1)),
+        "table_name string, column_name string, column_type string, column_no int, rows bigint",
+    ).withColumns({kind: F.lit(None).cast(holder) for kind, (_, holder) in _KINDS.items()})
+    has_value = " OR ".join(f"{kind} IS NOT NULL" for kind in _KINDS)
+    figures = (
+        "max(column_name) AS column_name",
+        "max(column_type) AS column_type",
+        "sum(rows) AS row_count",
+        f"sum(IF({has_value}, rows, 0)) AS value_count",
+        f"count_if({has_value}) AS distinct_count",
+        "min(whole) AS min_whole",
+        "max(whole) AS max_whole",
+        "sum(rows * nvl(double(whole), fraction)) AS value_sum",
+        "sum(rows * length(text)) AS text_chars",
+        "max(text) AS max_text",
+        "max(time) AS last_time",
+    )
+    values = union_all([columns, *(counted_values(*table) for table in tables.items())])
+    return values.groupBy("table_name", "column_no").agg(*map(F.expr, figures))
+
+
 def preview(df: DataFrame, key: str, count: int) -> DataFrame:
     """The table's size and its ``count`` lowest and highest rows by a unique whole-number key.
 

@@ -24,6 +24,10 @@ DIALECT = {
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+EXACT_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+}
 ANY_LINE_END = {option: value for option, value in DIALECT.items() if option != "lineSep"}
 RECORD_NO = "_record_no"
 
@@ -44,9 +48,9 @@ def nested_as_json(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.to_json(quoted(name)) for name in nested})
 
 
-def write_csv(df: DataFrame, folder: str, name: str) -> None:
+def write_csv(df: DataFrame, folder: str, name: str, **options: str) -> None:
     """Write ``df`` as CSV files with headers under ``folder/name``, replacing that data set."""
-    writer = df.write.options(**DIALECT, maxRecordsPerFile=_rows_per_file(df))
+    writer = df.write.options(**DIALECT | options, maxRecordsPerFile=_rows_per_file(df))
     writer.csv(csv_path(folder, name), mode="overwrite")
 
 
@@ -61,14 +65,15 @@ def _rows_per_file(df: DataFrame) -> int:
 
 
 def read_csv(
-    spark: SparkSession, folder: str, name: str, schema: StructType | None = None
+    spark: SparkSession, folder: str, name: str, schema: StructType | None = None, **options: str
 ) -> DataFrame:
     """Read a CSV data set. Without a schema, an extra pass over all rows infers the types.
 
     With a schema, a header that names other columns or a value that does not fit its type fails
     the first action that reads it.
     """
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    reader = spark.read.options(**DIALECT | strict | options)
     return reader.csv(_existing(spark, folder, name), schema=schema, inferSchema=schema is None)
 
 
@@ -92,6 +97,11 @@ def typed_sql(header: str, field: StructField, data_set: str) -> str:
     return f"IF({text} IS NULL, NULL, {value}) AS {quoted(field.name)}"
 
 
+def read_header(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The names of a CSV data set's columns."""
+    return spark.read.options(**ANY_LINE_END).csv(_existing(spark, folder, name)).columns
+
+
 def read_by_header(
     spark: SparkSession, folder: str, name: str, schema: StructType, *further: str
 ) -> DataFrame:

@@ -63,10 +63,12 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         made.append(path := write_scratch_table(df))
         return spark.read.schema(df.schema).parquet(path)
 
-    yield store
-    for path in made:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+    try:
+        yield store
+    finally:
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -74,6 +76,15 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def mounted_path(spark: SparkSession, path: str) -> str:
+    """A path in the form that ``open`` takes, for code that cannot go through Hadoop."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    if address.getScheme() != "file":
+        raise ValueError(f"{path} must lie on a mounted volume, not in a remote store")
+    return address.getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

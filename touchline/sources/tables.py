@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.concurrency import run_concurrently
+from touchline.functions.sql_text import quoted
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.storage import exists, list_names
 
@@ -58,4 +59,4 @@ def store_table(
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return stored.select(*df.columns) if partition_by else stored
+    return stored.selectExpr(*map(quoted, df.columns)) if partition_by else stored
