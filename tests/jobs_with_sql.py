@@ -1,6 +1,8 @@
 """The jobs whose result SQL can state, each with that SQL."""
 
 from touchline.plans import (
+    databases,
+    databases_sql,
     exploration,
     exploration_sql,
     feature_refresh,
@@ -15,6 +17,8 @@ from touchline.plans import (
     lineups_sql,
     maintenance,
     maintenance_sql,
+    other_targets,
+    other_targets_sql,
     player_files,
     player_files_sql,
     preprocessing,
@@ -37,6 +41,8 @@ from touchline.streaming import final_states_sql, ingest, predictions, results,
 JOBS_WITH_SQL = {
     raw_tables.export_raw_tables: raw_tables_sql.EXPORTED_CONTENT,
     raw_tables.load_raw_csv: raw_tables_sql.LOADED_MATCHES,
+    databases.export_catalog_tables: databases_sql.CATALOG_CONTENT,
+    other_targets.evaluate_any_classes: other_targets_sql.HOME_GOAL_CLASS_SCORES,
     player_files.parse_player_csv: player_files_sql.PARSED_PLAYER_LINES,
     player_files.infer_csv_column_types: player_files_sql.CSV_COLUMN_TYPES,
     quality.raw_null_profile: quality_sql.RAW_NULL_PROFILE,

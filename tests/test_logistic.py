@@ -6,30 +6,32 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import PCAModel
 from pyspark.ml.linalg import DenseMatrix
 
 from tests.support import assert_same_rows, frame, run_sql
 from touchline.functions.outcomes import PROBABILITIES
-from touchline.ml.families import LOGISTIC, fit_model, load_model
+from touchline.ml.families import LOGISTIC, fit_model
 from touchline.ml.logistic import feature_coefficients, linear_examples
+from touchline.ml.persistence import load_stage
 from touchline.ml.scaler import feature_role
 from touchline.plans import features_sql, scoring, training, tuning
 from touchline.plans.features import FEATURE_TABLE
+from touchline.plans.predictors import predictor_path, score_features
 from touchline.plans.preprocessing import FILL_RULES, MODEL_FEATURES
 from touchline.sources.tables import read_table
 
 FEATURES = list(MODEL_FEATURES)
-NUMERIC = [name for name in FEATURES if feature_role(name) == "numeric"]
 
 
 class ExactLogistic:
     """The penalised multinomial regression, solved by Newton's method to machine precision."""
 
-    def __init__(self, train: pd.DataFrame, C: float = 0.562) -> None:
-        self.train, self.C = train, C
+    def __init__(self, train: pd.DataFrame, C: float = 0.562, features: list = FEATURES) -> None:
+        self.train, self.C, self.features = train, C, features
         x, truth = self.design(train), np.eye(3)[train.label]
-        penalised = np.tile(np.append(np.ones(len(FEATURES)), 0), 3)
+        penalised = np.tile(np.append(np.ones(len(features)), 0), 3)
         self.weights = np.zeros((3, x.shape[1]))
         for _ in range(15):
             p = self.probabilities(train)
@@ -40,9 +42,10 @@ class ExactLogistic:
             self.weights -= np.linalg.solve(hessian, gradient).reshape(3, -1)
 
     def design(self, rows: pd.DataFrame) -> np.ndarray:
-        values, known = rows[FEATURES].astype(float), self.train[NUMERIC]
+        numeric = [name for name in self.features if feature_role(name) == "numeric"]
+        values, known = rows[self.features].astype(float), self.train[numeric]
         spread = known.std(ddof=0).where(known.nunique() > 1, 1)
-        values[NUMERIC] = (values[NUMERIC] - known.mean()) / spread
+        values[numeric] = (values[numeric] - known.mean()) / spread
         return np.column_stack([values.fillna(0), np.ones(len(rows))])
 
     def probabilities(self, rows: pd.DataFrame, weights: np.ndarray | None = None) -> np.ndarray:
@@ -78,7 +81,7 @@ def test_predictions_are_those_of_the_optimum_and_of_the_saved_model(
     np.testing.assert_allclose(probabilities, exact.probabilities(held_out), atol=0.005)
     np.testing.assert_array_equal(got.prediction, probabilities.argmax(axis=1))
 
-    loaded = load_model(spark, training.model_path(out_dir, "logistic"))
+    loaded = load_stage(spark, training.model_path(out_dir, "logistic"))
     assert loaded.settings == {"C": 0.562, "penalty": "l2", "max_iter": 4000}
     assert_same_rows(training.predict_splits(loaded, matrices, "val", "test"), predictions)
 
@@ -115,7 +118,7 @@ def test_the_search_ranks_its_trials_and_saves_the_best(spark, small_dir, out_di
     best = json.loads(next(trial for trial in trials if trial.config_rank == 1).params)
     saved = training.model_path(out_dir, "logistic")
     assert json.loads(Path(saved, "best_params.json").read_text()) == best
-    assert load_model(spark, saved).settings["C"] == best["model__C"]
+    assert load_stage(spark, saved).settings["C"] == best["model__C"]
 
 
 def test_a_saved_model_is_measured_from_its_stored_predictions(
@@ -148,8 +151,8 @@ def test_unplayed_matches_are_scored_as_they_would_be_among_all_rows(spark, smal
             WHERE home_team_goal IS NULL AND away_team_goal IS NULL""",
         small_dir,
     )
-    scorer = scoring.MatchScorer.load(spark, out_dir, "logistic")
-    everything = scorer.score(read_table(spark, out_dir, FEATURE_TABLE), "id")
+    predictor = PipelineModel.load(predictor_path(out_dir, "logistic"))
+    everything = score_features(predictor, read_table(spark, out_dir, FEATURE_TABLE), "id")
     assert unplayed.num_rows > 0
     assert_same_rows(predictions.select(*unplayed.column_names), unplayed)
     assert_same_rows(

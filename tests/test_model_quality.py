@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.concurrency import run_concurrently
-from touchline.ml.families import BOOST_SAMPLED, FAMILIES, LOGISTIC, load_model
+from touchline.ml.families import BOOST_SAMPLED, FAMILIES, LOGISTIC
+from touchline.ml.persistence import load_stage
 from touchline.operators import metrics
 from touchline.plans import preprocessing, scoring, training, tuning
 from touchline.plans.features import FEATURE_TABLE
@@ -26,7 +27,7 @@ def many_rows(spark, trained_dir):
 
 @pytest.mark.parametrize("family", FAMILIES, ids=lambda family: family.name)
 def test_the_mean_recall_on_the_test_season(spark, trained_dir, many_rows, family):
-    model = load_model(spark, training.model_path(trained_dir, family.name))
+    model = load_stage(spark, training.model_path(trained_dir, family.name))
 
     predictions = training.predict_splits(model, many_rows, "test")
 
@@ -35,7 +36,7 @@ def test_the_mean_recall_on_the_test_season(spark, trained_dir, many_rows, famil
 
 
 def test_the_auc_of_the_saved_regression(spark, trained_dir, many_rows):
-    model = load_model(spark, training.model_path(trained_dir, LOGISTIC.name))
+    model = load_stage(spark, training.model_path(trained_dir, LOGISTIC.name))
 
     assert scoring.evaluate_model(model, many_rows, trained_dir, ("test",)).first().macro_auc > 0.57
 

@@ -26,8 +26,8 @@ LATER = [(n, group, None, None, None) for n, group in enumerate(["a", "b", "unse
 
 
 def test_gaps_take_the_group_median_then_the_overall_one(spark, tmp_path):
-    MedianImputer(*RULES).fit(frame(spark, SCHEMA, TRAIN)).save(str(tmp_path))
-    imputer = MedianImputerModel.load(spark, str(tmp_path))
+    MedianImputer(*RULES).fit(frame(spark, SCHEMA, TRAIN)).save(f"{tmp_path}/imputer")
+    imputer = MedianImputerModel.load(f"{tmp_path}/imputer")
     later = frame(spark, SCHEMA, [*LATER, (4, "a", 0.0, 7.0, 8.0)])
 
     assert tuples(imputer.transform(later), "id", "x", "x_missing", "empty", "y", "y_missing") == [
@@ -49,9 +49,9 @@ def test_the_scaler_leaves_flags_and_ordinals_and_divides_a_constant_by_one(spar
     rows = [(3, 0, 1.0, 0.5, None), (5, 1, 5.0, 0.5, None), (7, 1, None, 0.5, None)]
     train = frame(spark, schema, rows)
     later = frame(spark, schema, [(9, 1, 7.0, 2.5, 1.0), (1, 0, None, 0.5, None)])
-    FeatureScaler(train.columns).fit(train).save(spark, f"{tmp_path}/scaler.json")
+    FeatureScaler(train.columns).fit(train).save(f"{tmp_path}/scaler")
 
-    scaler = FeatureScalerModel.load(spark, f"{tmp_path}/scaler.json")
+    scaler = FeatureScalerModel.load(f"{tmp_path}/scaler")
     scaled = scaler.transform(later)
 
     assert scaled.columns == ["x", "constant", "empty", "x_missing", "stage"]
@@ -68,6 +68,34 @@ def test_imputer_and_scaler_compose_as_mllib_stages(spark):
     assert moments.first() == pytest.approx((0, 1))
 
 
+def test_a_parameter_map_changes_one_fit_and_not_the_imputer(spark):
+    imputer, train = MedianImputer(*RULES), frame(spark, SCHEMA, TRAIN)
+
+    def first_row(params: dict) -> dict:
+        return imputer.fit(train, params).transform(frame(spark, SCHEMA, LATER)).first().asDict()
+
+    renamed = first_row({imputer.columns: [["y"], []], imputer.flagSuffixes: ["_gap", ""]})
+    assert renamed == {"id": 0, "g": "a", "x": None, "empty": None, "y": 1.5, "y_gap": 1}
+    assert first_row({imputer.groupBy: [[], []]})["x"] == 2.0
+    assert first_row({imputer.columns: [[], []]}) == dict(zip(train.columns, LATER[0]))
+    assert first_row({})["x"] == 1.5
+    with pytest.raises(ValueError, match="one entry per rule"):
+        first_row({imputer.groupBy: [[]]})
+
+
+def test_an_unfitted_pipeline_is_loaded_with_its_settings(spark, tmp_path):
+    train, later = frame(spark, SCHEMA, TRAIN), frame(spark, SCHEMA, LATER)
+    pipeline = Pipeline(stages=[MedianImputer(*RULES), FeatureScaler(["x", "y"], ["y"])])
+    pipeline.save(f"{tmp_path}/pipeline")
+
+    loaded = Pipeline.load(f"{tmp_path}/pipeline")
+
+    scaler = loaded.getStages()[1]
+    assert_same_rows(loaded.fit(train).transform(later), pipeline.fit(train).transform(later))
+    assert scaler.fit(train).scales[1] == ("y", "ordinal", 0, 1)
+    assert scaler.fit(train, {scaler.inputCols: ["id"]}).scales[0][:3] == ("id", "numeric", 2.5)
+
+
 def test_the_stored_feature_table(spark, small_dir, prepared_dir):
     stored = read_table(spark, prepared_dir, FEATURE_TABLE)
 
@@ -88,7 +116,7 @@ def test_each_split_is_offered_as_csv(spark, prepared_dir, matrices, split):
 
 def test_matrices_fail_on_an_unknown_outcome_or_an_absent_column(spark, prepared_dir):
     rows = read_table(spark, prepared_dir, FEATURE_TABLE)
-    imputer = MedianImputerModel.load(spark, f"{prepared_dir}/{preprocessing.IMPUTER_FOLDER}")
+    imputer = MedianImputerModel.load(f"{prepared_dir}/{preprocessing.IMPUTER_FOLDER}")
 
     abandoned = preprocessing.labelled_matrix(rows.withColumn("outcome", F.lit("Void")), imputer)
     with pytest.raises(Exception, match="unknown outcome: Void"):

@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.jobs_with_sql import JOBS_WITH_SQL
 from tests.support import assert_same_rows, run_sql, session_settings
 from touchline.ml.families import LOGISTIC
 from touchline.plans import lineups, player_files, training
 from touchline.plans.features import FEATURE_TABLE
-from touchline.plans.scoring import MatchScorer
+from touchline.plans.predictors import predictor_path, save_predictor, score_features
 from touchline.sources.storage import mark_complete
 from touchline.sources.tables import read_table
 from touchline.streaming import ingest, predictions, results, snapshots
@@ -140,7 +141,8 @@ def test_streamed_scores_equal_those_of_one_batch(spark, prepared_dir, matrices,
     table = f"{FEATURE_TABLE}.parquet"
     fitted = tmp_path / "fitted"
     shutil.copytree(prepared_dir, fitted, ignore=shutil.ignore_patterns(table))
-    training.fit_and_save(matrices, LOGISTIC, str(fitted))
+    path = predictor_path(str(fitted), LOGISTIC.name)
+    save_predictor(spark, training.fit_to_matrices(matrices, LOGISTIC.defaults), prepared_dir, path)
     mark_complete(spark, str(fitted))
     (fitted / table).mkdir()
 
@@ -150,6 +152,6 @@ def test_streamed_scores_equal_those_of_one_batch(spark, prepared_dir, matrices,
         streamed = predictions.stream_match_scoring(spark, "not read again", str(tmp_path))
         forget_last_commit(tmp_path)
 
-    scorer = MatchScorer.load(spark, str(fitted), LOGISTIC.name)
-    at_once = scorer.score(read_table(spark, prepared_dir, FEATURE_TABLE), "id", "season")
+    at_rest = read_table(spark, prepared_dir, FEATURE_TABLE)
+    at_once = score_features(PipelineModel.load(path), at_rest, "id", "season")
     assert_same_rows(streamed, at_once)

@@ -1,6 +1,8 @@
-"""The tree families: held-out accuracy, limits on tree shape, weights and early stopping."""
+"""The tree families: their trees against brute force, their limits, and scoring with them."""
 
 import json
+import re
+from collections.abc import Iterator
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,18 +10,19 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, session_settings
 from touchline.functions.outcomes import PROBABILITIES
-from touchline.ml import boosting, families
+from touchline.ml import boosting, families, forest, tree_growth
+from touchline.ml.binned_rows import BINS, BinnedRows, feature_values
 from touchline.ml.boosting import best_round
-from touchline.ml.families import Between, encode_examples, fit_model, load_model
-from touchline.ml.row_blocks import Block, RowBlocks
-from touchline.ml.split_search import BLOCKS_PER_MERGE, Bins
-from touchline.ml.tree_growth import Binned, Limits, Sample, Trees, from_bytes, grow
-from touchline.ml.tree_model import TreeModel, softmax
-from touchline.ml.trees import ROWS_PER_TREE, BoostingSettings, ForestSettings, one_hot
+from touchline.ml.families import Between, encode_examples, fit_model
+from touchline.ml.nodes import draws
+from touchline.ml.persistence import load_stage
+from touchline.ml.tree_model import NODES_PER_PASS_SETTING, Ensemble
+from touchline.ml.trees import BoostingSettings, ForestSettings
 from touchline.operators import metrics
 from touchline.plans import training
+from touchline.streaming.feeds import catch_up
 
 FEATURES = ["x", "y", "noise"]
 
@@ -39,36 +42,63 @@ def puzzle(spark, first_id: int, scrambled_share: float = 0.1, rows: int = 600):
     )
 
 
-def tree_examples(rows, block_rows: int = ROWS_PER_TREE) -> RowBlocks:
-    return RowBlocks.of(rows, FEATURES, block_rows)
+@pytest.fixture(scope="module")
+def train(spark) -> BinnedRows:
+    return BinnedRows.of(puzzle(spark, 0), FEATURES, validation=puzzle(spark, 1000))
 
 
 @pytest.fixture(scope="module")
-def train(spark):
-    return tree_examples(puzzle(spark, 0))
+def dealt(spark) -> BinnedRows:
+    """The same rows in small blocks, so that a tree is several levels deep before a task has it."""
+    return BinnedRows.of(puzzle(spark, 0).repartition(5), FEATURES, 150, puzzle(spark, 1000))
+
+
+class Known:
+    """The puzzle's rows in memory, to follow them through stored trees."""
+
+    def __init__(self, spark, first_id: int = 0) -> None:
+        rows = puzzle(spark, first_id).select("id", "label", feature_values(FEATURES)).collect()
+        self.ids, self.labels, self.values = map(np.array, zip(*sorted(rows)))
+        self.truth = np.eye(3)[self.labels]
+
+    def trees(self, ensemble: Ensemble) -> Iterator[tuple[list, list, np.ndarray]]:
+        """Per tree: the rows of each split, those of each leaf, and every row's leaf values."""
+        for grove in ensemble.groves.orderBy("grove").collect():
+            for root in grove.roots:
+                splits, leaves, values = [], [], np.zeros(self.truth.shape)
+                waiting = [(root, np.arange(len(self.ids)))]
+                for node, rows in waiting:
+                    if node < 0:
+                        leaves.append(rows)
+                        values[rows] = grove.leaf_values[~node : ~node + 3]
+                        continue
+                    splits.append(rows)
+                    above = self.values[rows, grove.features[node]] > grove.thresholds[node]
+                    waiting += zip(grove.children[2 * node :], (rows[~above], rows[above]))
+                yield splits, leaves, values
+
+    def steps(self, ensemble: Ensemble) -> np.ndarray:
+        return np.array([values for _, _, values in self.trees(ensemble)])
 
 
-def only_block(rows: RowBlocks) -> Block:
-    ((_, content),) = rows.table.collect()
-    return Block(*from_bytes(content))
+@pytest.fixture(scope="module")
+def known(spark) -> Known:
+    return Known(spark)
 
 
-def all_trees(model: TreeModel) -> Trees:
-    return Trees.joined([Trees(*from_bytes(trees)) for _, trees in sorted(model.groves.collect())])
+def softmax(margins: np.ndarray) -> np.ndarray:
+    return np.exp(margins) / np.exp(margins).sum(axis=-1, keepdims=True)
 
 
-def leaf_sizes(model: TreeModel, block: Block) -> list[np.ndarray]:
-    return [np.unique_counts(leaves).counts for leaves in all_trees(model).leaves(block.features)]
+def boosted(*fits: tuple[BinnedRows, BoostingSettings]) -> list[Ensemble]:
+    ended = dict(boosting.boost(fits))
+    return [ended[number].ensemble() for number in range(len(fits))]
 
 
-def single_tree(block: Block, limits: Limits) -> tuple[Trees, np.ndarray]:
-    size = len(block.ids)
-    residuals = one_hot(block.labels) - 1 / 3
-    sample = Sample(np.zeros(size, int), np.arange(size), np.ones(size), residuals)
-    return grow(Binned.of(block.features), sample, limits)
+def forests(*fits: tuple[BinnedRows, ForestSettings]) -> list[Ensemble]:
+    return [ensemble for finished in forest.grow_forests(fits) for ensemble in finished.values()]
 
 
-@pytest.mark.parametrize("block_rows", [ROWS_PER_TREE, 250], ids=["one block", "three blocks"])
 @pytest.mark.parametrize(
     "settings",
     [
@@ -78,36 +108,47 @@ def single_tree(block: Block, limits: Limits) -> tuple[Trees, np.ndarray]:
     ],
     ids=["forest", "boosting", "early stopping"],
 )
-def test_a_model_learns_the_rule_and_predicts_alike_after_loading(
-    spark, tmp_path, settings, block_rows
+def test_a_model_learns_the_rule_and_scores_a_stream_alike_after_loading(
+    spark, train, tmp_path, settings
 ):
-    train, validation = (tree_examples(puzzle(spark, first), block_rows) for first in (0, 1000))
-    unseen = puzzle(spark, 2000, scrambled_share=0)
+    puzzle(spark, 2000, scrambled_share=0).repartition(2).write.parquet(f"{tmp_path}/unseen")
+    unseen = spark.read.parquet(f"{tmp_path}/unseen")
+    arriving = spark.readStream.schema(unseen.schema).option("maxFilesPerTrigger", 1)
 
-    model = fit_model(train, settings, validation)
-    model.save(spark, str(tmp_path))
+    model = fit_model(train, settings)
+    model.save(f"{tmp_path}/model")
+    loaded = load_stage(spark, f"{tmp_path}/model")
+    streamed = loaded.transform(arriving.parquet(f"{tmp_path}/unseen"))
+    catch_up(streamed.writeStream.option("path", f"{tmp_path}/scores"), f"{tmp_path}/checkpoint")
 
     scored = model.transform(unseen)
     assert scored.agg(metrics.accuracy()).first()[0] > 0.93
-    assert_same_rows(load_model(spark, str(tmp_path)).transform(unseen), scored)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/scores"), scored)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    # A column of groves would be copied into every row.
+    assert not re.search(r"Exchange|Join|Python|Arrow|_groves#", plan)
 
 
-def test_a_forest_has_all_its_trees_in_groves_that_stay_in_a_table(spark, train):
-    forest = fit_model(train, ForestSettings(n_estimators=203, max_depth=3))
+def test_a_forest_averages_all_its_groves_in_one_pass_or_several(spark, train, known, monkeypatch):
+    monkeypatch.setattr(forest, "NODES_PER_GROVE", 1200)
+    monkeypatch.setattr(forest, "ROWS_PER_BATCH", 60_000)
+    model = fit_model(train, ForestSettings(n_estimators=203, max_depth=3))
 
-    trees, block = all_trees(forest), only_block(train)
-    assert len(trees.roots) == 203 and forest.groves.select("trees").distinct().count() == 3
-    scored = forest.transform(puzzle(spark, 0)).orderBy("id").select(*PROBABILITIES).collect()
-    at_once = np.mean([trees.values[leaves] for leaves in trees.leaves(block.features)], axis=0)
-    np.testing.assert_allclose(scored, at_once, atol=1e-5)
-    assert forest.transform(puzzle(spark, 0, rows=0)).isEmpty()
+    steps = known.steps(model.ensemble)
+    assert len(np.unique(steps, axis=0)) == 203 and len(model.ensemble.sizes) == 3
+    for most_nodes in (10**6, 1500):
+        with session_settings(spark, {NODES_PER_PASS_SETTING: most_nodes}):
+            scored = model.transform(puzzle(spark, 0)).orderBy("id").select(*PROBABILITIES)
+        np.testing.assert_allclose(scored.collect(), steps.mean(axis=0), atol=1e-6)
+    assert model.transform(puzzle(spark, 0, rows=0)).isEmpty()
+    assert model.transform(puzzle(spark, 0).union(puzzle(spark, 0)).drop("id")).count() == 1200
 
 
 @pytest.mark.parametrize(
     "settings",
     [
-        ForestSettings(8, max_depth=6, rows_per_tree=6000),
-        BoostingSettings(4, 0.3, max_depth=3, subsample=0.7, rows_per_tree=6000),
+        ForestSettings(8, max_depth=6),
+        BoostingSettings(4, 0.3, max_depth=3, subsample=0.7),
         families.LOGISTIC.defaults,
     ],
     ids=["forest", "boosting", "logistic"],
@@ -121,29 +162,56 @@ def test_a_seed_gives_one_model_on_any_number_of_cores(spark, monkeypatch, setti
     assert_same_rows(predictions(1), predictions(5))
 
 
-def test_the_minimum_to_split_and_the_minimum_per_leaf_hold_separately(train):
-    tree, leaves = single_tree(only_block(train), Limits(30, rows_to_split=8, rows_per_leaf=1))
-
-    sizes, splits = np.bincount(leaves), np.flatnonzero(np.isfinite(tree.threshold))
-    assert sizes[sizes > 0].min() == 1
-    for node in splits[::-1]:
-        sizes[node] = sizes[tree.left[node]] + sizes[tree.left[node] + 1]
-    assert sizes[splits].min() == 8 and sizes[0] == train.row_count
-
-
-def test_a_forest_passes_on_both_minimums(train):
-    def nodes(**minimums: int) -> int:
-        return len(all_trees(fit_model(train, ForestSettings(5, **minimums))).left)
-
-    assert nodes() > nodes(min_samples_split=8) > nodes(min_samples_split=8, min_samples_leaf=4)
-
+def test_trees_are_the_same_however_rows_are_dealt_and_wherever_tasks_take_over(
+    train, dealt, monkeypatch
+):
+    candidates = [
+        BoostingSettings(3, 0.3, max_depth=3, subsample=0.6, colsample_bytree=0.7),
+        BoostingSettings(2, 0.3, max_depth=3, min_child_samples=160),
+        BoostingSettings(1, 0.3, max_depth=7, min_child_samples=5, subsample=0.9),
+        BoostingSettings(2, 0.3, None, num_leaves=7, min_child_samples=8, class_weighted=True),
+    ]
 
-def test_a_limited_tree_is_the_one_that_always_splitting_the_best_leaf_gives(train):
-    block = only_block(train)
-    codes, truth = Binned.of(block.features).codes, one_hot(block.labels)
+    def trees(rows: BinnedRows) -> list:
+        grown = boosted(*((rows, settings) for settings in candidates))
+        grown += forests((rows, ForestSettings(6, max_depth=8, min_samples_split=8)))
+        assert [ensemble.tree_count for ensemble in grown] == [3, 2, 1, 2, 6]
+        return [ensemble.groves.collect() for ensemble in grown]
+
+    expected = trees(train)
+    assert (train.blocks, dealt.blocks) == (2, 8)
+    monkeypatch.setattr(boosting, "JOBS_PER_STINT", 4)
+    monkeypatch.setattr(tree_growth, "BLOCKS_PER_MERGE", 3)
+    assert trees(dealt) == expected
+    monkeypatch.setattr(tree_growth, "ROWS_PER_HISTOGRAM", 0)
+    assert trees(train) == expected
+
+
+def test_every_tree_of_a_forest_samples_all_rows_and_keeps_both_minimums(dealt, known):
+    minimums = [(2, 1), (8, 1), (8, 4)]
+    settings = (ForestSettings(12, None, *pair, class_weighted=False) for pair in minimums)
+    in_sample = draws(draws(42, np.arange(12))[:, None], known.ids) / 2**63 > 1 / np.e
+
+    grown = forests(*((dealt, each) for each in settings))
+
+    assert in_sample.any(axis=0).all() and in_sample.mean() == pytest.approx(0.632, abs=0.02)
+    for ensemble, pair in zip(grown, minimums, strict=True):
+        smallest = [
+            [min(sampled[rows].sum() for rows in nodes) for nodes in (splits, leaves)]
+            for sampled, (splits, leaves, _) in zip(in_sample, known.trees(ensemble), strict=True)
+        ]
+        assert tuple(np.min(smallest, axis=0)) == pair
+    is_right = known.steps(grown[0]).argmax(axis=2) == known.labels
+    assert is_right[in_sample].mean() > 0.95 > 0.9 > is_right[~in_sample].mean()
+
+
+def test_a_limited_tree_is_the_one_that_always_splitting_the_best_leaf_gives(
+    train, known, monkeypatch
+):
+    codes = train.bins.codes(known.values)
 
     def impurity(parts) -> float:
-        return sum(len(rows) * truth[rows].var(axis=0).sum() for rows in parts)
+        return sum(len(rows) * known.truth[rows].var(axis=0).sum() for rows in parts)
 
     def with_one_more_split(parts):
         for number, rows in enumerate(parts):
@@ -151,112 +219,80 @@ def test_a_limited_tree_is_the_one_that_always_splitting_the_best_leaf_gives(tra
                 if 5 <= left.sum() <= len(rows) - 5:
                     yield [*parts[:number], rows[left], rows[~left], *parts[number + 1 :]]
 
-    parts = [np.arange(len(truth))]
+    parts = [np.arange(len(codes))]
     while len(parts) < 9:
         parts = min(with_one_more_split(parts), key=impurity)
-    tree, leaves = single_tree(block, Limits(30, 2, rows_per_leaf=5, leaves=9))
-
-    np.testing.assert_array_equal(leaves, next(tree.leaves(block.features)))
-    grown = [np.flatnonzero(leaves == leaf) for leaf in set(leaves)]
-    assert impurity(grown) == pytest.approx(impurity(parts))
+    monkeypatch.setattr(boosting, "RIDGE", 0)
+    settings = BoostingSettings(1, 0.1, None, num_leaves=9, min_child_samples=5)
 
+    ((_, leaves, _),) = known.trees(*boosted((train, settings)))
 
-def test_the_leaf_limit_counts_leaves_and_the_leaf_minimum_counts_rows(train):
-    free, block = BoostingSettings(3, 0.1, max_depth=None, num_leaves=228), only_block(train)
+    assert len(leaves) == 9 and impurity(leaves) == pytest.approx(impurity(parts))
 
-    def sizes(**changes: int) -> list[np.ndarray]:
-        return leaf_sizes(fit_model(train, replace(free, **changes)), block)
 
-    assert {len(tree) for tree in sizes(num_leaves=7)} == {7}
-    assert min(map(min, sizes(min_child_samples=12))) == 12
-    assert 50 <= min(map(min, sizes(min_child_samples=50))) < 56
+def test_the_leaf_limit_counts_leaves_and_the_leaf_minimum_counts_rows(train, known):
+    free = BoostingSettings(3, 0.1, max_depth=None, num_leaves=228)
+    changes = [{"num_leaves": 7}, {"min_child_samples": 12}, {"min_child_samples": 50}]
 
+    few, small, large = (
+        [list(map(len, leaves)) for _, leaves, _ in known.trees(ensemble)]
+        for ensemble in boosted(*((train, replace(free, **change)) for change in changes))
+    )
 
-def test_the_first_round_starts_from_the_prior_and_obeys_the_learning_rate(train):
-    bold, timid = (fit_model(train, BoostingSettings(1, r, max_depth=2)) for r in (0.1, 0.001))
-
-    shares = [count / train.row_count for count in train.label_counts.values()]
-    assert np.exp(bold.voting.start) == pytest.approx(shares)
-    assert all_trees(bold).values.any()
-    np.testing.assert_allclose(all_trees(bold).values, 100 * all_trees(timid).values, rtol=1e-5)
-
-
-def test_leaf_values_come_from_the_rows_of_all_blocks(spark, train):
-    model = fit_model(tree_examples(puzzle(spark, 0), 100), BoostingSettings(1, 0.3, max_depth=2))
-
-    tree, block, prior = all_trees(model), only_block(train), np.exp(model.voting.start)
-    leaves = next(tree.leaves(block.features))
-    for leaf in set(leaves):
-        residuals = one_hot(block.labels[leaves == leaf]) - prior
-        newton = residuals.sum(axis=0) / (len(residuals) * prior * (1 - prior) + 1)
-        assert tree.values[leaf] == pytest.approx(0.3 * 2 / 3 * newton, rel=1e-5)
+    assert list(map(len, few)) == [7, 7, 7]
+    assert min(map(min, small)) == 12 and 50 <= min(map(min, large)) < 56
 
 
-def test_every_tree_of_several_blocks_is_a_newton_step_of_the_stored_model(spark, train):
-    model = fit_model(tree_examples(puzzle(spark, 0), 200), BoostingSettings(5, 0.3, max_depth=2))
+def test_every_tree_is_a_newton_step_on_all_rows_from_the_prior_and_the_trees_before(
+    dealt, known, monkeypatch
+):
+    monkeypatch.setattr(boosting, "JOBS_PER_STINT", 7)
+    rates = (0.3, 0.01)
 
-    trees, block = all_trees(model), only_block(train)
-    margins = np.tile(model.voting.start, (train.row_count, 1))
-    steps = np.zeros(trees.values.shape)
-    for leaves in trees.leaves(block.features):
-        for leaf in set(leaves):
-            shares = softmax(margins[leaves == leaf])
-            slope = (one_hot(block.labels[leaves == leaf]) - shares).sum(axis=0)
-            steps[leaf] = 0.3 * 2 / 3 * slope / ((shares * (1 - shares)).sum(axis=0) + 1)
-        margins += trees.values[leaves]
-    assert len(trees.roots) == 5
-    np.testing.assert_allclose(trees.values, steps, atol=1e-6)
+    grown = boosted(*((dealt, BoostingSettings(5, rate, max_depth=2)) for rate in rates))
 
+    for ensemble, rate in zip(grown, rates, strict=True):
+        margins = np.tile(np.log(known.truth.mean(axis=0)), (len(known.ids), 1))
+        assert ensemble.tree_count == 5 and ensemble.start == pytest.approx(margins[0], abs=1e-6)
+        for _, leaves, values in known.trees(ensemble):
+            for rows in leaves:
+                shares = softmax(margins[rows])
+                slope = (known.truth[rows] - shares).sum(axis=0)
+                step = 2 / 3 * slope / ((shares * (1 - shares)).mean(axis=1).sum() + 1)
+                assert values[rows[0]] / rate == pytest.approx(step, abs=1e-3)
+            margins += values
 
-def test_boosted_trees_are_the_same_however_the_rows_are_dealt(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "ROUNDS_PER_STINT", 2)
-    whole, *dealt = (tree_examples(puzzle(spark, 0, 0.5, 3000), n) for n in (3000, 1500, 700))
-    candidates = [
-        BoostingSettings(3, 0.3, max_depth=3, colsample_bytree=0.7),
-        BoostingSettings(2, 0.3, max_depth=3, min_child_samples=800),
-        BoostingSettings(1, 0.3, max_depth=7, min_child_samples=25),
-        BoostingSettings(2, 0.3, None, num_leaves=7, min_child_samples=40, class_weighted=True),
-    ]
-    fits = [(rows, settings) for rows in (whole, *dealt) for settings in candidates]
 
-    features, steps = only_block(whole).features, {}
-    for votings, groves in boosting.boost(fits):
-        stored = sorted(groves.collect())
-        for fit in votings:
-            trees = Trees.joined([Trees(*from_bytes(g.trees)) for g in stored if g.fit == fit])
-            steps[fit] = [trees.values[leaves] for leaves in trees.leaves(features)]
+def test_features_are_cut_at_exact_quantiles_and_copies_are_left_out(spark):
+    more = {"signed": "(x - 0.5) * y * 1e6", "few": "id % 5 - 2", "copy": "x", "flat": "7"}
+    rows = puzzle(spark, 0).selectExpr("*", *(f"{sql} AS {name}" for name, sql in more.items()))
+    values = np.array(rows.select(feature_values([*FEATURES, *more])).collect())[:, 0]
 
-    for fit, (_, settings) in enumerate(fits):
-        assert len(steps[fit]) == settings.n_estimators and np.any(steps[fit])
-        np.testing.assert_allclose(steps[fit], steps[fit % len(candidates)], atol=1e-6)
+    bins = BinnedRows.of(rows, [*FEATURES, *more]).bins
 
+    assert list(bins.features) == [0, 1, 2, 3, 4]
+    for edges, column in zip(bins.edges, values.T):
+        quantiles = np.quantile(column, np.arange(1, BINS + 1) / BINS, method="inverted_cdf")
+        np.testing.assert_array_equal(edges[np.isfinite(edges)], np.unique(quantiles)[:-1])
 
-def test_the_bins_of_many_blocks_are_those_of_all_rows_together(spark):
-    more = {"signed": "(x - 0.5) * y * 1e6", "few": "id % 5 - 2", "copy": "2 * x", "flat": "7"}
-    rows = puzzle(spark, 0).selectExpr("*", *(f"{sql} AS {name}" for name, sql in more.items()))
-    whole, dealt = (RowBlocks.of(rows, [*FEATURES, *more], size) for size in (600, 15))
 
-    bins, features = Bins.of(dealt), only_block(whole).features
+def test_class_weights_even_out_the_outcomes_of_a_forest_that_cannot_split(train, known):
+    stumps = ForestSettings(n_estimators=50, min_samples_split=2 * train.row_count)
 
-    expected = Binned.of(features)
-    assert dealt.count > BLOCKS_PER_MERGE and len(bins.features) == 5
-    np.testing.assert_array_equal(bins.features, expected.features)
-    np.testing.assert_array_equal(bins.codes(features), expected.codes)
-    for edges, padded in zip(bins.edges, expected.edges):
-        np.testing.assert_array_equal(edges, np.unique(padded))
+    weighted, plain = forests((train, stumps), (train, replace(stumps, class_weighted=False)))
 
+    for ensemble, shares in ((weighted, [1 / 3] * 3), (plain, known.truth.mean(axis=0))):
+        (only,) = np.unique(known.steps(ensemble).mean(axis=0), axis=0)
+        assert only == pytest.approx(shares, abs=0.02)
 
-def test_class_weights_even_out_the_outcomes_of_a_forest_that_cannot_split(spark, train):
-    stumps = ForestSettings(n_estimators=50, min_samples_split=2 * train.row_count)
 
-    def probabilities(settings: ForestSettings) -> tuple:
-        scored = fit_model(train, settings).transform(puzzle(spark, 0))
-        (only,) = scored.select(*PROBABILITIES).distinct().collect()
-        return only
+def test_a_single_row_is_enough_although_it_misses_many_samples(spark):
+    rows = frame(spark, "id long, label tinyint, x double", [(-7, 1, None)])
+    binned = BinnedRows.of(rows, ["x"])
 
-    shares = [count / train.row_count for count in train.label_counts.values()]
-    assert probabilities(stumps) == pytest.approx([1 / 3] * 3, abs=0.02)
-    assert probabilities(replace(stumps, class_weighted=False)) == pytest.approx(shares, abs=0.02)
+    for settings in (ForestSettings(9), BoostingSettings(3, 0.3, 2, subsample=0.3)):
+        (row,) = fit_model(binned, settings).transform(rows).collect()
+        assert row.prediction == 1 and row.p_draw == pytest.approx(1, abs=1e-5)
 
 
 @pytest.mark.parametrize(
@@ -268,27 +304,23 @@ def test_the_best_round_ignores_gains_after_patience_has_run_out(losses, expecte
 
 
 def test_early_stopping_keeps_the_rounds_up_to_the_best_validation_loss(spark, train, monkeypatch):
-    validation = tree_examples(puzzle(spark, 1000))
-    unstopped = BoostingSettings(n_estimators=30, learning_rate=0.4, max_depth=4, subsample=0.9)
+    unstopped = BoostingSettings(n_estimators=24, learning_rate=0.4, max_depth=4, subsample=0.9)
+    held_out = Known(spark, 1000)
+    monkeypatch.setattr(boosting, "JOBS_PER_STINT", 8)
 
-    whole = fit_model(train, unstopped)
-    monkeypatch.setattr(boosting, "ROUNDS_PER_STINT", 4)
-    stopped = fit_model(train, replace(unstopped, patience=3), validation)
+    fits = dict(boosting.boost([(train, unstopped), (train, replace(unstopped, patience=3))]))
 
-    trees, held_out = all_trees(whole), only_block(validation)
-    steps = np.cumsum([trees.values[leaves] for leaves in trees.leaves(held_out.features)], axis=0)
-    shares = (np.choose(held_out.labels, softmax(step + whole.voting.start).T) for step in steps)
-    best = best_round([-np.log(given).sum() for given in shares], 3)
-    assert 4 < stopped.voting.tree_count == best < 20
-    # Each stint went on from the stored trees, so they are those of the unbroken fit, each once.
-    fitted = all_trees(stopped)
-    assert best + 3 <= len(fitted.roots) < best + 7
-    np.testing.assert_allclose(fitted.values, trees.values[: len(fitted.values)], atol=1e-6)
+    whole, stopped = fits[0].ensemble(), fits[1].ensemble()
+    steps = held_out.steps(whole)
+    shares = softmax(whole.start + steps.cumsum(axis=0))
+    best = best_round(list(-np.log((shares * held_out.truth).sum(axis=2)).sum(axis=1)), 3)
+    assert 4 < stopped.tree_count == best < 17 and best + 3 <= len(fits[1].trees) < best + 7
+    np.testing.assert_array_equal(held_out.steps(stopped), steps[:best])
 
 
 def test_early_stopping_needs_validation_rows(train):
     with pytest.raises(ValueError, match="needs validation rows"):
-        fit_model(train, families.BOOST_SAMPLED.defaults)
+        fit_model(replace(train, validation_rows=0), families.BOOST_SAMPLED.defaults)
 
 
 @pytest.mark.parametrize("family", families.FAMILIES, ids=lambda family: family.name)

@@ -10,9 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import plans, streaming
-from touchline.ml.families import BRIEF_FAMILIES, FAMILIES, load_model
+from touchline.ml.families import BRIEF_FAMILIES, FAMILIES
+from touchline.ml.persistence import load_stage
 from touchline.plans import (
+    databases,
     features,
+    own_features,
     preprocessing,
     raw_tables,
     scoring,
@@ -48,8 +51,17 @@ def _required_parameters(function: Callable) -> list[str]:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write every table of a folder as CSV."""
-    raw_tables.export_tables(spark, args.source_dir, args.out_dir, args.exclude)
+    """Write every table of a folder as CSV, or those of a catalog database in either format."""
+    if args.catalog:
+        databases.export_database(spark, args.source_dir, args.out_dir, args.catalog, args.exclude)
+    else:
+        raw_tables.export_tables(spark, args.source_dir, args.out_dir, args.exclude)
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store every table of a SQLite file as Parquet and as CSV."""
+    options = args.exclude, args.fractional
+    return databases.extract_database(spark, args.source_dir, args.out_dir, *options)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,6 +88,11 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return split_files.split_feature_csv(spark, args.source_dir, args.out_dir, args.drop)
 
 
+def _fit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fill, scale and fit the regression to whatever features a CSV holds."""
+    return own_features.train_from_feature_csv(spark, args.source_dir, args.out_dir, args.drop)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune five model families on stored matrices and choose the best."""
     if args.from_csv:
@@ -86,7 +103,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Measure a saved model on the matrices stored beside it."""
-    model = load_model(spark, training.model_path(args.source_dir, args.model))
+    model = load_stage(spark, training.model_path(args.source_dir, args.model))
     matrices = read_table(spark, args.source_dir, preprocessing.MATRICES_TABLE)
     return scoring.evaluate_model(model, matrices, args.out_dir)
 
@@ -117,11 +134,26 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument("name", choices=sorted(available_jobs()), metavar="name")
         if handler in (_matrices, _train):
             subparser.add_argument("--from-csv", action="store_true", help="the input is CSV")
-        subparser.add_argument("source_dir", help="folder to read from")
+        subparser.add_argument("source_dir", help="folder, file or database to read from")
         subparser.add_argument("out_dir", help="folder to write to")
         return subparser
 
-    command(_export).add_argument("--exclude", nargs="+", default=(), metavar="TABLE")
+    export, extract = command(_export), command(_extract)
+    for subparser in (export, extract):
+        subparser.add_argument("--exclude", nargs="+", default=(), metavar="TABLE")
+    export.add_argument(
+        "--catalog", choices=databases.FORMATS, help="the source is a database; write this format"
+    )
+    extract.add_argument(
+        "--fractional",
+        nargs="+",
+        default=(),
+        metavar="TABLE.COLUMN",
+        help="columns that are declared as whole numbers but hold fractions",
+    )
+    command(_fit).add_argument(
+        "--drop", nargs="*", default=features.CONTEXT_COLUMNS, metavar="COLUMN"
+    )
     command(_load).add_argument(
         "--dump", action="store_true", help="the files use the source database's own names"
     )

@@ -1,146 +1,229 @@
-"""Rows in blocks of bounded size, and the shuffle that brings blocks and stored trees together.
+"""The rows that trees are grown on: features cut into bins, stored once, in blocks."""
 
-Both stay tables throughout. A task gets one block and streams through the groves of one model, so
-neither the rows nor a whole model are ever gathered in one process.
-"""
-
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from touchline.functions.outcomes import LABELS
 from touchline.functions.sql_text import quoted
 from touchline.ml.scaler import in_role_order
-from touchline.ml.tree_growth import Trees, from_bytes, to_bytes
-from touchline.ml.weights import label_counts
+from touchline.ml.trees import MOST_ROWS_PER_BLOCK
+from touchline.ml.weights import balanced_weights
 from touchline.operators.reshape import union_all
+from touchline.operators.windows import running_total
+from touchline.session import tuned_session
 from touchline.shipping import ship_library
-from touchline.sources.storage import materialize_columns
+from touchline.sources.storage import scratch_tables, write_scratch_table
+
+# Like MLlib's trees, these split at one of 32 quantiles of a feature.
+BINS = 32
+# Trees learn from the first kind of row, stop by the second and are measured on the third.
+ROLES = TRAIN, VALIDATION, HOLDOUT = range(3)
+
+# A small table is dealt over two blocks at least, and over more as long as they stay this large.
+_FEWEST_ROWS_PER_BLOCK = 4_000
+_MOST_SMALL_BLOCKS = 64
+_MOST_TASKS = 100_000
+_BLOCK_SCHEMA = "block int, content binary"
+_SHORT_JOB_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+}
+
+
+def feature_values(features: Sequence[str]) -> Column:
+    """The features as one array, with 0 for a null or a NaN.
+
+    Single precision hides the last bits of an average, which depend on the order of its sum and
+    would otherwise let equal line-ups fall on different sides of a split.
+    """
+    values = (f"nanvl(coalesce(float({quoted(name)}), 0F), 0F)" for name in features)
+    return F.expr(f"array({', '.join(values)})")
+
+
+class Bins(NamedTuple):
+    """The places of the ``features`` that are worth splitting on, and the ``edges`` of each.
 
-GROVE_SCHEMA = "fit int, first_tree int, trees binary"
-MOST_TASKS = 100_000
+    An edge closes its bin. The last bin, and every one that a feature does not need, is open.
+    """
+
+    features: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def of(cls, train: DataFrame) -> "Bins":
+        """Cut each feature at all its values if it has few, and else at its exact quantiles.
+
+        Constant features are left out, and so are copies of an earlier one, like most gap flags.
+        """
+        cells = train.select("id", F.posexplode("values").alias("feature", "value"))
+        with scratch_tables(train.sparkSession) as store:
+            counts = store(
+                cells.groupBy("feature", "value").agg(
+                    F.count("*").alias("rows"), F.expr("bit_xor(xxhash64(id, value)) AS digest")
+                )
+            )
+            per_feature = counts.groupBy("feature").agg(F.count("*"), F.bit_xor("digest")).collect()
+            few = [feature for feature, values, _ in per_feature if values <= BINS]
+            reached = running_total(counts, ["feature"], ["value"], "rows", "reached", "total")
+            closes_bin = F.expr(f"{BINS} * reached div total > {BINS} * (reached - rows) div total")
+            cuts = reached.where(closes_bin | F.col("feature").isin(few)).groupBy("feature")
+            edges = dict(cuts.agg(F.sort_array(F.collect_list("value"))).collect())
+
+        varying = {digest: f for f, values, digest in sorted(per_feature)[::-1] if values > 1}
+        features = sorted(varying.values()) or [0]
+        padded = [[*edges.get(feature, [])[:-1], *[np.inf] * BINS][:BINS] for feature in features]
+        return cls(np.array(features), np.array(padded, np.float32))
+
+    def codes(self, values: np.ndarray) -> np.ndarray:
+        """Per row of ``values``, the bin of each of the features."""
+        columns = map(np.searchsorted, self.edges, values.T[self.features])
+        return np.column_stack([column.astype(np.uint8) for column in columns])
 
 
 class Block(NamedTuple):
-    """The rows of one block, in order of their ids."""
+    """The rows of one block, the training rows first."""
 
     ids: np.ndarray
+    roles: np.ndarray
     labels: np.ndarray
-    features: np.ndarray
+    weights: np.ndarray
+    codes: np.ndarray
+
+    def training_rows(self) -> "Block":
+        """The block without the rows that only measure the trees."""
+        size = np.count_nonzero(self.roles == TRAIN)
+        return Block(*(column[:size] for column in self))
 
 
 @dataclass(frozen=True, eq=False)
-class RowBlocks:
-    """A stored table with one row per ``block`` of about ``block_rows`` rows or fewer."""
+class BinnedRows:
+    """A stored table of ``blocks`` blocks, which any number of fits can share."""
 
-    table: DataFrame
-    count: int
-    block_rows: int
+    spark: SparkSession
+    path: str
+    blocks: int
+    rows_per_block: int
+    bins: Bins
     features: Sequence[str]
+    validation_rows: int
     label_counts: Mapping[int, int]
+    label_totals: Mapping[int, float]
+    heaviest_row: float
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str], block_rows: int) -> "RowBlocks":
-        """Deal rows with ``id``, ``label`` and the features into blocks, by a hash of the id.
+    def of(
+        cls,
+        train: DataFrame,
+        features: Sequence[str],
+        rows_per_block: int = MOST_ROWS_PER_BLOCK,
+        validation: DataFrame | None = None,
+        holdout: DataFrame | None = None,
+    ) -> "BinnedRows":
+        """Bin rows with a unique ``id``, a ``label`` and the features; ``train`` sets the bins."""
+        features = in_role_order(features)
+        values = feature_values(features).alias("values")
+        parts = (
+            rows.select("id", "label", values, F.expr("1D AS weight"), F.lit(role).alias("role"))
+            for role, rows in zip(ROLES, (train, validation, holdout))
+            if rows is not None
+        )
+        return cls.of_values(union_all(parts), rows_per_block, features)
 
-        So every block is a fair sample, and the same on any cluster. Nulls count as 0. Single
-        precision hides the last bits of an average, which depend on the order of its sum and would
-        otherwise let equal line-ups fall on different sides of a split.
-        """
-        ship_library(rows.sparkSession)
-        counts, features = label_counts(rows), in_role_order(features)
-        blocks = -(-sum(counts.values()) // block_rows)
-        values = ", ".join(f"coalesce(float({quoted(name)}), 0F)" for name in features)
-        block = f"int(pmod(xxhash64(id), {blocks or 1})) AS block"
+    @classmethod
+    def of_values(
+        cls, rows: DataFrame, rows_per_block: int, features: Sequence[str] = ()
+    ) -> "BinnedRows":
+        """Bin rows with ``id``, ``role``, ``label``, ``weight`` and an array of ``values``."""
+        if not 0 < rows_per_block <= MOST_ROWS_PER_BLOCK:
+            raise ValueError(f"a block must hold from 1 to {MOST_ROWS_PER_BLOCK} rows")
+        spark = rows.sparkSession
+        ship_library(spark)
+        figures = map(F.expr, ("count(*) AS size", "sum(weight) AS total", "max(weight) AS most"))
+        groups = sorted(rows.groupBy("role", "label").agg(*figures).collect())
+        labels = [group for group in groups if group.role == TRAIN]
+        size = sum(group.size for group in groups)
+        small_blocks = min(size // _FEWEST_ROWS_PER_BLOCK, _MOST_SMALL_BLOCKS)
+        blocks = max(-(-size // rows_per_block), small_blocks, 2)
+        bins = Bins.of(rows.where(F.col("role") == TRAIN))
 
         def pack(members: pa.Table) -> pa.Table:
-            members = members.sort_by("id")
-            cells = members["values"].combine_chunks().flatten().to_numpy()
-            matrix = cells.reshape(len(members), -1)
-            content = to_bytes([members["id"].to_numpy(), members["label"].to_numpy(), matrix])
-            return pa.table({"block": members["block"][:1], "content": [content]})
-
-        dealt = rows.selectExpr(block, "id", "label", f"array({values}) AS values").groupBy("block")
-        table = materialize_columns(dealt.applyInArrow(pack, "block int, content binary"))
-        return cls(table, blocks, block_rows, features, counts)
+            members = members.sort_by("role")
+            values = members["values"].combine_chunks().flatten().to_numpy()
+            columns = (members[name].to_numpy() for name in ("id", "role", "label", "weight"))
+            block = Block(*columns, bins.codes(values.reshape(len(members), -1)))
+            return pa.table({"block": members["block"][:1], "content": [pickle.dumps(block)]})
+
+        dealt = rows.withColumn("block", F.expr(f"int(pmod(xxhash64(id), {blocks}))"))
+        return cls(
+            spark,
+            write_scratch_table(dealt.groupBy("block").applyInArrow(pack, _BLOCK_SCHEMA)),
+            blocks,
+            rows_per_block,
+            bins,
+            features,
+            validation_rows=sum(group.size for group in groups if group.role == VALIDATION),
+            label_counts={group.label: group.size for group in labels},
+            label_totals={group.label: group.total for group in labels},
+            heaviest_row=max((group.most for group in labels), default=1.0),
+        )
 
     @property
     def row_count(self) -> int:
-        """How many rows there are."""
+        """How many training rows there are."""
         return sum(self.label_counts.values())
 
+    def label_weights(self, class_weighted: bool) -> np.ndarray:
+        """The factor on the weight of a row of each label."""
+        weights = balanced_weights(self.label_counts) if class_weighted else {}
+        return np.array([weights.get(label, 1.0) for label in LABELS])
+
+
+class SpreadBlocks:
+    """The blocks of several ``parts``, such as the folds of a search, cached over the executors.
+
+    Trees take many short jobs whose layout is known beforehand. They run in a session of their own,
+    which skips adaptive planning and removes each job's shuffle files when it ends.
+    """
+
+    def __init__(self, parts: Iterable[BinnedRows]) -> None:
+        self.parts = list(dict.fromkeys(parts))
+        self.spark = tuned_session(self.parts[0].spark, _SHORT_JOB_SETTINGS)
+        reader = self.spark.read.schema(_BLOCK_SCHEMA)
+        self.table = self.in_place(
+            union_all(
+                reader.parquet(part.path).selectExpr(
+                    "*", f"{number} AS part", f"block + {self._blocks_before(number)} AS place"
+                )
+                for number, part in enumerate(self.parts)
+            )
+        )
 
-class Visit(NamedTuple):
-    """The ``fit`` visits ``blocks`` that many of ``rows``' blocks, from ``first_block`` on."""
-
-    fit: int
-    rows: RowBlocks
-    first_block: int
-    blocks: int
-
-    @classmethod
-    def to_all(cls, fit: int, rows: RowBlocks) -> "Visit":
-        """A visit to every block."""
-        return cls(fit, rows, 0, rows.count)
-
-
-class Grove(NamedTuple):
-    """Consecutive trees of a model, numbered from ``first_tree``."""
-
-    first_tree: int
-    trees: Trees
+    def in_place(self, table: DataFrame) -> DataFrame:
+        """Send rows to the tasks of the blocks at their ``place``, so that no block has to move."""
+        tasks = min(self._blocks_before(len(self.parts)), _MOST_TASKS)
+        return table.repartitionById(tasks, "place")
 
+    def __enter__(self) -> "SpreadBlocks":
+        self.table.cache()
+        return self
 
-# Given the visit's number, a block and the fit's groves in order, it yields batches of columns.
-Work = Callable[[int, Block, Iterator[Grove]], Iterable[Mapping[str, Any]]]
+    def __exit__(self, *_error: object) -> None:
+        self.table.unpersist()
 
+    def _blocks_before(self, number: int) -> int:
+        return sum(part.blocks for part in self.parts[:number])
 
-def at_blocks(
-    visits: Sequence[Visit], groves: DataFrame | None, work: Work, schema: str
-) -> DataFrame:
-    """Do ``work`` once per visit and block. One job serves any number of fits."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    calls = sum(visit.blocks for visit in visits)
 
-    def listed(chosen: Callable[[Visit], bool]) -> str:
-        entries = (
-            f"struct({number} AS visit, {v.fit} AS of_fit, {v.first_block} AS low, "
-            f"{v.first_block + v.blocks - 1} AS high)"
-            for number, v in enumerate(visits)
-            if chosen(v)
-        )
-        return f"array({', '.join(entries)})"
-
-    def hosts(rows: RowBlocks) -> DataFrame:
-        own = f"filter({listed(lambda v: v.rows is rows)}, v -> block BETWEEN v.low AND v.high)"
-        return rows.table.selectExpr(f"explode({own}.visit) AS visit", "block", "content")
-
-    parts = list(map(hosts, dict.fromkeys(visit.rows for visit in visits)))
-    if groves is not None:
-        own = f"inline(filter({listed(lambda v: True)}, v -> v.of_fit = fit AND v.low <= v.high))"
-        invited = groves.selectExpr(own, "first_tree", "trees")
-        each_block = "explode(sequence(low, high)) AS block"
-        parts.append(invited.selectExpr("visit", each_block, *Grove._fields))
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (visit, _), met in groupby(rows, lambda row: (row["visit"], row["block"])):
-            if content := next(met)["content"]:
-                sent = (Grove(row["first_tree"], Trees(*from_bytes(row["trees"]))) for row in met)
-                for columns in work(visit, Block(*from_bytes(content)), sent):
-                    yield pa.record_batch(dict(columns), arrow_schema)
-
-    # Few bytes mean much work here, so the number of tasks is not left to adaptive execution.
-    cores = parts[0].sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(min(calls, 2 * cores), calls // 16, 1), MOST_TASKS)
-    before = ", ".join(map(str, accumulate((visit.blocks for visit in visits), initial=0)))
-    dealt = union_all(parts).repartitionById(tasks, F.expr(f"array({before})[visit] + block"))
-    order = ["visit", "block", *(["first_tree"] if groves is not None else [])]
-    return dealt.sortWithinPartitions(order).mapInArrow(meet, schema)
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of the batches, copied out one at a time because their cells are large."""
+    for batch in batches:
+        for number in range(len(batch)):
+            yield from batch.slice(number, 1).to_pylist()

@@ -1,234 +1,45 @@
-"""Gradient boosting for three labels, with any number of fits advancing in the same Spark jobs.
+"""Gradient boosting for two or three labels, with any number of fits in the same Spark jobs.
 
-Fits advance in stints of some rounds. Every tree takes its splits and its leaf values from all
-training rows, and starts from the values that were stored for the trees before it.
-
-- Rows that span several blocks take one job per tree level, which sums the blocks' histograms, one
-  for the leaf values and one that moves the rows' margins on.
-- For rows in a single block there is nothing to merge, so one task grows the trees of a stint.
-
-After a stint, all validation blocks measure the loss after each new round.
+Every job takes each fit one level further, and a fit whose tree is finished starts the next one.
+Every tree has its splits and values from the residuals of all training rows under all trees before
+it. The blocks get those residuals from a stored table of margins and the few trees grown since.
+After a stint of jobs, the margins are stored anew and the held-out rows measure each new round.
 """
 
-from collections.abc import Callable, Container, Iterator, Mapping, Sequence
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
-from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import LABELS
-from touchline.ml.row_blocks import (
-    GROVE_SCHEMA,
-    MOST_TASKS,
-    Block,
-    Grove,
-    RowBlocks,
-    Visit,
-    at_blocks,
-)
-from touchline.ml.split_search import Bins, best_splits, each_row, histograms, merge_blocks
-from touchline.ml.tree_growth import (
-    Binned,
-    Limits,
-    Sample,
-    Sapling,
-    Trees,
-    from_bytes,
-    grow,
-    leaf_sums,
-    to_bytes,
-)
-from touchline.ml.tree_model import Ensembles, Voting, softmax
-from touchline.ml.trees import UNLIMITED_DEPTH, BoostingSettings, label_weights, one_hot
-from touchline.operators.reshape import union_all
-from touchline.sources.storage import scratch_tables, write_scratch_table
-
-ROUNDS_PER_STINT = 32
+from touchline.ml.binned_rows import HOLDOUT, VALIDATION, BinnedRows, Block, SpreadBlocks, each_row
+from touchline.ml.nodes import Plan, Routes, draws, in_order, new_roots, residual_sums
+from touchline.ml.split_search import FULL_WEIGHT, packed_tallies
+from touchline.ml.tree_growth import grow_level
+from touchline.ml.tree_model import NODES_PER_GROVE, Ensemble, grove_row
+from touchline.ml.trees import BoostingSettings
+from touchline.sources.storage import materialize_columns, scratch_tables
+
+JOBS_PER_STINT = 24
 # Added to a leaf's curvature, which damps the values of leaves with few rows.
-_RIDGE = 1.0
-# So many fits keep their margins beside one copy of a block's bin numbers.
-_FITS_PER_COPY = 8
-_STATE_SCHEMA = "block bigint, content binary, fits array<bigint>, margins array<binary>"
-
-
-class _Booster(NamedTuple):
-    """What the tasks need to know about one fit."""
-
-    fit: int
-    settings: BoostingSettings
-    weights: np.ndarray
-    start: list[float]
-
-    @classmethod
-    def of(cls, fit: int, train: RowBlocks, settings: BoostingSettings) -> "_Booster":
-        weights = label_weights(train.label_counts, settings.class_weighted)
-        prior = weights * [train.label_counts.get(label, 1e-6) for label in LABELS]
-        return cls(fit, settings, weights, np.log(prior / prior.sum()).tolist())
-
-    @property
-    def limits(self) -> Limits:
-        depth = self.settings.max_depth or UNLIMITED_DEPTH
-        return Limits(depth, 2, self.settings.min_child_samples, self.settings.num_leaves)
-
-    def columns(self, width: int, number: int) -> np.ndarray:
-        """Those of ``width`` binned features that a round may split on."""
-        order = np.random.default_rng([self.settings.seed, number]).permutation(width)
-        return np.sort(order[: max(round(self.settings.colsample_bytree * width), 1)])
-
-    def sample(self, block: Block, margins: np.ndarray, number: int) -> tuple[Sample, np.ndarray]:
-        """A round's rows, and per row the loss's weighted slope and curvature for each label."""
-        random = np.random.default_rng([self.settings.seed, number, int(block.ids[0]) % 2**64])
-        size = max(round(self.settings.subsample * len(margins)), 1)
-        rows = np.sort(random.permutation(len(margins))[:size])
-        shares, weights = softmax(margins[rows]), self.weights[block.labels[rows]]
-        residuals = one_hot(block.labels[rows]) - shares
-        amounts = np.hstack([residuals, shares * (1 - shares)]) * weights[:, None]
-        return Sample(np.zeros(size, int), rows, weights, residuals), amounts
-
-    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        """Newton steps, shrunk by the learning rate and by Friedman's factor for several labels."""
-        slopes, curvatures = np.hsplit(sums, 2)
-        shrinkage = self.settings.learning_rate * (1 - 1 / len(LABELS))
-        return (shrinkage * slopes / (curvatures + _RIDGE)).astype(np.float32)
-
-    def grow_trees(self, rounds: range, block: Block, groves: Iterator[Grove]) -> Iterator[dict]:
-        """A stint's trees, for a block that holds all training rows."""
-        binned, grown = Binned.of(block.features), []
-        margins = Voting(rounds.start, self.start).sums(block.features, groves)
-        for number in rounds[: self.settings.n_estimators - rounds.start]:
-            some = self.columns(len(binned.features), number)
-            offered = Binned(binned.features[some], binned.edges[some], binned.codes.take(some, 1))
-            sample, amounts = self.sample(block, margins, number)
-            tree, leaves = grow(offered, sample, self.limits)
-            values = self.leaf_values(leaf_sums(leaves, amounts, len(tree.left)))
-            margins += values[next(tree.leaves(block.features))]
-            grown.append(tree._replace(values=values))
-        trees = to_bytes(Trees.joined(grown))
-        yield {"fit": [self.fit], "first_tree": [rounds.start], "trees": [trees]}
-
-    def measure(self, rounds: range, block: Block, groves: Iterator[Grove]) -> Iterator[dict]:
-        *earlier, (_, trees) = groves
-        margins = Voting(rounds.start, self.start).sums(block.features, earlier)
-        losses = []
-        for leaves in trees.leaves(block.features):
-            margins += trees.values[leaves]
-            losses.append(-np.log(np.choose(block.labels, softmax(margins).T)).sum())
-        yield {"fit": [self.fit] * len(losses), "round": np.arange(len(losses)), "loss": losses}
-
-
-class _SpreadFits:
-    """The fits whose rows span several blocks, with a table of those rows' bins and margins."""
-
-    def __init__(self, boosters: Sequence[_Booster], trains: Sequence[RowBlocks]) -> None:
-        self._bins: dict[int, Bins] = {}
-        self._blocks = max(trains[booster.fit].count for booster in boosters)
-        self._scratch = ExitStack()
-        parts = []
-        for train in dict.fromkeys(trains[booster.fit] for booster in boosters):
-            starts = {b.fit: b.start for b in boosters if trains[b.fit] is train}
-            bins = Bins.of(train)
-            self._bins |= dict.fromkeys(starts, bins)
-            parts.append(_first_state(train, bins, starts))
-        self._store(union_all(parts))
-
-    def grow_trees(self, rounds: range, boosters: Sequence[_Booster]) -> DataFrame:
-        """A stint's trees, as one grove per fit."""
-        grown: dict[int, list[Trees]] = {booster.fit: [] for booster in boosters}
-        for number in rounds:
-            if active := {b.fit: b for b in boosters if number < b.settings.n_estimators}:
-                trees = self._with_values(active, number, self._shapes(active, number))
-                self._store(self._state.mapInArrow(partial(_moved_on, trees), _STATE_SCHEMA))
-                for fit, tree in trees.items():
-                    grown[fit].append(self._bins[fit].for_values(tree))
-        rows = [(fit, rounds.start, to_bytes(Trees.joined(own))) for fit, own in grown.items()]
-        return self._state.sparkSession.createDataFrame(rows, GROVE_SCHEMA)
-
-    def close(self) -> None:
-        """Give up the table of margins."""
-        self._scratch.close()
-
-    def _shapes(self, boosters: Mapping[int, _Booster], number: int) -> dict[int, Trees]:
-        columns = {f: b.columns(len(self._bins[f].features), number) for f, b in boosters.items()}
-        saplings = dict.fromkeys(boosters, Sapling.root())
-
-        def tally(growing: Mapping[int, Sapling], row: dict) -> Iterator[tuple]:
-            for fit, block, margins in _fits_at(row, growing):
-                sample, _ = boosters[fit].sample(block, margins, number)
-                tree, waiting = growing[fit].tree(columns[fit]), growing[fit].waiting
-                codes = block.features[sample.rows]
-                slot = next(tree.leaves(codes)) - (len(tree.left) - waiting)
-                parts = histograms(codes.take(columns[fit], 1), sample, slot, waiting)
-                yield from ((fit, part, sums) for part, sums in enumerate(parts))
-
-        def choose(fit: int, sums: np.ndarray) -> np.ndarray:
-            return best_splits(sums, boosters[fit].limits)
-
-        while growing := {fit: sapling for fit, sapling in saplings.items() if sapling.waiting}:
-            chosen = merge_blocks(self._state, self._blocks, partial(tally, growing), choose)
-            for fit, sapling in growing.items():
-                saplings[fit] = sapling.extended(chosen[fit], boosters[fit].limits)
-        return {fit: sapling.tree(columns[fit]) for fit, sapling in saplings.items()}
-
-    def _with_values(
-        self, boosters: Mapping[int, _Booster], number: int, trees: Mapping[int, Trees]
-    ) -> dict[int, Trees]:
-        def sum_by_leaf(row: dict) -> Iterator[tuple]:
-            for fit, block, margins in _fits_at(row, trees):
-                sample, amounts = boosters[fit].sample(block, margins, number)
-                leaves = next(trees[fit].leaves(block.features[sample.rows]))
-                yield fit, 0, leaf_sums(leaves, amounts, len(trees[fit].left))
-
-        sums = merge_blocks(self._state, self._blocks, sum_by_leaf)
-        return {f: t._replace(values=boosters[f].leaf_values(sums[f])) for f, t in trees.items()}
-
-    def _store(self, state: DataFrame) -> None:
-        """Write the new table, and only then drop the one that it was computed from."""
-        with self._scratch.pop_all():
-            self._state = self._scratch.enter_context(scratch_tables(state.sparkSession))(state)
-
-
-def _first_state(train: RowBlocks, bins: Bins, starts: Mapping[int, list[float]]) -> DataFrame:
-    teams = list(batched(starts, _FITS_PER_COPY))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            block = Block(*from_bytes(row["content"]))
-            row["content"] = to_bytes(block._replace(features=bins.codes(block.features)))
-            for team in teams:
-                yield _state_row(row, {f: np.tile(starts[f], (len(block.ids), 1)) for f in team})
-
-    tasks = min(train.count * len(teams), MOST_TASKS)
-    return train.table.mapInArrow(encode, _STATE_SCHEMA).repartition(tasks, "block", "fits")
-
-
-def _moved_on(
-    trees: Mapping[int, Trees], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The margins after each fit's new tree. Fits without one have ended, and drop out."""
-    for row in each_row(batches):
-        moved = {
-            fit: margins + trees[fit].values[next(trees[fit].leaves(block.features))]
-            for fit, block, margins in _fits_at(row, trees)
-        }
-        if moved:
-            yield _state_row(row, moved)
-
-
-def _state_row(row: dict, margins: Mapping[int, np.ndarray]) -> pa.RecordBatch:
-    stored = [to_bytes([own]) for own in margins.values()]
-    return pa.RecordBatch.from_pylist([row | {"fits": list(margins), "margins": stored}])
+RIDGE = 1.0
+# Margins and losses are whole multiples of one part in so many, so their sums are exact.
+_FIXED_POINT = 2**20
+_MARGINS_SCHEMA = """
+    place int, margins binary, rounds array<struct<fit long, round long, loss long, correct long>>
+"""
 
 
-def _fits_at(row: dict, wanted: Container[int]) -> Iterator[tuple[int, Block, np.ndarray]]:
-    block = Block(*from_bytes(row["content"]))
-    for fit, margins in zip(row["fits"], row["margins"]):
-        if fit in wanted:
-            yield fit, block, next(from_bytes(margins))
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """Fixed-point margins as probabilities. The first axis has the labels."""
+    odds = np.exp((margins - margins.max(axis=0)) / _FIXED_POINT)
+    return odds / odds.sum(axis=0)
 
 
 def best_round(losses: Sequence[float], patience: int) -> int:
@@ -242,74 +53,209 @@ def best_round(losses: Sequence[float], patience: int) -> int:
     return best
 
 
-def boost(
-    fits: Sequence[tuple[RowBlocks, BoostingSettings]], validation: RowBlocks | None = None
-) -> Iterator[Ensembles]:
-    """Boost all fits in step, and hand each out after the stint in which it ends."""
-    if any(settings.patience for _, settings in fits) and not (validation and validation.row_count):
-        raise ValueError("early stopping needs validation rows")
-    trains = [train for train, _ in fits]
-    running = [_Booster.of(number, *fit) for number, fit in enumerate(fits)]
-    losses: list[list[float]] = [[] for _ in fits]
-    store = _GroveStore(trains[0].table.sparkSession)
-    large = [booster for booster in running if trains[booster.fit].count > 1]
-    spread = _SpreadFits(large, trains) if large else None
-
-    for stint in count():
-        if not running:
-            break
-        rounds = range(stint * ROUNDS_PER_STINT, (stint + 1) * ROUNDS_PER_STINT)
-        step, grown = partial(_step, rounds=rounds), []
-
-        if small := [booster for booster in running if trains[booster.fit].count <= 1]:
-            visits = [Visit.to_all(booster.fit, trains[booster.fit]) for booster in small]
-            grown.append(step(_Booster.grow_trees, small, visits, store.groves, GROVE_SCHEMA))
-        if large := [booster for booster in running if trains[booster.fit].count > 1]:
-            grown.append(spread.grow_trees(rounds, large))
-        store.add(union_all(grown))
-
-        if watched := [booster for booster in running if booster.settings.patience]:
-            visits = [Visit.to_all(booster.fit, validation) for booster in watched]
-            schema = "fit int, round int, loss double"
-            measured = step(_Booster.measure, watched, visits, store.groves, schema)
-            for fit, _, loss in sorted(measured.groupBy("fit", "round").sum("loss").collect()):
-                losses[fit].append(loss)
-
-        ended = {}
-        for fit, settings, _, start in running:
-            done = min(rounds.stop, settings.n_estimators)
-            best = best_round(losses[fit], settings.patience) if settings.patience else done
-            if done == settings.n_estimators or done - best >= (settings.patience or 1):
-                ended[fit] = Voting(best, start)
-        running = [booster for booster in running if booster.fit not in ended]
-        if ended:
-            yield Ensembles(ended, store.groves)
-    if spread:
-        spread.close()
-
-
-def _step(
-    method: Callable[..., Iterator[dict]],
-    boosters: Sequence[_Booster],
-    visits: Sequence[Visit],
-    groves: DataFrame | None,
-    schema: str,
-    rounds: range,
-) -> DataFrame:
-    def work(visit: int, block: Block, sent: Iterator[Grove]) -> Iterator[dict]:
-        return method(boosters[visit], rounds, block, sent)
+class _Progress(NamedTuple):
+    """What the blocks need of a fit: its trees since the stored margins, and its next sample."""
+
+    start: np.ndarray
+    recent: Routes
+    values: np.ndarray
+    seed: int
+    subsample: float
+    label_weights: np.ndarray
+
+    def margins(self, stored: np.ndarray | None, block: Block) -> np.ndarray:
+        """By label, round and row: the margins before the recent trees, and after each one."""
+        size = len(block.ids)
+        roots = self.recent.roots[:, None].repeat(size, axis=1)
+        steps = self.values.take(self.recent.follow(roots, block.codes, np.arange(size)), axis=1)
+        before = self.start[:, None].repeat(size, axis=1) if stored is None else stored[:, :size]
+        margins = np.concatenate([before[:, None], steps], axis=1)
+        for number in range(len(roots)):
+            margins[:, number + 1] += margins[:, number]
+        return margins
+
+
+class BoostedFit:
+    """One fit: its ``trees`` so far, and what the held-out rows said after each of them."""
+
+    def __init__(
+        self, rows: BinnedRows, part: int, settings: BoostingSettings, classes: int
+    ) -> None:
+        if settings.patience and not rows.validation_rows:
+            raise ValueError("early stopping needs validation rows")
+        self.rows, self.settings = rows, settings
+        self.trees: list[np.ndarray] = []
+        self.losses: list[int] = []
+        self.correct_counts: list[int] = []
+
+        weights = rows.label_weights(settings.class_weighted)[:classes]
+        prior = weights * [rows.label_totals.get(label) or 1e-6 for label in range(classes)]
+        self._start = np.rint(np.log(prior / prior.sum()) * _FIXED_POINT).astype(np.int32)
+        unit = FULL_WEIGHT / (weights.max() * rows.heaviest_row)
+        self._label_weights = weights * unit
+        self._plan = Plan(
+            part,
+            settings.seed,
+            offered=max(round(settings.colsample_bytree * len(rows.bins.features)), 1),
+            draws_per_node=False,
+            depth=settings.max_depth,
+            rows_to_split=2,
+            rows_per_leaf=settings.min_child_samples,
+            leaves=settings.num_leaves,
+            ridge=max(round(RIDGE * unit), 1),
+        )
+        self.prepare_round()
+
+    def prepare_round(self) -> None:
+        """Bring ``plan`` and ``progress`` up to date with the trees and with the stored margins."""
+        (seed,) = draws(self.settings.seed, np.array([len(self.trees)]))
+        recent = np.concatenate(self.trees[len(self.losses) :] or [new_roots([])])
+        self.plan = self._plan._replace(seed=seed).as_numbers()
+        sampling = seed, self.settings.subsample, self._label_weights
+        self.progress = _Progress(self._start, Routes.of(recent), self._values(recent), *sampling)
 
-    return at_blocks(visits, groves, work, schema)
+    @property
+    def rounds_kept(self) -> int:
+        """How many of the measured rounds belong to the model."""
+        patience = self.settings.patience
+        return best_round(self.losses, patience) if patience else len(self.losses)
+
+    @property
+    def has_ended(self) -> bool:
+        """Whether all rounds are measured, or patience has run out."""
+        is_out_of_patience = len(self.losses) - self.rounds_kept >= (self.settings.patience or 1)
+        return is_out_of_patience or len(self.losses) == self.settings.n_estimators
+
+    @property
+    def correct_rows(self) -> int:
+        """How many of the holdout's rows the model predicts rightly."""
+        return self.correct_counts[self.rounds_kept - 1]
+
+    def ensemble(self) -> Ensemble:
+        """The kept trees, stored for scoring."""
+        trees = self.trees[: self.rounds_kept]
+        size = max(NODES_PER_GROVE // max(map(len, trees)), 1)
+        groves = (np.concatenate(trees[low : low + size]) for low in range(0, len(trees), size))
+        rows = pa.concat_tables(
+            grove_row(number, nodes, self._values(nodes) / _FIXED_POINT, self.rows.bins)
+            for number, nodes in enumerate(groves)
+        )
+        stored = materialize_columns(self.rows.spark.createDataFrame(rows))
+        return Ensemble.of(stored, start=(self._start / _FIXED_POINT).tolist())
+
+    def _values(self, nodes: np.ndarray) -> np.ndarray:
+        """Newton steps, shrunk by the learning rate and by Friedman's factor for several labels."""
+        classes = len(self._start)
+        steps = residual_sums(nodes)[:classes] / (nodes["weight"] + self._plan.ridge)
+        shrinkage = self.settings.learning_rate * (1 - 1 / classes)
+        return np.rint(steps * (shrinkage * _FIXED_POINT)).astype(np.int32)
+
+
+def _sample(
+    progress: Mapping[int, _Progress], row: dict, block: Block, fits: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each fit's rows of this round, with the loss's slopes and its mean curvature as weight."""
+    stored, own = _stored_margins(row), [progress[fit] for fit in fits]
+    margins = np.stack([p.margins(stored.get(f), block)[:, -1] for f, p in zip(fits, own)], axis=1)
+    chances = draws(np.array([[p.seed] for p in own]), block.ids) / 2**63
+    fit, rows = np.nonzero(chances <= [[p.subsample] for p in own])
+    shares, labels = softmax(np.array([each[fit, rows] for each in margins])), block.labels[rows]
+    weights = np.array([p.label_weights for p in own])[fit, labels] * block.weights[rows]
+    slopes = (labels == np.arange(len(shares))[:, None]) - shares
+    curvature = (shares * (1 - shares)).mean(axis=0)
+    return fit, rows, packed_tallies(weights * curvature, weights * slopes)
+
+
+def _stored_margins(row: dict) -> dict[int, np.ndarray]:
+    return pickle.loads(row["margins"]) if "margins" in row else {}
 
 
-class _GroveStore:
-    """The groves of all stints so far, one Parquet folder per stint."""
+def _moved_on(
+    progress: Mapping[int, Mapping[int, _Progress]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per block: its fits' margins after their recent trees, and how each of those rounds did."""
+    for row in each_row(batches):
+        block, stored, moved, rounds = pickle.loads(row["content"]), _stored_margins(row), {}, []
+        watched, held_out = block.roles == VALIDATION, block.roles == HOLDOUT
+        for fit, own in progress[row["part"]].items():
+            margins = own.margins(stored.get(fit), block)
+            moved[fit], after = margins[:, -1].copy(), margins[:, 1:]
+            given = np.choose(block.labels[watched], softmax(after[..., watched])).clip(min=1e-15)
+            loss = np.rint(-np.log(given) * _FIXED_POINT).astype(np.int64).sum(axis=1)
+            correct = (after[..., held_out].argmax(axis=0) == block.labels[held_out]).sum(axis=1)
+            rounds += [(fit, number, *scores) for number, scores in enumerate(zip(loss, correct))]
+        fields = pa.struct(dict.fromkeys(("fit", "round", "loss", "correct"), pa.int64()))
+        columns = {
+            "place": pa.array([row["place"]], pa.int32()),
+            "margins": [pickle.dumps(moved)],
+            "rounds": pa.array([rounds], pa.list_(fields)),
+        }
+        yield pa.record_batch(columns)
+
+
+def _grow_stint(
+    running: Mapping[int, BoostedFit], nodes: np.ndarray, blocks: SpreadBlocks, table: DataFrame
+) -> np.ndarray:
+    """Add finished trees to their fits, and return the nodes of those that are still growing."""
+    plans = np.zeros((max(running) + 1, len(Plan._fields)), np.int64)
+    for _ in range(JOBS_PER_STINT):
+        active = {n: f for n, f in running.items() if len(f.trees) < f.settings.n_estimators}
+        if not active:
+            break
+        plans[list(active)] = [fit.plan for fit in active.values()]
+        nodes = in_order(nodes[np.isin(nodes["tree"], list(active))], new_roots(list(active)))
+        sample = partial(_sample, {number: fit.progress for number, fit in active.items()})
+        nodes = grow_level(table, blocks.parts, nodes, nodes["is_open"], plans, sample)
+
+        is_growing = np.isin(nodes["tree"], nodes["tree"][nodes["is_open"]])
+        nodes, finished = nodes.compress(is_growing), nodes.compress(~is_growing)
+        for tree in np.split(finished, np.flatnonzero(finished["number"] == 1))[1:]:
+            fit = running[tree["tree"][0]]
+            fit.trees.append(tree.copy())
+            fit.prepare_round()
+    return nodes
+
+
+def _store_margins(
+    running: Mapping[int, BoostedFit], blocks: SpreadBlocks, table: DataFrame, held: ExitStack
+) -> DataFrame:
+    """Measure the new rounds, and return the blocks beside their new margins.
+
+    The margins are written to the shared folder, so a lost executor costs no more than reading its
+    blocks again. ``held`` gives up the previous margins only after that.
+    """
+    progress = {
+        number: {n: fit.progress for n, fit in running.items() if fit.rows is part}
+        for number, part in enumerate(blocks.parts)
+    }
+    with held.pop_all():
+        store = held.enter_context(scratch_tables(blocks.spark))
+        margins = store(table.mapInArrow(partial(_moved_on, progress), _MARGINS_SCHEMA))
+    rounds = margins.select(F.inline("rounds")).repartition(len(blocks.parts), "fit")
+    for number, _, loss, correct in sorted(
+        rounds.groupBy("fit", "round").sum("loss", "correct").collect()
+    ):
+        running[number].losses.append(loss)
+        running[number].correct_counts.append(correct)
+    for fit in running.values():
+        fit.prepare_round()
+    beside = blocks.table.join(blocks.in_place(margins.drop("rounds")).hint("merge"), "place")
+    held.callback(beside.cache().unpersist)
+    return beside
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._folders: list[str] = []
-        self.groves: DataFrame | None = None
 
-    def add(self, groves: DataFrame) -> None:
-        self._folders.append(write_scratch_table(groves))
-        self.groves = self._spark.read.schema(GROVE_SCHEMA).parquet(*self._folders)
+def boost(
+    fits: Sequence[tuple[BinnedRows, BoostingSettings]], classes: int = len(LABELS)
+) -> Iterator[tuple[int, BoostedFit]]:
+    """Boost all fits side by side, and hand each out with its number as soon as it has ended."""
+    with SpreadBlocks(rows for rows, _ in fits) as blocks, ExitStack() as held:
+        running = {
+            number: BoostedFit(rows, blocks.parts.index(rows), settings, classes)
+            for number, (rows, settings) in enumerate(fits)
+        }
+        table, growing = blocks.table, new_roots([])
+        while running:
+            growing = _grow_stint(running, growing, blocks, table)
+            table = _store_margins(running, blocks, table, held)
+            for number in [number for number, fit in running.items() if fit.has_ended]:
+                yield number, running.pop(number)

@@ -1,23 +1,22 @@
 """The five model families: their default settings and the ranges in which they are tuned."""
 
 import random
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from touchline.ml.binned_rows import BinnedRows
 from touchline.ml.boosting import boost
 from touchline.ml.forest import grow_forests
 from touchline.ml.logistic import LogisticSettings, fit_logistic, linear_examples
 from touchline.ml.model import Examples, LinearModel
-from touchline.ml.row_blocks import RowBlocks
-from touchline.ml.tree_model import Ensembles, TreeModel
+from touchline.ml.tree_model import TreeModel
 from touchline.ml.trees import BoostingSettings, ForestSettings
-from touchline.sources.storage import read_json
 
 Settings = LogisticSettings | ForestSettings | BoostingSettings
-TrainingRows = Examples | RowBlocks
+TrainingRows = Examples | BinnedRows
 Model = LinearModel | TreeModel
 
 SEARCH_SEED = 42
@@ -158,35 +157,27 @@ def needs_validation(settings: Settings) -> bool:
     return isinstance(settings, BoostingSettings) and bool(settings.patience)
 
 
-def encode_examples(rows: DataFrame, features: Sequence[str], settings: Settings) -> TrainingRows:
-    """Encode labelled rows in the way that a fit with these settings needs."""
+def encode_examples(
+    rows: DataFrame,
+    features: Sequence[str],
+    settings: Settings,
+    validation: DataFrame | None = None,
+) -> TrainingRows:
+    """Encode labelled rows for a fit with these settings, which may stop by ``validation``."""
     if isinstance(settings, LogisticSettings):
         return linear_examples(rows, features)
-    return RowBlocks.of(rows, features, settings.rows_per_tree)
+    watched = validation if needs_validation(settings) else None
+    return BinnedRows.of(rows, features, settings.rows_per_block, watched)
 
 
-def fit_trees(
-    fits: Sequence[tuple[RowBlocks, Settings]], validation: RowBlocks | None
-) -> Iterator[Ensembles]:
-    """Fit several forests, or several boosted models, in shared jobs."""
-    is_forest = isinstance(fits[0][1], ForestSettings)
-    return grow_forests(fits) if is_forest else boost(fits, validation)
-
-
-def fit_model(
-    train: TrainingRows, settings: Settings, validation: TrainingRows | None = None
-) -> Model:
+def fit_model(train: TrainingRows, settings: Settings) -> Model:
     """Fit the kind of model that the settings describe, to rows that were encoded for them."""
     if not train.row_count:
         raise ValueError("there are no training rows")
     if isinstance(settings, LogisticSettings):
         return fit_logistic(train, settings)
-    ((votings, groves),) = fit_trees([(train, settings)], validation)
-    used = asdict(settings) | {"rows_per_tree": train.block_rows}
-    return TreeModel(train.features, votings[0], groves.drop("fit"), used)
-
-
-def load_model(spark: SparkSession, path: str) -> Model:
-    """Load a saved model of any family."""
-    has_trees = "voting" in read_json(spark, f"{path}/layout.json")
-    return (TreeModel if has_trees else LinearModel).load(spark, path)
+    if isinstance(settings, ForestSettings):
+        *_, finished = grow_forests([(train, settings)])
+        return TreeModel(train.features, finished[0], asdict(settings))
+    ((_, fit),) = boost([(train, settings)])
+    return TreeModel(train.features, fit.ensemble(), asdict(settings))

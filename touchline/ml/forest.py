@@ -1,75 +1,123 @@
-"""Random forests, grown as groves that go straight from their tasks into a table."""
+"""Random forests on bootstrap samples of all training rows.
 
+Only the crowns of the trees, the few nodes with more rows than a task takes, are ever collected.
+The branches go from their tasks straight into the table of groves.
+"""
+
+import math
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchline.functions.outcomes import LABELS
+from touchline.ml.binned_rows import BinnedRows, Block, SpreadBlocks
+from touchline.ml.nodes import Plan, draws, from_arrow, in_order, new_roots, residual_sums, to_arrow
+from touchline.ml.split_search import FULL_WEIGHT, packed_tallies
+from touchline.ml.tree_growth import grow_level, is_branch, search_nodes
+from touchline.ml.tree_model import GROVE_SCHEMA, NODES_PER_GROVE, Ensemble, grove_row
+from touchline.ml.trees import UNLIMITED_DEPTH, ForestSettings
+from touchline.operators.binning import bin_number
+from touchline.sources.storage import write_scratch_table
+
+# Trees grow together until their samples have so many rows, but at least so many of them do.
+ROWS_PER_BATCH = 15_000_000
+_FEWEST_TREES_PER_BATCH = 16
+# A row enters a sample as often as its draw exceeds these, which is Poisson with a mean of 1.
+_POISSON_BOUNDS = np.cumsum([int(2**63 / math.e / math.factorial(times)) for times in range(12)])
+
+
+class _Grove(NamedTuple):
+    """Some consecutive trees of a fit, with a row of ``plans`` for each."""
+
+    fit: int
+    rows: BinnedRows
+    label_weights: np.ndarray
+    plans: np.ndarray
+
+
+def _groves_of(fit: int, rows: BinnedRows, part: int, settings: ForestSettings) -> list[_Grove]:
+    """Every split is chosen among the square root of the number of features."""
+    offered = min(math.isqrt(len(rows.features)), len(rows.bins.features))
+    limits = settings.max_depth, settings.min_samples_split, settings.min_samples_leaf
+    seeds = draws(settings.seed, np.arange(settings.n_estimators))
+    plans = np.array([Plan(part, seed, offered, True, *limits).as_numbers() for seed in seeds])
+    weights = rows.label_weights(settings.class_weighted)
+    thirds = np.ceil(weights / weights.max() * (FULL_WEIGHT // len(LABELS)))
+
+    leaves = min(2 ** (settings.max_depth or UNLIMITED_DEPTH), rows.row_count / 4)
+    most = max(ROWS_PER_BATCH // rows.row_count, _FEWEST_TREES_PER_BATCH)
+    size = min(math.ceil(NODES_PER_GROVE / (2 * leaves)), most)
+    return [_Grove(fit, rows, thirds, plans[n : n + size]) for n in range(0, len(plans), size)]
+
+
+def _bootstrap(
+    seeds: np.ndarray, label_weights: np.ndarray, _row: dict, block: Block, trees: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each tree's rows. With its labels less a third as residuals, a split's gain is Gini's."""
+    chances = draws(seeds[trees, None], block.ids)
+    tree, rows = np.nonzero(chances > _POISSON_BOUNDS[0])
+    labels, times = block.labels[rows], np.searchsorted(_POISSON_BOUNDS, chances[tree, rows])
+    thirds = times * label_weights[trees][tree, labels]
+    residuals = len(LABELS) * (labels == np.arange(2)[:, None]) - 1
+    return tree, rows, packed_tallies(len(LABELS) * thirds, residuals * thirds)
+
+
+def _label_shares(nodes: np.ndarray) -> np.ndarray:
+    """A tree whose sample is empty has even shares that are too small to count beside others."""
+    weights = residual_sums(nodes) + nodes["weight"] // len(LABELS)
+    return np.where(nodes["weight"] > 0, weights / np.maximum(nodes["weight"], 1), 1e-12)
+
+
+def _grow_together(blocks: SpreadBlocks, groves: Sequence[_Grove], first: int) -> DataFrame:
+    """The groves as rows of ``GROVE_SCHEMA``, numbered from ``first``."""
+    sizes, bins = [len(grove.plans) for grove in groves], [grove.rows.bins for grove in groves]
+    plans = np.concatenate([grove.plans for grove in groves])
+    weights = np.repeat([grove.label_weights for grove in groves], sizes, axis=0)
+    sample = partial(_bootstrap, Plan(*plans.T).seed, weights)
+
+    crowns = new_roots(np.arange(len(plans)))
+    while (large := crowns["is_open"] & ~is_branch(crowns, plans, blocks.parts)).any():
+        crowns = grow_level(blocks.table, blocks.parts, crowns, large, plans, sample)
+    nodes = blocks.spark.createDataFrame(pa.table(to_arrow(crowns[~crowns["is_open"]])))
+    if (small := crowns["is_open"]).any():
+        nodes = nodes.union(search_nodes(blocks.table, blocks.parts, crowns, small, plans, sample))
+
+    def assemble(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        number, whole = key[0].as_py(), in_order(from_arrow(members))
+        return grove_row(first + number, whole, _label_shares(whole), bins[number])
+
+    placed = nodes.withColumn("grove", bin_number("tree", np.cumsum(sizes) - 1) - 1)
+    by_grove = placed.repartitionById(len(groves), "grove").groupBy("grove")
+    return by_grove.applyInArrow(assemble, GROVE_SCHEMA)
+
 
-from touchline.ml.row_blocks import GROVE_SCHEMA, Block, Grove, RowBlocks, Visit, at_blocks
-from touchline.ml.tree_growth import Binned, Limits, Sample, Trees, grow, leaf_sums, to_bytes
-from touchline.ml.tree_model import Ensembles, Voting
-from touchline.ml.trees import UNLIMITED_DEPTH, ForestSettings, label_weights, one_hot
-from touchline.sources.storage import materialize_columns
-
-FORESTS_PER_JOB = 15
-TREES_PER_GROVE = 100
-# The rows, summed over its trees, that one grove is grown on, and that are in work at one time.
-_ROWS_PER_GROVE = 200_000
-_ROWS_AT_ONCE = 16_000
-
-
-def grow_forests(fits: Sequence[tuple[RowBlocks, ForestSettings]]) -> Iterator[Ensembles]:
-    """Grow the forests, several per job, and hand them out as they are finished."""
-    for numbers in batched(range(len(fits)), FORESTS_PER_JOB):
-        yield _grow_together({number: fits[number] for number in numbers})
-
-
-def _grow_together(fits: dict[int, tuple[RowBlocks, ForestSettings]]) -> Ensembles:
-    visits, orders = [], []
-    for fit, (train, settings) in fits.items():
-        weights = label_weights(train.label_counts, settings.class_weighted)
-        by_work = _ROWS_PER_GROVE * train.count // train.row_count
-        size = max(min(by_work, TREES_PER_GROVE, settings.n_estimators // train.count), 1)
-        for turn, trees in enumerate(batched(range(settings.n_estimators), size)):
-            visits.append(Visit(fit, train, turn % train.count, 1))
-            orders.append((fit, range(trees[0], trees[-1] + 1), settings, weights))
-
-    def plant(visit: int, block: Block, _earlier: Iterator[Grove]) -> Iterator[dict]:
-        fit, numbers, settings, weights = orders[visit]
-        binned = Binned.of(block.features)
-        parts = [
-            _bagged_trees(block, binned, some, settings, weights)
-            for some in batched(numbers, _ROWS_AT_ONCE // len(block.ids) + 1)
+def grow_forests(
+    fits: Sequence[tuple[BinnedRows, ForestSettings]],
+) -> Iterator[dict[int, Ensemble]]:
+    """Grow the forests in shared jobs, and hand them out by number as they are finished."""
+    with SpreadBlocks(rows for rows, _ in fits) as blocks:
+        groves = [
+            grove
+            for fit, (rows, settings) in enumerate(fits)
+            for grove in _groves_of(fit, rows, blocks.parts.index(rows), settings)
         ]
-        yield {"fit": [fit], "first_tree": [numbers[0]], "trees": [to_bytes(Trees.joined(parts))]}
-
-    groves = materialize_columns(at_blocks(visits, None, plant, GROVE_SCHEMA))
-    return Ensembles({fit: Voting(s.n_estimators) for fit, (_, s) in fits.items()}, groves)
-
-
-def _bagged_trees(
-    block: Block,
-    binned: Binned,
-    numbers: Sequence[int],
-    settings: ForestSettings,
-    weights: np.ndarray,
-) -> Trees:
-    """Trees on bootstrap samples, each split chosen by Gini gain among the root of all features."""
-    random = np.random.default_rng([settings.seed, numbers[0]])
-    size, columns = binned.codes.shape
-    drawn = random.integers(size, size=(len(numbers), size))
-    draws = np.array([np.bincount(rows, minlength=size) for rows in drawn])
-    tree, rows = draws.nonzero()
-    truth = one_hot(block.labels[rows])
-    sample = Sample(tree, rows, draws[tree, rows] * (truth @ weights), truth - 1 / truth.shape[1])
-    offered = min(int(block.features.shape[1] ** 0.5), columns)
-
-    def offer(nodes: int) -> np.ndarray:
-        return random.random((nodes, columns), np.float32).argpartition(offered - 1)[:, :offered]
-
-    depth = settings.max_depth or UNLIMITED_DEPTH
-    limits = Limits(depth, settings.min_samples_split, settings.min_samples_leaf)
-    trees, leaves = grow(binned, sample, limits, offer)
-    by_label = leaf_sums(leaves, truth * sample.weights[:, None], len(trees.left))
-    shares = by_label / np.maximum(by_label.sum(axis=1, keepdims=True), 1e-300)
-    return trees._replace(values=shares.astype(np.float32))
+        most_rows = ROWS_PER_BATCH // _FEWEST_TREES_PER_BATCH
+        loads = np.cumsum([0, *(len(g.plans) * min(g.rows.row_count, most_rows) for g in groves)])
+        reader, paths = blocks.parts[0].spark.read.schema(GROVE_SCHEMA), {}
+        for _, batch in groupby(range(len(groves)), lambda n: loads[n] // ROWS_PER_BATCH):
+            numbers = list(batch)
+            grown = _grow_together(blocks, [groves[n] for n in numbers], numbers[0])
+            paths |= dict.fromkeys(numbers, write_scratch_table(grown))
+            finished = {}
+            for fit in dict.fromkeys(groves[n].fit for n in numbers):
+                own = [n for n, grove in enumerate(groves) if grove.fit == fit]
+                if own[-1] in paths:
+                    stored = reader.parquet(*{paths[n] for n in own})
+                    finished[fit] = Ensemble.of(stored.where(F.col("grove").isin(own)))
+            yield finished

@@ -6,18 +6,23 @@ MLlib's own imputer has no groups and no flags, and its medians are approximate.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.sql_text import double_literal, quoted, text_literal
+from touchline.ml.persistence import FittedStage
 from touchline.operators.lookup import fits_broadcast
 from touchline.operators.quantiles import exact_medians
 from touchline.operators.reshape import spread
+from touchline.sources.reports import report_frame
 from touchline.sources.storage import materialize, read_json, write_json
 from touchline.sources.tables import read_table, store_table
 
 TIERS = ("present", "from_group", "from_overall", "still_null")
+_NO_MEDIANS = "is_overall boolean, column_name string, value_count bigint, median double"
 
 
 class FillRule(NamedTuple):
@@ -33,19 +38,52 @@ class FillRule(NamedTuple):
         return [column + self.flag_suffix for column in self.columns]
 
 
-class MedianImputer(Estimator):
-    """Learns the medians for any number of rules in one go."""
+def tier_totals() -> list[Column]:
+    """Aggregates over ``filled_cells``: the number of values in each of the ``TIERS``."""
+    return [F.expr(f"count_if(tier = {number}) AS {name}") for number, name in enumerate(TIERS)]
+
+
+def _name_lists(value: Sequence[Sequence[str]]) -> list[list[str]]:
+    return [TypeConverters.toListString(names) for names in value]
+
+
+class MedianImputer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns the medians for any number of rules in one go.
+
+    Each param has one entry per rule, so a fit can change one aspect and leave the others:
+    ``imputer.fit(train, {imputer.groupBy: [["league_id"], []]})``.
+    """
+
+    columns = Param(Params._dummy(), "columns", "the columns that each rule fills", _name_lists)
+    groupBy = Param(Params._dummy(), "groupBy", "the keys of each rule's groups", _name_lists)
+    flagSuffixes = Param(
+        Params._dummy(), "flagSuffixes", "how each rule's flags end", TypeConverters.toListString
+    )
 
     def __init__(self, *rules: FillRule) -> None:
         super().__init__()
-        self.rules = rules
+        self._set(
+            columns=[rule.columns for rule in rules],
+            flagSuffixes=[rule.flag_suffix for rule in rules],
+            groupBy=[rule.group_by for rule in rules],
+        )
+
+    @property
+    def rules(self) -> list[FillRule]:
+        """The rules that the params describe, without those that have no columns."""
+        aspects = [self.getOrDefault(p) for p in (self.columns, self.flagSuffixes, self.groupBy)]
+        if len(set(map(len, aspects))) > 1:
+            raise ValueError("columns, flagSuffixes and groupBy need one entry per rule")
+        return [FillRule(*rule) for rule in zip(*aspects) if rule[0]]
 
     def _fit(self, dataset: DataFrame) -> "MedianImputerModel":
         groupings = {column: rule.group_by for rule in self.rules for column in rule.columns}
+        if not groupings:
+            return MedianImputerModel([], report_frame(dataset.sparkSession, [], _NO_MEDIANS))
         return MedianImputerModel(self.rules, materialize(exact_medians(dataset, groupings)))
 
 
-class MedianImputerModel(Model):
+class MedianImputerModel(FittedStage):
     """Fitted medians. ``transform`` fills and flags, on tables and on streams alike.
 
     ``medians`` has the layout of ``exact_medians``. The group medians grow with the data, so they
@@ -76,36 +114,33 @@ class MedianImputerModel(Model):
 
     def tier_counts(self, dataset: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per key and ``column_name``, how many values fall in each of the ``TIERS``."""
+        by_column = self.filled_cells(dataset, keys).groupBy(*keys, "column_name")
+        return by_column.agg(F.count("*").alias("row_count"), *tier_totals())
 
-        def tier_of(rule: FillRule, column: str) -> str:
+    def filled_cells(self, dataset: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """One row per row and ``column_name``, with its ``tier`` and its ``value`` when filled."""
+
+        def cell(rule: FillRule, column: str) -> str:
             candidates = self._candidates(rule, column)
             cases = (f"WHEN {value} IS NOT NULL THEN {n}" for n, value in enumerate(candidates))
-            return f"CASE {' '.join(cases)} ELSE {len(candidates)} END"
-
-        tiers = ", ".join(
-            f"struct({text_literal(column)} AS column_name, {tier_of(rule, column)} AS tier)"
-            for rule in self.rules
-            for column in rule.columns
-        )
-        return (
-            self._with_group_medians(dataset)
-            .selectExpr(*map(quoted, keys), f"inline(array({tiers}))")
-            .groupBy(*keys, "column_name")
-            .agg(
-                F.count("*").alias("row_count"),
-                *(F.expr(f"count_if(tier = {n}) AS {name}") for n, name in enumerate(TIERS)),
+            return (
+                f"struct({text_literal(column)} AS column_name, "
+                f"CASE {' '.join(cases)} ELSE {len(candidates)} END AS tier, "
+                f"coalesce({', '.join(candidates)}) AS value)"
             )
-        )
 
-    def save(self, path: str) -> None:
-        """Store the rules and medians in the folder ``path``."""
+        cells = ", ".join(cell(rule, column) for rule in self.rules for column in rule.columns)
+        typed = f"CAST(array({cells}) AS array<struct<column_name string, tier int, value double>>)"
+        return self._with_group_medians(dataset).selectExpr(*map(quoted, keys), f"inline({typed})")
+
+    def save_learned(self, spark: SparkSession, path: str) -> None:
+        """Store the rules and the table of medians."""
         store_table(self.medians, path, "medians")
-        rules = [rule._asdict() for rule in self.rules]
-        write_json(self.medians.sparkSession, f"{path}/rules.json", rules)
+        write_json(spark, f"{path}/rules.json", [rule._asdict() for rule in self.rules])
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "MedianImputerModel":
-        """Load what ``save`` stored."""
+    def load_learned(cls, spark: SparkSession, path: str) -> "MedianImputerModel":
+        """Load what ``save_learned`` stored."""
         rules = [FillRule(**rule) for rule in read_json(spark, f"{path}/rules.json")]
         return cls(rules, read_table(spark, path, "medians"))
 

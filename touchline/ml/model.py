@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import PCAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.concurrency import run_concurrently
 from touchline.functions.outcomes import LABELS, PROBABILITIES
-from touchline.functions.sql_text import name_list
+from touchline.ml.persistence import FittedStage
 from touchline.ml.scaler import FeatureScalerModel
 from touchline.ml.weights import label_counts
 from touchline.sources.storage import materialize, read_json, write_json
@@ -31,6 +30,13 @@ SMALL_TASKS = 64
 STAGE_TYPES = {"regression": LogisticRegressionModel, "rotation": PCAModel}
 
 
+def with_scores(rows: DataFrame, shares: str) -> DataFrame:
+    """Replace an array of the labels' probabilities by one column each and the likeliest label."""
+    by_name = {name: F.col(shares)[label] for label, name in zip(LABELS, PROBABILITIES)}
+    likeliest = F.expr(f"tinyint(array_position({shares}, array_max({shares})) - 1)")
+    return rows.withColumns({**by_name, "prediction": likeliest}).drop(shares)
+
+
 class Rotation(NamedTuple):
     """A turn onto the first ``rank`` principal axes."""
 
@@ -92,7 +98,7 @@ class Examples(NamedTuple):
         return sum(self.label_counts.values())
 
 
-class LinearModel(Model):
+class LinearModel(FittedStage):
     """Predicts loss, draw or win from filled feature columns, on tables and on streams."""
 
     def __init__(
@@ -104,34 +110,36 @@ class LinearModel(Model):
         self.settings = dict(settings)
         regression.setProbabilityCol(_SHARES).setRawPredictionCol("").setPredictionCol("")
 
+    @property
+    def features(self) -> list[str]:
+        """The columns that the model reads."""
+        return self.encoder.scaler.features
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.classify(self.encoder.encode(dataset))
 
     def classify(self, vectors: DataFrame) -> DataFrame:
         """Replace the vector by the three probabilities and the likeliest label."""
         scored = self.regression.transform(vectors).withColumn(_SHARES, vector_to_array(_SHARES))
-        shares = {name: F.col(_SHARES)[label] for label, name in zip(LABELS, PROBABILITIES)}
-        listed = name_list(PROBABILITIES)
-        likeliest = F.expr(f"tinyint(array_position(array({listed}), greatest({listed})) - 1)")
-        return scored.withColumns(shares).withColumn("prediction", likeliest).drop(VECTOR, _SHARES)
+        return with_scores(scored.drop(VECTOR), _SHARES)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in the folder ``path``, with its settings in ``settings.json``."""
+    def save_learned(self, spark: SparkSession, path: str) -> None:
+        """Store the scaling and the regression, and the settings as ``settings.json``."""
         pca, rank = self.encoder.rotation or (None, None)
         stages = {"regression": self.regression, "rotation": pca}
         names = [name for name, stage in stages.items() if stage]
-        run_concurrently(spark, lambda n: stages[n].write().overwrite().save(f"{path}/{n}"), names)
-        self.encoder.scaler.save(spark, f"{path}/scaler.json")
+        run_concurrently(spark, lambda name: stages[name].save(f"{path}/{name}"), names)
+        self.encoder.scaler.save_learned(spark, path)
         write_json(spark, f"{path}/settings.json", self.settings)
         write_json(spark, f"{path}/layout.json", {"stages": names, "rank": rank})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
-        """Load what ``save`` stored."""
+    def load_learned(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """Load what ``save_learned`` stored."""
         layout = read_json(spark, f"{path}/layout.json")
         regression, *pca = run_concurrently(
             spark, lambda name: STAGE_TYPES[name].load(f"{path}/{name}"), layout["stages"]
         )
-        scaler = FeatureScalerModel.load(spark, f"{path}/scaler.json")
+        scaler = FeatureScalerModel.load_learned(spark, path)
         encoder = Encoder(scaler, Rotation(*pca, layout["rank"]) if pca else None)
         return cls(encoder, regression, read_json(spark, f"{path}/settings.json"))

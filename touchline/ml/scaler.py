@@ -5,14 +5,18 @@ later values, and scales a whole vector. This one uses the population deviation
 and ordinals as they are.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.sql_text import double_literal, quoted
+from touchline.ml.persistence import FittedStage
 from touchline.operators.reshape import melt
 from touchline.sources.storage import read_json, write_json
 
@@ -21,11 +25,11 @@ FLAG_SUFFIX = "_missing"
 ORDINALS = ("stage", "match_phase")
 
 
-def feature_role(name: str) -> str:
+def feature_role(name: str, ordinals: Collection[str] = ORDINALS) -> str:
     """Whether a feature is a gap flag, an ordinal or a plain number."""
     if name.endswith(FLAG_SUFFIX):
         return "flag"
-    return "ordinal" if name in ORDINALS else "numeric"
+    return "ordinal" if name in ordinals else "numeric"
 
 
 def in_role_order(features: Iterable[str]) -> list[str]:
@@ -49,26 +53,35 @@ class Scale(NamedTuple):
         return f"({value} - {double_literal(self.centre)}) / {double_literal(self.spread)}"
 
 
-class FeatureScaler(Estimator):
-    """Learns the mean and deviation of the numeric features in one pass."""
+class FeatureScaler(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns the mean and deviation of the numeric ones among ``inputCols``, in one pass."""
 
-    def __init__(self, features: Sequence[str]) -> None:
+    ordinalCols = Param(
+        Params._dummy(),
+        "ordinalCols",
+        "the features that are ranks, and stay unscaled like the flags",
+        TypeConverters.toListString,
+    )
+
+    def __init__(
+        self, inputCols: Sequence[str] = (), ordinalCols: Sequence[str] = ORDINALS
+    ) -> None:
         super().__init__()
-        self.features = features
+        self._set(inputCols=inputCols, ordinalCols=ordinalCols)
 
     def _fit(self, dataset: DataFrame) -> "FeatureScalerModel":
-        numeric = [name for name in self.features if feature_role(name) == "numeric"]
-        deviation = F.expr("IF(min(value) = max(value), 1D, stddev_pop(value))")
-        moments = melt(dataset, [], numeric).groupBy("column_name").agg(F.avg("value"), deviation)
-        learned = dict.fromkeys(numeric, (None, None))
-        learned.update((name, (centre, spread)) for name, centre, spread in moments.collect())
-        return FeatureScalerModel(
-            Scale(name, feature_role(name), *learned.get(name, ()))
-            for name in in_role_order(self.features)
-        )
-
-
-class FeatureScalerModel(Model):
+        ordinals = self.getOrDefault(self.ordinalCols)
+        roles = {name: feature_role(name, ordinals) for name in self.getInputCols()}
+        learned = {name: (None, None) for name, role in roles.items() if role == "numeric"}
+        if learned:
+            deviation = F.expr("IF(min(value) = max(value), 1D, stddev_pop(value))")
+            values = melt(dataset, [], list(learned)).groupBy("column_name")
+            learned |= {row[0]: row[1:] for row in values.agg(F.avg("value"), deviation).collect()}
+        scales = (Scale(name, role, *learned.get(name, ())) for name, role in roles.items())
+        return FeatureScalerModel(sorted(scales, key=lambda scale: ROLES.index(scale.feature_role)))
+
+
+class FeatureScalerModel(FittedStage):
     """Fitted scales. ``transform`` puts the scaled features last, in role order; nulls stay."""
 
     def __init__(self, scales: Iterable[Scale]) -> None:
@@ -87,11 +100,11 @@ class FeatureScalerModel(Model):
             *(f"{scale.scaled_sql()} AS {quoted(scale.feature_name)}" for scale in self.scales),
         )
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the scales as the JSON file ``path``."""
-        write_json(spark, path, [scale._asdict() for scale in self.scales])
+    def save_learned(self, spark: SparkSession, path: str) -> None:
+        """Store the scales as ``scales.json``."""
+        write_json(spark, f"{path}/scales.json", [scale._asdict() for scale in self.scales])
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FeatureScalerModel":
-        """Load what ``save`` stored."""
-        return cls(Scale(**scale) for scale in read_json(spark, path))
+    def load_learned(cls, spark: SparkSession, path: str) -> "FeatureScalerModel":
+        """Load what ``save_learned`` stored."""
+        return cls(Scale(**scale) for scale in read_json(spark, f"{path}/scales.json"))

@@ -1,174 +1,133 @@
-"""Bins and splits for rows that span several blocks, found from sums over all of them."""
+"""The histograms of a node's rows, and the best split in them.
+
+Tallies are integers, so their sums do not depend on how the rows are divided or ordered, and
+neither does any split.
+"""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial, reduce
-from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from touchline.ml.row_blocks import Block, RowBlocks
-from touchline.ml.tree_growth import BINS, Limits, Sample, Trees, best_cuts, from_bytes, to_bytes
-
-BLOCKS_PER_MERGE = 32
-NODES_PER_HISTOGRAM = 16
-# Tallies are whole multiples of one part in this many, so their sums are the same in any order.
-_FIXED_POINT = 2**24
-_PARTS_SCHEMA = "key bigint, part bigint, share bigint, content binary"
-
-
-def merge_blocks(
-    table: DataFrame,
-    blocks: int,
-    emit: Callable[[dict], Iterable[tuple[int, int, np.ndarray]]],
-    finish: Callable[[int, np.ndarray], np.ndarray] = lambda _key, total: total,
-    combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
-) -> dict[int, np.ndarray]:
-    """Combine the arrays that the rows of ``table`` emit under a key and a part, in one job.
-
-    They are merged in levels, so that no task reads those of all blocks. Only what ``finish`` makes
-    of a total is collected. The result has each key's parts end to end.
-    """
-
-    def batch_of(key: int, part: int, share: int, array: np.ndarray) -> pa.RecordBatch:
-        columns = [[key], [part], [share // BLOCKS_PER_MERGE], [to_bytes([array])]]
-        return pa.record_batch(columns, ["key", "part", "share", "content"])
-
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            for key, part, array in emit(row):
-                yield batch_of(key, part, row["block"], array)
-
-    def level(parts: DataFrame, is_last: bool) -> DataFrame:
-        def merge(
-            group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            key, part, share = (value.as_py() for value in group)
-            total = reduce(combine, (next(from_bytes(row["content"])) for row in each_row(batches)))
-            yield batch_of(key, part, share, finish(key, total) if is_last else total)
-
-        return parts.groupBy("key", "part", "share").applyInArrow(merge, _PARTS_SCHEMA)
-
-    parts = table.mapInArrow(start, _PARTS_SCHEMA)
-    while (blocks := -(-blocks // BLOCKS_PER_MERGE)) > 1:
-        parts = level(parts, is_last=False)
-    found: dict[int, list[np.ndarray]] = {}
-    for key, _, _, content in sorted(level(parts, is_last=True).collect()):
-        found.setdefault(key, []).extend(from_bytes(content))
-    return {key: np.concatenate(arrays) for key, arrays in found.items()}
-
-
-def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of the batches, copied out one at a time because their cells are large."""
-    for batch in batches:
-        for number in range(len(batch)):
-            yield from batch.slice(number, 1).to_pylist()
-
-
-class Bins(NamedTuple):
-    """The ``features`` and ``edges`` that ``Binned.of`` would find if all rows were one block."""
-
-    features: np.ndarray
-    edges: Sequence[np.ndarray]
-
-    @classmethod
-    def of(cls, rows: RowBlocks) -> "Bins":
-        """Bin each feature, and keep those that can split the rows as no earlier one can."""
-        every = cls(np.arange(len(rows.features)), _edges(rows))
-
-        def digests(row: dict) -> Iterator[tuple[int, int, np.ndarray]]:
-            for feature, codes in enumerate(every.codes(_features(row)).T):
-                digest = blake2b(codes.tobytes(), salt=row["block"].to_bytes(8)).digest()
-                yield feature, 0, np.frombuffer(digest, np.uint64)
-
-        distinct: dict[bytes, int] = {}
-        for feature, digest in merge_blocks(rows.table, rows.count, digests).items():
-            distinct.setdefault(digest.tobytes(), feature)
-        varying = [feature for feature in distinct.values() if len(every.edges[feature]) > 1] or [0]
-        return cls(np.array(varying), [every.edges[feature] for feature in varying])
-
-    def codes(self, values: np.ndarray) -> np.ndarray:
-        """Per row of ``values``, the bin number of each of the features."""
-        columns = (
-            np.searchsorted(_ordered(edges), _ordered(values[:, feature])).astype(np.uint8)
-            for feature, edges in zip(self.features, self.edges)
-        )
-        return np.column_stack(list(columns))
-
-    def for_values(self, tree: Trees) -> Trees:
-        """A tree that splits on ``codes`` as one that splits on the features' values."""
-        threshold = tree.threshold.copy()
-        for node in np.flatnonzero(np.isfinite(threshold)):
-            threshold[node] = self.edges[tree.feature[node]][int(threshold[node])]
-        feature = self.features[tree.feature].astype(np.int16)
-        return tree._replace(feature=feature, threshold=threshold)
-
-
-def _edges(rows: RowBlocks) -> list[np.ndarray]:
-    """Each feature's values if it has few, or else its exact quantiles, found byte by byte."""
-    ranks = np.arange(1, BINS + 1) * rows.row_count // BINS
-
-    def least_values(row: dict) -> Iterator[tuple[int, int, np.ndarray]]:
-        for feature, column in enumerate(_features(row).T):
-            yield feature, 0, np.unique(_ordered(column))[: BINS + 1]
-
-    def rows_up_to(low: np.ndarray, shift: int, row: dict) -> Iterator[tuple[int, int, np.ndarray]]:
-        for feature, column in enumerate(_features(row).T):
-            bounds = low[feature, :, None] + (np.arange(1, 257) << shift)
-            yield feature, 0, np.searchsorted(np.sort(_ordered(column)), bounds)
-
-    def next_byte(_feature: int, counts: np.ndarray) -> np.ndarray:
-        return np.count_nonzero(counts < ranks[:, None], axis=1)
 
-    merged = partial(merge_blocks, rows.table, rows.count)
-    least = merged(least_values, combine=lambda some, more: np.union1d(some, more)[: BINS + 1])
-    quantiles = np.full((len(rows.features), BINS), -(2**31))
-    for shift in (24, 16, 8, 0):
-        found = merged(partial(rows_up_to, quantiles, shift), next_byte)
-        quantiles = quantiles + (np.array(list(found.values())) << shift)
-    chosen = (few if len(few) <= BINS else np.unique(quantiles[n]) for n, few in least.items())
-    return [_mirrored(keys.astype(np.int32)).view(np.float32) for keys in chosen]
-
-
-def _features(row: dict) -> np.ndarray:
-    return Block(*from_bytes(row["content"])).features
-
-
-def _ordered(values: np.ndarray) -> np.ndarray:
-    """Integers in the order of the values. -0 is 0, and NaN is lowest, as trees send it left."""
-    return _mirrored((np.fmax(values, -np.inf) + 0).view(np.int32))
-
-
-def _mirrored(bits: np.ndarray) -> np.ndarray:
-    return bits ^ ((bits >> 31) & 0x7FFFFFFF)
-
-
-def histograms(
-    codes: np.ndarray, sample: Sample, slot: np.ndarray, slots: int
-) -> Iterator[np.ndarray]:
-    """Count, residual, weight and second residual by slot, column and bin, some slots at a time.
-
-    ``codes`` and ``slot`` have a row for each of the sample's. A negative slot counts nowhere.
+from touchline.ml.binned_rows import BINS
+from touchline.ml.nodes import NODE, SUMS, Plan, offered_columns, within_leaf_limit
+
+# The heaviest row of a fit has this weight.
+FULL_WEIGHT = 2**14
+# So many bins, of all nodes and columns together, still fit in a processor's cache.
+BINS_AT_ONCE = 40_000
+
+
+def packed_tallies(weights: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Each row's ``SUMS`` as the halves of two integers, which are added in one go."""
+    packed = np.rint(residuals[:2]).astype(np.int64) << 32
+    packed[0] += 1
+    packed[1] += np.ceil(weights).astype(np.int64)
+    return packed
+
+
+class Entries(NamedTuple):
+    """Sampled ``rows`` of ``codes``, each with its ``tallies`` and the ``slot`` of its node."""
+
+    codes: np.ndarray
+    rows: np.ndarray
+    slot: np.ndarray
+    tallies: np.ndarray
+
+    def by_slot(self) -> "Entries":
+        """The entries in order of their slots, without those whose slot is negative."""
+        order = np.argsort(self.slot)[np.count_nonzero(self.slot < 0) :]
+        return Entries(self.codes, *(column.take(order, axis=-1) for column in self[1:]))
+
+    def between(self, low: int, high: int) -> "Entries":
+        """Of ordered entries, those from slot ``low``, which becomes 0, to before ``high``."""
+        own = slice(*np.searchsorted(self.slot, [low, high]))
+        return Entries(self.codes, self.rows[own], self.slot[own] - low, self.tallies[:, own])
+
+    def histograms(self, columns: np.ndarray) -> np.ndarray:
+        """The ``SUMS`` by bin, slot and each of the slot's ``columns``, two in each outer half."""
+        slots, width = columns.shape
+        if width == self.codes.shape[1] and (columns == np.arange(width)).all():
+            codes = self.codes.take(self.rows, axis=0)
+        else:
+            codes = self.codes.take(columns[self.slot] + self.rows[:, None] * self.codes.shape[1])
+        cells = np.multiply(codes, columns.size, dtype=np.intp)
+        cells += np.arange(columns.size).reshape(slots, width).take(self.slot, axis=0)
+        sums = np.zeros((2, BINS * columns.size), np.int64)
+        for histogram, amounts in zip(sums, self.tallies):
+            np.add.at(histogram, cells.ravel(), amounts.repeat(width))
+        return sums.view("<i4").reshape(2, BINS, slots, width, 2)
+
+
+def best_cuts(histograms: np.ndarray, plan: Plan) -> tuple[np.ndarray, ...]:
+    """Per slot, the cut that most reduces the residuals' weighted squares, the first on ties.
+
+    Gives its gain, which is 0 if there is none, its place among the columns, its last left bin, and
+    the ``SUMS`` of its left side and of the whole node. The histograms are used up.
     """
-    weights = sample.weights * _FIXED_POINT
-    first, second = np.rint(weights * sample.residuals.T[:2])
-    tallies = np.array([np.ones(len(weights)), first, np.ceil(weights), second], np.int64)
-    width = codes.shape[1]
-    for low in range(0, slots, NODES_PER_HISTOGRAM):
-        size = min(NODES_PER_HISTOGRAM, slots - low)
-        rows = np.flatnonzero((slot >= low) & (slot < low + size))
-        cells = (codes[rows] + (np.arange(width) + (slot[rows, None] - low) * width) * BINS).ravel()
-        sums = np.zeros((len(tallies), size, width, BINS), np.int64)
-        for histogram, amounts in zip(sums.reshape(len(tallies), -1), tallies[:, rows]):
-            np.add.at(histogram, cells, np.repeat(amounts, width))
-        yield sums
-
-
-def best_splits(sums: np.ndarray, limits: Limits) -> np.ndarray:
-    """Per slot of summed ``histograms``, a row of its best split's gain, column and last bin."""
-    below = sums.cumsum(axis=3).reshape(*sums.shape[:2], -1).astype(float)
-    totals = sums[:, :, :1].sum(axis=3).astype(float)
-    gain, column, code = best_cuts(below, totals, limits)
-    return np.column_stack([gain * (totals[0, :, 0] >= limits.rows_to_split), column, code])
+    for number in range(1, BINS):
+        histograms[:, number] += histograms[:, number - 1]
+    below = [histograms[pair, ..., half] for pair in (0, 1) for half in (0, 1)]
+    rows, first, weight, second = (sums.astype(float) for sums in below)
+    all_rows, all_first, all_weight, all_second = (sums[-1].astype(float) for sums in below)
+    ridge, least = plan.ridge[:, None], plan.rows_per_leaf[:, None]
+
+    first -= weight * (all_first / np.maximum(all_weight, 1))
+    second -= weight * (all_second / np.maximum(all_weight, 1))
+    gains = first * (first + second) + second * second
+    gains /= weight * (all_weight - weight) + ridge * (all_weight + ridge)
+    gains *= np.abs(rows - all_rows / 2) <= all_rows / 2 - least
+
+    slots, place = np.arange(len(all_rows)), gains.max(axis=0).argmax(axis=1)
+    best = gains[:, slots, place].argmax(axis=0), slots, place
+    gain = np.where(gains[best] > 1e-12, gains[best] * (all_weight + 2 * ridge)[:, 0], 0)
+    left, whole = (np.column_stack([sums[at] for sums in below]) for at in (best, (-1, slots, 0)))
+    return gain, place, best[0], left, whole
+
+
+def split_nodes(
+    nodes: np.ndarray, cuts: tuple[np.ndarray, ...], columns: np.ndarray, plans: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes with their cuts, and their children, open where the plan allows another split."""
+    nodes, (gain, place, last_left_bin, left, whole) = nodes.copy(), cuts
+    gain = gain * (whole[:, 0] >= Plan.of_nodes(plans, nodes).rows_to_split)
+    nodes["gain"], nodes["bin"], nodes["is_open"] = gain, last_left_bin, False
+    nodes["column"] = columns[np.arange(len(nodes)), place]
+
+    parents = np.flatnonzero(gain)
+    children = np.zeros((len(parents), 2), NODE)
+    children["tree"] = nodes["tree"][parents, None]
+    children["number"] = 2 * nodes["number"][parents, None] + [0, 1]
+    for name, on_left, in_all in zip(SUMS, left.T, whole.T):
+        nodes[name], children[name] = in_all, np.column_stack([on_left, in_all - on_left])[parents]
+    children = children.ravel()
+    plan = Plan.of_nodes(plans, children)
+    has_enough = children["rows"] >= np.maximum(plan.rows_to_split, 2 * plan.rows_per_leaf)
+    children["is_open"] = has_enough & (children["number"] < 1 << plan.depth)
+    return nodes, children
+
+
+def finish_branches(nodes: np.ndarray, entries: Entries, plans: np.ndarray) -> np.ndarray:
+    """Open nodes and all that grows below them, given all their rows."""
+    levels, origins, origin = [], [], np.arange(len(nodes))
+    while len(nodes):
+        entries, columns = entries.by_slot(), offered_columns(nodes, plans, entries.codes.shape[1])
+        at_once = BINS_AT_ONCE // (BINS * columns.shape[1]) + 1
+        cuts = (
+            best_cuts(
+                entries.between(low, low + at_once).histograms(columns[low : low + at_once]),
+                Plan.of_nodes(plans, nodes[low : low + at_once]),
+            )
+            for low in range(0, len(nodes), at_once)
+        )
+        nodes, children = split_nodes(nodes, tuple(map(np.concatenate, zip(*cuts))), columns, plans)
+        splits, is_open, slot = nodes["gain"] > 0, children["is_open"], entries.slot
+        inherited = origin[splits].repeat(2)
+        levels += [nodes, children.compress(~is_open)]
+        origins += [origin, inherited[~is_open]]
+
+        next_slots = np.full((len(nodes), 2), -1)
+        next_slots[splits] = np.where(is_open, np.cumsum(is_open) - 1, -1).reshape(-1, 2)
+        is_above = entries.codes[entries.rows, nodes["column"][slot]] > nodes["bin"][slot]
+        entries = entries._replace(slot=next_slots.take(2 * slot + is_above))
+        nodes, origin = children.compress(is_open), inherited[is_open]
+    return within_leaf_limit(np.concatenate(levels), np.concatenate(origins), plans)

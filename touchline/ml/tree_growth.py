@@ -1,246 +1,195 @@
-"""Growing and applying decision trees within one task, on one block of rows."""
+"""Growing any number of trees over the blocks of the training rows, one Spark job per level.
 
-import heapq
-import io
+Each block sends its rows down the trees and emits a histogram for every open node. A ``groupBy``
+adds them up and chooses the splits, and only the new nodes come back.
+
+Deep in a tree, a node has so few rows that they are smaller than its histograms. The blocks then
+emit the rows instead, and the task that gets them finishes the branch. The sums are the same either
+way, so a tree does not depend on where that happens; it never does at the root. This is the scheme
+of Panda et al., "PLANET: massively parallel learning of tree ensembles with MapReduce" (2009).
+"""
+
+import pickle
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
-
-# Like MLlib's trees, these split at one of 32 quantiles of a feature.
-BINS = 32
-_PATHS_AT_ONCE = 1 << 17
-
-
-class Trees(NamedTuple):
-    """The nodes of some trees. A row above a node's threshold goes on to ``left + 1``.
-
-    A leaf has an infinite threshold, is its own ``left``, and has one of ``values`` per label.
-    """
-
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def joined(cls, parts: Sequence["Trees"]) -> "Trees":
-        """All trees of all parts, in order."""
-        firsts = np.cumsum([0, *(len(part.left) for part in parts)]).tolist()
-        moved = (p._replace(roots=p.roots + n, left=p.left + n) for p, n in zip(parts, firsts))
-        return cls(*map(np.concatenate, zip(*moved)))
-
-    def leaves(self, features: np.ndarray) -> Iterator[np.ndarray]:
-        """For each tree in turn, the leaf that each row ends in."""
-        cells, row_starts = features.ravel(), np.arange(len(features)) * features.shape[1]
-        turns = len(self.roots) * len(features) // _PATHS_AT_ONCE + 1
-        for roots in np.array_split(self.roots, turns):
-            nodes, before = np.repeat(roots[:, None], len(features), axis=1), None
-            while not np.array_equal(nodes, before):
-                values = cells.take(row_starts + self.feature.take(nodes))
-                above = values > self.threshold.take(nodes)
-                nodes, before = self.left.take(nodes) + above, nodes
-            yield from nodes
-
-
-def to_bytes(arrays: Sequence[np.ndarray]) -> bytes:
-    """Arrays as the value of a binary column."""
-    content = io.BytesIO()
-    for array in arrays:
-        np.save(content, array)
-    return content.getvalue()
-
-
-def from_bytes(content: bytes) -> Iterator[np.ndarray]:
-    """The arrays that ``to_bytes`` was given."""
-    stream = io.BytesIO(content)
-    while stream.tell() < len(content):
-        yield np.load(stream)
-
-
-class Binned(NamedTuple):
-    """Bin numbers of the ``features`` that can split the rows in a way that no earlier one can."""
-
-    features: np.ndarray
-    edges: np.ndarray
-    codes: np.ndarray
-
-    @classmethod
-    def of(cls, values: np.ndarray) -> "Binned":
-        """Bin each column at its quantiles, or at all its values if it has few."""
-        distinct: dict[bytes, tuple[int, np.ndarray, np.ndarray]] = {}
-        for feature, column in enumerate(values.T):
-            edges = np.unique(column)
-            if len(edges) > BINS:
-                edges = np.unique(np.sort(column)[np.arange(1, BINS + 1) * len(column) // BINS - 1])
-            codes = np.searchsorted(edges, column).astype(np.uint8)
-            distinct.setdefault(codes.tobytes(), (feature, np.resize(edges, BINS), codes))
-        varying = [entry for entry in distinct.values() if entry[2].any()] or distinct.values()
-        features, edges, codes = map(np.array, zip(*varying))
-        return cls(features, edges, codes.T.copy())
-
-
-class Limits(NamedTuple):
-    """What bounds a tree's shape. Sizes count rows, whatever their weight."""
-
-    depth: int
-    rows_to_split: int
-    rows_per_leaf: int
-    leaves: int | None = None
-
-
-class Sample(NamedTuple):
-    """The ``rows`` of each ``tree``, with weights and with residuals that sum to 0 over labels."""
-
-    tree: np.ndarray
-    rows: np.ndarray
-    weights: np.ndarray
-    residuals: np.ndarray
-
-
-def grow(
-    binned: Binned, sample: Sample, limits: Limits, offer: Callable[[int], np.ndarray] | None = None
-) -> tuple[Trees, np.ndarray]:
-    """Trees, still without values, whose splits most reduce the residuals' weighted squares.
-
-    Also returns the leaf of each sampled row. ``offer`` draws the columns that each of so many
-    nodes may split on; by default it is all. A limit on leaves applies to a single tree.
-    """
-    tallies = _Tallies(sample)
-    place, count = sample.tree.copy(), int(sample.tree.max()) + 1
-    roots, first = np.arange(count, dtype=np.int32), 0
-    active, levels = np.arange(len(place)), []
-    for depth in range(limits.depth + 1):
-        gain, column, code = np.zeros(count), np.zeros(count, int), np.zeros(count, int)
-        levels.append((gain, column, code))
-        sizes = np.bincount(place[active] - first, minlength=count)
-        is_open = sizes >= max(limits.rows_to_split, 2 * limits.rows_per_leaf)
-        if depth == limits.depth or not is_open.any():
-            break
-        active = active[is_open[place[active] - first]]
-        slot, rows = (np.cumsum(is_open) - 1)[place[active] - first], sample.rows[active]
-        offered = offer(np.count_nonzero(is_open)) if offer else None
-        codes = binned.codes[rows[:, None], offered[slot]] if offer else binned.codes[rows]
-        gain[is_open], chosen, code[is_open] = tallies.best_splits(active, slot, codes, limits)
-        column[is_open] = offered[np.arange(len(chosen)), chosen] if offer else chosen
-
-        active = active[gain[place[active] - first] > 0]
-        node = place[active] - first
-        above = binned.codes[sample.rows[active], column[node]] > code[node]
-        first, count = first + count, 2 * np.count_nonzero(gain)
-        place[active] = first + 2 * (np.cumsum(gain > 0) - 1)[node] + above
-
-    gain, column, code = map(np.concatenate, zip(*levels))
-    splits = gain > 0
-    if limits.leaves and np.count_nonzero(splits) >= limits.leaves:
-        splits, kept, place = _best_first(gain, limits.leaves, place)
-        column, code = column[kept], code[kept]
-    left = np.where(splits, len(roots) + 2 * (np.cumsum(splits) - 1), np.arange(len(splits)))
-    threshold = np.where(splits, binned.edges[column, code], np.inf).astype(np.float32)
-    feature = binned.features[column].astype(np.int16)
-    return Trees(roots, feature, threshold, left.astype(np.int32), np.empty((0, 0))), place
-
-
-class Sapling(NamedTuple):
-    """A tree that is given its splits level by level. Its last ``waiting`` nodes have none yet.
-
-    ``nodes`` has a row of gain, column and last left bin for each node.
-    """
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from touchline.ml.binned_rows import BINS, BinnedRows, Block, each_row
+from touchline.ml.nodes import (
+    NODE_SCHEMA,
+    Plan,
+    Routes,
+    from_arrow,
+    in_order,
+    offered_columns,
+    to_arrow,
+    within_leaf_limit,
+)
+from touchline.ml.split_search import (
+    BINS_AT_ONCE,
+    Entries,
+    best_cuts,
+    finish_branches,
+    split_nodes,
+)
+
+# Given a row of the table, its training rows and some trees: per sampled entry, the place of its
+# tree among those, its row, and its packed tallies.
+Sampler = Callable[[dict, Block, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+_Key = tuple[pa.Scalar, ...]
+
+# One block's histogram of a node takes about as many bytes as so many rows.
+ROWS_PER_HISTOGRAM = 512
+# Messages are merged in levels, so that no task reads those of more blocks than this.
+BLOCKS_PER_MERGE = 64
+_ROWS_PER_PARCEL = 16_000
+_ENTRIES_AT_ONCE = 200_000
+_MESSAGE_SCHEMA = (
+    StructType().add("parcel", "integer").add("share", "integer").add("sent", "binary")
+)
+
+
+def branch_rows(rows: BinnedRows) -> int:
+    """Up to how many rows a node is finished in one task: never more than a block holds."""
+    return min(ROWS_PER_HISTOGRAM * rows.blocks, rows.rows_per_block)
+
+
+def is_branch(nodes: np.ndarray, plans: np.ndarray, parts: Sequence[BinnedRows]) -> np.ndarray:
+    """Which nodes are small enough to travel as rows."""
+    limits = np.array(list(map(branch_rows, parts)))[Plan(*plans.T).part]
+    return (nodes["number"] > 1) & (nodes["rows"] <= limits[nodes["tree"]])
+
+
+class _Level(NamedTuple):
+    """The ``nodes`` that a job searches, in parcels from one of the ``bounds`` to the next."""
 
     nodes: np.ndarray
-    waiting: int
-    depth: int
-
-    @classmethod
-    def root(cls) -> "Sapling":
-        """A single node, waiting for its split."""
-        return cls(np.zeros((1, 3)), 1, 0)
-
-    def extended(self, splits: np.ndarray, limits: Limits) -> "Sapling":
-        """The tree with its waiting nodes split, where they gain by it.
-
-        A split that misses the limit on leaves goes at once: deeper levels only add rivals.
-        """
-        children = np.zeros((2 * np.count_nonzero(splits[:, 0]), 3))
-        nodes, waiting = np.vstack([self.nodes[: -self.waiting], splits, children]), len(children)
-        if limits.leaves and np.count_nonzero(nodes[:, 0]) >= limits.leaves:
-            is_split, kept, _ = _best_first(nodes[:, 0], limits.leaves, np.empty(0, int))
-            nodes, waiting = nodes[kept] * is_split[:, None], int(kept[len(self.nodes) :].sum())
-        return Sapling(nodes, waiting if self.depth + 1 < limits.depth else 0, self.depth + 1)
-
-    def tree(self, columns: np.ndarray) -> Trees:
-        """The tree so far, without values, splitting on the bin numbers in ``columns``."""
-        gain, column, code = self.nodes.T
-        left = np.where(gain > 0, 2 * np.cumsum(gain > 0) - 1, np.arange(len(gain)))
-        threshold = np.where(gain > 0, code, np.inf).astype(np.float32)
-        roots, feature = np.zeros(1, np.int32), columns[column.astype(int)]
-        return Trees(roots, feature, threshold, left.astype(np.int32), np.empty((0, 0)))
-
-
-def _best_first(gain: np.ndarray, leaves: int, place: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Cut a tree back to what always splitting the leaf with the best gain would have grown."""
-    left, splits = 2 * np.cumsum(gain > 0) - 1, np.zeros(len(gain), bool)
-    waiting = [(-gain[0], 0)]
-    while len(waiting) < leaves:
-        _, node = heapq.heappop(waiting)
-        splits[node] = True
-        for child in (left[node], left[node] + 1):
-            heapq.heappush(waiting, (-gain[child], child))
-    parents = np.append(0, np.repeat(np.flatnonzero(gain), 2))
-    kept = splits[parents]
-    kept[0] = True
-    while not kept[place].all():
-        place = np.where(kept[place], place, parents[place])
-    return splits[kept], kept, (np.cumsum(kept) - 1)[place]
-
-
-class _Tallies:
-    """Each row's count, weight and two weighted residuals, as fixed-point halves of two integers.
-
-    Integer sums are exact, so ties between splits do not depend on the order of the rows.
-    """
-
-    def __init__(self, sample: Sample) -> None:
-        weights = sample.weights * (2**30 / np.bincount(sample.tree, sample.weights).max())
-        self._packed = np.rint(weights * sample.residuals.T[:2]).astype(np.int64) << 32
-        self._packed += [np.ones(len(weights), np.int64), np.ceil(weights).astype(np.int64)]
-
-    def best_splits(
-        self, active: np.ndarray, slot: np.ndarray, codes: np.ndarray, limits: Limits
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per slot: the best split's gain, or 0 without any, its column and its last left bin."""
-        slots, width = int(slot.max()) + 1, codes.shape[1]
-        cells = (codes + np.arange(width) * BINS + slot[:, None] * (width * BINS)).ravel()
-        below = np.zeros((2, slots, width, BINS), np.int64)
-        for histogram, packed in zip(below.reshape(2, -1), self._packed[:, active]):
-            np.add.at(histogram, cells, np.repeat(packed, width))
-        whole = below[:, :, :1].sum(axis=3)
-        # Taking each column's total back out lets one running sum serve all columns and slots.
-        below[..., -1] -= whole
-        below = np.cumsum(below.ravel()).reshape(2, slots, -1)
-        return best_cuts(_unpacked(below), _unpacked(whole), limits)
-
-
-def best_cuts(
-    below: Sequence[np.ndarray], totals: Sequence[np.ndarray], limits: Limits
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each slot's best gain, column and bin, from its tallies up to each bin, which are used up."""
-    rows, first, weight, second = below
-    first -= weight * (totals[1] / totals[2])
-    second -= weight * (totals[3] / totals[2])
-    gains = (first * (first + second) + second * second) / (weight * (totals[2] - weight) + 1)
-    gains *= (rows >= limits.rows_per_leaf) & (rows <= totals[0] - limits.rows_per_leaf)
-    best = gains.argmax(axis=1)
-    per_weight = gains[np.arange(len(gains)), best]
-    return np.where(per_weight > 1e-9, per_weight * totals[2][:, 0], 0), *np.divmod(best, BINS)
-
-
-def _unpacked(packed: np.ndarray) -> list[np.ndarray]:
-    halves = packed.view("<i4")
-    return [halves[number, :, half::2].astype(np.float32) for number in (0, 1) for half in (0, 1)]
-
-
-def leaf_sums(leaves: np.ndarray, amounts: np.ndarray, nodes: int) -> np.ndarray:
-    """Per node, the sum of each column of ``amounts`` over the rows that end in it."""
-    return np.column_stack([np.bincount(leaves, column, nodes) for column in amounts.T])
+    bounds: np.ndarray
+    as_rows: np.ndarray
+    widths: np.ndarray
+    plans: np.ndarray
+    fan_in: int
+
+    def columns(self, parcel: int) -> np.ndarray:
+        return offered_columns(self.members(parcel), self.plans, self.widths[parcel])
+
+    def members(self, parcel: int) -> np.ndarray:
+        return self.nodes[self.bounds[parcel] : self.bounds[parcel + 1]]
+
+    def tally(
+        self, routes: Routes, slots: np.ndarray, sample: Sampler, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """What each block has to say about each parcel."""
+        every_tree, part_of = np.unique(self.nodes["tree"]), Plan(*self.plans.T).part
+        for row in each_row(batches):
+            block = pickle.loads(row["content"]).training_rows()
+            own = np.flatnonzero(part_of[every_tree] == row["part"])
+            at_once = _ENTRIES_AT_ONCE // (len(block.ids) + 1) + 1
+            for some in (own[low : low + at_once] for low in range(0, len(own), at_once)):
+                tree, rows, tallies = sample(row, block, every_tree[some])
+                reached = routes.follow(routes.roots[some][tree], block.codes, rows)
+                entries = Entries(block.codes, rows, slots[reached], tallies).by_slot()
+                for parcel in np.flatnonzero(np.diff(np.searchsorted(entries.slot, self.bounds))):
+                    held = entries.between(*self.bounds[parcel : parcel + 2])
+                    if self.as_rows[parcel]:
+                        sent = block.codes.take(held.rows, axis=0), held.slot, held.tallies.T
+                    else:
+                        sent = held.histograms(self.columns(parcel))
+                    yield _message(parcel, row["block"] // self.fan_in, sent)
+
+    def settle(self, parcel: int, total: Any) -> Iterator[pa.RecordBatch]:
+        """A parcel's nodes with their splits, and the new nodes below them."""
+        nodes = self.members(parcel)
+        if self.as_rows[parcel]:
+            codes, slot, tallies = total
+            entries = Entries(codes, np.arange(len(slot)), slot, tallies.T)
+            yield to_arrow(finish_branches(nodes, entries, self.plans))
+        else:
+            cuts = best_cuts(total, Plan.of_nodes(self.plans, nodes))
+            yield from map(to_arrow, split_nodes(nodes, cuts, self.columns(parcel), self.plans))
+
+    def total(self, parcel: int, batches: Iterator[pa.RecordBatch]) -> Any:
+        """All the rows that some messages hold, or the sum of their histograms."""
+        messages = (pickle.loads(row["sent"]) for row in each_row(batches))
+        if self.as_rows[parcel]:
+            return tuple(map(np.concatenate, zip(*messages)))
+        return sum(messages, np.int64(0))
+
+
+def _message(parcel: int, share: int, sent: Any) -> pa.RecordBatch:
+    numbers = (pa.array([number], pa.int32()) for number in (parcel, share))
+    return pa.record_batch([*numbers, pa.array([pickle.dumps(sent)])], _MESSAGE_SCHEMA.names)
+
+
+def _in_parcels(
+    nodes: np.ndarray, plans: np.ndarray, parts: Sequence[BinnedRows]
+) -> tuple[_Level, np.ndarray]:
+    """Bundle like nodes into parcels of bounded size. Also gives the order that they are put in."""
+    plan, as_rows = Plan.of_nodes(plans, nodes), is_branch(nodes, plans, parts)
+    kind = as_rows * len(parts) + plan.part
+    load = np.where(as_rows, nodes["rows"] / _ROWS_PER_PARCEL, plan.offered * BINS / BINS_AT_ONCE)
+    order = np.argsort(kind, kind="stable")
+    parcel = kind[order] + (np.cumsum(load[order]) - load[order]).astype(int)
+    bounds = np.flatnonzero(np.diff(parcel, prepend=-1, append=-1))
+    firsts, widths = order[bounds[:-1]], np.array([len(part.bins.features) for part in parts])
+    kinds = as_rows[firsts], widths[plan.part[firsts]]
+    return _Level(nodes[order], bounds, *kinds, plans, BLOCKS_PER_MERGE), order
+
+
+def search_nodes(
+    table: DataFrame,
+    parts: Sequence[BinnedRows],
+    nodes: np.ndarray,
+    wanted: np.ndarray,
+    plans: np.ndarray,
+    sample: Sampler,
+) -> DataFrame:
+    """The ``wanted`` ones of the trees' ordered nodes with their splits, and the new nodes."""
+    level, order = _in_parcels(nodes.compress(wanted), plans, parts)
+    slots = np.full(len(nodes), -1, np.int32)
+    slots[np.flatnonzero(wanted)[order]] = np.arange(len(order))
+    routes = Routes.of(nodes)
+    in_work = routes.roots[np.isin(nodes["tree"][routes.roots], level.nodes["tree"])]
+
+    tally = partial(level.tally, routes._replace(roots=in_work), slots, sample)
+    messages = table.mapInArrow(tally, _MESSAGE_SCHEMA)
+    senders = max(part.blocks for part in parts)
+    work = np.where(level.as_rows, 1, min(senders / BLOCKS_PER_MERGE * 4, 1)).sum()
+    cores = table.sparkSession.sparkContext.defaultParallelism
+
+    def tasks_for(parcels: float) -> int:
+        return round(max(min(parcels, 2 * cores), parcels / 32, 1))
+
+    def merge(key: _Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parcel, share = (value.as_py() for value in key)
+        yield _message(parcel, share // level.fan_in, level.total(parcel, batches))
+
+    def settle(key: _Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return level.settle(key[0].as_py(), level.total(key[0].as_py(), batches))
+
+    while (senders := -(-senders // BLOCKS_PER_MERGE)) > 1:
+        shares = messages.repartition(tasks_for(work + senders), "parcel", "share")
+        messages = shares.groupBy("parcel", "share").applyInArrow(merge, _MESSAGE_SCHEMA)
+    parcels = messages.repartitionById(tasks_for(work), "parcel").groupBy("parcel")
+    return parcels.applyInArrow(settle, NODE_SCHEMA)
+
+
+def grow_level(
+    table: DataFrame,
+    parts: Sequence[BinnedRows],
+    nodes: np.ndarray,
+    wanted: np.ndarray,
+    plans: np.ndarray,
+    sample: Sampler,
+) -> np.ndarray:
+    """All the nodes after ``search_nodes``. A root whose sample is empty becomes a leaf."""
+    found = from_arrow(search_nodes(table, parts, nodes, wanted, plans, sample).toArrow())
+    nodes = nodes.copy()
+    nodes["is_open"] &= ~wanted
+    grown = in_order(found, nodes)
+    return within_leaf_limit(grown, grown["tree"], plans)

@@ -1,104 +1,176 @@
-"""A forest or a boosted model whose trees are the rows of a table."""
+"""Stored trees, and scoring with them inside the JVM.
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+Trees are kept in a table with one row of flat arrays per *grove*. A scalar subquery hands a grove
+to the tasks, and an SQL expression walks its trees for each row. Scoring therefore needs no Python,
+no shuffle and no join, and works on a stream as it does on a table.
+"""
+
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.outcomes import LABELS, PROBABILITIES
-from touchline.ml.row_blocks import Block, Grove, RowBlocks, Visit, at_blocks
-from touchline.sources.storage import read_json, write_json
+from touchline.functions.outcomes import LABELS
+from touchline.functions.sql_text import double_literal
+from touchline.ml.binned_rows import Bins, feature_values
+from touchline.ml.model import with_scores
+from touchline.ml.nodes import Routes
+from touchline.ml.persistence import FittedStage
+from touchline.sources.storage import materialize_columns, read_json, write_json
 from touchline.sources.tables import read_table, store_table
 
+# A split has a feature, a threshold and two children. A leaf is the complement of the place at
+# which its values begin, one per label.
+GROVE_SCHEMA = """
+    grove int, trees int, nodes int, depth int, roots array<int>, features array<int>,
+    thresholds array<float>, children array<int>, leaf_values array<float>
+"""
 GROVES_TABLE = "groves"
-_SCORES_SCHEMA = f"id bigint, {' double, '.join(PROBABILITIES)} double, prediction tinyint"
-
-
-def softmax(margins: np.ndarray) -> np.ndarray:
-    """Each row's margins as probabilities."""
-    odds = np.exp(margins - margins.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
-
-
-class Voting(NamedTuple):
-    """How the first ``tree_count`` trees of a fit make a prediction.
-
-    A forest averages its leaves' label shares. Boosting adds them to ``start`` and takes a softmax.
-    """
-
-    tree_count: int
-    start: Sequence[float] | None = None
-
-    def sums(self, features: np.ndarray, groves: Iterable[Grove]) -> np.ndarray:
-        """Per row and label, the start plus the values of the leaves that the row ends in."""
-        sums = np.zeros((len(features), len(LABELS)))
-        for first_tree, trees in groves:
-            counted = trees._replace(roots=trees.roots[: max(self.tree_count - first_tree, 0)])
-            for leaves in counted.leaves(features):
-                sums += trees.values.take(leaves, axis=0)
-        return sums + (self.start or 0)
-
-    def probabilities(self, features: np.ndarray, groves: Iterable[Grove]) -> np.ndarray:
-        """Per row, the probability of each label."""
-        sums = self.sums(features, groves)
-        return softmax(sums) if self.start else sums / sums.sum(axis=1, keepdims=True)
-
-
-class Ensembles(NamedTuple):
-    """Finished fits by number, and a stored table that holds their groves."""
-
-    votings: Mapping[int, Voting]
-    groves: DataFrame
+NODES_PER_GROVE = 800_000
+# A task is sent at most so many nodes, of 14 bytes each, unless a single tree is larger.
+NODES_PER_PASS_SETTING = "spark.touchline.nodesPerPass"
+DEFAULT_NODES_PER_PASS = 10_000_000
+
+_ARRAYS = ("roots", "features", "thresholds", "children", "leaf_values")
+_VALUES, _GROVES, _SUMS, _SHARES = "_tree_input", "_groves", "_tree_sums", "_tree_shares"
+
+
+def grove_row(number: int, nodes: np.ndarray, values: np.ndarray, bins: Bins) -> pa.Table:
+    """A row of ``GROVE_SCHEMA``, from whole trees in order and each label's value at each node."""
+    routes, splits = Routes.of(nodes), nodes["gain"] > 0
+    place = np.where(splits, np.cumsum(splits) - 1, ~((np.cumsum(~splits) - 1) * len(values)))
+    columns = nodes["column"][splits]
+    sizes = GroveSize(number, len(routes.roots), len(nodes), routes.depth)._asdict()
+    arrays = (
+        place[routes.roots].astype(np.int32),
+        bins.features[columns].astype(np.int32),
+        bins.edges[columns, nodes["bin"][splits]],
+        place[routes.left[splits, None] + [0, 1]].ravel().astype(np.int32),
+        values.T[~splits].ravel().astype(np.float32),
+    )
+    return pa.table(
+        {name: pa.array([size], pa.int32()) for name, size in sizes.items()}
+        | {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in zip(_ARRAYS, arrays)}
+    )
+
+
+class GroveSize(NamedTuple):
+    """How large a grove is, which is known without reading it."""
+
+    grove: int
+    trees: int
+    nodes: int
+    depth: int
+
+
+class Ensemble(NamedTuple):
+    """A forest averages its leaves' label shares. Boosting adds their values to ``start``."""
 
-    def correct_counts(self, holdouts: Sequence[RowBlocks]) -> dict[int, int]:
-        """How many rows of ``holdouts[fit]`` each fit predicts rightly."""
-        fits = list(self.votings.items())
-
-        def count(visit: int, block: Block, groves: Iterator[Grove]) -> Iterator[dict]:
-            fit, voting = fits[visit]
-            predicted = voting.probabilities(block.features, groves).argmax(axis=1)
-            yield {"fit": [fit], "correct": [np.count_nonzero(predicted == block.labels)]}
-
-        visits = [Visit.to_all(fit, holdouts[fit]) for fit, _ in fits]
-        counts = at_blocks(visits, self.groves, count, "fit int, correct bigint")
-        return dict(counts.groupBy("fit").sum("correct").collect())
-
-
-class TreeModel(NamedTuple):
-    """Predicts loss, draw or win from filled feature columns."""
-
-    features: Sequence[str]
-    voting: Voting
     groves: DataFrame
-    settings: Mapping[str, Any]
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace the features by three probabilities and the likeliest label; ``id`` is unique."""
-        unlabelled = rows.withColumn("label", F.lit(0))
-        blocks = RowBlocks.of(unlabelled, self.features, self.settings["rows_per_tree"])
-        voting = self.voting
-
-        def predict(_visit: int, block: Block, groves: Iterator[Grove]) -> Iterator[dict]:
-            shares = voting.probabilities(block.features, groves)
-            by_label = dict(zip(PROBABILITIES, shares.T, strict=True))
-            yield {"id": block.ids, **by_label, "prediction": shares.argmax(axis=1)}
+    sizes: Sequence[GroveSize]
+    start: Sequence[float] | None
 
-        groves = self.groves.withColumn("fit", F.lit(0))
-        scores = at_blocks([Visit.to_all(0, blocks)], groves, predict, _SCORES_SCHEMA)
-        return rows.drop(*self.features).join(scores, "id")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in the folder ``path``, with its settings in ``settings.json``."""
+    @classmethod
+    def of(cls, groves: DataFrame, start: Sequence[float] | None = None) -> "Ensemble":
+        """The ensemble of all the groves in a stored table."""
+        sizes = sorted(groves.select(*GroveSize._fields).collect())
+        return cls(groves, [GroveSize(*size) for size in sizes], start)
+
+    @property
+    def tree_count(self) -> int:
+        """How many trees there are."""
+        return sum(size.trees for size in self.sizes)
+
+    def with_shares(self, rows: DataFrame, values: Column, output: str) -> DataFrame:
+        """Add each label's probability as an array, given the features as an array of floats.
+
+        A model that is too large to send at once takes several passes, with the rows stored in
+        between. On a stream, that has to happen within ``foreachBatch``.
+        """
+        passes = self._passes(rows.sparkSession)
+        if rows.isStreaming and len(passes) > 1:
+            raise ValueError(f"the trees exceed {NODES_PER_PASS_SETTING}; score each micro-batch")
+        start = ", ".join(map(double_literal, self.start or [0] * len(LABELS)))
+        rows = rows.withColumns({_VALUES: values, _SUMS: F.expr(f"array({start})")})
+        for number, sizes in enumerate(passes):
+            rows = self._with_leaves_added(materialize_columns(rows) if number else rows, sizes)
+        odds = f"transform({_SUMS}, s -> exp(s - array_max({_SUMS})))" if self.start else _SUMS
+        shares = f"transform({output}, x -> x / aggregate({output}, 0D, (a, b) -> a + b))"
+        with_odds = rows.withColumn(output, F.expr(odds)).drop(_VALUES, _SUMS)
+        return with_odds.withColumn(output, F.expr(shares))
+
+    def save(self, path: str) -> None:
+        """Store the groves and their description in the folder ``path``."""
         store_table(self.groves, path, GROVES_TABLE)
-        write_json(spark, f"{path}/settings.json", self.settings)
-        layout = {"features": self.features, "voting": self.voting._asdict()}
-        write_json(spark, f"{path}/layout.json", layout)
+        described = {"sizes": [size._asdict() for size in self.sizes], "start": self.start}
+        write_json(self.groves.sparkSession, f"{path}/ensemble.json", described)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TreeModel":
+    def load(cls, spark: SparkSession, path: str) -> "Ensemble":
         """Load what ``save`` stored. The trees stay where they are until rows are scored."""
-        layout, settings = (read_json(spark, f"{path}/{n}.json") for n in ("layout", "settings"))
-        groves = read_table(spark, path, GROVES_TABLE)
-        return cls(layout["features"], Voting(**layout["voting"]), groves, settings)
+        described = read_json(spark, f"{path}/ensemble.json")
+        sizes = [GroveSize(**size) for size in described["sizes"]]
+        return cls(read_table(spark, path, GROVES_TABLE), sizes, described["start"])
+
+    def _passes(self, spark: SparkSession) -> list[list[GroveSize]]:
+        most = int(spark.conf.get(NODES_PER_PASS_SETTING, str(DEFAULT_NODES_PER_PASS)))
+        passes, room = [], 0
+        for size in self.sizes:
+            if size.nodes > room:
+                passes.append([])
+                room = most
+            passes[-1].append(size)
+            room -= size.nodes
+        return passes
+
+    def _with_leaves_added(self, rows: DataFrame, sizes: Sequence[GroveSize]) -> DataFrame:
+        labels = range(len(self.start or LABELS))
+        added = ", ".join(f"sums[{label}] + g.leaf_values[~leaf + {label}]" for label in labels)
+        # The features are bound as x, so that their array is built once per row and not per step.
+        walk = f"""
+            transform(array({_VALUES}), x ->
+              aggregate({_GROVES}, {_SUMS}, (before, g) ->
+                aggregate(g.roots, before, (sums, root) ->
+                  aggregate(
+                    array_repeat(0, {max(size.depth for size in sizes)}),
+                    root,
+                    (node, step) -> IF(
+                      node < 0,
+                      node,
+                      g.children[2 * node + IF(x[g.features[node]] > g.thresholds[node], 1, 0)]),
+                    leaf -> array({added})))))[0]
+        """
+        each = (self.groves.where(F.col("grove") == size.grove) for size in sizes)
+        groves = F.array(*(grove.select(F.struct(*_ARRAYS)).scalar() for grove in each))
+        return rows.withColumn(_GROVES, groves).withColumn(_SUMS, F.expr(walk)).drop(_GROVES)
+
+
+class TreeModel(FittedStage):
+    """Predicts loss, draw or win from filled feature columns, on tables and on streams."""
+
+    def __init__(
+        self, features: Sequence[str], ensemble: Ensemble, settings: Mapping[str, Any]
+    ) -> None:
+        super().__init__()
+        self.features = list(features)
+        self.ensemble = ensemble
+        self.settings = dict(settings)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scored = self.ensemble.with_shares(dataset, feature_values(self.features), _SHARES)
+        return with_scores(scored.drop(*self.features), _SHARES)
+
+    def save_learned(self, spark: SparkSession, path: str) -> None:
+        """Store the trees, the features' order, and the settings as ``settings.json``."""
+        self.ensemble.save(path)
+        write_json(spark, f"{path}/features.json", self.features)
+        write_json(spark, f"{path}/settings.json", self.settings)
+
+    @classmethod
+    def load_learned(cls, spark: SparkSession, path: str) -> "TreeModel":
+        """Load what ``save_learned`` stored."""
+        features = read_json(spark, f"{path}/features.json")
+        return cls(features, Ensemble.load(spark, path), read_json(spark, f"{path}/settings.json"))

@@ -1,23 +1,18 @@
-"""The settings of the tree models, and what forests and boosting have in common."""
+"""The settings of the tree models."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-
-from touchline.functions.outcomes import LABELS
-from touchline.ml.weights import balanced_weights
-
 UNLIMITED_DEPTH = 30
-ROWS_PER_TREE = 50_000
+# Sums over a block have 32 bits, which so many rows cannot exhaust.
+MOST_ROWS_PER_BLOCK = 50_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A forest of ``n_estimators`` trees, each on a bootstrap sample of one block of the rows.
+    """A forest of ``n_estimators`` trees, each on a bootstrap sample of all training rows.
 
-    A block has at most about ``rows_per_tree`` rows, which bounds the size of a tree. The groves
-    of a forest take the blocks in turn.
+    The minimums count a sample's distinct rows. ``rows_per_block`` bounds what a task holds at
+    once, and has no effect on the trees.
     """
 
     n_estimators: int
@@ -26,17 +21,17 @@ class ForestSettings:
     min_samples_leaf: int = 1
     class_weighted: bool = True
     seed: int = 42
-    rows_per_tree: int = ROWS_PER_TREE
+    rows_per_block: int = MOST_ROWS_PER_BLOCK
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """At most ``n_estimators`` rounds, each of which adds one tree for all three labels.
+    """At most ``n_estimators`` rounds, each of which adds one tree for all labels.
 
     ``subsample`` and ``colsample_bytree`` are the shares of rows and features per round. With
     ``patience``, boosting stops after that many rounds without a better validation log loss, and
-    keeps the rounds up to the best one. Splits, leaf values and ``min_child_samples`` go by the
-    rows of all blocks; ``rows_per_tree`` only sets about how many rows a task holds at once.
+    keeps the rounds up to the best one. ``rows_per_block`` bounds what a task holds at once, and
+    has no effect on the trees.
     """
 
     n_estimators: int
@@ -49,15 +44,4 @@ class BoostingSettings:
     patience: int | None = None
     class_weighted: bool = False
     seed: int = 42
-    rows_per_tree: int = ROWS_PER_TREE
-
-
-def label_weights(counts: Mapping[int, int], class_weighted: bool) -> np.ndarray:
-    """The weight of a row of each label."""
-    weights = balanced_weights(counts) if class_weighted else {}
-    return np.array([weights.get(label, 1.0) for label in LABELS])
-
-
-def one_hot(labels: np.ndarray) -> np.ndarray:
-    """Per row, 1 for its label and 0 for the others."""
-    return np.eye(len(LABELS))[labels]
+    rows_per_block: int = MOST_ROWS_PER_BLOCK

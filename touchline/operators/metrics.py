@@ -184,6 +184,11 @@ def _auc_of_scores(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
         F.expr("count_if(is_positive) AS _positives"),
         F.expr("count_if(NOT is_positive) AS _negatives"),
     )
+    return auc_of_counts(counts, groups)
+
+
+def auc_of_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each group's AUC, from its numbers of ``_positives`` and ``_negatives`` per ``score``."""
     reached = running_total(materialize(counts), groups, ["score"], "_negatives", "_reached")
     pairs_won = "sum(_positives * (_reached - _negatives / 2))"
     return reached.groupBy(*groups).agg(

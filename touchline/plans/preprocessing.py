@@ -4,22 +4,26 @@ Whatever is learned here is learned from the training seasons alone and then app
 splits, so the held-out seasons never shape the input of a model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.columns import KEPT_ODDS, SIDES
+from touchline.columns import KEPT_BOOKMAKERS, KEPT_ODDS, SIDES, per_side
 from touchline.concurrency import run_concurrently
 from touchline.functions.outcomes import label_from_goals, label_from_outcome
 from touchline.functions.seasons import SPLITS, in_splits, split_of_season
+from touchline.functions.sql_text import quoted
 from touchline.ml.folds import fold_membership
 from touchline.ml.imputer import FillRule, MedianImputer, MedianImputerModel
-from touchline.ml.scaler import FeatureScaler
+from touchline.ml.persistence import save_stage
+from touchline.ml.roles import with_roles
+from touchline.ml.scaler import FeatureScaler, feature_role
+from touchline.ml.stages import Differences
 from touchline.ml.weights import balanced_weights, by_label, label_counts, label_shares
 from touchline.operators.quantiles import sketched_medians
-from touchline.operators.reshape import drop_strictly, melt
+from touchline.operators.reshape import drop_strictly, melt, require_columns
 from touchline.plans.features import CONTEXT_COLUMNS, FEATURE_TABLE, FEATURES, write_feature_table
 from touchline.plans.lineups import (
     BUILD,
@@ -28,12 +32,7 @@ from touchline.plans.lineups import (
     lineup_averages,
     with_lineup_features,
 )
-from touchline.plans.tactics import (
-    SIDE_TACTICS,
-    TACTIC_DIFFERENCES,
-    tactic_differences,
-    with_previous_tactics,
-)
+from touchline.plans.tactics import SIDE_TACTICS, TACTIC_DIFFERENCES, with_previous_tactics
 from touchline.sources.csv_files import write_csv
 from touchline.sources.reports import report_frame
 from touchline.sources.storage import materialize, new_folder
@@ -41,17 +40,37 @@ from touchline.sources.tables import read_table, store_table
 
 MATRICES_TABLE = "matrices"
 IMPUTER_FOLDER = "imputer"
-SCALER_FILE = "scaler.json"
-
-# Which gaps are filled, how their flags are named, and within which groups medians are taken.
-ODDS_RULE = FillRule(KEPT_ODDS, "_odds_missing", ("league_id", "season"))
-TACTICS_RULE = FillRule(SIDE_TACTICS, "_tactics_missing", ("league_id", "prev_season"))
-AVERAGES_RULE = FillRule(
-    tuple(name for name in FEATURES if name.startswith(("home_avg_", "away_avg_"))),
-    "_player_attr_missing",
-)
-FILL_RULES = (ODDS_RULE, TACTICS_RULE, AVERAGES_RULE)
+SCALER_FOLDER = "scaler"
+
+# For each kind of feature whose gaps are filled, the groups within which its medians are taken.
+FILL_GROUPS = {
+    "odds": ("league_id", "season"),
+    "tactics": ("league_id", "prev_season"),
+    "player_attr": (),
+}
+
+
+def fill_rule_name(column: str) -> str:
+    """The kind of feature that a column's name says it is; ``none`` is left unfilled."""
+    name = column.lower()
+    if feature_role(name) == "flag":
+        return "none"
+    if name.startswith(KEPT_BOOKMAKERS):
+        return "odds"
+    if name in SIDE_TACTICS:
+        return "tactics"
+    return "player_attr" if name.startswith(per_side(["avg_"])) else "none"
+
+
+def fill_rules(columns: Collection[str]) -> tuple[FillRule, ...]:
+    """A rule for each kind of feature, with those of the columns that are of that kind."""
+    return tuple(
+        FillRule(tuple(c for c in columns if fill_rule_name(c) == kind), f"_{kind}_missing", groups)
+        for kind, groups in FILL_GROUPS.items()
+    )
 
+
+FILL_RULES = ODDS_RULE, TACTICS_RULE, AVERAGES_RULE = fill_rules(FEATURES)
 GAP_FLAGS = tuple(flag for rule in FILL_RULES for flag in rule.flags)
 MODEL_FEATURES = (*FEATURES, *GAP_FLAGS)
 
@@ -61,45 +80,54 @@ def with_split(rows: DataFrame) -> DataFrame:
     return rows.where(in_splits(*SPLITS)).withColumn("split", split_of_season())
 
 
-def filled_differences() -> dict[str, Column]:
-    """The tactical differences anew, for use after filling; 0 where a tactic is still null."""
-    return {name: F.coalesce(value, F.lit(0.0)) for name, value in tactic_differences().items()}
+def differences_of(columns: Collection[str]) -> Differences:
+    """The stage that takes the tactical differences among the columns anew, after filling."""
+    operands = {name: per_side([tactic]) for name, tactic in TACTIC_DIFFERENCES.items()}
+    return Differences({n: pair for n, pair in operands.items() if {n, *pair} <= set(columns)})
 
 
 def fit_imputer(train_features: DataFrame) -> MedianImputerModel:
-    """Learn all the medians that rows of the feature table need."""
-    return MedianImputer(*FILL_RULES).fit(train_features)
+    """Learn the medians of whichever columns of a feature table have a fill rule."""
+    return MedianImputer(*fill_rules(train_features.columns)).fit(train_features)
 
 
-def fill_features(features: DataFrame, imputer: MedianImputerModel) -> DataFrame:
-    """Turn rows of the feature table into model input. Also works on a stream."""
-    return imputer.transform(features).withColumns(filled_differences())
+def marked_matrices(rows: DataFrame, others: Sequence[str] = ("id", "label")) -> DataFrame:
+    """Matrices in their stored layout: ``others``, the rest marked as features, and ``split``."""
+    features = [name for name in rows.columns if name not in (*others, "split")]
+    in_order = rows.selectExpr(*map(quoted, [*others, *features, "split"]))
+    return with_roles(in_order, {name: fill_rule_name(name) for name in features})
 
 
 def labelled_matrix(
     features: DataFrame, imputer: MedianImputerModel, drop: Sequence[str] = CONTEXT_COLUMNS
 ) -> DataFrame:
     """Model input with its ``label``, without the outcome text and the columns in ``drop``."""
-    labelled = fill_features(features.withColumn("label", label_from_outcome()), imputer)
-    return drop_strictly(labelled, [*drop, "outcome"])
+    filled = imputer.transform(features.withColumn("label", label_from_outcome()))
+    return drop_strictly(differences_of(filled.columns).transform(filled), [*drop, "outcome"])
 
 
 def write_matrices(
-    spark: SparkSession, features_dir: str, out_dir: str, csv: bool = False
+    spark: SparkSession,
+    features_dir: str,
+    out_dir: str,
+    csv: bool = False,
+    drop: Sequence[str] = CONTEXT_COLUMNS,
 ) -> DataFrame:
     """Turn the feature table in ``features_dir`` into matrices in ``out_dir``, and return them.
 
+    Every column but ``id``, ``outcome`` and those in ``drop`` is a feature, and is marked as one.
     Each split has its own partition, and a row's label stays beside its features. The medians are
     stored too, to prepare later matches in the same way. With ``csv``, every split's features
     and labels are also written as two CSV data sets, which ``id`` ties together.
     """
     features = read_table(spark, features_dir, FEATURE_TABLE)
-    imputer = fit_imputer(features.where(in_splits("train")))
-    matrices = labelled_matrix(with_split(features), imputer)
-    columns = matrices.selectExpr("id", "label", *MODEL_FEATURES, "split")
+    require_columns(features, ["id", "outcome", *drop])
+    rules = fill_rules([name for name in features.columns if name not in drop])
+    imputer = MedianImputer(*rules).fit(features.where(in_splits("train")))
+    matrices = marked_matrices(labelled_matrix(with_split(features), imputer, drop))
     writes = (
-        partial(store_table, columns, out_dir, MATRICES_TABLE, partition_by=["split"]),
-        partial(imputer.save, f"{out_dir}/{IMPUTER_FOLDER}"),
+        partial(store_table, matrices, out_dir, MATRICES_TABLE, partition_by=["split"]),
+        partial(save_stage, spark, imputer, f"{out_dir}/{IMPUTER_FOLDER}"),
     )
     stored, _ = run_concurrently(spark, lambda write: write(), writes)
     if csv:
@@ -190,7 +218,7 @@ def expanding_folds(spark: SparkSession, source_dir: str) -> DataFrame:
 def fit_odds_medians(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and store the exact odds medians, per league and season and overall."""
     imputer = MedianImputer(ODDS_RULE).fit(_train_matches(spark, source_dir))
-    imputer.save(f"{out_dir or new_folder(spark, 'medians')}/odds_{IMPUTER_FOLDER}")
+    save_stage(spark, imputer, f"{out_dir or new_folder(spark, 'medians')}/odds_{IMPUTER_FOLDER}")
     medians = imputer.medians
     return _beside_overall(medians.where("NOT is_overall"), medians.where("is_overall"))
 
@@ -225,7 +253,7 @@ def impute_tactics(spark: SparkSession, source_dir: str) -> DataFrame:
     tactics = with_previous_tactics(matches, read_table(spark, source_dir, "team_attributes"))
     kept = ["match_api_id", "season", "split", *TACTICS_RULE.group_by, *SIDE_TACTICS]
     filled = _filled_from_train(materialize(tactics.select(*kept)), TACTICS_RULE)
-    return filled.withColumns(filled_differences()).select(
+    return differences_of([*SIDE_TACTICS, *TACTIC_DIFFERENCES]).transform(filled).select(
         "match_api_id", "split", *SIDE_TACTICS, *TACTICS_RULE.flags, *TACTIC_DIFFERENCES
     )
 
@@ -275,7 +303,7 @@ def fit_feature_scaler(
     out_dir = out_dir or new_folder(spark, "scaler")
     matrices = prepare_matrices(spark, source_dir, out_dir)
     scaler = FeatureScaler(MODEL_FEATURES).fit(split_rows(matrices, "train"))
-    scaler.save(spark, f"{out_dir}/{SCALER_FILE}")
+    save_stage(spark, scaler, f"{out_dir}/{SCALER_FOLDER}")
     schema = "feature_name string, feature_role string, centre double, spread double"
     return report_frame(spark, scaler.scales, schema)
 

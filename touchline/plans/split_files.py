@@ -4,7 +4,7 @@ Single-machine tools exchange model input as six data sets, ``X_train`` to ``y_t
 nothing but position ties a label to its features.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from touchline.concurrency import run_concurrently
 from touchline.functions.seasons import SPLITS, in_splits
-from touchline.functions.sql_text import text_literal
+from touchline.functions.sql_text import quoted, text_literal
 from touchline.operators.reshape import melt, union_all
 from touchline.plans.features import (
     CONTEXT_COLUMNS,
@@ -26,18 +26,25 @@ from touchline.plans.preprocessing import (
     MODEL_FEATURES,
     fit_imputer,
     labelled_matrix,
+    marked_matrices,
     prepare_matrices,
     split_rows,
     with_split,
 )
-from touchline.sources.csv_files import RECORD_NO, read_by_header, read_in_order, write_csv
-from touchline.sources.schemas import NUMBER
+from touchline.sources.csv_files import (
+    RECORD_NO,
+    read_by_header,
+    read_header,
+    read_in_order,
+    write_csv,
+)
+from touchline.sources.schemas import NUMBER, TEXT
 from touchline.sources.storage import materialize_columns, new_folder
 from touchline.sources.tables import store_table
 
-FEATURES_SCHEMA = StructType([StructField(name, NUMBER) for name in MODEL_FEATURES])
 LABELS_SCHEMA = StructType().add("outcome", "byte")
 SEASON_COLUMNS = ("season", "prev_season")
+NO_FEATURES = ("id", "outcome", *CONTEXT_COLUMNS)
 
 
 def write_split_csv(
@@ -58,11 +65,15 @@ def import_split_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFra
     """Pair the records of the six data sets by position, and store them as the model matrices.
 
     ``row_no`` is a record's place in its split. The ``id`` made up from it rises with it, so folds
-    follow the order of the files. Fails if a split's features and labels differ in number.
+    follow the order of the files. The features are whatever columns ``X_train`` has. Fails if a
+    split's features and labels differ in number.
     """
+    taken = {name.lower(): name for name in MODEL_FEATURES}
+    header = [taken.get(name.lower(), name) for name in read_header(spark, csv_dir, "X_train")]
+    schema = StructType([StructField(name, NUMBER) for name in header if name not in NO_FEATURES])
 
     def paired(split: str) -> DataFrame:
-        features, feature_count = read_in_order(spark, csv_dir, f"X_{split}", FEATURES_SCHEMA)
+        features, feature_count = read_in_order(spark, csv_dir, f"X_{split}", schema)
         labels, label_count = read_in_order(spark, csv_dir, f"y_{split}", LABELS_SCHEMA)
         if feature_count != label_count:
             raise ValueError(f"X_{split} has {feature_count} records, but y_{split} {label_count}")
@@ -70,17 +81,38 @@ def import_split_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFra
             f"{RECORD_NO} * {len(SPLITS)} + {SPLITS.index(split)} AS id",
             f"{RECORD_NO} AS row_no",
             "outcome AS label",
-            *MODEL_FEATURES,
+            *map(quoted, schema.names),
             f"{text_literal(split)} AS split",
         )
 
-    matrices = union_all(run_concurrently(spark, paired, SPLITS))
+    rows = union_all(run_concurrently(spark, paired, SPLITS))
+    matrices = marked_matrices(rows, ["id", "row_no", "label"])
     return store_table(matrices, out_dir, MATRICES_TABLE, partition_by=["split"])
 
 
-def import_feature_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
-    """Store the feature table's CSV as the typed table, whatever the order of its columns."""
-    parsed = read_by_header(spark, csv_dir, FEATURE_CSV, FEATURE_TABLE_SCHEMA)
+def import_feature_csv(
+    spark: SparkSession,
+    csv_dir: str,
+    out_dir: str,
+    texts: Collection[str] = (),
+    name: str = FEATURE_CSV,
+) -> DataFrame:
+    """Store a CSV of features as the typed feature table, with all the columns that it has.
+
+    The library's own columns get their declared names and types. Any other must hold numbers,
+    unless it is among ``texts``. A NaN is a gap, and becomes null.
+    """
+    declared = {field.name: field for field in FEATURE_TABLE_SCHEMA}
+    fields = [
+        declared.get(column.lower(), StructField(column, TEXT if column in texts else NUMBER))
+        for column in read_header(spark, csv_dir, name)
+    ]
+    without_nan = (
+        f"nanvl({column}, NULL) AS {column}" if field.dataType == NUMBER else column
+        for field in fields
+        for column in [quoted(field.name)]
+    )
+    parsed = read_by_header(spark, csv_dir, name, StructType(fields)).selectExpr(*without_nan)
     return store_table(parsed, out_dir, FEATURE_TABLE)
 
 
@@ -91,7 +123,7 @@ def split_feature_csv(
 
     Returns an account of every column, taken from the written files.
     """
-    features = import_feature_csv(spark, csv_dir, new_folder(spark, "features"))
+    features = import_feature_csv(spark, csv_dir, new_folder(spark, "features"), drop)
     imputer = fit_imputer(features.where(in_splits("train")))
     filled = labelled_matrix(with_split(features), imputer, [name for name in drop if name != "id"])
     columns = [name for name in filled.columns if name not in (*drop, "split", "label")]

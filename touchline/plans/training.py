@@ -4,11 +4,14 @@ Each job builds the matrices from the source tables first. To work from matrices
 stored, call ``fit_and_save`` and ``predict_splits`` directly.
 """
 
+from pyspark.ml import Estimator, Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.concurrency import run_concurrently
+from touchline.functions.outcomes import OUTCOMES
 from touchline.functions.seasons import SPLIT_SEASONS
+from touchline.ml.classifiers import TwoClassBoosting
 from touchline.ml.families import (
     BOOST_LEAFWISE,
     BOOST_SAMPLED,
@@ -20,7 +23,6 @@ from touchline.ml.families import (
     Settings,
     encode_examples,
     fit_model,
-    needs_validation,
 )
 from touchline.ml.logistic import (
     LogisticSettings,
@@ -29,7 +31,13 @@ from touchline.ml.logistic import (
     objective_reached,
 )
 from touchline.ml.model import SCORES
+from touchline.ml.one_vs_rest import OneVsRest
+from touchline.ml.persistence import save_stage
+from touchline.ml.roles import features_of
+from touchline.ml.scaler import in_role_order
+from touchline.ml.stages import FeatureAssembler
 from touchline.ml.trees import BoostingSettings, ForestSettings
+from touchline.ml.weights import balanced_weights, by_label, label_counts
 from touchline.operators import metrics
 from touchline.plans.features import write_feature_table
 from touchline.plans.preprocessing import (
@@ -50,17 +58,18 @@ def model_path(out_dir: str, family_name: str) -> str:
     return f"{out_dir}/models/{family_name}"
 
 
+def fit_to_matrices(matrices: DataFrame, settings: Settings) -> Model:
+    """Fit a model to the training split and to all the features that the matrices have."""
+    train, validation = split_rows(matrices, "train"), split_rows(matrices, "val")
+    return fit_model(encode_examples(train, features_of(matrices), settings, validation), settings)
+
+
 def fit_and_save(
     matrices: DataFrame, family: Family, out_dir: str, settings: Settings | None = None
 ) -> Model:
     """Fit a model to the training split, by default with its family's settings, and save it."""
-    settings = settings or family.defaults
-    train = encode_examples(split_rows(matrices, "train"), MODEL_FEATURES, settings)
-    validation = None
-    if needs_validation(settings):
-        validation = encode_examples(split_rows(matrices, "val"), MODEL_FEATURES, settings)
-    model = fit_model(train, settings, validation)
-    model.save(matrices.sparkSession, model_path(out_dir, family.name))
+    model = fit_to_matrices(matrices, settings or family.defaults)
+    save_stage(matrices.sparkSession, model, model_path(out_dir, family.name))
     return model
 
 
@@ -119,7 +128,7 @@ def train_sampled_boosting(
     Returns the held-out predictions, with the number of rounds that were kept.
     """
     model, predictions = _train_and_predict(spark, source_dir, out_dir, BOOST_SAMPLED, settings)
-    return predictions.withColumn("rounds_used", F.lit(model.voting.tree_count))
+    return predictions.withColumn("rounds_used", F.lit(model.ensemble.tree_count))
 
 
 def train_leafwise_boosting(
@@ -133,7 +142,44 @@ def train_leafwise_boosting(
     Returns the held-out predictions, with the number of rounds that were kept.
     """
     model, predictions = _train_and_predict(spark, source_dir, out_dir, BOOST_LEAFWISE, settings)
-    return predictions.withColumn("rounds_used", F.lit(model.voting.tree_count))
+    return predictions.withColumn("rounds_used", F.lit(model.ensemble.tree_count))
+
+
+def train_one_vs_rest(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    learner: Estimator | None = None,
+) -> DataFrame:
+    """Train and save one two-class model per outcome, and predict the held-out seasons.
+
+    ``learner`` is any classifier that gives probabilities for a vector of ``features``, by default
+    sampled boosting. Training rows are weighted by their outcome, and the validation season only
+    decides when each model stops. The result has each outcome's own score, its share of the three
+    scores, and the rounds that its model kept.
+    """
+    out_dir = out_dir or new_folder(spark, "one_vs_rest")
+    matrices = prepare_matrices(spark, source_dir, out_dir)
+    is_val = F.col("split") == "val"
+    weight = by_label(balanced_weights(label_counts(split_rows(matrices, "train"))))
+    marks = {"weight": F.when(is_val, 1.0).otherwise(weight), "is_val": is_val}
+    learner = learner or TwoClassBoosting()
+    stages = [
+        FeatureAssembler(in_role_order(features_of(matrices))),
+        OneVsRest(learner, weightCol="weight", validationIndicatorCol="is_val"),
+    ]
+    model = Pipeline(stages=stages).fit(split_rows(matrices, "train", "val").withColumns(marks))
+    save_stage(spark, model, model_path(out_dir, "one_vs_rest"))
+
+    rounds = F.lit(model.stages[-1].rounds).cast("array<int>")
+    arrays = {"score": F.col("scores"), "p": F.col("probabilities"), "rounds": rounds}
+    per_outcome = (
+        values[label].alias(f"{prefix}_{outcome.lower()}")
+        for prefix, values in arrays.items()
+        for label, outcome in enumerate(OUTCOMES)
+    )
+    scored = model.transform(split_rows(matrices, "val", "test"))
+    return scored.select("id", "split", "label", F.col("prediction").cast("byte"), *per_outcome)
 
 
 def logistic_coefficients(

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression dominates planning for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, every Python task waits about 40 ms, and growing trees takes thousands of tasks.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
@@ -35,3 +37,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which the caller's other work never sees."""
+    tuned = spark.newSession()
+    inherited = tuned.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            tuned.conf.set(key, value)
+    return tuned
