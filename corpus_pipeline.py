@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the source
 tables. All but the last return the columns that they were given. An empty table passes through all
-of them.
+of them, a very long text is worked on whole, and extra columns may have any names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
