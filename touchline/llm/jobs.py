@@ -21,7 +21,8 @@ from touchline.llm.substring_dedup import remove_repeated_passages
 from touchline.llm.token_alignment import TokenizerPair, with_alignment, with_notation
 from touchline.llm.token_links import link_counts, with_link_scores
 from touchline.llm.toxicity import fit_toxicity, with_toxicity
-from touchline.sources.storage import materialize_columns
+from touchline.session import tuned_session
+from touchline.sources.storage import scratch_tables, write_scratch_table
 from touchline.sources.tables import read_table
 
 SEQUENCE_LENGTH = 1024
@@ -31,6 +32,11 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 ACCEPTABLE_GRADE = 1
 TOXICITY_THRESHOLD = 0.3
+# An alignment is three times the size of its text, and a task holds several copies of a batch.
+ALIGNMENT_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def is_held_out() -> Column:
@@ -138,9 +144,12 @@ def align_tokenizers(
 ) -> DataFrame:
     """How two tokenizers' tokens line up in every document, and how usual its links are."""
     files = (tokenizer_file(name, tokenizer_dir) for name in (TOKENIZER_FILE, SENTENCE_PIECE_FILE))
-    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    aligned = materialize_columns(with_alignment(docs, TokenizerPair.read(*files)).drop("text"))
-    return with_notation(with_link_scores(aligned, link_counts(aligned))).select(
-        *("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
-        F.expr("IF(n_groups = 0, '', sha2(notation, 256)) AS groups_sha256"),
-    )
+    session = tuned_session(spark, ALIGNMENT_BATCH_SETTINGS)
+    docs = read_table(session, source_dir, "documents").select("doc_id", "text")
+    with scratch_tables(session) as store:
+        aligned = store(with_alignment(docs, TokenizerPair.read(*files)).drop("text"))
+        report = with_notation(with_link_scores(aligned, link_counts(aligned))).select(
+            *("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
+            F.expr("IF(n_groups = 0, '', sha2(notation, 256)) AS groups_sha256"),
+        )
+        return spark.read.schema(report.schema).parquet(write_scratch_table(report))

@@ -33,10 +33,17 @@ from touchline.llm.batches import (
     owners,
     with_batch_results,
 )
-from touchline.llm.chunked_encoding import TOKEN_TYPE, ChunkedEncoder, cut_into_chunks, joined
+from touchline.llm.chunked_encoding import (
+    TOKEN_TYPE,
+    ChunkedEncoder,
+    cut_into_chunks,
+    follows_freely,
+    joined,
+)
 
 SIDE_B = 1 << 31
 _UNALIGNED = np.iinfo(TOKEN_TYPE).max
+_CHUNKS_AT_ONCE = 512
 _BLANK_MARK = "▁"
 # The bytes that a byte-level vocabulary spells as themselves. The others follow from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -81,20 +88,16 @@ class Groups(NamedTuple):
 
 
 class _Spans(NamedTuple):
-    """One side's tokens of some chunks, with the character of its chunk at which each one ends."""
+    """One side's tokens of some texts, with the character of its text at which each one ends."""
 
     counts: np.ndarray
     ids: np.ndarray
     ends: np.ndarray
     ends_inside_character: np.ndarray
 
-    def of_chunks(self, wanted: np.ndarray) -> "_Spans":
-        kept = np.repeat(wanted, self.counts)
-        return _Spans(self.counts[wanted], *(values[kept] for values in self[1:]))
-
-    def byte_ends(self, chunks: pa.Array, spellings: pa.Array) -> np.ndarray:
-        """Where each token ends in the bytes of all the chunks."""
-        data, offsets = byte_view(chunks)
+    def byte_ends(self, texts: pa.Array, spellings: pa.Array) -> np.ndarray:
+        """Where each token ends in the bytes of all the texts."""
+        data, offsets = byte_view(texts)
         characters = np.flatnonzero(np.append(data, 0) & 0xC0 != 0x80)
         first_characters = np.searchsorted(characters, offsets[:-1])
         cuts = np.append(0, characters[first_characters[owners(self.counts)] + self.ends])
@@ -135,8 +138,8 @@ class _ByteLevelSide:
         spelled = [entry.translate(to_bytes).encode("latin-1", "ignore") for entry in entries]
         self.spellings = pa.array(spelled, pa.large_binary())
 
-    def spans(self, chunks: list[str]) -> _Spans:
-        found = self._tokenizer.encode_batch(chunks, add_special_tokens=False)
+    def spans(self, texts: list[str]) -> _Spans:
+        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
         counts, ids, starts, ends = _end_to_end([e.ids for e in found], (e.offsets for e in found))
         is_continued = np.diff(owners(counts), append=-1) == 0
         return _Spans(counts, ids, ends, is_continued & (np.roll(starts, -1) < ends))
@@ -158,8 +161,8 @@ class _SentencePieceSide:
         ]
         self.spellings = pa.array(spelled, pa.large_binary())
 
-    def spans(self, chunks: list[str]) -> _Spans:
-        bare = [chunk[1:] for chunk in chunks]
+    def spans(self, texts: list[str]) -> _Spans:
+        bare = [text[1:] for text in texts]
         found = self._model.encode(bare, return_type="offset_mapping", num_threads=1)
         spans = (encoding["offsets"] for encoding in found)
         counts, ids, starts, ends = _end_to_end([encoding["ids"] for encoding in found], spans)
@@ -180,7 +183,7 @@ class _Aligner:
     """Aligns texts chunk by chunk, since no token of either side reaches across a lone blank."""
 
     def __init__(self, pair: TokenizerPair) -> None:
-        self.sides = _ByteLevelSide(pair.byte_level), _SentencePieceSide(pair.sentence_piece)
+        self._sides = _ByteLevelSide(pair.byte_level), _SentencePieceSide(pair.sentence_piece)
         self._align = ChunkedEncoder(self._align_chunks, _cut_at_lone_blanks, ids_per_byte=2)
 
     def __call__(self, texts: pa.Array) -> list:
@@ -197,24 +200,29 @@ class _Aligner:
         return [alignments, *(np.diff(total[groups.firsts]) for total in totals)]
 
     def _align_chunks(self, chunks: pa.Array) -> pa.Array:
-        texts = chunks.cast(pa.large_string()).to_pylist()
-        found = [(side.spans(texts), side.spellings) for side in self.sides]
-        is_faithful = np.ones(len(chunks), bool)
-        for spans, spellings in found:
-            decoded = joined(spellings.take(spans.ids), offsets_of(spans.counts))
-            is_faithful &= pc.equal(decoded, chunks).to_numpy(zero_copy_only=False)
-
-        faithful = chunks.filter(is_faithful)
-        a, b = (spans.of_chunks(is_faithful) for spans, _ in found)
-        ends = np.concatenate(
-            [spans.byte_ends(faithful, side.spellings) for spans, side in zip((a, b), self.sides)]
-        )
-        group_numbers = np.cumsum(np.bincount(ends) == 2)[ends - 1]
-        tokens = np.append(a.ids, b.ids + SIDE_B)[np.argsort(group_numbers, kind="stable")]
-
-        with_failure = np.append(tokens, _UNALIGNED).astype(TOKEN_TYPE)
-        results = binary_array(with_failure, offsets_of(np.append(a.counts + b.counts, 1)))
-        return results.take(np.where(is_faithful, np.cumsum(is_faithful) - 1, len(faithful)))
+        parts = (chunks.slice(n, _CHUNKS_AT_ONCE) for n in range(0, len(chunks), _CHUNKS_AT_ONCE))
+        return pa.concat_arrays(list(map(self._align_some, parts)))
+
+    def _align_some(self, chunks: pa.Array) -> pa.Array:
+        """Chunks are encoded as runs, which saves calls. One that fails is found by halving."""
+        data, offsets = byte_view(chunks)
+        continues_run = follows_freely(chunks)[1:] & (data[offsets[1:-1] - 1] != ord(" "))
+        runs = joined(chunks, np.flatnonzero(np.concatenate([[True], ~continues_run, [True]])))
+        texts, ids, ends = runs.cast(pa.large_string()).to_pylist(), [], []
+        for side in self._sides:
+            spans = side.spans(texts)
+            if not runs.equals(joined(side.spellings.take(spans.ids), offsets_of(spans.counts))):
+                if len(chunks) == 1:
+                    return binary_array(np.array([_UNALIGNED], TOKEN_TYPE), np.arange(2))
+                halves = chunks[: len(chunks) // 2], chunks[len(chunks) // 2 :]
+                return pa.concat_arrays(list(map(self._align_some, halves)))
+            ids.append(spans.ids)
+            ends.append(spans.byte_ends(runs, side.spellings))
+
+        both = np.concatenate(ends)
+        group_numbers = np.cumsum(np.bincount(both) == 2)[both - 1]
+        tokens = np.append(ids[0], ids[1] + SIDE_B)[np.argsort(group_numbers, kind="stable")]
+        return binary_array(tokens, sum(np.searchsorted(own, offsets, "right") for own in ends))
 
 
 @lru_cache(maxsize=1)
