@@ -18,7 +18,7 @@ from tests.llm.corpora import (
     with_extra_columns,
 )
 from tests.support import frame, session_settings
-from touchline.llm import jaccard_join
+from touchline.llm import jaccard_candidates, jaccard_join
 from touchline.llm.components import merge_components
 from touchline.llm.jaccard_join import drop_near_copies, jaccard_components, with_overlaps
 from touchline.llm.ngram_order import FIRST_FREQUENT_KEY, NgramOrder
@@ -79,6 +79,44 @@ def test_a_large_group_is_connected_without_counting_all_its_pairs(spark, monkey
     assert sum(counted) < 20 * len(rows)
 
 
+@pytest.fixture
+def tiles(monkeypatch) -> list[tuple[int, str]]:
+    """The number of tiles and their plan, for each time that groups had many probing sets."""
+    seen, pruned_tiles = [], jaccard_candidates.pruned_tiles
+
+    def watched(*arguments):
+        made = pruned_tiles(*arguments)
+        seen.append((len(made.toArrow()), made._jdf.queryExecution().executedPlan().toString()))
+        return made
+
+    monkeypatch.setattr(jaccard_candidates, "pruned_tiles", watched)
+    return seen
+
+
+def test_pages_that_share_only_a_template_make_no_tiles(spark, tiles):
+    generator = random.Random(5)
+    template = invented_words(generator, 184)
+    rows = [(n, " ".join(template + invented_words(generator, 16))) for n in range(2000)]
+
+    found = jaccard_components(documents(spark, rows), n=3, threshold=0.9).collect()
+
+    assert all(row.component_id == row.doc_id for row in found)
+    assert [count for count, _ in tiles] == [0]
+
+
+def test_pruned_tiles_lose_no_link_and_are_never_broadcast(spark, tiles, monkeypatch):
+    monkeypatch.setattr(jaccard_candidates, "BLOCK_ROWS", 4)
+    generator = random.Random(6)
+    words = invented_words(generator, 24)
+    rows = [(n, " ".join(generator.sample(words, generator.randint(3, 12)))) for n in range(500)]
+
+    found = jaccard_components(documents(spark, rows), n=1, threshold=0.65).collect()
+
+    assert in_any_order(found) == in_any_order(groups_by_all_pairs(rows, 1, "0.65"))
+    assert sum(row.component_id != row.doc_id for row in found) > 40
+    assert tiles[0][0] > 100 and not any("Broadcast" in plan for _, plan in tiles)
+
+
 def test_partial_overlaps_add_up_over_evenly_filled_fragments(spark):
     generator = random.Random(3)
     base, everywhere = invented_words(generator, 4000), "a line in every document"
@@ -99,6 +137,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = invented_words(random.Random(4), 80)
     text, near = " ".join(words), " ".join(words[:-1])
     rows = [(None, text), (7, text), (5, near), (5, near), (8, None), (9, ""), (None, "alone")]
+    rows.append((8, None))
     docs = with_extra_columns(documents(spark, rows), "_key", "component")
 
     kept = drop_near_copies(docs)

@@ -13,12 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import byte_view, expand_ranges, offsets_of, owners
 from touchline.llm.ngram_order import FIRST_FREQUENT_KEY
 from touchline.operators.lookup import as_lookup
+from touchline.operators.reshape import union_all
 
 BLOCK_ROWS = 128
 BITMAP_BITS = 2048
@@ -27,6 +28,8 @@ _CANDIDATES_SCHEMA = """
     left bigint, right bigint, a bigint, b bigint, total_size bigint, held_back boolean
 """
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 class _Members(NamedTuple):
     row_id: np.ndarray
@@ -49,7 +52,7 @@ def parity_bitmaps(keys: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     return list(map(bytes, np.packbits(flips & 1).reshape(len(sizes), -1)))
 
 
-def group_members(sets: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def group_members(sets: DataFrame, store: Store) -> DataFrame:
     """One row per set and group: ``gram``, its ``place`` in the set, and whether the set ``leads``.
 
     Of several n-grams with the same members only the first forms a group, since the bounds are
@@ -103,30 +106,86 @@ def outsiders_probe(members: DataFrame) -> DataFrame:
     return still_open.withColumn("probes", F.col("component") != F.col("largest"))
 
 
-def candidate_pairs(members: DataFrame, threshold: Fraction, partners: int) -> DataFrame:
+def candidate_pairs(
+    members: DataFrame, threshold: Fraction, partners: int, store: Store
+) -> DataFrame:
     """Pairs of a probing set and a set of another component that the bounds do not rule out.
 
     Each pair has its row ids ``left`` and ``right``, their components ``a`` and ``b``, and the
     ``total_size`` of both sets. From a pair of blocks, each set gets its ``partners`` likeliest
     pairs. If there were more, ``held_back`` is true and the caller has to ask again.
     """
+    tiles = _tiles_of_few_probers(members.where(F.col("probers") <= BLOCK_ROWS))
+    if not (crowded := members.where(F.col("probers") > BLOCK_ROWS)).isEmpty():
+        tiles = tiles.union(pruned_tiles(crowded, threshold, store))
+    pairs = tiles.mapInArrow(
+        partial(_pairs_of_tiles, threshold=threshold, partners=partners), _CANDIDATES_SCHEMA
+    )
+    return pairs.groupBy(*pairs.columns[:-1]).agg(F.max("held_back").alias("held_back"))
 
-    def blocks_for(rows: str) -> Column:
-        return F.ceil(F.col(rows) / BLOCK_ROWS)
 
-    def in_blocks(df: DataFrame, rows: str, name: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("row_id"), blocks_for(rows)).alias("block")
-        gathered = F.collect_list(F.struct(*_Members._fields)).alias(name)
-        return df.groupBy("gram", "holders", block).agg(gathered)
+def _tiles_of_few_probers(members: DataFrame) -> DataFrame:
+    """Each block of a group gets a copy of its probing sets, which at most doubles the block."""
+    blocks, member = F.ceil(F.col("holders") / BLOCK_ROWS), F.struct(*_Members._fields)
+    own_block, every_block = F.pmod(F.xxhash64("row_id"), blocks), F.sequence(F.lit(0), blocks - 1)
+    probed = members.select("gram", own_block.alias("block"), member.alias("probed"))
+    probing = members.where("probes").select(
+        "gram", F.explode(every_block).alias("block"), member.alias("probing")
+    )
+    sides = (F.collect_list(side).alias(side) for side in ("probing", "probed"))
+    tiles = union_all([probing, probed]).groupBy("gram", "block").agg(*sides)
+    return tiles.where(F.size("probed") > 0).select("probing", "probed")
 
-    every_block = F.explode(F.sequence(F.lit(0), blocks_for("holders") - 1))
-    probing = in_blocks(members.where("probes"), "probers", "probing")
-    probing = probing.withColumn("block", every_block)
-    tiles = probing.join(in_blocks(members, "holders", "probed"), ["gram", "holders", "block"])
-    pairs = tiles.select("probing", "probed").mapInArrow(
-        partial(_pairs_of_tiles, threshold=threshold, partners=partners), _CANDIDATES_SCHEMA
+
+def pruned_tiles(members: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    """The pairs of a ``probing`` and a ``probed`` block that the position bound leaves.
+
+    What lies ahead of the group's n-gram in a set bounds the size of its partners: its ``reach``. A
+    set is *late* if that is below its own size, and two late sets never link. Pages that share only
+    their template are all late, so they make no tile at all. Blocks are cut in order of these
+    figures, and paired by number and bounds before any of their members move.
+    """
+    share, whole = threshold.as_integer_ratio()
+    reach = F.expr(f"{whole + share} * (size - place) div {share} - size")
+    members = members.withColumns({"reach": reach, "is_late": reach < F.col("size")})
+    kind, group = ["is_late", "size", "reach"], Window.partitionBy("gram")
+    places = {
+        "before": F.sum("count").over(group.orderBy(*kind)) - F.col("count"),
+        "early": F.sum(F.when(~F.col("is_late"), F.col("count"))).over(group),
+    }
+    kinds = members.groupBy("gram", *kind).count().withColumns(places).where("early > 0")
+
+    member = F.struct(*_Members._fields)
+    block = F.expr(f"(before + pmod(xxhash64(row_id), count)) div {BLOCK_ROWS} AS block")
+    blocks = store(
+        members.join(as_lookup(kinds), ["gram", *kind])
+        .groupBy("gram", block)
+        .agg(
+            F.collect_list(F.when(F.col("probes"), member)).alias("probing"),
+            F.collect_list(member).alias("probed"),
+            F.expr("struct(min(size) AS size, max(reach) AS reach) AS bounds"),
+            F.expr("max(CASE WHEN NOT probes THEN 0 WHEN is_late THEN early ELSE holders END) met"),
+        )
+    ).hint("merge")
+
+    others = f"explode(sequence(0L, (met - 1) div {BLOCK_ROWS})) AS block"
+    numbers = (
+        blocks.where("met > 0")
+        .selectExpr("gram", "block AS prober", "bounds AS own", others)
+        .join(blocks.select("gram", "block", "bounds"), ["gram", "block"])
+        .where("own.size <= bounds.reach AND bounds.size <= own.reach")
     )
-    return pairs.groupBy(*pairs.columns[:-1]).agg(F.max("held_back").alias("held_back"))
+    return (
+        numbers.join(blocks.selectExpr("gram", "block AS prober", "probing"), ["gram", "prober"])
+        .join(blocks.select("gram", "block", "probed"), ["gram", "block"])
+        .repartition(_partitions(members), "gram", "prober", "block")
+        .select("probing", "probed")
+    )
+
+
+def _partitions(df: DataFrame) -> int:
+    """Named outright, since a tile is far more work than adaptive execution sees in its bytes."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _pairs_of_tiles(

@@ -9,7 +9,6 @@ The result is the connected groups. A pair whose sets are connected already can
 never counted, which keeps the work for a large group of near copies close to linear.
 """
 
-from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -29,6 +28,7 @@ from touchline.llm.batches import (
 from touchline.llm.components import merge_components
 from touchline.llm.documents import document_key
 from touchline.llm.jaccard_candidates import (
+    Store,
     candidate_pairs,
     group_members,
     leaders_probe,
@@ -42,8 +42,6 @@ from touchline.sources.storage import materialize, materialize_columns, scratch_
 _PROFILE_SCHEMA = "size bigint, digest binary, bitmap binary, prefix array<bigint>"
 _PARTNERS_GROW_BY = 16
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 def _profile(texts: pa.Array, order: NgramOrder, threshold: Fraction) -> tuple:
     keys, offsets = order.sorted_sets(texts)
@@ -108,12 +106,13 @@ class _Join:
         tried against the rest, with ever more partners each, until no pair was held back.
         """
         labels = self.members.select("row_id", F.col("row_id").alias("component")).distinct()
-        counted = materialize(candidate_pairs(leaders_probe(self.members), self.threshold, 1))
+        members = leaders_probe(self.members)
+        counted = materialize(candidate_pairs(members, self.threshold, 1, self.store))
         labels = self._connect(labels, counted)
         partners, held_back = 2, True
         while held_back:
             members = outsiders_probe(self.members.join(labels, "row_id"))
-            proposed = materialize(candidate_pairs(members, self.threshold, partners))
+            proposed = materialize(candidate_pairs(members, self.threshold, partners, self.store))
             (held_back,) = proposed.agg(F.max("held_back")).first()
             known = broadcast_if_small(counted.select("left", "right"))
             new = materialize(proposed.join(known, ["left", "right"], "left_anti"))
@@ -160,7 +159,8 @@ def jaccard_components(
 
     A null text or one without words has an empty set and links with nothing. Every row counts as a
     document of its own, also if its id is repeated or null; a group without any id has a null
-    ``component_id``. Other columns are ignored.
+    ``component_id``. A very long text has all its runs in its set. Other columns are ignored, and
+    an empty table gives no rows.
     """
     rows = _grouped(docs, n, threshold, fragments).select("key.doc_id", "size", "component")
     least = F.min("doc_id").alias("least")
@@ -178,11 +178,26 @@ def drop_near_copies(
     """Keep one row of each group of ``jaccard_components``, with all its columns.
 
     It is the one with the smallest id, null counting as the largest. Rows without words all stay,
-    except that rows with the same id and text always count as one.
+    except that rows with the same id and text always count as one. Only the keys of the rows that
+    go or are repeated meet the documents, so while those are few, no other text is shuffled.
     """
-    precedence = F.struct(F.col("key.doc_id").isNull(), "key")
-    groups = _grouped(docs, n, threshold, fragments).groupBy("component")
+    rows = _grouped(docs, n, threshold, fragments)
+    winner = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"].alias("winner")
+    winners = rows.groupBy("component").agg(winner, F.count("*").alias("rows")).where("rows > 1")
+    judged = (
+        rows.join(as_lookup(winners.drop("rows"), cells_per_row=4), "component", "left")
+        .groupBy("key")
+        .agg(F.count("*").alias("rows"), F.expr("max(nvl(winner, key) = key) AS stays"))
+    )
+    touched = materialize(judged.where("rows > 1 OR NOT stays"))
+
     key = unused_name(docs, "_key")
-    staying = groups.agg(F.min(precedence)["key"].alias(key)).select(key)
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(staying, key, "left_semi").drop(key)
+    keyed = docs.withColumn(key, document_key())
+
+    def joined_with(keys: DataFrame, how: str) -> DataFrame:
+        return keyed.join(broadcast_if_small(keys.select(F.col("key").alias(key)), 4), key, how)
+
+    kept = joined_with(touched, "left_anti")
+    if not (repeated := touched.where("stays")).isEmpty():
+        kept = kept.union(joined_with(repeated, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
