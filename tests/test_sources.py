@@ -190,7 +190,7 @@ def test_a_batch_of_recent_ids_reads_a_small_part_of_a_long_history(spark, tmp_p
 
     with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
         nearby = table.read_near(batch)
-        found = sorted(row.id for row in nearby.collect())
+        found = sorted(nearby.toArrow()["id"].to_pylist())
 
     scans = nearby._jdf.queryExecution().executedPlan().collectLeaves()
     read = sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))

@@ -40,7 +40,7 @@ def _near_keys(wanted: DataFrame, key: str) -> str:
     """An SQL filter of a few ranges that hold all whole-number keys, and skip their widest gaps."""
     name = quoted(key)
     stretches = wanted.select(name).dropna().groupBy(F.expr(f"{name} div {_KEYS_PER_STRETCH}"))
-    spans = sorted(stretches.agg(F.min(name), F.max(name)).take(_MOST_STRETCHES))
+    spans = sorted(row[1:] for row in stretches.agg(F.min(name), F.max(name)).take(_MOST_STRETCHES))
     if len(spans) in (0, _MOST_STRETCHES):
         return "true"
     by_gap = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
