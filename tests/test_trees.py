@@ -24,7 +24,7 @@ from touchline.operators import metrics
 from touchline.plans import training
 from touchline.streaming.feeds import catch_up
 
-FEATURES = ["x", "y", "noise"]
+FEATURES = ["noise", "x", "y"]
 
 
 def puzzle(spark, first_id: int, scrambled_share: float = 0.1, rows: int = 600):
@@ -183,14 +183,14 @@ def test_trees_are_the_same_however_rows_are_dealt_and_wherever_tasks_take_over(
     monkeypatch.setattr(boosting, "JOBS_PER_STINT", 4)
     monkeypatch.setattr(tree_growth, "BLOCKS_PER_MERGE", 3)
     assert trees(dealt) == expected
-    monkeypatch.setattr(tree_growth, "ROWS_PER_HISTOGRAM", 0)
+    monkeypatch.setattr(tree_growth, "BRANCH_ROWS_PER_BLOCK", 0)
     assert trees(train) == expected
 
 
 def test_every_tree_of_a_forest_samples_all_rows_and_keeps_both_minimums(dealt, known):
     minimums = [(2, 1), (8, 1), (8, 4)]
     settings = (ForestSettings(12, None, *pair, class_weighted=False) for pair in minimums)
-    in_sample = draws(draws(42, np.arange(12))[:, None], known.ids) / 2**63 > 1 / np.e
+    in_sample = draws(draws(42, np.arange(12))[:, None], known.ids + 1) / 2**63 > 1 / np.e
 
     grown = forests(*((dealt, each) for each in settings))
 
@@ -264,7 +264,7 @@ def test_every_tree_is_a_newton_step_on_all_rows_from_the_prior_and_the_trees_be
 
 
 def test_features_are_cut_at_exact_quantiles_and_copies_are_left_out(spark):
-    more = {"signed": "(x - 0.5) * y * 1e6", "few": "id % 5 - 2", "copy": "x", "flat": "7"}
+    more = {"z1": "(x - 0.5) * y * 1e6", "z2_few": "id % 5 - 2", "z3_copy": "x", "z4_flat": "7"}
     rows = puzzle(spark, 0).selectExpr("*", *(f"{sql} AS {name}" for name, sql in more.items()))
     values = np.array(rows.select(feature_values([*FEATURES, *more])).collect())[:, 0]
 
@@ -306,7 +306,7 @@ def test_the_best_round_ignores_gains_after_patience_has_run_out(losses, expecte
 def test_early_stopping_keeps_the_rounds_up_to_the_best_validation_loss(spark, train, monkeypatch):
     unstopped = BoostingSettings(n_estimators=24, learning_rate=0.4, max_depth=4, subsample=0.9)
     held_out = Known(spark, 1000)
-    monkeypatch.setattr(boosting, "JOBS_PER_STINT", 8)
+    monkeypatch.setattr(boosting, "JOBS_PER_STINT", 4)
 
     fits = dict(boosting.boost([(train, unstopped), (train, replace(unstopped, patience=3))]))
 

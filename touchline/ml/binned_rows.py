@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import LABELS
 from touchline.functions.sql_text import quoted
-from touchline.ml.scaler import in_role_order
 from touchline.ml.trees import MOST_ROWS_PER_BLOCK
 from touchline.ml.weights import balanced_weights
 from touchline.operators.reshape import union_all
-from touchline.operators.windows import running_total
+from touchline.operators.windows import number_table, running_total
 from touchline.session import tuned_session
 from touchline.shipping import ship_library
 from touchline.sources.storage import scratch_tables, write_scratch_table
@@ -89,9 +88,9 @@ class Bins(NamedTuple):
 
 
 class Block(NamedTuple):
-    """The rows of one block, the training rows first."""
+    """The rows of one block, the training rows first. Their ``numbers`` are their places by id."""
 
-    ids: np.ndarray
+    numbers: np.ndarray
     roles: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
@@ -128,7 +127,7 @@ class BinnedRows:
         holdout: DataFrame | None = None,
     ) -> "BinnedRows":
         """Bin rows with a unique ``id``, a ``label`` and the features; ``train`` sets the bins."""
-        features = in_role_order(features)
+        features = sorted(features)
         values = feature_values(features).alias("values")
         parts = (
             rows.select("id", "label", values, F.expr("1D AS weight"), F.lit(role).alias("role"))
@@ -152,16 +151,19 @@ class BinnedRows:
         size = sum(group.size for group in groups)
         small_blocks = min(size // _FEWEST_ROWS_PER_BLOCK, _MOST_SMALL_BLOCKS)
         blocks = max(-(-size // rows_per_block), small_blocks, 2)
-        bins = Bins.of(rows.where(F.col("role") == TRAIN))
+        train, others = rows.where(F.col("role") == TRAIN), rows.where(F.col("role") != TRAIN)
+        bins, (numbered, _) = Bins.of(train), number_table(train, "id", "number")
 
         def pack(members: pa.Table) -> pa.Table:
             members = members.sort_by("role")
             values = members["values"].combine_chunks().flatten().to_numpy()
-            columns = (members[name].to_numpy() for name in ("id", "role", "label", "weight"))
+            columns = (members[name].to_numpy() for name in ("number", "role", "label", "weight"))
             block = Block(*columns, bins.codes(values.reshape(len(members), -1)))
             return pa.table({"block": members["block"][:1], "content": [pickle.dumps(block)]})
 
-        dealt = rows.withColumn("block", F.expr(f"int(pmod(xxhash64(id), {blocks}))"))
+        dealt = numbered.unionByName(others.withColumn("number", F.xxhash64("id"))).withColumn(
+            "block", F.expr(f"int(pmod(number, {blocks}))")
+        )
         return cls(
             spark,
             write_scratch_table(dealt.groupBy("block").applyInArrow(pack, _BLOCK_SCHEMA)),

@@ -26,7 +26,7 @@ from touchline.ml.tree_model import NODES_PER_GROVE, Ensemble, grove_row
 from touchline.ml.trees import BoostingSettings
 from touchline.sources.storage import materialize_columns, scratch_tables
 
-JOBS_PER_STINT = 24
+JOBS_PER_STINT = 20
 # Added to a leaf's curvature, which damps the values of leaves with few rows.
 RIDGE = 1.0
 # Margins and losses are whole multiples of one part in so many, so their sums are exact.
@@ -65,7 +65,7 @@ class _Progress(NamedTuple):
 
     def margins(self, stored: np.ndarray | None, block: Block) -> np.ndarray:
         """By label, round and row: the margins before the recent trees, and after each one."""
-        size = len(block.ids)
+        size = len(block.numbers)
         roots = self.recent.roots[:, None].repeat(size, axis=1)
         steps = self.values.take(self.recent.follow(roots, block.codes, np.arange(size)), axis=1)
         before = self.start[:, None].repeat(size, axis=1) if stored is None else stored[:, :size]
@@ -157,7 +157,7 @@ def _sample(
     """Each fit's rows of this round, with the loss's slopes and its mean curvature as weight."""
     stored, own = _stored_margins(row), [progress[fit] for fit in fits]
     margins = np.stack([p.margins(stored.get(f), block)[:, -1] for f, p in zip(fits, own)], axis=1)
-    chances = draws(np.array([[p.seed] for p in own]), block.ids) / 2**63
+    chances = draws(np.array([[p.seed] for p in own]), block.numbers) / 2**63
     fit, rows = np.nonzero(chances <= [[p.subsample] for p in own])
     shares, labels = softmax(np.array([each[fit, rows] for each in margins])), block.labels[rows]
     weights = np.array([p.label_weights for p in own])[fit, labels] * block.weights[rows]
@@ -203,7 +203,8 @@ def _grow_stint(
         if not active:
             break
         plans[list(active)] = [fit.plan for fit in active.values()]
-        nodes = in_order(nodes[np.isin(nodes["tree"], list(active))], new_roots(list(active)))
+        roots = new_roots(list(active), [fit.rows.row_count for fit in active.values()])
+        nodes = in_order(nodes[np.isin(nodes["tree"], list(active))], roots)
         sample = partial(_sample, {number: fit.progress for number, fit in active.items()})
         nodes = grow_level(table, blocks.parts, nodes, nodes["is_open"], plans, sample)
 

@@ -5,7 +5,8 @@ MLlib's cross-validator trains on all other folds, later ones included, so it ca
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.ml.param.shared import HasValidationIndicatorCol
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.windows import number_table
@@ -35,6 +36,13 @@ class Fold(NamedTuple):
         return numbered.where(f"{ROW_NO} > {self.fit_rows} AND {ROW_NO} <= {self.last_row}")
 
 
+def is_validation(stage: HasValidationIndicatorCol) -> Column:
+    """Whether a row is marked for validation. Without a marker, or with a null, it is not."""
+    if not stage.isDefined(stage.validationIndicatorCol):
+        return F.lit(False)
+    return F.col(stage.getValidationIndicatorCol()).eqNullSafe(True)
+
+
 def cut_folds(rows: DataFrame) -> tuple[DataFrame, list[Fold]]:
     """Number the rows by ``id`` and cut three folds whose equal holdouts end at the last row."""
     numbered, total = number_table(rows, "id", ROW_NO)

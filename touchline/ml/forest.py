@@ -26,7 +26,7 @@ from touchline.operators.binning import bin_number
 from touchline.sources.storage import write_scratch_table
 
 # Trees grow together until their samples have so many rows, but at least so many of them do.
-ROWS_PER_BATCH = 15_000_000
+ROWS_PER_BATCH = 8_000_000
 _FEWEST_TREES_PER_BATCH = 16
 # A row enters a sample as often as its draw exceeds these, which is Poisson with a mean of 1.
 _POISSON_BOUNDS = np.cumsum([int(2**63 / math.e / math.factorial(times)) for times in range(12)])
@@ -60,7 +60,7 @@ def _bootstrap(
     seeds: np.ndarray, label_weights: np.ndarray, _row: dict, block: Block, trees: np.ndarray
 ) -> tuple[np.ndarray, ...]:
     """Each tree's rows. With its labels less a third as residuals, a split's gain is Gini's."""
-    chances = draws(seeds[trees, None], block.ids)
+    chances = draws(seeds[trees, None], block.numbers)
     tree, rows = np.nonzero(chances > _POISSON_BOUNDS[0])
     labels, times = block.labels[rows], np.searchsorted(_POISSON_BOUNDS, chances[tree, rows])
     thirds = times * label_weights[trees][tree, labels]
@@ -81,7 +81,7 @@ def _grow_together(blocks: SpreadBlocks, groves: Sequence[_Grove], first: int) -
     weights = np.repeat([grove.label_weights for grove in groves], sizes, axis=0)
     sample = partial(_bootstrap, Plan(*plans.T).seed, weights)
 
-    crowns = new_roots(np.arange(len(plans)))
+    crowns = new_roots(np.arange(len(plans)), np.repeat([g.rows.row_count for g in groves], sizes))
     while (large := crowns["is_open"] & ~is_branch(crowns, plans, blocks.parts)).any():
         crowns = grow_level(blocks.table, blocks.parts, crowns, large, plans, sample)
     nodes = blocks.spark.createDataFrame(pa.table(to_arrow(crowns[~crowns["is_open"]])))

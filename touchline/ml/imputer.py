@@ -8,11 +8,13 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasValidationIndicatorCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.sql_text import double_literal, quoted, text_literal
+from touchline.ml.folds import is_validation
 from touchline.ml.persistence import FittedStage
 from touchline.operators.lookup import fits_broadcast
 from touchline.operators.quantiles import exact_medians
@@ -47,8 +49,10 @@ def _name_lists(value: Sequence[Sequence[str]]) -> list[list[str]]:
     return [TypeConverters.toListString(names) for names in value]
 
 
-class MedianImputer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Learns the medians for any number of rules in one go.
+class MedianImputer(
+    Estimator, HasValidationIndicatorCol, DefaultParamsReadable, DefaultParamsWritable
+):
+    """Learns the medians for any number of rules in one go, never from rows marked for validation.
 
     Each param has one entry per rule, so a fit can change one aspect and leave the others:
     ``imputer.fit(train, {imputer.groupBy: [["league_id"], []]})``.
@@ -60,12 +64,13 @@ class MedianImputer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         Params._dummy(), "flagSuffixes", "how each rule's flags end", TypeConverters.toListString
     )
 
-    def __init__(self, *rules: FillRule) -> None:
+    def __init__(self, *rules: FillRule, **params: str) -> None:
         super().__init__()
         self._set(
             columns=[rule.columns for rule in rules],
             flagSuffixes=[rule.flag_suffix for rule in rules],
             groupBy=[rule.group_by for rule in rules],
+            **params,
         )
 
     @property
@@ -80,7 +85,8 @@ class MedianImputer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         groupings = {column: rule.group_by for rule in self.rules for column in rule.columns}
         if not groupings:
             return MedianImputerModel([], report_frame(dataset.sparkSession, [], _NO_MEDIANS))
-        return MedianImputerModel(self.rules, materialize(exact_medians(dataset, groupings)))
+        train = dataset.where(~is_validation(self))
+        return MedianImputerModel(self.rules, materialize(exact_medians(train, groupings)))
 
 
 class MedianImputerModel(FittedStage):

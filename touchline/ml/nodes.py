@@ -63,23 +63,25 @@ def draws(seeds: np.ndarray | int, keys: np.ndarray) -> np.ndarray:
 
 
 def offered_columns(nodes: np.ndarray, plans: np.ndarray, width: int) -> np.ndarray:
-    """Per node, in rising order, those of ``width`` columns that it may split on.
+    """Per node, in rising order, those of ``width`` columns that it may split on; -1 is none.
 
-    A node that is offered fewer than another has one of its columns several times.
+    If most columns are offered, each keeps its own place, so that whole rows can be tallied.
     """
     plan, columns = Plan.of_nodes(plans, nodes), np.arange(width)
     if (plan.offered == width).all():
         return np.broadcast_to(columns, (len(nodes), width))
     seeds = draws(plan.seed, -1 - nodes["number"] * plan.draws_per_node)
+    lots = draws(seeds[:, None], columns)
+    last_winner = np.sort(lots, axis=1)[np.arange(len(nodes)), plan.offered - 1]
+    offered = np.where(lots <= last_winner[:, None], columns.astype(np.int32), -1)
     most = plan.offered.max()
-    drawn = np.argsort(draws(seeds[:, None], columns), axis=1)[:, :most]
-    return np.sort(np.where(columns[:most] < plan.offered[:, None], drawn, drawn[:, :1]), axis=1)
+    return offered if 2 * most > width else np.sort(offered, axis=1)[:, -most:]
 
 
-def new_roots(trees: np.ndarray | list[int]) -> np.ndarray:
-    """An open root for each of the trees."""
+def new_roots(trees: np.ndarray | list[int], rows: np.ndarray | list[int] | int = 0) -> np.ndarray:
+    """An open root for each of the trees, with the most ``rows`` that its sample can have."""
     roots = np.zeros(len(trees), NODE)
-    roots["tree"], roots["number"], roots["is_open"] = trees, 1, True
+    roots["tree"], roots["number"], roots["rows"], roots["is_open"] = trees, 1, rows, True
     return roots
 
 

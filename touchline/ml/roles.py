@@ -5,9 +5,11 @@ A feature's column carries its role and the name of its fill rule as metadata, w
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
+from touchline.functions.sql_text import quoted
 from touchline.ml.scaler import feature_role
 
 ROLE_KEY, RULE_KEY = "feature_role", "fill_rule"
@@ -16,15 +18,16 @@ ROLE_KEY, RULE_KEY = "feature_role", "fill_rule"
 def with_roles(df: DataFrame, fill_rules: Mapping[str, str]) -> DataFrame:
     """Mark the columns that ``fill_rules`` names as features. Fails unless they are numeric."""
 
-    def marked(field: StructField) -> StructField:
+    def marked(field: StructField) -> Column:
+        column = F.col(quoted(field.name))
         if field.name not in fill_rules:
-            return field
+            return column
         if not isinstance(field.dataType, NumericType):
             raise ValueError(f"the feature {field.name} is not numeric")
         marks = {ROLE_KEY: feature_role(field.name), RULE_KEY: fill_rules[field.name]}
-        return StructField(field.name, field.dataType, True, field.metadata | marks)
+        return column.alias(field.name, metadata=marks)
 
-    return df.to(StructType(list(map(marked, df.schema))))
+    return df.select(*map(marked, df.schema))
 
 
 def features_of(df: DataFrame) -> list[str]:

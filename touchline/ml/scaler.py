@@ -32,9 +32,9 @@ def feature_role(name: str, ordinals: Collection[str] = ORDINALS) -> str:
     return "ordinal" if name in ordinals else "numeric"
 
 
-def in_role_order(features: Iterable[str]) -> list[str]:
-    """The order in which every model sees the features: numbers, then flags, then ordinals."""
-    return sorted(features, key=lambda name: ROLES.index(feature_role(name)))
+def in_role_order(features: Iterable[str], ordinals: Collection[str] = ORDINALS) -> list[str]:
+    """The order of the scaled features: numbers, then flags, then ordinals."""
+    return sorted(features, key=lambda name: ROLES.index(feature_role(name, ordinals)))
 
 
 class Scale(NamedTuple):
@@ -71,14 +71,14 @@ class FeatureScaler(Estimator, HasInputCols, DefaultParamsReadable, DefaultParam
 
     def _fit(self, dataset: DataFrame) -> "FeatureScalerModel":
         ordinals = self.getOrDefault(self.ordinalCols)
-        roles = {name: feature_role(name, ordinals) for name in self.getInputCols()}
+        names = in_role_order(self.getInputCols(), ordinals)
+        roles = {name: feature_role(name, ordinals) for name in names}
         learned = {name: (None, None) for name, role in roles.items() if role == "numeric"}
         if learned:
             deviation = F.expr("IF(min(value) = max(value), 1D, stddev_pop(value))")
             values = melt(dataset, [], list(learned)).groupBy("column_name")
             learned |= {row[0]: row[1:] for row in values.agg(F.avg("value"), deviation).collect()}
-        scales = (Scale(name, role, *learned.get(name, ())) for name, role in roles.items())
-        return FeatureScalerModel(sorted(scales, key=lambda scale: ROLES.index(scale.feature_role)))
+        return FeatureScalerModel(Scale(n, roles[n], *learned.get(n, ())) for n in names)
 
 
 class FeatureScalerModel(FittedStage):

@@ -4,6 +4,8 @@ Tallies are integers, so their sums do not depend on how the rows are divided or
 neither does any split.
 """
 
+from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +16,7 @@ from touchline.ml.nodes import NODE, SUMS, Plan, offered_columns, within_leaf_li
 # The heaviest row of a fit has this weight.
 FULL_WEIGHT = 2**14
 # So many bins, of all nodes and columns together, still fit in a processor's cache.
-BINS_AT_ONCE = 40_000
+BINS_AT_ONCE = 24_000
 
 
 def packed_tallies(weights: np.ndarray, residuals: np.ndarray) -> np.ndarray:
@@ -33,6 +35,19 @@ class Entries(NamedTuple):
     slot: np.ndarray
     tallies: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable["Entries"]) -> "Entries":
+        """The entries that several blocks have for the same slots."""
+        codes, rows, slots, tallies = zip(*parts)
+        firsts = np.cumsum([0, *map(len, codes)], dtype=np.int32)
+        moved = np.concatenate([own + first for own, first in zip(rows, firsts)])
+        return cls(np.concatenate(codes), moved, np.concatenate(slots), np.hstack(tallies))
+
+    def for_sending(self) -> "Entries":
+        """The entries with only their own rows' codes, once for all trees that sampled a row."""
+        used, rows = np.unique(self.rows, return_inverse=True)
+        return self._replace(codes=self.codes.take(used, axis=0), rows=rows.astype(np.int32))
+
     def by_slot(self) -> "Entries":
         """The entries in order of their slots, without those whose slot is negative."""
         order = np.argsort(self.slot)[np.count_nonzero(self.slot < 0) :]
@@ -40,58 +55,68 @@ class Entries(NamedTuple):
 
     def between(self, low: int, high: int) -> "Entries":
         """Of ordered entries, those from slot ``low``, which becomes 0, to before ``high``."""
-        own = slice(*np.searchsorted(self.slot, [low, high]))
-        return Entries(self.codes, self.rows[own], self.slot[own] - low, self.tallies[:, own])
+        own = slice(*self.slot.searchsorted(np.array([low, high], self.slot.dtype)))
+        return Entries(self.codes, self.rows[own], self.slot[own] - int(low), self.tallies[:, own])
 
     def histograms(self, columns: np.ndarray) -> np.ndarray:
         """The ``SUMS`` by bin, slot and each of the slot's ``columns``, two in each outer half."""
         slots, width = columns.shape
-        if width == self.codes.shape[1] and (columns == np.arange(width)).all():
+        if width == self.codes.shape[1]:
             codes = self.codes.take(self.rows, axis=0)
         else:
-            codes = self.codes.take(columns[self.slot] + self.rows[:, None] * self.codes.shape[1])
-        cells = np.multiply(codes, columns.size, dtype=np.intp)
-        cells += np.arange(columns.size).reshape(slots, width).take(self.slot, axis=0)
+            row_starts = self.rows[:, None] * self.codes.shape[1]
+            codes = self.codes.take(columns.take(self.slot, axis=0) + row_starts)
+        narrow = np.min_scalar_type(BINS * columns.size)
+        cells = np.arange(columns.size, dtype=narrow).reshape(slots, width).take(self.slot, axis=0)
+        cells = (cells + codes * narrow.type(columns.size)).astype(np.intp)
         sums = np.zeros((2, BINS * columns.size), np.int64)
         for histogram, amounts in zip(sums, self.tallies):
             np.add.at(histogram, cells.ravel(), amounts.repeat(width))
         return sums.view("<i4").reshape(2, BINS, slots, width, 2)
 
 
-def best_cuts(histograms: np.ndarray, plan: Plan) -> tuple[np.ndarray, ...]:
+def best_cuts(
+    histograms: np.ndarray, columns: np.ndarray, ridge: np.ndarray, rows_per_leaf: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Per slot, the cut that most reduces the residuals' weighted squares, the first on ties.
 
-    Gives its gain, which is 0 if there is none, its place among the columns, its last left bin, and
-    the ``SUMS`` of its left side and of the whole node. The histograms are used up.
+    Gives its gain, which is 0 if there is none, its column, its last left bin, and the ``SUMS`` of
+    its left side and of the whole node. The histograms are used up.
     """
-    for number in range(1, BINS):
-        histograms[:, number] += histograms[:, number - 1]
-    below = [histograms[pair, ..., half] for pair in (0, 1) for half in (0, 1)]
-    rows, first, weight, second = (sums.astype(float) for sums in below)
-    all_rows, all_first, all_weight, all_second = (sums[-1].astype(float) for sums in below)
-    ridge, least = plan.ridge[:, None], plan.rows_per_leaf[:, None]
-
-    first -= weight * (all_first / np.maximum(all_weight, 1))
-    second -= weight * (all_second / np.maximum(all_weight, 1))
-    gains = first * (first + second) + second * second
-    gains /= weight * (all_weight - weight) + ridge * (all_weight + ridge)
-    gains *= np.abs(rows - all_rows / 2) <= all_rows / 2 - least
-
-    slots, place = np.arange(len(all_rows)), gains.max(axis=0).argmax(axis=1)
-    best = gains[:, slots, place].argmax(axis=0), slots, place
-    gain = np.where(gains[best] > 1e-12, gains[best] * (all_weight + 2 * ridge)[:, 0], 0)
-    left, whole = (np.column_stack([sums[at] for sums in below]) for at in (best, (-1, slots, 0)))
-    return gain, place, best[0], left, whole
+    for pairs in histograms:
+        for before, own in pairwise(pairs.reshape(BINS, -1)):
+            own += before
+    rows, first, weight, second = (pairs[..., half] for pairs in histograms for half in (0, 1))
+    first, weight, second = (sums.astype(np.float32) for sums in (first, weight, second))
+    all_weight, damping = np.maximum(weight[-1], 1), ridge[:, None].astype(np.float32)
+    first -= weight * (first[-1] / all_weight)
+    second -= weight * (second[-1] / all_weight)
+
+    gains = first + second
+    gains *= first
+    gains += np.square(second, out=second)
+    weight *= all_weight - weight
+    weight += damping * (all_weight + damping)
+    gains /= weight
+    rows, least = rows.copy(), np.full_like(rows[-1], rows_per_leaf[:, None])
+    gains *= (rows >= least) & (rows <= (rows[-1] - least) * (columns >= 0))
+
+    slots, place = np.arange(len(columns)), gains.max(axis=0).argmax(axis=1)
+    last_left_bin = gains[:, slots, place].argmax(axis=0)
+    per_weight = gains[last_left_bin, slots, place]
+    gain = np.where(per_weight > 1e-9, per_weight * (all_weight[:, 0] + 2 * ridge), 0)
+    sums = (histograms[:, last, slots, place] for last in (last_left_bin, -1))
+    return gain, columns[slots, place].clip(0), last_left_bin, *map(np.hstack, sums)
 
 
 def split_nodes(
-    nodes: np.ndarray, cuts: tuple[np.ndarray, ...], columns: np.ndarray, plans: np.ndarray
+    nodes: np.ndarray, cuts: tuple[np.ndarray, ...], plans: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The nodes with their cuts, and their children, open where the plan allows another split."""
-    nodes, (gain, place, last_left_bin, left, whole) = nodes.copy(), cuts
+    nodes, (gain, column, last_left_bin, left, whole) = nodes.copy(), cuts
     gain = gain * (whole[:, 0] >= Plan.of_nodes(plans, nodes).rows_to_split)
-    nodes["gain"], nodes["bin"], nodes["is_open"] = gain, last_left_bin, False
-    nodes["column"] = columns[np.arange(len(nodes)), place]
+    nodes["gain"], nodes["column"], nodes["bin"] = gain, column, last_left_bin
+    nodes["is_open"] = False
 
     parents = np.flatnonzero(gain)
     children = np.zeros((len(parents), 2), NODE)
@@ -112,14 +137,11 @@ def finish_branches(nodes: np.ndarray, entries: Entries, plans: np.ndarray) -> n
     while len(nodes):
         entries, columns = entries.by_slot(), offered_columns(nodes, plans, entries.codes.shape[1])
         at_once = BINS_AT_ONCE // (BINS * columns.shape[1]) + 1
-        cuts = (
-            best_cuts(
-                entries.between(low, low + at_once).histograms(columns[low : low + at_once]),
-                Plan.of_nodes(plans, nodes[low : low + at_once]),
-            )
-            for low in range(0, len(nodes), at_once)
-        )
-        nodes, children = split_nodes(nodes, tuple(map(np.concatenate, zip(*cuts))), columns, plans)
+        plan, cuts = Plan.of_nodes(plans, nodes), []
+        for some in (slice(low, low + at_once) for low in range(0, len(nodes), at_once)):
+            sums = entries.between(some.start, some.stop).histograms(columns[some])
+            cuts.append(best_cuts(sums, columns[some], plan.ridge[some], plan.rows_per_leaf[some]))
+        nodes, children = split_nodes(nodes, tuple(map(np.concatenate, zip(*cuts))), plans)
         splits, is_open, slot = nodes["gain"] > 0, children["is_open"], entries.slot
         inherited = origin[splits].repeat(2)
         levels += [nodes, children.compress(~is_open)]

@@ -5,8 +5,8 @@ adds them up and chooses the splits, and only the new nodes come back.
 
 Deep in a tree, a node has so few rows that they are smaller than its histograms. The blocks then
 emit the rows instead, and the task that gets them finishes the branch. The sums are the same either
-way, so a tree does not depend on where that happens; it never does at the root. This is the scheme
-of Panda et al., "PLANET: massively parallel learning of tree ensembles with MapReduce" (2009).
+way, so a tree does not depend on where that happens. This is the scheme of Panda et al., "PLANET:
+massively parallel learning of tree ensembles with MapReduce" (2009).
 """
 
 import pickle
@@ -43,8 +43,8 @@ from touchline.ml.split_search import (
 Sampler = Callable[[dict, Block, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 _Key = tuple[pa.Scalar, ...]
 
-# One block's histogram of a node takes about as many bytes as so many rows.
-ROWS_PER_HISTOGRAM = 512
+# One block's histograms of a node and of one child take as many bytes as so many rows.
+BRANCH_ROWS_PER_BLOCK = 1024
 # Messages are merged in levels, so that no task reads those of more blocks than this.
 BLOCKS_PER_MERGE = 64
 _ROWS_PER_PARCEL = 16_000
@@ -54,15 +54,15 @@ _MESSAGE_SCHEMA = (
 )
 
 
-def branch_rows(rows: BinnedRows) -> int:
-    """Up to how many rows a node is finished in one task: never more than a block holds."""
-    return min(ROWS_PER_HISTOGRAM * rows.blocks, rows.rows_per_block)
-
-
 def is_branch(nodes: np.ndarray, plans: np.ndarray, parts: Sequence[BinnedRows]) -> np.ndarray:
-    """Which nodes are small enough to travel as rows."""
-    limits = np.array(list(map(branch_rows, parts)))[Plan(*plans.T).part]
-    return (nodes["number"] > 1) & (nodes["rows"] <= limits[nodes["tree"]])
+    """Which of a job's nodes travel as rows.
+
+    None has more rows than a block may hold. A root that is alone in its job never does, since that
+    would gather all rows in one task.
+    """
+    limits = np.array([min(BRANCH_ROWS_PER_BLOCK * p.blocks, p.rows_per_block) for p in parts])
+    is_small = nodes["rows"] <= limits[Plan(*plans.T).part[nodes["tree"]]]
+    return is_small & ((nodes["number"] > 1) | (len(nodes) > 1))
 
 
 class _Level(NamedTuple):
@@ -89,7 +89,7 @@ class _Level(NamedTuple):
         for row in each_row(batches):
             block = pickle.loads(row["content"]).training_rows()
             own = np.flatnonzero(part_of[every_tree] == row["part"])
-            at_once = _ENTRIES_AT_ONCE // (len(block.ids) + 1) + 1
+            at_once = _ENTRIES_AT_ONCE // (len(block.numbers) + 1) + 1
             for some in (own[low : low + at_once] for low in range(0, len(own), at_once)):
                 tree, rows, tallies = sample(row, block, every_tree[some])
                 reached = routes.follow(routes.roots[some][tree], block.codes, rows)
@@ -97,7 +97,7 @@ class _Level(NamedTuple):
                 for parcel in np.flatnonzero(np.diff(np.searchsorted(entries.slot, self.bounds))):
                     held = entries.between(*self.bounds[parcel : parcel + 2])
                     if self.as_rows[parcel]:
-                        sent = block.codes.take(held.rows, axis=0), held.slot, held.tallies.T
+                        sent = held.for_sending()
                     else:
                         sent = held.histograms(self.columns(parcel))
                     yield _message(parcel, row["block"] // self.fan_in, sent)
@@ -106,19 +106,16 @@ class _Level(NamedTuple):
         """A parcel's nodes with their splits, and the new nodes below them."""
         nodes = self.members(parcel)
         if self.as_rows[parcel]:
-            codes, slot, tallies = total
-            entries = Entries(codes, np.arange(len(slot)), slot, tallies.T)
-            yield to_arrow(finish_branches(nodes, entries, self.plans))
+            yield to_arrow(finish_branches(nodes, total, self.plans))
         else:
-            cuts = best_cuts(total, Plan.of_nodes(self.plans, nodes))
-            yield from map(to_arrow, split_nodes(nodes, cuts, self.columns(parcel), self.plans))
+            plan = Plan.of_nodes(self.plans, nodes)
+            cuts = best_cuts(total, self.columns(parcel), plan.ridge, plan.rows_per_leaf)
+            yield to_arrow(np.concatenate(split_nodes(nodes, cuts, self.plans)))
 
     def total(self, parcel: int, batches: Iterator[pa.RecordBatch]) -> Any:
         """All the rows that some messages hold, or the sum of their histograms."""
         messages = (pickle.loads(row["sent"]) for row in each_row(batches))
-        if self.as_rows[parcel]:
-            return tuple(map(np.concatenate, zip(*messages)))
-        return sum(messages, np.int64(0))
+        return Entries.joined(messages) if self.as_rows[parcel] else sum(messages, np.int64(0))
 
 
 def _message(parcel: int, share: int, sent: Any) -> pa.RecordBatch:
@@ -131,7 +128,8 @@ def _in_parcels(
 ) -> tuple[_Level, np.ndarray]:
     """Bundle like nodes into parcels of bounded size. Also gives the order that they are put in."""
     plan, as_rows = Plan.of_nodes(plans, nodes), is_branch(nodes, plans, parts)
-    kind = as_rows * len(parts) + plan.part
+    # The branches of two siblings never share a parcel, so even a single tree keeps two tasks busy.
+    kind = as_rows * (1 + nodes["number"] % 2) * len(parts) + plan.part
     load = np.where(as_rows, nodes["rows"] / _ROWS_PER_PARCEL, plan.offered * BINS / BINS_AT_ONCE)
     order = np.argsort(kind, kind="stable")
     parcel = kind[order] + (np.cumsum(load[order]) - load[order]).astype(int)

@@ -34,7 +34,6 @@ from touchline.ml.model import SCORES
 from touchline.ml.one_vs_rest import OneVsRest
 from touchline.ml.persistence import save_stage
 from touchline.ml.roles import features_of
-from touchline.ml.scaler import in_role_order
 from touchline.ml.stages import FeatureAssembler
 from touchline.ml.trees import BoostingSettings, ForestSettings
 from touchline.ml.weights import balanced_weights, by_label, label_counts
@@ -165,7 +164,7 @@ def train_one_vs_rest(
     marks = {"weight": F.when(is_val, 1.0).otherwise(weight), "is_val": is_val}
     learner = learner or TwoClassBoosting()
     stages = [
-        FeatureAssembler(in_role_order(features_of(matrices))),
+        FeatureAssembler(sorted(features_of(matrices))),
         OneVsRest(learner, weightCol="weight", validationIndicatorCol="is_val"),
     ]
     model = Pipeline(stages=stages).fit(split_rows(matrices, "train", "val").withColumns(marks))
