@@ -13,9 +13,9 @@ from touchline.llm.projected_search import (
     approximate_top_k,
     chi_square_quantile,
 )
-from touchline.llm.vector_blocks import BlockSizes
 
-SMALL_BLOCKS = BlockSizes(queries=25, candidates=400)
+# Small enough for a search to take three passes.
+SMALL_BLOCK = 130
 
 
 def vector_table(spark, rows):
@@ -47,7 +47,7 @@ def test_the_exact_search_equals_scoring_everything_ties_included(spark, magnitu
     vectors[::3], vectors[40] = vectors[0], 0
     table = with_odd_rows(spark, vectors)
 
-    found = exact_top_k(table.where("vec_id % 20 = 0"), table, 10, sizes=SMALL_BLOCKS)
+    found = exact_top_k(table.where("vec_id % 20 = 0"), table, 10, block_rows=SMALL_BLOCK)
 
     quantized = np.floor(1024 * vectors.astype(float)).astype(np.int64)
     assert sorted(found.collect()) == best_of_all(quantized, 20, 10)
@@ -60,11 +60,11 @@ def test_bounds_enclose_the_scores_and_reading_stops_once_the_leaders_are_clear(
     vectors[[7, 70, 700]] = 50 * query
     lists = SortedLists(vectors)
 
-    leaders = settle_leaders(lists, query, k=3)
+    leaders = settle_leaders(lists, np.vstack([query, -query]), k=3, bars=np.array([0, 100]))
 
-    lower, upper = lists.bounds(query)
-    assert leaders.tolist() == [[7, 70, 700]] and lists.unread >= 1000
-    assert (lower <= query @ vectors.T).all() and (query @ vectors.T <= upper).all()
+    middle, radius = lists.after(0)
+    assert [rows.tolist() for rows in leaders] == [[7, 70, 700], []] and lists.unread >= 1000
+    assert (abs(vectors - middle) <= radius).all() and radius.any()
 
 
 def test_scores_that_cannot_be_held_are_refused(spark):
@@ -74,13 +74,15 @@ def test_scores_that_cannot_be_held_are_refused(spark):
         exact_top_k(table, table, 1).collect()
 
 
-def test_the_approximate_search_finds_nine_tenths_with_exact_scores(spark):
+@pytest.mark.parametrize("block_rows", [SMALL_BLOCK, 10_000])
+def test_the_approximate_search_finds_nine_tenths_with_exact_scores(spark, block_rows):
     generator = np.random.default_rng(3)
     vectors = generator.normal(size=(2000, 48)) * generator.uniform(0.5, 2, (2000, 1))
     vectors = vectors.astype(np.float32).astype(float)
     table = with_odd_rows(spark, vectors)
 
-    found = sorted(approximate_top_k(table.where("vec_id % 20 = 0"), table, 20).collect())
+    queries = table.where("vec_id % 20 = 0")
+    found = sorted(approximate_top_k(queries, table, 20, block_rows=block_rows).collect())
 
     expected = best_of_all(vectors, 20, 20)
     assert [row[:2] for row in found] == [row[:2] for row in expected]
@@ -95,7 +97,7 @@ def test_among_many_copies_the_smallest_ids_are_the_nearest(spark):
     vectors[::2] = 3 * vectors[0]
     table = vector_table(spark, enumerate(vectors.tolist()))
 
-    found = approximate_top_k(table.where("vec_id = 4"), table, 5, sizes=SMALL_BLOCKS)
+    found = approximate_top_k(table.where("vec_id = 4"), table, 5, block_rows=SMALL_BLOCK)
 
     assert [row.vec_id for row in sorted(found.collect())] == [0, 2, 6, 8, 10]
 
@@ -106,10 +108,13 @@ def test_the_chi_square_test_stops_early_when_neighbours_are_close():
     vectors += 0.1 * generator.normal(size=vectors.shape)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
 
-    rows, _, verified = ProjectedIndex(vectors, ProjectionSettings()).search(vectors[0], k=10)
+    rows, scores, verified = ProjectedIndex(vectors, ProjectionSettings()).search(vectors[0], k=10)
 
     assert rows.tolist() == np.argsort(-vectors @ vectors[0])[:10].tolist()
     assert verified < len(vectors) / 10
+    elsewhere = ProjectedIndex(vectors[25:], ProjectionSettings())
+    alone, with_bar = (elsewhere.search(vectors[0], 10, bar) for bar in (-np.inf, scores[-1]))
+    assert len(with_bar[0]) == 0 and with_bar[2] < alone[2] / 100
 
 
 def test_the_tree_hands_out_every_point_once_and_nearest_first():

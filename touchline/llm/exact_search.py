@@ -6,14 +6,21 @@ outsider can overtake its ``k`` leaders. Only the leaders' vectors are then look
 NRA algorithm of Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware" (2001).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.vector_blocks import Block, BlockSizes, search_in_blocks, usable_vectors
+from touchline.llm.vector_blocks import (
+    BLOCK_ROWS,
+    Block,
+    BlockSearch,
+    search_in_blocks,
+    usable_vectors,
+)
 
 _QUERIES_AT_ONCE = 64
 _UNREAD_SHRINKS_BY = 4
@@ -22,82 +29,97 @@ _UNREAD_SHRINKS_BY = 4
 class SortedLists:
     """One sorted list per dimension, read from both ends, since weights can have either sign.
 
-    ``floor`` and ``ceiling`` hold each entry's value once it has been read, and until then the
-    values at which reading stands in its list.
+    An entry that has been read is known. Any other lies between the two values at which reading
+    stands in its list. What each step of reading reveals is kept for all later queries.
     """
 
     def __init__(self, vectors: np.ndarray) -> None:
-        self._rows = np.argsort(vectors, axis=0)
-        self._values = np.take_along_axis(vectors, self._rows, axis=0)
-        self._is_unread = np.ones(vectors.shape, bool)
+        self.vectors = vectors
+        self._rows = np.argsort(vectors, axis=0).astype(np.min_scalar_type(len(vectors)))
         self._low, self._high = 0, len(vectors)
-        self.floor, self.ceiling = np.empty_like(vectors), np.empty_like(vectors)
+        self._steps: list[tuple[np.ndarray, np.ndarray]] = []
 
     @property
     def unread(self) -> int:
         """The number of entries per list that have not been read."""
         return self._high - self._low
 
-    def read_on(self) -> None:
-        """Read the next stretch at both ends of every list."""
+    def after(self, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """The middle and the radius of the range in which each entry lies after a step."""
+        while len(self._steps) <= step:
+            self._read_on()
+        return self._steps[step]
+
+    def _read_on(self) -> None:
+        known = self._steps[-1][0] if self._steps else np.zeros_like(self.vectors)
+        middle, radius, lists = known.copy(), np.zeros_like(known), np.arange(known.shape[1])
         staying = self.unread // _UNREAD_SHRINKS_BY
         low = self._low + (self.unread - staying) // 2
-        for stretch in (slice(self._low, low), slice(low + staying, self._high)):
-            np.put_along_axis(self._is_unread, self._rows[stretch], False, axis=0)
-            for known in (self.floor, self.ceiling):
-                np.put_along_axis(known, self._rows[stretch], self._values[stretch], axis=0)
+        for rows in (self._rows[self._low : low], self._rows[low + staying : self._high]):
+            middle[rows, lists] = self.vectors[rows, lists]
         self._low, self._high = low, low + staying
         if staying:
-            np.copyto(self.floor, self._values[self._low], where=self._is_unread)
-            np.copyto(self.ceiling, self._values[self._high - 1], where=self._is_unread)
-
-    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the most that each query can score with each candidate."""
-        at_floor, leeway = queries @ self.floor.T, (self.ceiling - self.floor).T
-        loss, gain = np.minimum(queries, 0) @ leeway, np.maximum(queries, 0) @ leeway
-        return at_floor + loss, at_floor + gain
-
-
-def settle_leaders(lists: SortedLists, queries: np.ndarray, k: int) -> np.ndarray:
-    """Read on until each query's ``k`` best rows are certain, ties to the earlier row."""
-    leaders = np.empty((len(queries), k), np.int64)
-    waiting = np.arange(len(queries))
-    while len(waiting):
-        lists.read_on()
-        unsettled = []
-        for some in np.array_split(waiting, -(-len(waiting) // _QUERIES_AT_ONCE)):
-            leaders[some], settled = _leaders(*lists.bounds(queries[some]), k)
-            unsettled.append(some[~settled])
-        waiting = np.concatenate(unsettled)
-    return leaders
-
-
-def _leaders(lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, the ``k`` rows with the best lower bounds, and whether no other can pass them."""
-    bar = np.partition(lower, -k, axis=1)[:, [-k]]
-    query, row = np.nonzero(upper >= bar)
-    order = np.lexsort((row, -lower[query, row], query))
-    query, row = query[order], row[order]
-    leads = np.arange(len(row)) - np.searchsorted(query, query) < k
-    leaders = row[leads].reshape(-1, k)
-    query, row = query[~leads], row[~leads]
-    can_pass = (upper[query, row] > bar[query, 0]) | (row < leaders[query, -1])
-    return leaders, np.bincount(query[can_pass], minlength=len(lower)) == 0
-
-
-def _search_block(queries: Block, held: Block, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    sizes = [np.abs(block.vectors.astype(float)) for block in (queries, held)]
-    largest_score = (sizes[0] @ sizes[1].max(axis=0)).max()
+            rows = self._rows[self._low : self._high]
+            floor, ceiling = self.vectors[rows[[0, -1]], lists]
+            middle[rows, lists] = halfway = floor + (ceiling - floor) // 2
+            radius[rows, lists] = ceiling - halfway
+        self._steps.append((middle, radius))
+
+
+def settle_leaders(
+    lists: SortedLists, queries: np.ndarray, k: int, bars: np.ndarray
+) -> list[np.ndarray]:
+    """Read on until each query's ``k`` best rows are certain, ties to the earlier row.
+
+    Only the first step bounds every row. A row is out for good once it can reach neither the
+    query's bar nor its ``k``-th lower bound, and later steps look only at those still in.
+    """
+    middle, radius = (part.astype(queries.dtype, copy=False).T for part in lists.after(0))
+    centre, leeway = queries @ middle, np.abs(queries) @ radius
+    lower, upper = centre - leeway, centre + leeway
+    needed = np.maximum(np.partition(lower, -k, axis=1)[:, -k], bars)
+    query, row = np.nonzero(upper >= needed[:, None])
+    lower, upper = lower[query, row], upper[query, row]
+
+    leaders = [row[:0]] * len(queries)
+    for step in count(1):
+        order = np.lexsort((row, -lower, query))
+        query, row, lower, upper = (values[order] for values in (query, row, lower, upper))
+        firsts = np.searchsorted(query, query)
+        leads, last = np.arange(len(row)) - firsts < k, np.minimum(firsts + k, len(row)) - 1
+        can_pass = ~leads & ((upper > lower[last]) | (upper == lower[last]) & (row < row[last]))
+        is_open = np.isin(query, query[can_pass])
+        for settled in np.unique(query[~is_open]):
+            leaders[settled] = row[leads & (query == settled)]
+        if not is_open.any():
+            return leaders
+
+        query, row = (values[is_open & (leads | can_pass)] for values in (query, row))
+        middle, radius = lists.after(step)
+        centre = np.einsum("ij,ij->i", queries[query], middle[row])
+        leeway = np.einsum("ij,ij->i", np.abs(queries[query]), radius[row])
+        kept = centre + leeway >= bars[query]
+        query, row, lower, upper = (v[kept] for v in (query, row, centre - leeway, centre + leeway))
+
+
+def _search_block(
+    lists: SortedLists, ids: np.ndarray, queries: Block, bars: Sequence[int | None], k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    sizes = [np.abs(vectors.astype(float)) for vectors in (queries.vectors, lists.vectors)]
+    largest_score = (sizes[0] @ (sizes[1].max(axis=0) + 1)).max()
     if largest_score >= 2.0**63:
         raise OverflowError("the scores may not fit in 64 bits; quantise with a smaller scale")
     # Doubles multiply much faster, and are exact as long as all sums stay below 2 ** 53.
-    exact_type = np.float64 if largest_score < 2.0**51 else np.int64
-    lists = SortedLists(held.vectors.astype(exact_type))
-    # One leader more than asked for, since a query's own row may be among them.
-    leaders = settle_leaders(lists, queries.vectors.astype(exact_type), min(k + 1, len(held.ids)))
-    for query_id, query, rows in zip(*queries, leaders):
-        rows = rows[held.ids[rows] != query_id]
-        yield rows, held.vectors[rows] @ query
+    weights = queries.vectors.astype(np.float64 if largest_score < 2.0**51 else np.int64)
+    floors = np.array([np.iinfo(np.int64).min if bar is None else bar for bar in bars])
+    for first in range(0, len(weights), _QUERIES_AT_ONCE):
+        some = slice(first, first + _QUERIES_AT_ONCE)
+        # One leader more than asked for, since a query's own row may be among them.
+        leaders = settle_leaders(lists, weights[some], min(k + 1, len(ids)), floors[some])
+        for number, rows in enumerate(leaders, first):
+            scores = lists.vectors[rows] @ queries.vectors[number]
+            counts = (ids[rows] != queries.ids[number]) & (scores >= floors[number])
+            yield rows[counts], scores[counts]
 
 
 def exact_top_k(
@@ -105,19 +127,20 @@ def exact_top_k(
     candidates: DataFrame,
     k: int,
     scale: int = 1024,
-    sizes: BlockSizes = BlockSizes(),
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Components are quantised to ``floor(scale * x)``, so scores are exact integers. Ties go to the
     smaller id, and a query never finds its own id. With fewer than ``k`` candidates it finds them
     all; without queries or candidates there are no rows. ``usable_vectors`` says which rows take
-    part. Other columns are ignored.
+    part. Other columns are ignored. Vectors whose scores might not fit in 64 bits fail the job with
+    an ``OverflowError``.
     """
 
     def quantized(vectors: DataFrame) -> DataFrame:
         components = F.transform("embedding", lambda x: F.floor(x * scale))
         return usable_vectors(vectors).withColumn("embedding", components)
 
-    search = partial(_search_block, k=k)
-    return search_in_blocks(quantized(queries), quantized(candidates), k, search, sizes)
+    method = BlockSearch(SortedLists, partial(_search_block, k=k))
+    return search_in_blocks(quantized(queries), quantized(candidates), k, method, block_rows)

@@ -8,7 +8,7 @@ nearest neighbor queries in high dimensional Euclidean space with a tiny index"
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.kd_tree import KdTree
-from touchline.llm.vector_blocks import Block, BlockSizes, search_in_blocks, usable_vectors
+from touchline.llm.vector_blocks import (
+    BLOCK_ROWS,
+    Block,
+    BlockSearch,
+    search_in_blocks,
+    usable_vectors,
+)
 
 # Added to a squared distance on the unit sphere, so that rounding cannot part equal vectors.
 _ROUNDING_ROOM = 1e-5
@@ -67,40 +73,45 @@ class ProjectedIndex:
         self._rounded = lifted[self._tree.rows, :-1].astype(np.float32)
         self._stretch = chi_square_quantile(settings.confidence, settings.dimensions)
 
-    def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best ``k`` rows found, their scores, and how many rows were verified."""
+    def search(
+        self, query: np.ndarray, k: int, bar: float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The best ``k`` rows found from ``bar`` on, their scores, and how many were verified."""
         length = np.linalg.norm(query)
         direction = (query / length).astype(np.float32)
         projected = (direction @ self._projection[:-1]).astype(np.float32)
         rough_error = (len(query) + 2) * np.finfo(np.float32).eps
+
+        def limits(score: float) -> tuple[float, float]:
+            cosine = score / (length * self._radius)
+            return cosine - rough_error, self._stretch * (2 - 2 * cosine + _ROUNDING_ROOM)
+
         best, scores, verified = np.empty(0, np.int64), np.empty(0), 0
-        reach, least_cosine = np.inf, -np.inf
+        least_cosine, reach = limits(bar)
         for places, distances in self._tree.nearest_first(projected):
             places = places[distances <= reach]
             verified += len(places)
             # Single precision is enough to turn most rows away, with room left for its error.
             rough = self._rounded.take(places, axis=0) @ direction
-            rows = self._tree.rows[places[rough >= least_cosine - rough_error]]
+            rows = self._tree.rows[places[rough >= least_cosine]]
             best = np.append(best, rows)
             scores = np.append(scores, np.einsum("ij,j->i", self._vectors[rows], query))
             if len(best) >= k:
-                bar = np.partition(scores, -k)[-k]
-                best, scores = best[scores >= bar], scores[scores >= bar]
-                least_cosine = bar / (length * self._radius)
-                reach = self._stretch * (2 - 2 * least_cosine + _ROUNDING_ROOM)
-                if distances.max() > reach:
-                    break
+                bar = max(bar, np.partition(scores, -k)[-k])
+                least_cosine, reach = limits(bar)
+            best, scores = best[scores >= bar], scores[scores >= bar]
+            if distances.max() > reach:
+                break
         order = np.lexsort((best, -scores))[:k]
         return best[order], scores[order], verified
 
 
 def _search_block(
-    queries: Block, held: Block, k: int, settings: ProjectionSettings
+    index: ProjectedIndex, ids: np.ndarray, queries: Block, bars: Sequence[float | None], k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    index = ProjectedIndex(held.vectors, settings)
-    for query_id, query, is_held in zip(*queries, np.isin(queries.ids, held.ids)):
-        rows, scores, _ = index.search(query, k + int(is_held))
-        others = held.ids[rows] != query_id
+    for query_id, query, bar, is_held in zip(*queries, bars, np.isin(queries.ids, ids)):
+        rows, scores, _ = index.search(query, k + int(is_held), -np.inf if bar is None else bar)
+        others = ids[rows] != query_id
         yield rows[others], scores[others]
 
 
@@ -109,7 +120,7 @@ def approximate_top_k(
     candidates: DataFrame,
     k: int,
     settings: ProjectionSettings = ProjectionSettings(),
-    sizes: BlockSizes = BlockSizes(queries=1024),
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the exact ``score``.
 
@@ -122,5 +133,5 @@ def approximate_top_k(
     def directed(vectors: DataFrame) -> DataFrame:
         return usable_vectors(vectors.where(F.exists("embedding", lambda x: x != 0)))
 
-    search = partial(_search_block, k=k, settings=settings)
-    return search_in_blocks(directed(queries), directed(candidates), k, search, sizes)
+    method = BlockSearch(partial(ProjectedIndex, settings=settings), partial(_search_block, k=k))
+    return search_in_blocks(directed(queries), directed(candidates), k, method, block_rows)
