@@ -1,7 +1,9 @@
 """Licence notices, whole, wrapped in comments, mixed and out of order."""
 
+import random
+
 from tests.llm.corpora import ODD_TEXTS, documents, with_extra_columns
-from touchline.llm.license_rules import CATEGORIES, FALLBACK_RULES, RULES, SENTENCES
+from touchline.llm.license_rules import CATEGORIES, FALLBACK_RULES, NAMES, RULES, SENTENCES
 from touchline.llm.licenses import with_licenses
 
 # Sentences of public licence notices. The holders are made up for the test.
@@ -96,6 +98,62 @@ def test_an_unknown_grant_is_reported_beside_known_ones(spark):
     assert {text: (row.licenses, row.license_category) for text, row in rows.items()} == expected
 
 
+def test_lists_tags_and_denials(spark):
+    # These notices are made up for the test.
+    dual, nothing = (["MIT", "GPL-3.0"], "copyleft"), ([], "none")
+    expected = {
+        "SPDX-License-Identifier: MIT AND GPL-3.0-only": dual,
+        "Dual licensed under the MIT License and the GNU GPL version 3.": dual,
+        "This file is not licensed under the MIT License.": nothing,
+        "License: MIT": (["MIT"], "permissive"),
+        '  "license": "MIT",\n  "about": "reads and writes"': (["MIT"], "permissive"),
+        "SPDX-License-Identifier: MIT-0": (["MIT-0"], "permissive"),
+        "Licensed under GPLv3+.": (["GPL-3.0-or-later"], "copyleft"),
+        "SPDX-License-Identifier: (ISC OR MIT) AND Foo-1": (["MIT", "ISC", "Unknown"], "unknown"),
+        "Released under the MIT and GPL licenses.": (["MIT", "Unknown"], "unknown"),
+        "It isn't released under MIT but under GPLv3.": (["GPL-3.0"], "copyleft"),
+        "Licensed under GPLv3, not the MIT License.": (["GPL-3.0"], "copyleft"),
+        "Not only licensed under MIT but also GPLv3.": dual,
+        "No part of it is available under the terms of the MIT License.": nothing,
+        "Licensed under the CC BY-SA 4.0 International License.": (["CC-BY-SA"], "copyleft"),
+        "Licensed under CC BY. The CC BY-NC licence differs.": (["CC-BY"], "permissive"),
+        "Her driver's license: B 1234": nothing,
+    }
+
+    rows = scanned(spark, expected)
+
+    assert {text: (row.licenses, row.license_category) for text, row in rows.items()} == expected
+
+
+def test_generated_notices_agree_with_a_plain_search_for_names(spark):
+    spellings = {
+        "MIT": ["the MIT License", "the MIT licence"],
+        "Apache-2.0": ["Apache-2.0", "the Apache License, Version 2.0"],
+        "GPL-2.0": ["GPLv2", "the GNU General Public License version 2"],
+        "GPL-3.0-or-later": ["GPLv3+", "GPL-3.0-or-later"],
+        "BSD-3-Clause": ["BSD-3-Clause", "the new BSD license"],
+        "CC-BY-NC": ["CC BY-NC 4.0"],
+        "Unknown": ["the Example Public License", "the SSPL"],
+    }
+    granting = ["This is licensed under", "Dual-licensed under", "Available under the terms of"]
+    others = ["This is not licensed under", "It can't be released under", "We have read about"]
+    generator = random.Random(1)
+
+    def sentence() -> str:
+        names = generator.sample(list(spellings.values()), generator.randint(1, 3))
+        listed = generator.choice([" and ", " or ", ", "]).join(map(generator.choice, names))
+        return f"{generator.choice(granting + others)} {listed}."
+
+    def plain_search(text: str) -> set[str]:
+        grants = " ".join(line for line in text.split("\n") if line.startswith(tuple(granting)))
+        return {name for name, ways in spellings.items() if any(way in grants for way in ways)}
+
+    texts = ["\n".join(sentence() for _ in range(generator.randint(1, 3))) for _ in range(400)]
+
+    for text, row in scanned(spark, texts).items():
+        assert set(row.licenses) == plain_search(text), text
+
+
 def test_every_known_sentence_gets_past_the_cues(spark):
     # These notices are made up for the test. Words that qualify a grant stand in its sentence.
     mpl = "This file is subject to the terms of the MPL 2.0."
@@ -121,12 +179,14 @@ def test_every_known_sentence_gets_past_the_cues(spark):
         "Released under CC BY-SA. Released under CC0": "CcByName CcShareAlike Cc0Name",
         "Free and unencumbered software released into the public domain": "Unencumbered",
         "Licensed under the Example Terms": "OtherGrant",
+        "Released under MIT-0 and the Example License": "Mit0Name OtherName",
+        "Not released under the MIT License": "Denial",
     }
 
     rows = scanned(spark, expected)
 
     assert {text: " ".join(row.sentence_ids) for text, row in rows.items()} == expected
-    assert set(" ".join(expected.values()).split()) == set(SENTENCES)
+    assert set(" ".join(expected.values()).split()) == set(SENTENCES) - {"Grant"}
     assert (rows[mpl].licenses, rows[mpl].license_category) == (["MPL-2.0"], "copyleft")
 
 
@@ -134,6 +194,7 @@ def test_rules_use_only_known_sentences_and_categories():
     for rule in (*RULES, *FALLBACK_RULES):
         assert set(rule.sentences.replace("?", "").replace("|", " ").split()) <= set(SENTENCES)
         assert rule.category in CATEGORIES
+    assert all(any(name in rule.sentences for rule in (*RULES, *FALLBACK_RULES)) for name in NAMES)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -15,64 +15,96 @@ CUES = (
     "subject",
 )
 
-_OFFERED = "(?:licensed|released|distributed|available|provided)"
-_GRANT = rf"(?:{_OFFERED} under|license identifier)"
-_UNDER = rf"{_GRANT} (?:the terms of )?(?:the |an? )?"
-_GNU = rf"(?:{_GRANT}|under the terms of) (?:the terms of )?(?:the )?(?:gnu )?"
-_VERSION = r"(?: as published by the free software foundation)?(?: either)?(?: version | v ?| |v)"
-_COMMONS = rf"{_UNDER}(?:cc by|creative commons attribution)"
+# The edits, in order, that normalise a lower-case sentence. A field such as "License:" becomes the
+# word "licensetag", which is repeated before each further item on its line.
+REWRITES = (
+    ("licenc(?=[ei])", "licens"),
+    (r"(?m)license[- ]identifier|^[^\w\n]*+licenses?\"? ?:", " licensetag "),
+    (r"(?:licensetag|\G(?!\A)).{0,200}? (?:and|or) (?!later|any |\(at )", "$0licensetag "),
+    (r"(?<=[0-9])\+", " or later "),
+    (r"\.(?![0-9])|\.(?<![0-9]\.)", " "),
+    (r"[^\p{L}\p{N}.]+", " "),
+)
 
-# Identifier and pattern of each sentence, as it reads after normalisation: in lower case, spelled
-# "license", with single blanks for all punctuation but the points in version numbers.
-_SPECIFIC_SENTENCES = {
+# Identifier and pattern of each known sentence, as it reads after normalisation: in lower case,
+# spelled "license", with single blanks for all punctuation but the points in version numbers.
+_STATEMENTS = {
     "Copyright": r"copyright (?:c )?[12][0-9]{3}",
     "AllRightsReserved": "all rights reserved",
-    "MitName": rf"{_UNDER}mit license|license identifier mit",
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy of",
     "MitKeepNotice": "the above copyright notice and this permission notice shall be included",
     "AsIs": "provided as is (?:without warranty|and the author disclaims all warranties)",
-    "IscName": rf"{_UNDER}isc license|license identifier isc",
     "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any "
     "purpose with or without fee",
-    "Bsd2Name": rf"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "Bsd3Name": rf"{_UNDER}(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)",
     "BsdGrant": "redistribution and use in source and binary forms",
     "BsdSource": "redistributions of source code must retain",
     "BsdBinary": "redistributions in binary form must reproduce",
     "BsdAdvertising": "all advertising materials mentioning features",
     "BsdEndorsement": "endorse or promote products derived from this software without specific "
     "prior written permission",
-    "Apache2Name": rf"{_UNDER}apache(?: software)?(?: license)?{_VERSION}2(?:\.0)?",
     "ApacheCompliance": "you may not use this file except in compliance with the license",
-    "Mpl2Name": rf"(?:{_UNDER}|subject to the terms of the )(?:mozilla public license|mpl)"
-    rf"{_VERSION}2\.0",
     "FreeSoftware": "is free software you can redistribute it",
-    "Gpl2Name": rf"{_GNU}(?:general public license|gpl){_VERSION}2(?:\.0)?",
-    "Gpl3Name": rf"{_GNU}(?:general public license|gpl){_VERSION}3(?:\.0)?",
-    "Lgpl21Name": rf"{_GNU}(?:lesser general public license|lgpl){_VERSION}2\.1",
-    "Lgpl3Name": rf"{_GNU}(?:lesser general public license|lgpl){_VERSION}3(?:\.0)?",
-    "Agpl3Name": rf"{_GNU}(?:affero general public license|agpl){_VERSION}3(?:\.0)?",
-    "OrLater": r"(?:license|\w*[0-9]) or (?:at your option )?(?:any later version|later)",
-    "CcByName": _COMMONS,
-    "CcNonCommercial": rf"{_COMMONS} (?:nc|non ?commercial)",
-    "CcNoDerivatives": r"(?:by|nc|attribution|noncommercial) (?:nd|noderiv(?:ative)?s)",
-    "CcShareAlike": r"(?:by|nc|attribution|noncommercial) (?:sa|share ?alike)",
-    "Cc0Name": rf"{_UNDER}(?:creative commons )?cc0",
     "Unencumbered": "free and unencumbered software released into the public domain",
 }
 
-# Much else is released or available under something, so these wordings need a licence's name. Small
-# words are no part of one, which also keeps out "under the License", a mere pointer to a grant.
-_NAME_WORD = r"(?!(?:the|this|that|an?|its|his|her|their|is|was|of|to|in|on|by|with|without) )\S++ "
-_SOME_NAME = rf"(?:{_NAME_WORD}){{1,8}}licenses?|(?:gnu )?(?:[al]?gpl|mpl|sspl|bsd)(?:v[0-9.]+)?"
-_TERMS = rf"(?:(?<!{_OFFERED} )under|subject to) the terms of (?:the |an? )?"
-_ANY_GRANT = rf"licensed under|license identifier|(?:{_UNDER}|{_TERMS})(?:{_SOME_NAME})"
-_NAMED_GRANT = "|".join(form for name, form in _SPECIFIC_SENTENCES.items() if name.endswith("Name"))
+_VERSION = r"(?: as published by the free software foundation)?(?: either)?(?: version | v ?| |v)"
+_EDITION = r"(?: [1-4]\.[05])?"
+_KNOWN_NAMES = {
+    "Mit0Name": "mit (?:0|no attribution)",
+    "MitName": "mit(?! style| like)",
+    "IscName": "isc",
+    "Bsd2Name": "bsd 2 clause|2 clause bsd|simplified bsd",
+    "Bsd3Name": "bsd 3 clause|3 clause bsd|(?:new|modified) bsd",
+    "Apache2Name": rf"apache(?: software)?(?: license)?{_VERSION}2(?:\.0)?",
+    "Mpl2Name": rf"(?:mozilla public license|mpl){_VERSION}2\.0",
+    "Lgpl21Name": rf"(?:gnu )?(?:lesser general public license|lgpl){_VERSION}2\.1",
+    "Lgpl3Name": rf"(?:gnu )?(?:lesser general public license|lgpl){_VERSION}3(?:\.0)?",
+    "Agpl3Name": rf"(?:gnu )?(?:affero general public license|agpl){_VERSION}3(?:\.0)?",
+    "Gpl2Name": rf"(?:gnu )?(?<!lesser )(?:general public license|gpl){_VERSION}2(?:\.0)?",
+    "Gpl3Name": rf"(?:gnu )?(?:general public license|gpl){_VERSION}3(?:\.0)?",
+    "OrLater": "(?:of the license )?or (?:at your option )?(?:any later version|later)",
+    "Cc0Name": rf"(?:creative commons )?cc0{_EDITION}",
+    "CcByName": rf"(?:cc by|creative commons attribution){_EDITION}",
+    "CcNonCommercial": rf"(?<=> )(?:nc|non ?commercial){_EDITION}",
+    "CcNoDerivatives": rf"(?<=> )(?:nd|noderiv(?:ative)?s){_EDITION}",
+    "CcShareAlike": rf"(?<=> )(?:sa|share ?alike){_EDITION}",
+}
+_NAME_ENDING = "(?: (?:only|international|universal|unported|public|licenses?))*"
+
+# Small words are no part of a name, which also keeps out "the License", a mere pointer to a grant.
+_SMALL_WORDS = (
+    "the|this|that|these|an?|its|his|her|their|is|was|of|to|in|on|by|for|with|without|under|"
+    "and|or|but|not|nor|either|neither|both|see|full|same|licensetag"
+)
+_NAME_WORD = rf"(?!(?:{_SMALL_WORDS}) )[^ <]++ "
+_ACRONYMS = "(?:gnu )?(?:[al]?gpl|mpl|epl|eupl|sspl|cddl|bsd|apache)(?:v?[0-9.]+)?"
+
+# The names of licences and their qualifiers. They count from a grant up to the next denial.
+NAMES = {
+    **{name: f"(?:{pattern}){_NAME_ENDING}" for name, pattern in _KNOWN_NAMES.items()},
+    "OtherName": rf"(?:{_NAME_WORD}){{1,8}}licenses?|{_ACRONYMS}",
+}
+
+_SURE_GRANT = "licensed under|licensetag"
+# Much else is released or available under something, so these wordings need a licence's name.
+_ANY_GRANT = (
+    f"(?:{_SURE_GRANT}|(?:released|distributed|available|provided|but) under"
+    "|(?:under|subject to) the terms of)"
+)
+_UP_TO_A_NAME = r"(?: (?:either|both|of|the|an?|terms|and conditions))*(?= <\w+Name>)"
+_NEGATION = (
+    r"not(?! only| just)|never|no longer|cannot|\w+n t|neither|nor|no(?: \w+){1,5} (?:is|are)"
+)
+GRANTS = {"Grant": f"{_ANY_GRANT}{_UP_TO_A_NAME}", "OtherGrant": _SURE_GRANT}
 
+# In the order in which they are replaced by ``<identifier>``, so that a pattern may refer to the
+# identifiers before it.
 SENTENCES = {
-    **_SPECIFIC_SENTENCES,
-    # Each grant is judged where it starts, since a sentence may hold a known one and another.
-    "OtherGrant": rf"(?={_ANY_GRANT})(?!(?:{_NAMED_GRANT})(?![\w.]))(?:{_ANY_GRANT})",
+    **_STATEMENTS,
+    **NAMES,
+    "Denial": rf"(?:{_NEGATION}) (?:(?:be|been|yet|\w+ly) )?{_ANY_GRANT}"
+    f"|(?:not|neither|nor|rather than|instead of)(?: under)?{_UP_TO_A_NAME}",
+    **GRANTS,
 }
 
 # What a licence asks of a user, from the most restrictive to the least.
@@ -106,6 +138,7 @@ RULES = (
     Rule("MIT", "permissive", "MitGrant MitKeepNotice AsIs?"),
     Rule("MIT-0", "permissive", "MitGrant AsIs"),
     Rule("MIT", "permissive", "MitName"),
+    Rule("MIT-0", "permissive", "Mit0Name"),
     Rule("ISC", "permissive", "IscGrant AsIs?"),
     Rule("ISC", "permissive", "IscName"),
     Rule("Apache-2.0", "permissive", "Apache2Name ApacheCompliance?"),
@@ -126,7 +159,7 @@ RULES = (
 )
 
 # This counts for every grant that the rules leave over, whatever else the text holds.
-UNKNOWN_RULE = Rule("Unknown", "unknown", "OtherGrant|MitGrant|BsdGrant|FreeSoftware")
+UNKNOWN_RULE = Rule("Unknown", "unknown", "OtherGrant|OtherName|MitGrant|BsdGrant|FreeSoftware")
 
 # These count only for a text to which no rule applies, and only the first that matches. Open
 # licences, too, are often headed by a reservation of rights.

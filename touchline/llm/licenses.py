@@ -16,6 +16,9 @@ from touchline.llm.license_rules import (
     CATEGORIES,
     CUES,
     FALLBACK_RULES,
+    GRANTS,
+    NAMES,
+    REWRITES,
     RULES,
     SENTENCES,
     UNKNOWN_RULE,
@@ -25,36 +28,40 @@ from touchline.llm.license_rules import (
 # A full stop before white space, unless it shortens "version"; or a line without letters or digits.
 # A single line break ends no sentence, since notices are wrapped.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
-_GENERAL_GRANT = "OtherGrant"
+_UNKNOWN_LICENSES = ("OtherGrant", "OtherName")
 
 
 def normalized(sentence: Column) -> Column:
     """A lower-case sentence without comment marks, line breaks, punctuation or British spelling."""
-    spelled = F.regexp_replace(sentence, "licenc(?=[ei])", "licens")
-    versions_kept = F.regexp_replace(spelled, r"\.(?![0-9])|\.(?<![0-9]\.)", " ")
-    return F.regexp_replace(versions_kept, r"[^\p{L}\p{N}.]+", " ")
+    for pattern, replacement in REWRITES:
+        sentence = F.regexp_replace(sentence, pattern, replacement)
+    return sentence
 
 
 def sentence_ids(text: Column) -> Column:
     """The identifiers of the known sentences in a text, in order.
 
-    A heading or a list may run several known sentences together; it then yields all of them.
+    A heading or a list may run several known sentences together; it then yields all of them. A
+    sentence that grants yields every licence that it goes on to name, until it denies one.
     """
 
-    def identify(sentence: Column) -> Column:
-        def hit(name: str, pattern: str) -> Column:
-            place = F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})(?![\w.])"))
-            return F.struct(place.alias("place"), F.lit(name).alias("name"))
+    def granted_part(clause: Column) -> Column:
+        without_names = F.regexp_replace(clause, f"<(?:{'|'.join(NAMES)})>", "")
+        return F.when(clause.rlike(f"^<(?:{'|'.join(GRANTS)})>"), clause).otherwise(without_names)
 
-        hits = F.array(*(hit(name, pattern) for name, pattern in SENTENCES.items()))
-        return F.sort_array(F.filter(hits, lambda found: found["place"] > 0))["name"]
+    def identify(sentence: Column) -> Column:
+        for name, pattern in SENTENCES.items():
+            sentence = F.regexp_replace(sentence, f"(?<![^ ])(?:{pattern})(?![^ ])", f"<{name}>")
+        clauses = F.split(sentence, f"(?=<(?:Denial|{'|'.join(GRANTS)})>)")
+        in_force = F.array_join(F.transform(clauses, granted_part), "")
+        return F.regexp_extract_all(in_force, F.lit(r"<(?!Grant>)(\w+)>"), 1)
 
     def has_cue(passage: Column) -> Column:
         return F.exists(F.lit(list(CUES)), lambda cue: passage.contains(cue))
 
     def scan(lowered: Column) -> Column:
         sentences = F.filter(F.split(lowered, _SENTENCE_END), has_cue)
-        found = F.transform(sentences, lambda sentence: let(normalized(sentence), identify))
+        found = F.transform(sentences, lambda sentence: identify(normalized(sentence)))
         return F.when(has_cue(lowered), F.flatten(found))
 
     return F.coalesce(let(F.lower(text), scan), F.array().cast("array<string>"))
@@ -91,14 +98,16 @@ def _apply_rules(sequence: Column, rules: Sequence[Rule]) -> Column:
 def with_licenses(docs: DataFrame) -> DataFrame:
     """Add ``licenses``, their most restrictive ``license_category`` and the ``sentence_ids`` found.
 
-    A grant of a licence that no rule knows is reported as ``Unknown``, also beside known ones. A
-    text without a notice, a null one or an empty one gets empty lists and the category ``none``.
-    Rows are independent, so null ids and repeated rows are treated like any other.
+    Every licence that a grant lists is reported, and none that is denied or only mentioned. One
+    that no rule knows is ``Unknown``, also beside known ones. A text without a notice, a null one
+    or an empty one gets empty lists and the category ``none``. A very long one is read to its end.
+    Rows are independent, so null ids and repeated rows are treated like any other and an empty
+    table stays empty. Columns that bear the outputs' names are replaced.
     """
 
     def report(ids: Column) -> Column:
         def with_leftovers(specific: Column) -> Column:
-            general = _sequence(F.filter(ids, lambda name: name == _GENERAL_GRANT))
+            general = _sequence(F.filter(ids, lambda name: name.isin(*_UNKNOWN_LICENSES)))
             matched, left = specific["matched"], F.concat(specific["left"], general)
             unknown = _apply_rules(left, [UNKNOWN_RULE])["matched"]
             fallback = F.slice(_apply_rules(left, FALLBACK_RULES)["matched"], 1, 1)
@@ -112,7 +121,8 @@ def with_licenses(docs: DataFrame) -> DataFrame:
                 ids.alias("sentence_ids"),
             )
 
-        specific = _apply_rules(_sequence(F.array_remove(ids, _GENERAL_GRANT)), RULES)
+        known = F.filter(ids, lambda name: ~name.isin(*_UNKNOWN_LICENSES))
+        specific = _apply_rules(_sequence(known), RULES)
         return let(let(specific, with_leftovers), fields)
 
     return with_fields(docs, let(sentence_ids(F.col("text")), report))
