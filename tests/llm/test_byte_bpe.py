@@ -2,6 +2,7 @@
 
 import random
 import string
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,27 @@ def test_the_lowest_rank_merges_first_and_of_equal_ones_the_leftmost():
     assert list(map(as_ids, encoded.to_pylist())) == [[97, 256], [258, 97]]
 
 
+def test_ranks_out_of_order_give_the_librarys_ids_at_every_word_length():
+    generator = random.Random(2)
+    spellings = [bytes(letters) for size in (2, 3, 4) for letters in product(b"ab", repeat=size)]
+    words = ["a" * size for size in (255, 256, 257, 258)]
+    words += ["".join(generator.choices("ab", k=size)) for size in (30, 250, 300)]
+
+    for tokens in ([b"aaa", b"aa"], *(generator.sample(spellings, 20) for _ in range(2))):
+        ranks = {bytes([byte]): byte for byte in range(256)} | dict(zip(tokens, range(256, 300)))
+        vocabulary = vocabulary_table(ranks)
+        encoded = RelationalBpe(vocabulary).encode_chunks(pa.array(words)).to_pylist()
+        assert list(map(as_ids, encoded)) == list(map(library_encoder(vocabulary), words))
+
+
+def test_a_word_of_a_hundred_thousand_varied_letters(vocabulary):
+    word = "".join(random.Random(3).choices(string.ascii_lowercase, k=100_000))
+
+    (encoded,) = RelationalBpe(vocabulary).encode_chunks(pa.array([word])).to_pylist()
+
+    assert as_ids(encoded) == library_encoder(vocabulary)(word)
+
+
 def test_null_ids_decode_to_nothing_and_unknown_ones_to_null(spark, vocabulary):
     rows = [(1, None), (2, b""), (3, np.array([64, 2**32 - 1], "<u4").tobytes())]
 

@@ -31,12 +31,23 @@ LONG_WORD_BYTES = 256
 _ROWS_PER_QUERY = 1 << 17
 
 # Every way to spell a token as two others. A token's id is its rank; lower ranks merge first.
-MERGE_TABLE = """
+# A token is out of order if it is part of one that ranks before it.
+MERGE_TABLES = """
 CREATE TABLE merges AS
 SELECT head.token, tail.token AS next_token, whole.token AS merged
 FROM (SELECT token, hex, unnest(range(2, length(hex), 2)) AS cut FROM vocabulary) AS whole
 JOIN vocabulary AS head ON head.hex = left(whole.hex, cut)
-JOIN vocabulary AS tail ON tail.hex = substr(whole.hex, cut + 1)
+JOIN vocabulary AS tail ON tail.hex = substr(whole.hex, cut + 1);
+
+CREATE TABLE out_of_order AS
+SELECT DISTINCT part AS merged
+FROM (SELECT merged AS whole, unnest([token, next_token]) AS part FROM merges) WHERE whole < part
+"""
+
+# The pairs of bytes that stand side by side in some token.
+INNER_PAIRS = """
+SELECT DISTINCT ('0x' || substr(hex, place, 4))::INT AS pair
+FROM (SELECT hex, unnest(range(1, length(hex) - 2, 2)) AS place FROM vocabulary)
 """
 
 # A row is a token and the pair that it forms with the next one. Contracting a pair deletes its row
@@ -66,9 +77,9 @@ WITH RECURSIVE state(word, place, token, next_place, next_token, merged, done) A
 SELECT word, token FROM state WHERE done ORDER BY place
 """
 
-# One contraction per step would take a long word as many steps as it has bytes. In a vocabulary
-# that BPE training made, a merge only forms pairs of higher rank, so the next contractions are the
-# further occurrences of the same rank, from left to right. This query makes them in one step.
+# One contraction per step would take a long word as many steps as it has bytes. A token that is in
+# order only forms pairs of higher rank, so the next contractions are its further occurrences, from
+# left to right. This query makes those in one step, and so gives the same ids with any vocabulary.
 CONTRACT_WITH_REPEATS = """
 WITH RECURSIVE state(word, place, token, done) AS (
     SELECT word, place, token, false FROM letters
@@ -83,12 +94,13 @@ WITH RECURSIVE state(word, place, token, done) AS (
                    min(merged) OVER (PARTITION BY word) AS least
             FROM paired LEFT JOIN merges USING (token, next_token)
         ), occurrences AS (
-            SELECT word, number,
+            SELECT word, number, merged NOT IN (FROM out_of_order) AS is_in_order,
                    number - row_number() OVER (PARTITION BY word ORDER BY number) AS run
             FROM ranked WHERE merged = least
         ), chosen AS MATERIALIZED (
             SELECT word, number FROM occurrences
             QUALIFY (number - min(number) OVER (PARTITION BY word, run)) % 2 = 0
+                AND (is_in_order OR number = min(number) OVER (PARTITION BY word))
         )
         SELECT word, place, if(chosen.number IS NULL, token, merged), least IS NULL
         FROM ranked LEFT JOIN chosen USING (word, number)
@@ -126,11 +138,13 @@ class RelationalBpe:
     def __init__(self, vocabulary: pa.Table) -> None:
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(vocabulary).create("vocabulary")
-        self._database.execute(MERGE_TABLE)
+        self._database.execute(MERGE_TABLES)
         # The size of a recursive query's state cannot be estimated, so joins run as written.
         self._database.execute("SET disabled_optimizers = 'join_order, build_side_probe_side'")
         single_bytes = "SELECT token FROM vocabulary WHERE length(hex) = 2 ORDER BY hex"
         self._byte_tokens = self._run(single_bytes)["token"].to_numpy()
+        self._can_join = np.zeros((256, 256), bool)
+        self._can_join.flat[self._run(INNER_PAIRS)["pair"].to_numpy()] = True
 
     def encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk of text: those of its words, one after the other."""
@@ -158,7 +172,11 @@ class RelationalBpe:
 
     def _contract(self, words: pa.Array) -> pa.Array:
         data, offsets = byte_view(words)
-        lengths, tokens = np.diff(offsets), self._byte_tokens[data]
+        # No merge reaches across two bytes that no token joins, so each side is a word of its own.
+        is_cut = np.concatenate([[True], ~self._can_join[data[:-1], data[1:]], [True]])
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        lengths, tokens = np.diff(cuts), self._byte_tokens[data]
         word = owners(lengths).astype(np.int32)
         letters = pa.table(
             {
@@ -174,8 +192,8 @@ class RelationalBpe:
             for query, rows in ((CONTRACT_LEFTMOST, ~is_long), (CONTRACT_WITH_REPEATS, is_long))
             if rows.any()
         ).sort_by("word")
-        counts = np.bincount(found["word"].to_numpy())
-        return binary_array(found["token"].to_numpy().astype(TOKEN_TYPE), offsets_of(counts))
+        ends = offsets_of(np.bincount(found["word"].to_numpy()))[np.searchsorted(cuts, offsets)]
+        return binary_array(found["token"].to_numpy().astype(TOKEN_TYPE), ends)
 
     def _run(self, query: str, **tables: pa.Table) -> pa.Table:
         for name, table in tables.items():
@@ -187,7 +205,9 @@ def with_token_ids(docs: DataFrame, vocabulary: pa.Table) -> DataFrame:
     """Add ``ids``, the encoding of the whole ``text`` as little-endian unsigned 32-bit integers.
 
     Each match of ``SPLIT_PATTERN`` is encoded on its own, and there are no special tokens. A null
-    text is empty and has no ids. Rows are independent, so repeated ones get the same ids.
+    text is empty and has no ids, and long texts and words follow the same rule as short ones. Rows
+    are independent, so repeated ones get the same ids and an empty table stays empty. A column
+    named ``ids`` is replaced.
     """
 
     def start_task() -> BatchFunction:
