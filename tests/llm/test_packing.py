@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pytest
@@ -125,6 +126,26 @@ def test_patterns_beat_best_fit_where_greed_fails_also_for_billions_of_pieces():
     assert sequences_of(best_fit([], histogram)) > 1.1 * 10**10
 
 
+def test_small_plans_are_nearly_always_as_short_as_an_exhaustive_search_finds():
+    @cache
+    def fewest(lengths: tuple[int, ...], rooms: tuple[int, ...] = ()) -> int:
+        if not lengths:
+            return len(rooms)
+        ways = (
+            [*rooms[:place], room - lengths[0], *rooms[place + 1 :]]
+            for place, room in enumerate([*rooms, 16])
+            if room >= lengths[0]
+        )
+        return min(fewest(lengths[1:], tuple(sorted(way))) for way in ways)
+
+    generator = random.Random(4)
+    cases = [tuple(sorted(generator.choices(range(2, 12), k=10))[::-1]) for _ in range(150)]
+
+    excess = [sequences_of(plan_packing(np.bincount(c, minlength=17))) - fewest(c) for c in cases]
+
+    assert set(excess) <= {0, 1} and sum(excess) <= 0.03 * len(cases)
+
+
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000]), min_size=1, max_size=40))
 def test_a_plan_has_exactly_one_slot_for_each_piece(counts):

@@ -29,7 +29,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     The pieces of a sequence lie end to end from offset 0 and take at most ``capacity`` tokens.
     Sequences are numbered from 0. Pieces of equal length are interchangeable, and repeated rows
-    each get a place. A row whose length is null, below 1 or above the capacity gets nulls.
+    each get a place. A row whose length is null, below 1 or above the capacity gets nulls. An empty
+    table stays empty, and columns that bear the outputs' names are replaced.
     """
     row_id = unused_name(pieces, "_row")
     stored = materialize_columns(pieces.withColumn(row_id, F.monotonically_increasing_id()))

@@ -31,8 +31,7 @@ def plan_packing(histogram: np.ndarray) -> list[Layout]:
 
     Repeat counts of patterns are fitted to the histogram and rounded. The residual pieces are then
     placed by best fit: those left without a slot, and those of sequences that stay too empty. A few
-    ways of rounding and measures of "too empty" are tried, down to leaving every piece as a
-    residual, so the plan is never worse than best fit alone.
+    ways of rounding and measures of "too empty" are tried.
     """
     capacity = len(histogram) - 1
     patterns = full_patterns(capacity)
@@ -47,7 +46,6 @@ def plan_packing(histogram: np.ndarray) -> list[Layout]:
                 for lengths, count in kept:
                     np.subtract.at(residual, list(lengths), count)
                 yield best_fit(kept, residual)
-        yield best_fit([], histogram)
 
     return min(plans(), key=lambda layouts: sum(layout.repeats for layout in layouts))
 
