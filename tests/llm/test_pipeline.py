@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import with_extra_columns
+from tests.llm.corpora import in_any_order, with_extra_columns
 from tests.llm.test_packing import count_gapless_sequences
 from tests.support import frame
 from touchline.llm.chunked_encoding import tokenizer_file
@@ -81,6 +82,35 @@ def test_the_sequences_decode_to_the_cleaned_documents(spark, work_dir):
         assert (tokenizer.decode(ids), end, doc.n_chars) == (doc.text, 2, len(doc.text))
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_on_null_empty_very_long_and_repeated_rows(
+    spark, small_dir, planted, stage
+):
+    # The address is made up for the test.
+    clean, end = planted[CLEAN], " jo@example.org"
+    filler = planted[PRIVATE].removesuffix(end).split()
+    own = " ".join(random.Random(2).choices(filler, k=100_000))
+    blank = [(1, None), (2, ""), (None, None)]
+    rows = [*blank, (3, clean), (3, clean), (4, f"{own} {clean}{end}")]
+    docs = with_extra_columns(frame(spark, "doc_id bigint, text string", rows), *CLASHING)
+
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, small_dir)
+
+    if stage == "packing":
+        tokenizer, expected = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE)), Counter()
+        for doc_id, text in rows:
+            expected[doc_id] += len(tokenizer.encode(text or "")) + 1
+        assert dict(result.groupBy("doc_id").sum("length").collect()) == expected
+        return
+    expected = {
+        "quality": rows[3:],
+        "near_copies": [*blank, *rows[4:]],
+        "repeated_passages": [*rows[:5], (4, own + end)],
+        "personal_data": [*rows[:5], (4, f"{own} {clean} <EMAIL>")],
+    }
+    assert in_any_order(result.collect()) == in_any_order((*r, *CLASHING) for r in expected[stage])
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tiny_dir, tmp_path):
     for name in ("documents", "labels"):
         store_table(read_table(spark, tiny_dir, name).limit(0), str(tmp_path), name)

@@ -221,7 +221,7 @@ def with_personal_data(
     """Add ``spans``, the ``personal_spans`` of each whole text.
 
     Rows are independent, so null ids and repeated rows are treated like any other. A null or
-    empty text has no spans.
+    empty text has no spans, an empty table stays empty, and a column named ``spans`` is replaced.
     """
     return docs.withColumn("spans", personal_spans(F.col("text"), recognizers, threshold))
 

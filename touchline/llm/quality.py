@@ -123,6 +123,7 @@ def with_quality(
     ``min_probability``. Every row is scored on its own, whatever its id. A null or empty text has
     no features, so the thresholds alone score it, and it is never kept. A model without grades
     has no ground to reject anything else: it gives null scores and keeps every text with words.
+    An empty table stays empty, and columns that bear the outputs' names are replaced.
     """
 
     def score(texts: pa.Array) -> tuple:

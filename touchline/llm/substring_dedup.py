@@ -223,6 +223,8 @@ def remove_repeated_passages(
 
     A null text stays null and has no words. Repeats within one document stay. Rows that share an id
     do not remove from each other, and a row without an id neither loses nor removes anything.
+    Every window of a very long text counts. An empty table stays empty, and columns that bear the
+    outputs' names are replaced.
     """
     texts = docs.select("text", document_key().alias("key"))
     key, repeats, kept = (unused_name(docs, name) for name in ("_key", "_repeats", "_kept"))

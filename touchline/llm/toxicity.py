@@ -198,7 +198,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
     """Add the ``score`` of each whole text, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Only the text enters a score, so repeated rows and null ids need no care. A null or empty text
-    has an empty bag and is scored by the bias alone.
+    has an empty bag and is scored by the bias alone. An empty table stays empty, and columns that
+    bear the outputs' names are replaced.
     """
 
     def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
