@@ -131,23 +131,29 @@ def split_nodes(
     return nodes, children
 
 
+def _search(nodes: np.ndarray, entries: Entries, plans: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``best_cuts`` of nodes whose entries are all at hand, in order of their slots."""
+    columns = offered_columns(nodes, plans, entries.codes.shape[1])
+    at_once = BINS_AT_ONCE // (BINS * columns.shape[1]) + 1
+    plan, cuts = Plan.of_nodes(plans, nodes), []
+    for some in (slice(low, low + at_once) for low in range(0, len(nodes), at_once)):
+        sums = entries.between(some.start, some.stop).histograms(columns[some])
+        cuts.append(best_cuts(sums, columns[some], plan.ridge[some], plan.rows_per_leaf[some]))
+    return tuple(map(np.concatenate, zip(*cuts)))
+
+
 def finish_branches(nodes: np.ndarray, entries: Entries, plans: np.ndarray) -> np.ndarray:
     """Open nodes and all that grows below them, given all their rows."""
     levels, origins, origin = [], [], np.arange(len(nodes))
     while len(nodes):
-        entries, columns = entries.by_slot(), offered_columns(nodes, plans, entries.codes.shape[1])
-        at_once = BINS_AT_ONCE // (BINS * columns.shape[1]) + 1
-        plan, cuts = Plan.of_nodes(plans, nodes), []
-        for some in (slice(low, low + at_once) for low in range(0, len(nodes), at_once)):
-            sums = entries.between(some.start, some.stop).histograms(columns[some])
-            cuts.append(best_cuts(sums, columns[some], plan.ridge[some], plan.rows_per_leaf[some]))
-        nodes, children = split_nodes(nodes, tuple(map(np.concatenate, zip(*cuts))), plans)
+        entries = entries.by_slot()
+        nodes, children = split_nodes(nodes, _search(nodes, entries, plans), plans)
         splits, is_open, slot = nodes["gain"] > 0, children["is_open"], entries.slot
         inherited = origin[splits].repeat(2)
         levels += [nodes, children.compress(~is_open)]
         origins += [origin, inherited[~is_open]]
 
-        next_slots = np.full((len(nodes), 2), -1)
+        next_slots = np.full((len(nodes), 2), -1, np.int32)
         next_slots[splits] = np.where(is_open, np.cumsum(is_open) - 1, -1).reshape(-1, 2)
         is_above = entries.codes[entries.rows, nodes["column"][slot]] > nodes["bin"][slot]
         entries = entries._replace(slot=next_slots.take(2 * slot + is_above))

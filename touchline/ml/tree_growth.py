@@ -9,9 +9,10 @@ way, so a tree does not depend on where that happens. This is the scheme of Pand
 massively parallel learning of tree ensembles with MapReduce" (2009).
 """
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -65,6 +66,16 @@ def is_branch(nodes: np.ndarray, plans: np.ndarray, parts: Sequence[BinnedRows])
     return is_small & ((nodes["number"] > 1) | (len(nodes) > 1))
 
 
+@cache
+def _spare_garbage_collector() -> None:
+    """A worker collects garbage after each task, which takes longer than most of these tasks do.
+
+    Nearly all of that goes on its imported modules, so those are exempted, once per worker.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 class _Level(NamedTuple):
     """The ``nodes`` that a job searches, in parcels from one of the ``bounds`` to the next."""
 
@@ -85,6 +96,7 @@ class _Level(NamedTuple):
         self, routes: Routes, slots: np.ndarray, sample: Sampler, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """What each block has to say about each parcel."""
+        _spare_garbage_collector()
         every_tree, part_of = np.unique(self.nodes["tree"]), Plan(*self.plans.T).part
         for row in each_row(batches):
             block = pickle.loads(row["content"]).training_rows()
@@ -104,6 +116,7 @@ class _Level(NamedTuple):
 
     def settle(self, parcel: int, total: Any) -> Iterator[pa.RecordBatch]:
         """A parcel's nodes with their splits, and the new nodes below them."""
+        _spare_garbage_collector()
         nodes = self.members(parcel)
         if self.as_rows[parcel]:
             yield to_arrow(finish_branches(nodes, total, self.plans))
@@ -124,10 +137,10 @@ def _message(parcel: int, share: int, sent: Any) -> pa.RecordBatch:
 
 
 def _in_parcels(
-    nodes: np.ndarray, plans: np.ndarray, parts: Sequence[BinnedRows]
+    nodes: np.ndarray, as_rows: np.ndarray, plans: np.ndarray, parts: Sequence[BinnedRows]
 ) -> tuple[_Level, np.ndarray]:
     """Bundle like nodes into parcels of bounded size. Also gives the order that they are put in."""
-    plan, as_rows = Plan.of_nodes(plans, nodes), is_branch(nodes, plans, parts)
+    plan = Plan.of_nodes(plans, nodes)
     # The branches of two siblings never share a parcel, so even a single tree keeps two tasks busy.
     kind = as_rows * (1 + nodes["number"] % 2) * len(parts) + plan.part
     load = np.where(as_rows, nodes["rows"] / _ROWS_PER_PARCEL, plan.offered * BINS / BINS_AT_ONCE)
@@ -148,7 +161,8 @@ def search_nodes(
     sample: Sampler,
 ) -> DataFrame:
     """The ``wanted`` ones of the trees' ordered nodes with their splits, and the new nodes."""
-    level, order = _in_parcels(nodes.compress(wanted), plans, parts)
+    as_rows = is_branch(nodes, plans, parts)
+    level, order = _in_parcels(nodes.compress(wanted), as_rows[wanted], plans, parts)
     slots = np.full(len(nodes), -1, np.int32)
     slots[np.flatnonzero(wanted)[order]] = np.arange(len(order))
     routes = Routes.of(nodes)
