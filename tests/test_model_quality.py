@@ -35,6 +35,14 @@ def test_the_mean_recall_on_the_test_season(spark, trained_dir, many_rows, famil
     assert rows >= 2000 and recall > 0.37
 
 
+def test_the_mean_recall_of_one_against_rest(spark, many_rows, monkeypatch):
+    monkeypatch.setattr(training, "prepare_matrices", lambda *_: many_rows)
+
+    predictions = training.train_one_vs_rest(spark, "not read").where("split = 'test'")
+
+    assert predictions.agg(metrics.mean_recall()).first()[0] > 0.37
+
+
 def test_the_auc_of_the_saved_regression(spark, trained_dir, many_rows):
     model = load_stage(spark, training.model_path(trained_dir, LOGISTIC.name))
 

@@ -143,3 +143,14 @@ def test_the_exploration_describes_the_training_split(spark, small_dir, matrices
             explained = values.groupby(train.label).transform("mean").var() / values.var()
             assert row.label_correlation == pytest.approx(values.corr(train.label))
             assert row.outcome_variance_share == pytest.approx(explained, abs=1e-9)
+
+
+def test_the_correlations_are_those_of_the_training_split(spark, small_dir, matrices, out_dir):
+    train = preprocessing.split_rows(matrices, "train").toArrow().to_pandas()
+    expected = train[list(preprocessing.MODEL_FEATURES)].astype(float).corr()
+
+    found = exploration.feature_correlations(spark, small_dir, out_dir).toArrow().to_pandas()
+
+    pairs = found.iloc[:, :2].itertuples(index=False)
+    assert len(found) == 145 * 144 // 2
+    np.testing.assert_allclose(found.correlation, [expected.at[a, b] for a, b in pairs], atol=1e-9)

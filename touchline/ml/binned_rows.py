@@ -1,6 +1,7 @@
 """The rows that trees are grown on: features cut into bins, stored once, in blocks."""
 
 import pickle
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -199,14 +200,14 @@ class SpreadBlocks:
         self.parts = list(dict.fromkeys(parts))
         self.spark = tuned_session(self.parts[0].spark, _SHORT_JOB_SETTINGS)
         reader = self.spark.read.schema(_BLOCK_SCHEMA)
-        self.table = self.in_place(
-            union_all(
-                reader.parquet(part.path).selectExpr(
-                    "*", f"{number} AS part", f"block + {self._blocks_before(number)} AS place"
-                )
-                for number, part in enumerate(self.parts)
+        blocks = union_all(
+            reader.parquet(part.path).selectExpr(
+                "*", f"{number} AS part", f"block + {self._blocks_before(number)} AS place"
             )
+            for number, part in enumerate(self.parts)
         )
+        # Equal plans share one cache, which the first of several searches to end would drop.
+        self.table = self.in_place(blocks.withColumn("owner", F.lit(uuid.uuid4().hex)))
 
     def in_place(self, table: DataFrame) -> DataFrame:
         """Send rows to the tasks of the blocks at their ``place``, so that no block has to move."""
