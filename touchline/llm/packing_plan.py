@@ -31,7 +31,8 @@ def plan_packing(histogram: np.ndarray) -> list[Layout]:
 
     Repeat counts of patterns are fitted to the histogram and rounded. The residual pieces are then
     placed by best fit: those left without a slot, and those of sequences that stay too empty. A few
-    ways of rounding and measures of "too empty" are tried.
+    ways of rounding and measures of "too empty" are tried. Where short pieces abound, patterns of
+    three take the partners that long pieces need, so keeping only the full pairs is tried too.
     """
     capacity = len(histogram) - 1
     patterns = full_patterns(capacity)
@@ -40,8 +41,10 @@ def plan_packing(histogram: np.ndarray) -> list[Layout]:
     def plans() -> Iterator[list[Layout]]:
         for lift in _ROUNDING_LIFTS:
             filled = list(_fill(patterns, np.floor(repeats + lift).astype(np.int64), histogram))
-            for most_room in (0, capacity // 64, capacity // 16, capacity // 4):
-                kept = [layout for layout in filled if capacity - sum(layout.lengths) <= most_room]
+            rooms = (0, capacity // 64, capacity // 16, capacity // 4)
+            choices = [[f for f in filled if capacity - sum(f.lengths) <= room] for room in rooms]
+            full_pairs = [layout for layout in choices[0] if len(layout.lengths) <= 2]
+            for kept in (*choices, full_pairs):
                 residual = histogram.copy()
                 for lengths, count in kept:
                     np.subtract.at(residual, list(lengths), count)
