@@ -74,7 +74,7 @@ class Known:
                         continue
                     splits.append(rows)
                     above = self.values[rows, grove.features[node]] > grove.thresholds[node]
-                    waiting += zip(grove.children[2 * node :], (rows[~above], rows[above]))
+                    waiting += (grove.lefts[node], rows[~above]), (grove.rights[node], rows[above])
                 yield splits, leaves, values
 
     def steps(self, ensemble: Ensemble) -> np.ndarray:

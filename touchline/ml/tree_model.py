@@ -22,11 +22,11 @@ from touchline.ml.persistence import FittedStage
 from touchline.sources.storage import materialize_columns, read_json, write_json
 from touchline.sources.tables import read_table, store_table
 
-# A split has a feature, a threshold and two children. A leaf is the complement of the place at
-# which its values begin, one per label.
+# A split has a feature, a threshold, and a left and a right child. A leaf is the complement of the
+# place at which its values begin, one per label.
 GROVE_SCHEMA = """
     grove int, trees int, nodes int, depth int, roots array<int>, features array<int>,
-    thresholds array<float>, children array<int>, leaf_values array<float>
+    thresholds array<float>, lefts array<int>, rights array<int>, leaf_values array<float>
 """
 GROVES_TABLE = "groves"
 NODES_PER_GROVE = 800_000
@@ -34,7 +34,7 @@ NODES_PER_GROVE = 800_000
 NODES_PER_PASS_SETTING = "spark.touchline.nodesPerPass"
 DEFAULT_NODES_PER_PASS = 10_000_000
 
-_ARRAYS = ("roots", "features", "thresholds", "children", "leaf_values")
+_ARRAYS = ("roots", "features", "thresholds", "lefts", "rights", "leaf_values")
 _VALUES, _GROVES, _SUMS, _SHARES = "_tree_input", "_groves", "_tree_sums", "_tree_shares"
 
 
@@ -48,7 +48,7 @@ def grove_row(number: int, nodes: np.ndarray, values: np.ndarray, bins: Bins) ->
         place[routes.roots].astype(np.int32),
         bins.features[columns].astype(np.int32),
         bins.edges[columns, nodes["bin"][splits]],
-        place[routes.left[splits, None] + [0, 1]].ravel().astype(np.int32),
+        *(place[routes.left[splits] + side].astype(np.int32) for side in (0, 1)),
         values.T[~splits].ravel().astype(np.float32),
     )
     return pa.table(
@@ -129,10 +129,11 @@ class Ensemble(NamedTuple):
     def _with_leaves_added(self, rows: DataFrame, sizes: Sequence[GroveSize]) -> DataFrame:
         labels = range(len(self.start or LABELS))
         added = ", ".join(f"sums[{label}] + g.leaf_values[~leaf + {label}]" for label in labels)
-        # The features are bound as x, so that their array is built once per row and not per step.
+        # The features and each grove's arrays are bound once per row, instead of at every step.
+        unpacked = f"transform({_GROVES}, g -> struct({', '.join(f'g.{a}' for a in _ARRAYS)}))"
         walk = f"""
             transform(array({_VALUES}), x ->
-              aggregate({_GROVES}, {_SUMS}, (before, g) ->
+              aggregate({unpacked}, {_SUMS}, (before, g) ->
                 aggregate(g.roots, before, (sums, root) ->
                   aggregate(
                     array_repeat(0, {max(size.depth for size in sizes)}),
@@ -140,7 +141,7 @@ class Ensemble(NamedTuple):
                     (node, step) -> IF(
                       node < 0,
                       node,
-                      g.children[2 * node + IF(x[g.features[node]] > g.thresholds[node], 1, 0)]),
+                      IF(x[g.features[node]] > g.thresholds[node], g.rights[node], g.lefts[node])),
                     leaf -> array({added})))))[0]
         """
         each = (self.groves.where(F.col("grove") == size.grove) for size in sizes)
