@@ -129,11 +129,11 @@ class Ensemble(NamedTuple):
     def _with_leaves_added(self, rows: DataFrame, sizes: Sequence[GroveSize]) -> DataFrame:
         labels = range(len(self.start or LABELS))
         added = ", ".join(f"sums[{label}] + g.leaf_values[~leaf + {label}]" for label in labels)
-        # The features and each grove's arrays are bound once per row, instead of at every step.
-        unpacked = f"transform({_GROVES}, g -> struct({', '.join(f'g.{a}' for a in _ARRAYS)}))"
+        # The features are bound as x, so that their array is built once per row and not per step.
+        # Groves must never be the result of a transform, which would copy them for every row.
         walk = f"""
             transform(array({_VALUES}), x ->
-              aggregate({unpacked}, {_SUMS}, (before, g) ->
+              aggregate({_GROVES}, {_SUMS}, (before, g) ->
                 aggregate(g.roots, before, (sums, root) ->
                   aggregate(
                     array_repeat(0, {max(size.depth for size in sizes)}),

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from touchline.sources.storage import shared_folder
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -41,9 +43,15 @@ def build_session(
 
 def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for some settings, which the caller's other work never sees."""
+    # Resolving the shared folder enters it in the context, where the new session finds it.
+    shared_folder(spark)
     tuned = spark.newSession()
-    inherited = tuned.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
-            tuned.conf.set(key, value)
+    defaults = tuned.conf.getAll
+    changed = {
+        key: value
+        for key, value in spark.conf.getAll.items() - defaults.items()
+        if spark.conf.isModifiable(key) or key.startswith("spark.touchline.")
+    }
+    for key, value in {**changed, **settings}.items():
+        tuned.conf.set(key, value)
     return tuned
