@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, in_any_order, with_extra_columns
 from tests.support import frame, session_settings, tuples
-from touchline.llm.merkle import build_manifest, sibling_text, verify_documents
+from touchline.llm.merkle import build_manifest, compare_manifests, sibling_text, verify_documents
 from touchline.operators.lookup import BROADCAST_CELLS_SETTING
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
@@ -123,3 +123,31 @@ def test_an_empty_table_has_an_empty_manifest(spark):
     assert verify_documents(nothing, build_manifest(nothing)).collect() == []
     with pytest.raises(ValueError, match="two children"):
         build_manifest(nothing, arity=1)
+
+
+def test_two_manifests_differ_in_exactly_the_added_removed_and_changed_rows(spark):
+    def row(doc_id: int | None, source: str | None, text: str | None = "kept") -> tuple:
+        return doc_id, source, "en", None, text
+
+    shared = [row(1, "quiet"), row(2, "quiet"), row(3, None), row(4, "busy"), row(5, "busy")]
+    before = [row(5, "busy"), row(6, "busy"), row(7, "busy"), row(8, "closed"), row(None, "busy")]
+    after = [row(6, "busy", None), row(7, "moved"), row(9, "busy"), row(9, "busy")]
+    old, new = (build_manifest(frame(spark, SCHEMA, shared + own)) for own in (before, after))
+    expected = [
+        (None, 1, 0, "removed"),
+        (5, 1, 0, "removed"),
+        (6, 1, 1, "changed"),
+        (7, 1, 1, "changed"),
+        (8, 1, 0, "removed"),
+        (9, 0, 2, "added"),
+    ]
+    # Made-up leaves, which only a comparison that looks below an equal subroot would notice.
+    blanked = new.withColumn("leaf", F.expr("IF(doc_id <= 3, '', leaf)"))
+
+    for cells, manifest in ((0, new), (1000, blanked)):
+        with session_settings(spark, {BROADCAST_CELLS_SETTING: cells}):
+            changes = compare_manifests(old, manifest).collect()
+        assert in_any_order(changes) == in_any_order(expected)
+    assert compare_manifests(old, old).isEmpty()
+    from_nothing = compare_manifests(old.limit(0), new).groupBy("change").sum("rows_added")
+    assert from_nothing.collect() == [("added", len(shared + after))]

@@ -221,7 +221,7 @@ def verify_documents(
 
     A row is checked against the entry with its id, null included. Of several, it takes one with an
     equal leaf, or else the first. A row without an entry has nulls and is not verified. ``docs``
-    may be any part of the corpus: rows that it lacks are not reported.
+    may be any part of the corpus: rows that it lacks are left to ``compare_manifests``.
     """
     found = docs.select("doc_id", leaf_digest(fields).alias("leaf"))
     for name, keys in (("same_leaf", ["doc_id", "leaf"]), ("same_id", ["doc_id"])):
@@ -234,3 +234,39 @@ def verify_documents(
         .select(*manifest.columns, fold_proof(F.col("found"), F.col("proof")).alias("folded_root"))
         .withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
     )
+
+
+def compare_manifests(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per ``doc_id`` that two manifests differ in: ``rows_removed``, ``rows_added``, ``change``.
+
+    The change is ``added``, ``removed``, or ``changed`` if the id both lost and gained a row. A
+    source with the same subroot in both is settled by that, so its leaves are never compared.
+
+    Repeated rows are counted: one copy fewer is one row removed. Rows without an id are reported
+    together under null. Equal manifests give no rows, and against an empty one every id differs.
+    """
+    tree = F.struct("source", "subroot").alias("tree")
+    # Each task reduces a source to one row before the shuffle, however many documents it has.
+    trees = old.select(tree).distinct().join(new.select(tree).distinct(), "tree")
+    settled = as_lookup(trees, cells_per_row=32)
+    leaves = union_all(
+        manifest.select(tree, "doc_id", "leaf", F.lit(sign).alias("sign"))
+        for manifest, sign in ((old, -1), (new, 1))
+    )
+    change = (
+        F.when(F.col("rows_removed") == 0, "added")
+        .when(F.col("rows_added") == 0, "removed")
+        .otherwise("changed")
+    )
+    return (
+        leaves.join(settled, "tree", "left_anti")
+        .groupBy("doc_id", "leaf")
+        .agg(F.sum("sign").alias("gained"))
+        .where("gained != 0")
+        .groupBy("doc_id")
+        .agg(
+            F.expr("sum(greatest(-gained, 0)) AS rows_removed"),
+            F.expr("sum(greatest(gained, 0)) AS rows_added"),
+        )
+        .withColumn("change", change)
+    )
