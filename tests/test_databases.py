@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, session_settings, tuples
 from touchline import cli
 from touchline.plans.databases import export_database, extract_database, store_in_catalog
 from touchline.sources.csv_files import read_csv
@@ -55,6 +55,13 @@ def test_tasks_read_equal_ranges_that_together_are_the_table(spark, database_fil
     assert sorted(some.collect()) == [ROWS[0], ROWS[-1]]
 
 
+def test_a_filtered_scan_leaves_later_scans_of_the_table_whole(spark, database_file):
+    with session_settings(spark, {"spark.sql.python.filterPushdown.enabled": True}):
+        matches = SqliteFile(spark, database_file).read("Match")
+
+        assert [matches.where("id > 90").count(), matches.count()] == [8, len(ROWS)]
+
+
 def test_every_table_is_stored_twice_and_the_file_stays_as_it_is(spark, database_file, tmp_path):
     before, out_dir = Path(database_file).read_bytes(), f"{tmp_path}/out"
 

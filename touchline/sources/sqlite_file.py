@@ -2,6 +2,9 @@
 
 Each task opens the file read-only and reads one range of a table's rows. SQLite needs a real file
 for that, so it must lie on a volume that the driver and all executors have mounted.
+
+Filters reach SQLite through the option ``where``, not through ``pushFilters``. Spark 4.1 keeps a
+reader that took pushed filters and reuses it for the next unfiltered scan, which would lose rows.
 """
 
 import sqlite3
