@@ -18,7 +18,7 @@ from touchline.ml.boosting import best_round
 from touchline.ml.families import Between, encode_examples, fit_model
 from touchline.ml.nodes import draws
 from touchline.ml.persistence import load_stage
-from touchline.ml.tree_model import NODES_PER_PASS_SETTING, Ensemble
+from touchline.ml.tree_model import NODES_PER_PASS_SETTING, Ensemble, TreeModel
 from touchline.ml.trees import BoostingSettings, ForestSettings
 from touchline.operators import metrics
 from touchline.plans import training
@@ -144,6 +144,30 @@ def test_a_forest_averages_all_its_groves_in_one_pass_or_several(spark, train, k
     assert model.transform(puzzle(spark, 0).union(puzzle(spark, 0)).drop("id")).count() == 1200
 
 
+def test_trees_larger_than_a_grove_are_stored_in_parts_that_add_up_to_them(
+    spark, train, dealt, known, tmp_path, monkeypatch
+):
+    candidates = ForestSettings(3), ForestSettings(9, max_depth=2), ForestSettings(2, seed=1)
+    whole = forests(*((train, settings) for settings in candidates))
+    monkeypatch.setattr(forest, "NODES_PER_GROVE", 50)
+    monkeypatch.setattr(tree_growth, "BRANCH_ROWS_PER_BLOCK", 5)
+
+    in_parts = forests(*((dealt, settings) for settings in candidates))
+
+    assert min(len(splits) + len(leaves) for splits, leaves, _ in known.trees(whole[0])) > 110
+    assert max(size.nodes for ensemble in in_parts for size in ensemble.sizes) < 110
+    for parted, expected, settings in zip(in_parts, whole, candidates, strict=True):
+        steps = known.steps(parted)
+        assert parted.tree_count == settings.n_estimators
+        assert (steps.any(axis=2).sum(axis=0) == settings.n_estimators).all()
+        np.testing.assert_array_equal(steps.sum(axis=0), known.steps(expected).sum(axis=0))
+    TreeModel(FEATURES, in_parts[0], {}).save(f"{tmp_path}/model")
+    unseen = puzzle(spark, 2000)
+    with session_settings(spark, {NODES_PER_PASS_SETTING: 400}):
+        scored = load_stage(spark, f"{tmp_path}/model").transform(unseen)
+    assert_same_rows(scored, TreeModel(FEATURES, whole[0], {}).transform(unseen))
+
+
 @pytest.mark.parametrize(
     "settings",
     [

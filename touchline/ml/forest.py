@@ -1,10 +1,12 @@
 """Random forests on bootstrap samples of all training rows.
 
 Only the crowns of the trees, the few nodes with more rows than a task takes, are ever collected.
-The branches go from their tasks straight into the table of groves.
+The branches go from their tasks straight into the table of groves, and a tree that is too large for
+one grove is stored in parts, so no process ever holds it whole.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -17,12 +19,12 @@ from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import LABELS
 from touchline.ml.binned_rows import BinnedRows, Block, SpreadBlocks
+from touchline.ml.grove_layout import GroveLayout
 from touchline.ml.nodes import Plan, draws, from_arrow, in_order, new_roots, residual_sums, to_arrow
 from touchline.ml.split_search import FULL_WEIGHT, packed_tallies
 from touchline.ml.tree_growth import grow_level, is_branch, search_nodes
 from touchline.ml.tree_model import GROVE_SCHEMA, NODES_PER_GROVE, Ensemble, grove_row
 from touchline.ml.trees import UNLIMITED_DEPTH, ForestSettings
-from touchline.operators.binning import bin_number
 from touchline.sources.storage import write_scratch_table
 
 # Trees grow together until their samples have so many rows, but at least so many of them do.
@@ -32,8 +34,8 @@ _FEWEST_TREES_PER_BATCH = 16
 _POISSON_BOUNDS = np.cumsum([int(2**63 / math.e / math.factorial(times)) for times in range(12)])
 
 
-class _Grove(NamedTuple):
-    """Some consecutive trees of a fit, with a row of ``plans`` for each."""
+class _Stand(NamedTuple):
+    """A fit's trees for one grove, or a single larger tree, with a row of ``plans`` for each."""
 
     fit: int
     rows: BinnedRows
@@ -41,7 +43,7 @@ class _Grove(NamedTuple):
     plans: np.ndarray
 
 
-def _groves_of(fit: int, rows: BinnedRows, part: int, settings: ForestSettings) -> list[_Grove]:
+def _stands_of(fit: int, rows: BinnedRows, part: int, settings: ForestSettings) -> list[_Stand]:
     """Every split is chosen among the square root of the number of features."""
     offered = min(math.isqrt(len(rows.features)), len(rows.bins.features))
     limits = settings.max_depth, settings.min_samples_split, settings.min_samples_leaf
@@ -53,7 +55,7 @@ def _groves_of(fit: int, rows: BinnedRows, part: int, settings: ForestSettings)
     leaves = min(2 ** (settings.max_depth or UNLIMITED_DEPTH), rows.row_count / 4)
     most = max(ROWS_PER_BATCH // rows.row_count, _FEWEST_TREES_PER_BATCH)
     size = min(math.ceil(NODES_PER_GROVE / (2 * leaves)), most)
-    return [_Grove(fit, rows, thirds, plans[n : n + size]) for n in range(0, len(plans), size)]
+    return [_Stand(fit, rows, thirds, plans[n : n + size]) for n in range(0, len(plans), size)]
 
 
 def _bootstrap(
@@ -74,27 +76,36 @@ def _label_shares(nodes: np.ndarray) -> np.ndarray:
     return np.where(nodes["weight"] > 0, weights / np.maximum(nodes["weight"], 1), 1e-12)
 
 
-def _grow_together(blocks: SpreadBlocks, groves: Sequence[_Grove], first: int) -> DataFrame:
-    """The groves as rows of ``GROVE_SCHEMA``, numbered from ``first``."""
-    sizes, bins = [len(grove.plans) for grove in groves], [grove.rows.bins for grove in groves]
-    plans = np.concatenate([grove.plans for grove in groves])
-    weights = np.repeat([grove.label_weights for grove in groves], sizes, axis=0)
+def _grow_together(
+    blocks: SpreadBlocks, stands: Sequence[_Stand], first: int
+) -> tuple[DataFrame, list[int]]:
+    """The stands' groves as rows of ``GROVE_SCHEMA``, numbered from ``first``, and their fits."""
+    stand_of_tree = np.repeat(np.arange(len(stands)), [len(stand.plans) for stand in stands])
+    plans = np.concatenate([stand.plans for stand in stands])
+    weights = np.array([stand.label_weights for stand in stands])[stand_of_tree]
     sample = partial(_bootstrap, Plan(*plans.T).seed, weights)
 
-    crowns = new_roots(np.arange(len(plans)), np.repeat([g.rows.row_count for g in groves], sizes))
+    row_counts = np.array([stand.rows.row_count for stand in stands])
+    crowns = new_roots(np.arange(len(plans)), row_counts[stand_of_tree])
     while (large := crowns["is_open"] & ~is_branch(crowns, plans, blocks.parts)).any():
         crowns = grow_level(blocks.table, blocks.parts, crowns, large, plans, sample)
     nodes = blocks.spark.createDataFrame(pa.table(to_arrow(crowns[~crowns["is_open"]])))
     if (small := crowns["is_open"]).any():
         nodes = nodes.union(search_nodes(blocks.table, blocks.parts, crowns, small, plans, sample))
 
+    layout = GroveLayout.of(crowns, plans, stand_of_tree, NODES_PER_GROVE)
+    owners = [stands[number] for number in stand_of_tree[layout.first_trees]]
+    bins = [stand.rows.bins for stand in owners]
+
     def assemble(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        number, whole = key[0].as_py(), in_order(from_arrow(members))
-        return grove_row(first + number, whole, _label_shares(whole), bins[number])
+        number, own = key[0].as_py(), in_order(from_arrow(members))
+        is_held = layout.holds(number, own)
+        own["gain"] *= is_held
+        shares = _label_shares(own) * is_held
+        return grove_row(first + number, own, shares, bins[number], layout.continues_tree(number))
 
-    placed = nodes.withColumn("grove", bin_number("tree", np.cumsum(sizes) - 1) - 1)
-    by_grove = placed.repartitionById(len(groves), "grove").groupBy("grove")
-    return by_grove.applyInArrow(assemble, GROVE_SCHEMA)
+    groves = layout.dealt(nodes).groupBy("grove").applyInArrow(assemble, GROVE_SCHEMA)
+    return groves, [stand.fit for stand in owners]
 
 
 def grow_forests(
@@ -102,22 +113,25 @@ def grow_forests(
 ) -> Iterator[dict[int, Ensemble]]:
     """Grow the forests in shared jobs, and hand them out by number as they are finished."""
     with SpreadBlocks(rows for rows, _ in fits) as blocks:
-        groves = [
-            grove
+        stands = [
+            stand
             for fit, (rows, settings) in enumerate(fits)
-            for grove in _groves_of(fit, rows, blocks.parts.index(rows), settings)
+            for stand in _stands_of(fit, rows, blocks.parts.index(rows), settings)
         ]
+        last_stands = {stand.fit: number for number, stand in enumerate(stands)}
         most_rows = ROWS_PER_BATCH // _FEWEST_TREES_PER_BATCH
-        loads = np.cumsum([0, *(len(g.plans) * min(g.rows.row_count, most_rows) for g in groves)])
-        reader, paths = blocks.parts[0].spark.read.schema(GROVE_SCHEMA), {}
-        for _, batch in groupby(range(len(groves)), lambda n: loads[n] // ROWS_PER_BATCH):
-            numbers = list(batch)
-            grown = _grow_together(blocks, [groves[n] for n in numbers], numbers[0])
-            paths |= dict.fromkeys(numbers, write_scratch_table(grown))
-            finished = {}
-            for fit in dict.fromkeys(groves[n].fit for n in numbers):
-                own = [n for n, grove in enumerate(groves) if grove.fit == fit]
-                if own[-1] in paths:
-                    stored = reader.parquet(*{paths[n] for n in own})
-                    finished[fit] = Ensemble.of(stored.where(F.col("grove").isin(own)))
-            yield finished
+        loads = np.cumsum([0, *(len(s.plans) * min(s.rows.row_count, most_rows) for s in stands)])
+        reader = blocks.parts[0].spark.read.schema(GROVE_SCHEMA)
+        paths: dict[int, dict[int, str]] = defaultdict(dict)
+
+        def stored(fit: int) -> Ensemble:
+            is_own = F.col("grove").between(min(paths[fit]), max(paths[fit]))
+            return Ensemble.of(reader.parquet(*set(paths[fit].values())).where(is_own))
+
+        for _, batch in groupby(range(len(stands)), lambda n: loads[n] // ROWS_PER_BATCH):
+            numbers, first = list(batch), sum(map(len, paths.values()))
+            groves, owners = _grow_together(blocks, [stands[n] for n in numbers], first)
+            path = write_scratch_table(groves)
+            for grove, fit in enumerate(owners, first):
+                paths[fit][grove] = path
+            yield {fit: stored(fit) for fit, last in last_stands.items() if last in numbers}

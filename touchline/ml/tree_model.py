@@ -30,7 +30,7 @@ GROVE_SCHEMA = """
 """
 GROVES_TABLE = "groves"
 NODES_PER_GROVE = 800_000
-# A task is sent at most so many nodes, of 14 bytes each, unless a single tree is larger.
+# A task is sent at most so many nodes, of 14 bytes each, unless a single grove is larger.
 NODES_PER_PASS_SETTING = "spark.touchline.nodesPerPass"
 DEFAULT_NODES_PER_PASS = 10_000_000
 
@@ -38,12 +38,17 @@ _ARRAYS = ("roots", "features", "thresholds", "lefts", "rights", "leaf_values")
 _VALUES, _GROVES, _SUMS, _SHARES = "_tree_input", "_groves", "_tree_sums", "_tree_shares"
 
 
-def grove_row(number: int, nodes: np.ndarray, values: np.ndarray, bins: Bins) -> pa.Table:
-    """A row of ``GROVE_SCHEMA``, from whole trees in order and each label's value at each node."""
+def grove_row(
+    number: int, nodes: np.ndarray, values: np.ndarray, bins: Bins, continues_tree: bool = False
+) -> pa.Table:
+    """A row of ``GROVE_SCHEMA``, from trees in order and each label's value at each node.
+
+    A tree that is stored in parts counts only in the grove in which it begins.
+    """
     routes, splits = Routes.of(nodes), nodes["gain"] > 0
     place = np.where(splits, np.cumsum(splits) - 1, ~((np.cumsum(~splits) - 1) * len(values)))
-    columns = nodes["column"][splits]
-    sizes = GroveSize(number, len(routes.roots), len(nodes), routes.depth)._asdict()
+    columns, trees = nodes["column"][splits], len(routes.roots) - continues_tree
+    sizes = GroveSize(number, trees, len(nodes), routes.depth)._asdict()
     arrays = (
         place[routes.roots].astype(np.int32),
         bins.features[columns].astype(np.int32),
