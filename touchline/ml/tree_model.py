@@ -34,6 +34,7 @@ NODES_PER_GROVE = 800_000
 NODES_PER_PASS_SETTING = "spark.touchline.nodesPerPass"
 DEFAULT_NODES_PER_PASS = 10_000_000
 
+_STEPS_PER_STRIDE = 5
 _ARRAYS = ("roots", "features", "thresholds", "lefts", "rights", "leaf_values")
 _VALUES, _GROVES, _SUMS, _SHARES = "_tree_input", "_groves", "_tree_sums", "_tree_shares"
 
@@ -62,6 +63,32 @@ def grove_row(
     )
 
 
+def _bound(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value`` and is evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _until_leaf(start: str, times: int, step: str) -> str:
+    """SQL for where ``step`` leads a ``node`` when it is taken up to so many times."""
+    return f"aggregate(array_repeat(0, {times}), {start}, (node, n) -> IF(node < 0, node, {step}))"
+
+
+def _leaves_added(depth: int, labels: int) -> str:
+    """SQL for a row's sums after adding the leaf that it reaches in every tree of the groves.
+
+    Steps are taken in strides, so that a row which reaches its leaf early skips most of them.
+    Groves must never be the result of a transform, which would copy them for every row.
+    """
+    step = "IF(x[features[node]] > thresholds[node], rights[node], lefts[node])"
+    stride = _until_leaf("node", min(depth, _STEPS_PER_STRIDE), step)
+    leaf = _until_leaf("root", -(-depth // _STEPS_PER_STRIDE), stride)
+    added = ", ".join(f"sums[{label}] + leaf_values[~leaf + {label}]" for label in range(labels))
+    trees = f"aggregate(roots, before, (sums, root) -> {_bound('leaf', leaf, f'array({added})')})"
+    for name in _ARRAYS:
+        trees = _bound(name, f"grove.{name}", trees)
+    return _bound("x", _VALUES, f"aggregate({_GROVES}, {_SUMS}, (before, grove) -> {trees})")
+
+
 class GroveSize(NamedTuple):
     """How large a grove is, which is known without reading it."""
 
@@ -132,23 +159,7 @@ class Ensemble(NamedTuple):
         return passes
 
     def _with_leaves_added(self, rows: DataFrame, sizes: Sequence[GroveSize]) -> DataFrame:
-        labels = range(len(self.start or LABELS))
-        added = ", ".join(f"sums[{label}] + g.leaf_values[~leaf + {label}]" for label in labels)
-        # The features are bound as x, so that their array is built once per row and not per step.
-        # Groves must never be the result of a transform, which would copy them for every row.
-        walk = f"""
-            transform(array({_VALUES}), x ->
-              aggregate({_GROVES}, {_SUMS}, (before, g) ->
-                aggregate(g.roots, before, (sums, root) ->
-                  aggregate(
-                    array_repeat(0, {max(size.depth for size in sizes)}),
-                    root,
-                    (node, step) -> IF(
-                      node < 0,
-                      node,
-                      IF(x[g.features[node]] > g.thresholds[node], g.rights[node], g.lefts[node])),
-                    leaf -> array({added})))))[0]
-        """
+        walk = _leaves_added(max(size.depth for size in sizes), len(self.start or LABELS))
         each = (self.groves.where(F.col("grove") == size.grove) for size in sizes)
         groves = F.array(*(grove.select(F.struct(*_ARRAYS)).scalar() for grove in each))
         return rows.withColumn(_GROVES, groves).withColumn(_SUMS, F.expr(walk)).drop(_GROVES)
