@@ -72,7 +72,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Spelled as attributes, every package on the way would cost a search of the class path.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
