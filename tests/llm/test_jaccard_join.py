@@ -18,7 +18,7 @@ from tests.llm.corpora import (
     with_extra_columns,
 )
 from tests.support import frame, session_settings
-from touchline.llm import jaccard_candidates, jaccard_join
+from touchline.llm import jaccard_candidates, jaccard_join, ngram_order
 from touchline.llm.components import merge_components
 from touchline.llm.jaccard_join import drop_near_copies, jaccard_components, with_overlaps
 from touchline.llm.ngram_order import FIRST_FREQUENT_KEY, NgramOrder
@@ -133,6 +133,21 @@ def test_partial_overlaps_add_up_over_evenly_filled_fragments(spark):
     assert order.sorted_sets(pa.array([everywhere]))[0].min() >= FIRST_FREQUENT_KEY > keys.max()
 
 
+def test_counters_grow_with_the_corpus_so_that_a_shared_line_stays_frequent(spark, monkeypatch):
+    generator, shared = random.Random(7), "a line that some documents share"
+    texts = [shared] * 80 + [" ".join(invented_words(generator, 1000)) for _ in range(640)]
+    monkeypatch.setattr(ngram_order, "FEWEST_COUNTERS", 512)
+
+    def counted(size: int) -> tuple[int, bool]:
+        order = NgramOrder.of(documents(spark, enumerate(texts[:size])), n=3, fragments=2)
+        keys, _ = order.sorted_sets(pa.array([shared]))
+        return len(order.classes), keys.min() >= FIRST_FREQUENT_KEY
+
+    assert counted(100) == (1024, True) and counted(len(texts)) == (32_768, True)
+    monkeypatch.setattr(ngram_order, "MOST_COUNTERS", 1024)
+    assert counted(len(texts)) == (1024, False)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = invented_words(random.Random(4), 80)
     text, near = " ".join(words), " ".join(words[:-1])

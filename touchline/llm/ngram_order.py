@@ -3,6 +3,9 @@
 An n-gram's place is a 63-bit key that any task can compute. Its highest bits are a frequency class
 from hashed counts over all documents. Then comes its brevity, since of two n-grams that the counts
 cannot tell apart the longer is usually the rarer. The rest is a hash.
+
+Any order gives the same links; a good one only spares work. The counters grow with the corpus up to
+a bound, since every task holds a byte for each of them.
 """
 
 from collections.abc import Iterator
@@ -12,16 +15,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.llm.batches import binary_array, byte_view, expand_ranges, offsets_of, text_batches
+from touchline.llm.batches import byte_view, expand_ranges, offsets_of, text_batches
 from touchline.llm.words import SequenceHasher, split_words, string_hashes
 from touchline.shipping import ship_library
 
 _HASH_BITS, _BREVITY_BITS, _CLASS_BITS = 53, 6, 4
-_BREVITIES = 1 << _BREVITY_BITS
+_BREVITIES, _CLASSES = 1 << _BREVITY_BITS, 1 << _CLASS_BITS
 FIRST_FREQUENT_KEY = 1 << (_HASH_BITS + _BREVITY_BITS)
 
-_COUNTERS = 1 << 21
+FEWEST_COUNTERS, MOST_COUNTERS = 1 << 21, 1 << 25
+_BYTES_PER_COUNTER = 256
+# A task sends four bytes per counter, so where there is enough text it reads several times that.
+_TASK_BYTES_PER_COUNTER = 16
 _SLICES = 64
 _MOST_TALLIES = 16_384
 
@@ -52,20 +59,15 @@ class NgramOrder:
     @classmethod
     def of(cls, docs: DataFrame, n: int, fragments: int) -> "NgramOrder":
         """Count all n-grams, and cut their order into fragments with about equally many of them."""
-        counters, by_brevity = np.split(_tally(docs, n), [_COUNTERS])
-        usual = np.median(counters)
-        standing_out = np.maximum((counters - usual) / (4 * np.sqrt(usual) + 8), 1)
-        classes = np.ceil(np.log2(standing_out)).clip(max=(1 << _CLASS_BITS) - 1).astype(np.uint8)
-
-        by_class = np.bincount(classes, counters)
-        mass = np.append(0, np.cumsum(np.outer(by_class, by_brevity)))
+        classes, by_class, by_brevity = _tally(docs, n)
+        mass = np.append(0, np.cumsum(np.outer(by_class, by_brevity) + 1))
         cuts = np.interp(np.arange(1, fragments) / fragments * mass[-1], mass, np.arange(len(mass)))
         return cls(n, classes, (cuts * (1 << _HASH_BITS)).astype(np.int64))
 
     def sorted_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct keys of each text in rising order, end to end, and the offsets between."""
         hashes, brevities, counts = _ngrams(texts, self.n)
-        classes = self.classes[hashes % _COUNTERS].astype(np.int64)
+        classes = self.classes[hashes % len(self.classes)].astype(np.int64)
         keys = (classes << _BREVITY_BITS | brevities) << _HASH_BITS | hashes % (1 << _HASH_BITS)
         offsets = offsets_of(counts)
         for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
@@ -75,33 +77,65 @@ class NgramOrder:
         return keys[is_new[:-1]], offsets_of(is_new)[offsets]
 
 
-def _tally(docs: DataFrame, n: int) -> np.ndarray:
-    """The number of n-grams per counter, and then per brevity. Its size is fixed."""
-    size = _COUNTERS + _BREVITIES
+def _counters_for(text_bytes: int) -> int:
+    """A power of two that keeps the n-grams per counter, and so the noise in the counts, level."""
+    wanted = 1 << (text_bytes // _BYTES_PER_COUNTER).bit_length()
+    return min(max(wanted, FEWEST_COUNTERS), MOST_COUNTERS)
+
+
+def _frequency_classes(counts: np.ndarray) -> np.ndarray:
+    """0 for the counts within the noise of their median, and 1 more for each doubling beyond it."""
+    usual = np.median(counts)
+    standing_out = np.maximum((counts - usual) / (4 * np.sqrt(usual) + 8), 1)
+    return np.ceil(np.log2(standing_out)).clip(max=_CLASSES - 1).astype(np.uint8)
+
+
+def _tally(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The frequency class of each counter, and the number of n-grams per class and per brevity.
+
+    Counts are added up slice by slice, and only their classes are collected, at a byte each.
+    """
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = _counters_for(text_bytes)
 
     def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = np.zeros(size, np.int64)
+        tally, by_brevity = np.zeros(counters, np.uint32), np.zeros(_BREVITIES, np.uint32)
         for batch in batches:
             for (texts,) in text_batches(batch["text"]):
                 hashes, brevities, _ = _ngrams(texts, n)
-                np.add.at(tally, hashes % _COUNTERS, 1)
-                tally[_COUNTERS:] += np.bincount(brevities, minlength=_BREVITIES)
-        if tally.any():
-            narrow = np.minimum(tally, np.iinfo(np.uint32).max).astype(np.uint32)
-            slices = binary_array(narrow, np.arange(_SLICES + 1) * (size // _SLICES))
-            yield pa.record_batch({"slice": np.arange(_SLICES), "counts": slices.cast(pa.binary())})
+                np.add.at(tally, hashes % counters, np.uint32(1))
+                np.add.at(by_brevity, brevities, np.uint32(1))
+        if by_brevity.any():
+            for number, counts in enumerate([*np.split(tally, _SLICES), by_brevity]):
+                yield pa.record_batch({"slice": [number], "counts": [counts.tobytes()]})
 
     def add_up(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        parts = (byte_view(batch["counts"])[0].view(np.uint32) for batch in batches)
-        total = sum(part.reshape(-1, size // _SLICES).sum(axis=0, dtype=np.int64) for part in parts)
-        yield pa.record_batch({"slice": [key[0].as_py()], "counts": [total.tobytes()]})
+        parts = (byte_view(b["counts"])[0].view(np.uint32).reshape(len(b), -1) for b in batches)
+        number, counts = key[0].as_py(), sum(part.sum(axis=0, dtype=np.int64) for part in parts)
+        classes = np.empty(0, np.uint8)
+        if number < _SLICES:
+            classes = _frequency_classes(counts)
+            counts = np.bincount(classes, counts, _CLASSES).astype(np.int64)
+        yield pa.record_batch({"slice": [number], "classes": [classes.tobytes()], "mass": [counts]})
 
     ship_library(docs.sparkSession)
-    schema = "slice bigint, counts binary"
-    tallies = docs.select("text").coalesce(_MOST_TALLIES).mapInArrow(tally_partition, schema)
-    total = np.zeros((_SLICES, size // _SLICES), np.int64)
-    for number, counts in tallies.groupBy("slice").applyInArrow(add_up, schema).collect():
-        total[number] = np.frombuffer(counts, np.int64)
-    return total.ravel()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(text_bytes // (_TASK_BYTES_PER_COUNTER * counters), 2 * cores), _MOST_TALLIES)
+    summed = (
+        docs.select("text")
+        .coalesce(tasks)
+        .mapInArrow(tally_partition, "slice bigint, counts binary")
+        .groupBy("slice")
+        .applyInArrow(add_up, "slice bigint, classes binary, mass array<bigint>")
+    )
+    classes = np.zeros((_SLICES, counters // _SLICES), np.uint8)
+    by_class, by_brevity = np.zeros(_CLASSES), np.zeros(_BREVITIES)
+    for number, of_slice, mass in summed.collect():
+        if number < _SLICES:
+            classes[number] = np.frombuffer(of_slice, np.uint8)
+            by_class += mass
+        else:
+            by_brevity += mass
+    return classes.ravel(), by_class, by_brevity
