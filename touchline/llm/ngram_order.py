@@ -27,8 +27,6 @@ FIRST_FREQUENT_KEY = 1 << (_HASH_BITS + _BREVITY_BITS)
 
 FEWEST_COUNTERS, MOST_COUNTERS = 1 << 21, 1 << 25
 _BYTES_PER_COUNTER = 256
-# A task sends four bytes per counter, so where there is enough text it reads several times that.
-_TASK_BYTES_PER_COUNTER = 16
 _SLICES = 64
 _MOST_TALLIES = 16_384
 
@@ -121,11 +119,9 @@ def _tally(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         yield pa.record_batch({"slice": [number], "classes": [classes.tobytes()], "mass": [counts]})
 
     ship_library(docs.sparkSession)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(text_bytes // (_TASK_BYTES_PER_COUNTER * counters), 2 * cores), _MOST_TALLIES)
     summed = (
         docs.select("text")
-        .coalesce(tasks)
+        .coalesce(_MOST_TALLIES)
         .mapInArrow(tally_partition, "slice bigint, counts binary")
         .groupBy("slice")
         .applyInArrow(add_up, "slice bigint, classes binary, mass array<bigint>")
