@@ -7,10 +7,12 @@ import pytest
 from tests.test_logistic import ExactLogistic
 from touchline.functions.outcomes import OUTCOMES
 from touchline.functions.seasons import SPLIT_SEASONS, in_splits
+from touchline.ml import logistic, model
 from touchline.plans.experiments import FEATURE_GROUPS, score_fill_rules, score_without_groups
 from touchline.plans.features import FEATURE_TABLE, FEATURES
 from touchline.plans.preprocessing import FILL_RULES, MODEL_FEATURES
 from touchline.plans.tactics import TACTIC_DIFFERENCES
+from touchline.sources.storage import materialize
 from touchline.sources.tables import read_table
 
 KEYS_USED = {"league_season": 2, "league": 1, "overall": 0}
@@ -79,3 +81,22 @@ def test_without_validation_rows_only_the_objective_is_known(matrices):
     (row,) = score_without_groups(matrices.where("split = 'train'"), {}).collect()
 
     assert row.objective > 0 and (row.val_rows, *row[-3:]) == (0, None, None, None)
+
+
+def test_all_fits_read_one_stored_copy_of_the_training_rows(matrices, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    for module in (logistic, model):
+        monkeypatch.setattr(module, "materialize", watched)
+
+    scores = score_without_groups(matrices, {"odds": FEATURE_GROUPS["odds"]})
+
+    assert scores.count() == 2 and len(stored) == 1
+
+
+def test_fewer_fits_run_side_by_side_the_more_rows_each_caches():
+    assert [logistic.fits_at_once(rows) for rows in (0, 10**4, 10**6, 10**8)] == [8, 8, 2, 1]

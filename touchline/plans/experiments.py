@@ -14,7 +14,13 @@ from touchline.functions.seasons import in_splits
 from touchline.ml.families import LOGISTIC, fit_model
 from touchline.ml.folds import Fold, cut_folds
 from touchline.ml.imputer import tier_totals
-from touchline.ml.logistic import LogisticSettings, linear_examples, objective_reached
+from touchline.ml.logistic import (
+    LogisticSettings,
+    fits_at_once,
+    narrowed_examples,
+    objective_reached,
+    scaled_examples,
+)
 from touchline.ml.roles import features_of
 from touchline.operators import metrics
 from touchline.plans.features import write_feature_table
@@ -89,22 +95,25 @@ def score_without_groups(
 ) -> DataFrame:
     """Refit the regression with all features, and without each group and its flags.
 
-    ``loss_increase`` is what leaving the group out adds to the validation season's log loss.
+    ``loss_increase`` is what leaving the group out adds to the validation season's log loss. All
+    fits read one stored copy of the scaled training rows.
     """
     train, val = split_rows(matrices, "train"), split_rows(matrices, "val")
+    scaled = scaled_examples(train, features_of(matrices))
     trials = {"none": (), **groups}
 
     def measure(name: str) -> tuple:
         gone = {*trials[name], *(flag for rule in fill_rules(trials[name]) for flag in rule.flags)}
         features = [feature for feature in features_of(matrices) if feature not in gone]
-        examples = linear_examples(train, features)
+        examples = narrowed_examples(scaled, features)
         model = fit_model(examples, settings)
         scores = model.transform(val).agg(F.count("*"), metrics.accuracy(), metrics.log_loss())
         val_rows, *figures = scores.first()
         sizes = len(features), examples.row_count, val_rows
         return name, *sizes, objective_reached(model, examples), *figures
 
-    measured = run_concurrently(matrices.sparkSession, measure, trials)
+    at_once = fits_at_once(scaled.row_count)
+    measured = run_concurrently(matrices.sparkSession, measure, trials, at_once)
     full_loss = measured[0][-1]
     rows = ((*row, None if full_loss is None else row[-1] - full_loss) for row in measured)
     return report_frame(matrices.sparkSession, rows, ABLATION_SCHEMA)
