@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, session_settings, tuples
 from touchline import cli
+from touchline.operators import profile
 from touchline.plans.databases import export_database, extract_database, store_in_catalog
 from touchline.sources.csv_files import read_csv
 from touchline.sources.sqlite_file import SqliteFile
@@ -109,3 +110,15 @@ def test_the_catalog_says_what_is_exported_and_with_which_types(
         cli.main(["export", "absent", str(tmp_path), "--catalog", "csv"])
     with pytest.raises(ValueError, match="format must be one of csv, parquet"):
         export_database(spark, "league", str(tmp_path), "xlsx")
+
+
+def test_a_task_tells_apart_no_more_values_when_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(profile, "VALUE_BYTES_PER_TASK", 128_000)
+
+    for size in (10_000, 40_000):
+        ids = spark.range(2 * size).selectExpr(f"id % {size} AS id")
+        values = profile.distinct_values({"ids": ids})
+
+        found = values.select("rows", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+        assert list(found.rows) == [2] * size
+        assert found.task.value_counts().max() < 1000

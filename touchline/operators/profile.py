@@ -1,15 +1,19 @@
 """Summaries of a table: its gaps, its content and its first and last rows."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import starmap
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     DateType,
     FractionalType,
     IntegralType,
     StringType,
     StructField,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
@@ -17,6 +21,7 @@ from pyspark.sql.types import (
 from touchline.functions.sql_text import quoted, text_literal
 from touchline.operators.reshape import aggregate_to_rows, union_all
 from touchline.sources.reports import report_frame
+from touchline.sources.storage import materialize_columns
 
 # The kinds of value that a profile tells apart, with their Spark types and the type that holds all.
 _KINDS = {
@@ -26,6 +31,10 @@ _KINDS = {
     "time": (DateType | TimestampNTZType | TimestampType, "timestamp_ntz"),
     "other": (object, "string"),
 }
+# A task tells apart about so many bytes of values, each of which takes so many besides its text.
+VALUE_BYTES_PER_TASK = 64 << 20
+_BYTES_PER_VALUE = 128
+_BYTES_PER_RUN = 32 << 20
 
 
 def null_profile(df: DataFrame, subsets: Mapping[str, str] | None = None) -> DataFrame:
@@ -76,6 +85,61 @@ def fill_profile(df: DataFrame) -> DataFrame:
     return aggregate_to_rows(df, [], (figures(n, field) for n, field in enumerate(df.schema, 1)))
 
 
+def _counted_in_tasks(table: DataFrame, counts_empty_text: bool) -> DataFrame:
+    """Per run of rows: each ``column_no`` and value, under its kind, with its ``rows``."""
+    kinds = [
+        next(kind for kind, (types, _) in _KINDS.items() if isinstance(field.dataType, types))
+        for field in table.schema
+    ]
+    slots = ", ".join(f"{kind} {holder}" for kind, (_, holder) in _KINDS.items())
+    schema = StructType.fromDDL(f"column_no int, {slots}, rows bigint")
+    layout = to_arrow_schema(schema)
+
+    def widened(number: int, name: str) -> str:
+        value, kind = quoted(name), kinds[number]
+        if kind == "text" and not counts_empty_text:
+            value = f"nullif({value}, '')"
+        return f"CAST({value} AS {_KINDS[kind][1]}) AS column_{number}"
+
+    def counts_of(run: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, (kind, column) in enumerate(zip(kinds, pa.Table.from_batches(run).columns), 1):
+            values, rows = column.value_counts().flatten()
+            cells = {field.name: pa.nulls(len(rows), field.type) for field in layout}
+            cells |= {"column_no": pa.repeat(number, len(rows)), kind: values, "rows": rows}
+            yield pa.record_batch(cells).cast(layout)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, size = [], 0
+        for batch in batches:
+            run.append(batch)
+            if (size := size + batch.nbytes) >= _BYTES_PER_RUN:
+                yield from counts_of(run)
+                run, size = [], 0
+        if run:
+            yield from counts_of(run)
+
+    return table.selectExpr(*starmap(widened, enumerate(table.columns))).mapInArrow(count, schema)
+
+
+def distinct_values(tables: Mapping[str, DataFrame], counts_empty_text: bool = True) -> DataFrame:
+    """Each value of each ``table_name`` and ``column_no`` once, with its number of ``rows``.
+
+    The number of tasks follows the size of the values in memory. Adaptive execution would go by
+    their compressed size, which for ids is many times smaller.
+    """
+    counted = materialize_columns(
+        union_all(
+            _counted_in_tasks(table, counts_empty_text).withColumn("table_name", F.lit(name))
+            for name, table in tables.items()
+        )
+    )
+    size = F.expr(f"sum({_BYTES_PER_VALUE} + octet_length(coalesce(text, other, '')))")
+    needed = (counted.agg(size).first()[0] or 0) // VALUE_BYTES_PER_TASK + 1
+    tasks = max(needed, counted.sparkSession.sparkContext.defaultParallelism)
+    key = ["table_name", "column_no", *_KINDS]
+    return counted.repartition(tasks, *key).groupBy(*key).agg(F.sum("rows").alias("rows"))
+
+
 def value_profile(
     spark: SparkSession, tables: Mapping[str, DataFrame], counts_empty_text: bool = True
 ) -> DataFrame:
@@ -86,23 +150,6 @@ def value_profile(
     ``max_text`` and ``last_time``. Each table is read once, and equal values are counted before
     the shuffle.
     """
-
-    def cell(number: int, field: StructField) -> str:
-        own = next(kind for kind, (types, _) in _KINDS.items() if isinstance(field.dataType, types))
-        value = quoted(field.name)
-        if own == "text" and not counts_empty_text:
-            value = f"nullif({value}, '')"
-        slots = (
-            f"CAST({value if kind == own else 'NULL'} AS {holder}) AS {kind}"
-            for kind, (_, holder) in _KINDS.items()
-        )
-        return f"struct({number} AS column_no, {', '.join(slots)})"
-
-    def counted_values(name: str, table: DataFrame) -> DataFrame:
-        cells = ", ".join(cell(number, field) for number, field in enumerate(table.schema, 1))
-        distinct = table.selectExpr(f"inline(array({cells}))").groupBy("column_no", *_KINDS)
-        return distinct.agg(F.count("*").alias("rows"), F.lit(name).alias("table_name"))
-
     # One uncounted row names each column, also in a table without rows.
     columns = report_frame(
         spark,
@@ -123,7 +170,7 @@ def value_profile(
         "max(text) AS max_text",
         "max(time) AS last_time",
     )
-    values = union_all([columns, *(counted_values(*table) for table in tables.items())])
+    values = union_all([columns, distinct_values(tables, counts_empty_text)]) if tables else columns
     return values.groupBy("table_name", "column_no").agg(*map(F.expr, figures))
 
 
