@@ -181,3 +181,14 @@ def test_components_are_found_when_no_task_sees_all_links(spark):
 
     groups = merged.groupBy("component").agg({"id": "collect_list"}).collect()
     assert sorted(sorted(ids) for _, ids in groups) == [[*range(200)], [*range(200, 400)], [400]]
+
+
+def test_sets_of_unlike_sizes_form_no_group_over_a_rare_ngram(spark):
+    sets = [(1, 100, [7, 8]), (2, 200, [7, 9]), (3, 400, [7, 8]), (4, 180, [9]), (5, 89, [8])]
+    rows = [(*each, b"") for each in sets]
+    schema = "row_id long, size long, prefix array<long>, bitmap binary"
+    listed = spark.createDataFrame(rows, schema)
+
+    members = jaccard_candidates.group_members(listed, Fraction(9, 10), lambda rows: rows)
+
+    assert sorted(members.select("gram", "row_id").collect()) == [(9, 2), (9, 4)]

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import byte_view, expand_ranges, offsets_of, owners
@@ -52,22 +52,35 @@ def parity_bitmaps(keys: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     return list(map(bytes, np.packbits(flips & 1).reshape(len(sizes), -1)))
 
 
-def group_members(sets: DataFrame, store: Store) -> DataFrame:
+def _reach(threshold: Fraction) -> Column:
+    """The size of a set's largest possible partner, if they share nothing before ``place``."""
+    share, whole = threshold.as_integer_ratio()
+    return F.expr(f"{whole + share} * (size - place) div {share} - size")
+
+
+def group_members(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """One row per set and group: ``gram``, its ``place`` in the set, and whether the set ``leads``.
 
+    The larger a corpus, the more of a set's rare n-grams are in some other prefix by chance. So a
+    set joins such a group only if it reaches a larger member, or a smaller one reaches it.
+
     Of several n-grams with the same members only the first forms a group, since the bounds are
     most lenient there. The leader is the member with the fewest rarer n-grams, which makes it the
     likeliest to resemble all others.
     """
-    listed = sets.select("row_id", F.posexplode("prefix").alias("place", "gram"))
+    listed = sets.select("row_id", "size", F.posexplode("prefix").alias("place", "gram"))
     # The counts bound how many sets can list a rare n-gram, so a window may see all of them.
+    by_size, reach = Window.partitionBy("gram").orderBy("size", "row_id"), _reach(threshold)
+    smaller = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    reaches = F.lead("size").over(by_size) <= reach
+    is_reached = F.max(reach).over(smaller) >= F.col("size")
     rare = (
         listed.where(F.col("gram") < FIRST_FREQUENT_KEY)
-        .withColumn("holders", F.count("*").over(Window.partitionBy("gram")))
-        .where("holders > 1")
-        .drop("holders")
+        .withColumn("may_link", reaches | is_reached)
+        .where("may_link")
+        .drop("may_link")
     )
-    shared = store(rare.union(listed.where(F.col("gram") >= FIRST_FREQUENT_KEY)))
+    shared = store(rare.union(listed.where(F.col("gram") >= FIRST_FREQUENT_KEY)).drop("size"))
     groups = (
         shared.groupBy("gram")
         .agg(
@@ -145,8 +158,7 @@ def pruned_tiles(members: DataFrame, threshold: Fraction, store: Store) -> DataF
     their template are all late, so they make no tile at all. Blocks are cut in order of these
     figures, and paired by number and bounds before any of their members move.
     """
-    share, whole = threshold.as_integer_ratio()
-    reach = F.expr(f"{whole + share} * (size - place) div {share} - size")
+    reach = _reach(threshold)
     members = members.withColumns({"reach": reach, "is_late": reach < F.col("size")})
     kind, group = ["is_late", "size", "reach"], Window.partitionBy("gram")
     places = {

@@ -97,7 +97,7 @@ class _Join:
         copied = self.rows.join(as_lookup(originals.where("rows > 1"), 4), "digest")
         self.copies = as_lookup(copied.where("row_id != original").select("row_id", "original"))
         sets = self.rows.join(self.copies, "row_id", "left_anti")
-        self.members = store(group_members(sets, store))
+        self.members = store(group_members(sets, threshold, store))
 
     def components(self) -> DataFrame:
         """Every row's ``key``, ``size`` and ``row_id``, with a number for its ``component``.
@@ -109,9 +109,11 @@ class _Join:
         members = leaders_probe(self.members)
         counted = materialize(candidate_pairs(members, self.threshold, 1, self.store))
         labels = self._connect(labels, counted)
+        # A group of two has only its leader's pair.
+        unsettled = self.members.where("holders > 2")
         partners, held_back = 2, True
         while held_back:
-            members = outsiders_probe(self.members.join(labels, "row_id"))
+            members = outsiders_probe(unsettled.join(labels, "row_id"))
             proposed = materialize(candidate_pairs(members, self.threshold, partners, self.store))
             (held_back,) = proposed.agg(F.max("held_back")).first()
             known = broadcast_if_small(counted.select("left", "right"))
