@@ -13,7 +13,7 @@ from pyspark import SparkContext
 from tests.support import assert_same_rows, frame, session_settings
 from touchline.functions.outcomes import PROBABILITIES
 from touchline.ml import boosting, families, forest, tree_growth
-from touchline.ml.binned_rows import BINS, BinnedRows, feature_values
+from touchline.ml.binned_rows import BINS, BinnedRows, SpreadBlocks, feature_values
 from touchline.ml.boosting import best_round
 from touchline.ml.families import Between, encode_examples, fit_model
 from touchline.ml.nodes import draws
@@ -211,6 +211,17 @@ def test_trees_are_the_same_however_rows_are_dealt_and_wherever_tasks_take_over(
     assert trees(train) == expected
 
 
+@pytest.mark.parametrize(("cores", "tasks"), [(1, 2), (3, 3), (64, 10)])
+def test_a_core_takes_a_bounded_number_of_blocks_per_task(train, dealt, monkeypatch, cores, tasks):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+
+    with SpreadBlocks([train, dealt]) as blocks:
+        held = blocks.table.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes = [size for _, size in held.collect()]
+
+    assert len(sizes) == tasks and sum(sizes) == 10 and max(sizes) - min(sizes) <= 1
+
+
 def test_every_tree_of_a_forest_samples_all_rows_and_keeps_both_minimums(dealt, known):
     minimums = [(2, 1), (8, 1), (8, 4)]
     settings = (ForestSettings(12, None, *pair, class_weighted=False) for pair in minimums)
