@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.columns import RATINGS
+from touchline.operators.compact import while_packed
 from touchline.operators.latest import latest_rows
 from touchline.operators.lookup import broadcast_if_small
 from touchline.operators.windows import forward_fill
@@ -42,8 +43,7 @@ class RatingHistory:
             distinct_years = snapshots.select(F.year("attr_date")).distinct().collect()
             years = sorted(year for (year,) in distinct_years)
             layout = {"years": years, "buckets": configured_buckets(spark)}
-            rows = _by_period(snapshots, years).select("*", bucket_of([PLAYER], layout["buckets"]))
-            store_table(rows.hint("rebalance", PERIOD, BUCKET), path, _TABLE, [PERIOD, BUCKET])
+            store_table(_laid_out(snapshots, **layout), path, _TABLE, [PERIOD, BUCKET])
             write_json(spark, f"{path}/layout.json", layout)
             mark_complete(spark, path)
         return cls(spark, path)
@@ -69,9 +69,17 @@ def _period_of(date: str, years: list[int]) -> Column:
     return F.size(begun).alias(PERIOD)
 
 
-def _by_period(snapshots: DataFrame, years: list[int]) -> DataFrame:
+def _laid_out(snapshots: DataFrame, years: list[int], buckets: int) -> DataFrame:
+    def into_parts(filled: DataFrame) -> DataFrame:
+        rows = _by_period(filled, years).select("*", bucket_of([PLAYER], buckets))
+        return rows.hint("rebalance", PERIOD, BUCKET)
+
     ratings = snapshots.select("id", PLAYER, "attr_date", *RATINGS)
-    filled = forward_fill(ratings, [PLAYER], SNAPSHOT_ORDER, RATINGS)
+    filled = forward_fill(ratings, [PLAYER], SNAPSHOT_ORDER, RATINGS, small=RATINGS)
+    return while_packed(filled, RATINGS, into_parts)
+
+
+def _by_period(filled: DataFrame, years: list[int]) -> DataFrame:
     dated = latest_rows(filled, [PLAYER, "attr_date"], ["id"])
     dated = materialize(dated.select("*", _period_of("attr_date", years)))
 
