@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 
 from touchline.ml import tree_growth
-from touchline.ml.binned_rows import Block
+from touchline.ml.binned_rows import BinnedRows, Block
+from touchline.ml.boosting import boost
 from touchline.ml.nodes import Plan, Routes, new_roots
 from touchline.ml.split_search import FULL_WEIGHT, packed_tallies
+from touchline.ml.trees import BoostingSettings
 
 
 @pytest.mark.parametrize(("parcels_summed", "sent"), [(2, 2), (1, 5)])
@@ -33,3 +35,25 @@ def test_a_task_adds_up_its_blocks_histograms_beyond_32_bits(monkeypatch, parcel
         total = level.total(parcel, (m for m in messages if m["parcel"][0].as_py() == parcel))
         weight = 4 * size * FULL_WEIGHT
         assert total[:, 0].ravel().tolist() == [4 * size, weight, weight, -weight]
+
+
+def test_a_shallow_fit_shuffles_no_level_and_grows_the_same_trees(spark, monkeypatch):
+    def watched(*arguments):
+        shuffled.append(arguments)
+        return in_tasks(*arguments)
+
+    def groves() -> list:
+        ((_, fit),) = boost([(binned, BoostingSettings(2, 0.3, max_depth=2, subsample=0.9))])
+        return fit.ensemble().groves.collect()
+
+    rows = spark.range(12_000).selectExpr(
+        "id", "id % 100 AS x", "id % 7 AS y", "tinyint(IF(x < 15, 0, IF(y < 1, 1, 2))) AS label"
+    )
+    binned, shuffled, in_tasks = BinnedRows.of(rows, ["x", "y"]), [], tree_growth._settled_in_tasks
+    monkeypatch.setattr(tree_growth, "_settled_in_tasks", watched)
+
+    collected = groves()
+
+    assert not shuffled
+    monkeypatch.setattr(tree_growth, "SUMS_COLLECTED", 0)
+    assert groves() == collected and len(shuffled) == 4
