@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.columns import MATCH_CORE
 from touchline.functions.outcomes import label_from_outcome
 from touchline.functions.sql_text import name_list, text_literal
-from touchline.operators.lookup import broadcast_if_small
+from touchline.operators.lookup import as_lookup, broadcast_if_small
 from touchline.plans.features import (
     AUDIT_TOLERANCE,
     FEATURE_TABLE_COLUMNS,
@@ -41,9 +41,10 @@ def refreshed_rows(stored: DataFrame, raw: RawTables, updates: DataFrame) -> Dat
     matches = materialize_columns(untouched.unionByName(newest.join(details, MATCH_KEY, "left")))
 
     still_valid = stored.select(*MATCH_KEY, *LINEUP_FEATURES).join(updated, MATCH_KEY, "left_anti")
-    others = materialize_columns(matches.join(still_valid, MATCH_KEY, "left_anti"))
-    anew = lineup_averages(others, raw.players, raw.player_attributes).select(*still_valid.columns)
     teams = team_features(matches, raw.team_attributes)
+    lacking = as_lookup(teams.select(*MATCH_KEY).join(still_valid, MATCH_KEY, "left_anti"))
+    others = materialize_columns(matches.join(lacking, MATCH_KEY, "left_semi"))
+    anew = lineup_averages(others, raw.players, raw.player_attributes).select(*still_valid.columns)
     return with_lineup_features(teams, still_valid.union(anew)).selectExpr(*STORED_COLUMNS)
 
 
