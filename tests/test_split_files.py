@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import session_settings
 from touchline import cli
@@ -87,3 +88,18 @@ def test_a_shuffled_feature_csv_is_split_without_the_dropped_columns(
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     with pytest.raises(ValueError, match="absent: no_such_column"):
         cli.main(["split", str(tmp_path), str(tmp_path), "--drop", "no_such_column"])
+
+
+def test_the_account_parses_all_columns_with_one_expression(spark, tmp_path, capsys):
+    (tmp_path / "X.csv").write_text("x,n,note\n1.5,2,a\nNaN,3,\n,,b\n")
+    schemas = {"X": StructType.fromDDL("x double, n int, note string")}
+
+    account = split_files._account(spark, str(tmp_path), schemas)
+
+    account.explain("formatted")
+    assert capsys.readouterr().out.count(" as double)") == 1
+    assert sorted(account.collect()) == [
+        ("X", "n", 3, 1, 2, 3, 5),
+        ("X", "note", 3, 1, None, None, None),
+        ("X", "x", 3, 1, 1.5, 1.5, 1.5),
+    ]

@@ -127,22 +127,25 @@ def split_feature_csv(
     imputer = fit_imputer(features.where(in_splits("train")))
     filled = labelled_matrix(with_split(features), imputer, [name for name in drop if name != "id"])
     columns = [name for name in filled.columns if name not in (*drop, "split", "label")]
-    schemas = write_split_csv(materialize_columns(filled), columns, out_dir)
-    return _account({name: read_by_header(spark, out_dir, name, s) for name, s in schemas.items()})
+    return _account(spark, out_dir, write_split_csv(materialize_columns(filled), columns, out_dir))
 
 
-def _account(data_sets: dict[str, DataFrame]) -> DataFrame:
-    def cells(name: str, rows: DataFrame) -> DataFrame:
+def _account(spark: SparkSession, csv_dir: str, schemas: dict[str, StructType]) -> DataFrame:
+    def cells(name: str, schema: StructType) -> DataFrame:
+        # Numbers are parsed after melting, by one expression instead of one for every column.
+        as_text = StructType([StructField(column, TEXT) for column in schema.names])
+        rows = read_by_header(spark, csv_dir, name, as_text)
         # A text counts as filled, but has no value. One uncounted row lists an empty set's columns.
-        texts = [column for column, kind in rows.dtypes if kind == "string"]
-        marks = {column: F.when(F.col(column).isNotNull(), float("nan")) for column in texts}
+        texts = [field.name for field in schema if field.dataType == TEXT]
+        marks = {column: F.when(F.col(column).isNotNull(), "NaN") for column in texts}
         counted = rows.withColumns({**marks, "_records": F.lit(1)})
-        listed = union_all([counted, rows.sparkSession.range(1).selectExpr("0 AS _records")])
-        return melt(listed, ["_records"], rows.columns).withColumn("data_set", F.lit(name))
+        listed = union_all([counted, spark.range(1).selectExpr("0 AS _records")])
+        fields = melt(listed, ["_records"], rows.columns, kind="string")
+        return fields.withColumns({"data_set": F.lit(name), "value": F.expr("double(value)")})
 
     value = F.nanvl("value", F.lit(None))
     return (
-        union_all(cells(name, rows) for name, rows in data_sets.items())
+        union_all(cells(name, schema) for name, schema in schemas.items())
         .groupBy("data_set", "column_name")
         .agg(
             F.sum("_records").alias("row_count"),
