@@ -13,7 +13,9 @@ from pyspark.sql.types import StructField, StructType
 from touchline.concurrency import run_concurrently
 from touchline.functions.seasons import SPLITS, in_splits
 from touchline.functions.sql_text import quoted, text_literal
+from touchline.operators.lookup import fits_broadcast
 from touchline.operators.reshape import melt, union_all
+from touchline.operators.slicing import dealt_by
 from touchline.plans.features import (
     CONTEXT_COLUMNS,
     FEATURE_CSV,
@@ -45,18 +47,29 @@ from touchline.sources.tables import store_table
 LABELS_SCHEMA = StructType().add("outcome", "byte")
 SEASON_COLUMNS = ("season", "prev_season")
 NO_FEATURES = ("id", "outcome", *CONTEXT_COLUMNS)
+# A task sorts rows with so many values in all, which fit in its memory.
+CELLS_PER_TASK = 8_000_000
+_FEWEST_CELLS_PER_TASK = 500_000
 
 
 def write_split_csv(
     matrices: DataFrame, columns: Sequence[str], csv_dir: str
 ) -> dict[str, StructType]:
     """Write each split's ``columns`` and labels in order of ``id``, and return their schemas."""
+    spark, sizes = matrices.sparkSession, dict(matrices.groupBy("split").count().collect())
+
+    def in_order(split: str, selected: Sequence[str]) -> DataFrame:
+        cells = sizes.get(split, 0) * (len(selected) + 1)
+        small_tasks = min(cells // _FEWEST_CELLS_PER_TASK, spark.sparkContext.defaultParallelism)
+        tasks = max(small_tasks, cells // CELLS_PER_TASK + 1)
+        ranges = split_rows(matrices, split).repartitionByRange(tasks, "id")
+        return ranges.sortWithinPartitions("id").selectExpr(*selected)
+
     data_sets = {
-        f"{side}_{split}": split_rows(matrices, split).orderBy("id").selectExpr(*selected)
+        f"{side}_{split}": in_order(split, selected)
         for side, selected in (("X", columns), ("y", ["label AS outcome"]))
         for split in SPLITS
     }
-    spark = matrices.sparkSession
     run_concurrently(spark, lambda name: write_csv(data_sets[name], csv_dir, name), data_sets)
     return {name: rows.schema for name, rows in data_sets.items()}
 
@@ -77,7 +90,7 @@ def import_split_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFra
         labels, label_count = read_in_order(spark, csv_dir, f"y_{split}", LABELS_SCHEMA)
         if feature_count != label_count:
             raise ValueError(f"X_{split} has {feature_count} records, but y_{split} {label_count}")
-        return features.join(labels, RECORD_NO).selectExpr(
+        return _with_labels(features, labels, label_count).selectExpr(
             f"{RECORD_NO} * {len(SPLITS)} + {SPLITS.index(split)} AS id",
             f"{RECORD_NO} AS row_no",
             "outcome AS label",
@@ -87,7 +100,15 @@ def import_split_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFra
 
     rows = union_all(run_concurrently(spark, paired, SPLITS))
     matrices = marked_matrices(rows, ["id", "row_no", "label"])
-    return store_table(matrices, out_dir, MATRICES_TABLE, partition_by=["split"])
+    return store_table(matrices, out_dir, MATRICES_TABLE, ["split"], len(SPLITS))
+
+
+def _with_labels(features: DataFrame, labels: DataFrame, count: int) -> DataFrame:
+    """Join by looking the narrow labels up, so that the wide features are never sorted."""
+    if fits_broadcast(labels.sparkSession, count * len(labels.columns)):
+        return features.join(F.broadcast(labels), RECORD_NO)
+    features, labels = (dealt_by(rows, [RECORD_NO], count) for rows in (features, labels))
+    return features.join(labels.hint("shuffle_hash"), RECORD_NO)
 
 
 def import_feature_csv(
