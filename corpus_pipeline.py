@@ -8,6 +8,7 @@ of them, a very long text is worked on whole, and extra columns may have any nam
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.batches import in_small_batches
 from touchline.llm.chunked_encoding import tokenizer_file
 from touchline.llm.jaccard_join import drop_near_copies
 from touchline.llm.jobs import ACCEPTABLE_GRADE, END_OF_DOCUMENT, SEQUENCE_LENGTH, TOKENIZER_FILE
@@ -44,7 +45,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     rated, ratings = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     model = fit_quality(rated, ratings, "quality")
-    return _restored(with_quality(_set_aside(docs), model, ACCEPTABLE_GRADE).where("keep"))
+    graded = with_quality(_set_aside(in_small_batches(docs)), model, ACCEPTABLE_GRADE)
+    return _restored(graded.where("keep"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     A repeated row stays once. Null and empty texts resemble nothing and stay.
     """
-    return drop_near_copies(docs, n=5, threshold=0.8)
+    return drop_near_copies(in_small_batches(docs), n=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts, and rows without an id, stay as they are.
     """
-    trimmed = remove_repeated_passages(_set_aside(docs), window=50)
+    trimmed = remove_repeated_passages(_set_aside(in_small_batches(docs)), window=50)
     return _recounted(_restored(trimmed.where("n_removed = 0 OR n_removed < n_words")))
 
 
@@ -74,7 +76,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed. A null or empty text is just the id that ends a document.
     """
-    pieces = cut_into_pieces(docs, tokenizer_file(TOKENIZER_FILE), SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    vocabulary = tokenizer_file(TOKENIZER_FILE)
+    pieces = cut_into_pieces(in_small_batches(docs), vocabulary, SEQUENCE_LENGTH, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
 
 

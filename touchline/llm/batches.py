@@ -1,6 +1,8 @@
 """Running vectorised code over texts, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
+import ctypes
+import sys
+from collections.abc import Callable, Hashable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchline.functions.sql_text import quoted
+from touchline.session import in_tuned_session
 from touchline.shipping import ship_library
 
 BATCH_BYTES = 1 << 20
+ARROW_BATCH_BYTES = 3 * BATCH_BYTES
 
 BatchFunction = Callable[..., Sequence[pa.Array | np.ndarray | list]]
 
+_kept_by_worker: dict[Hashable, BatchFunction] = {}
+
 
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries end to end, and the offsets that divide them."""
@@ -61,6 +68,35 @@ def text_batches(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array,
         pool.release_unused()
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, which later steps send to Python ``ARROW_BATCH_BYTES`` at a time.
+
+    Spark's own batches take up to 64 MB, and each is held several times outside the JVM's heap.
+    """
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES)}
+    marked = (F.col(quoted(f.name)).alias(f.name, metadata=f.metadata) for f in docs.schema)
+    return in_tuned_session(docs, settings).select(*marked)
+
+
+def _return_freed_memory() -> None:
+    """glibc keeps freed memory that lies between live objects, unless it is asked to return it."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
+def _function_of_task(
+    start_task: Callable[[], BatchFunction], keep_as: Hashable | None
+) -> BatchFunction:
+    if keep_as in _kept_by_worker:
+        return _kept_by_worker[keep_as]
+    _kept_by_worker.clear()
+    compute = start_task()
+    if keep_as is not None:
+        _kept_by_worker[keep_as] = compute
+    _return_freed_memory()
+    return compute
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that none of the columns of ``df`` has."""
     taken = {column.lower() for column in df.columns}
@@ -82,12 +118,16 @@ def with_batch_results(
     inputs: Sequence[str | Column],
     schema: str,
     start_task: Callable[[], BatchFunction],
+    keep_as: Hashable | None = None,
 ) -> DataFrame:
     """Add the columns of ``schema``, computed from batches of the columns ``inputs``.
 
     Each task calls ``start_task`` once. The function that it returns gets the slices of
     ``text_batches``, sized by the first input, and returns one array per new column. The other
     columns of ``df`` never leave the JVM.
+
+    With ``keep_as``, a worker reuses the function for further tasks with an equal key, and gives it
+    up when it gets a task with another key or with none.
     """
     ship_library(df.sparkSession)
     record = StructType.fromDDL(schema)
@@ -97,11 +137,12 @@ def with_batch_results(
     def batch_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
         for batch in batches:
-            compute = compute or start_task()
+            compute = compute or _function_of_task(start_task, keep_as)
             for columns in text_batches(*batch.flatten()):
                 results = zip(compute(*columns), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        _return_freed_memory()
 
     # Marked so only to stop the optimiser from copying the call into a later filter.
     return with_fields(df, batch_results.asNondeterministic()(F.struct(*inputs)))

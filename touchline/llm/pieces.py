@@ -1,7 +1,6 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -57,11 +56,6 @@ class _ByteLevelTokenizer:
         return np.array(encoding.ids, TOKEN_TYPE)
 
 
-@lru_cache(maxsize=1)
-def _encoder_of_this_worker(definition: str) -> ChunkedEncoder:
-    return ChunkedEncoder(_ByteLevelTokenizer(definition).encode_chunks)
-
-
 def _cut(encoded: pa.Array, end_id: int, max_length: int) -> pa.Array:
     data, offsets = byte_view(encoded)
     offsets = offsets // TOKEN_TYPE.itemsize
@@ -92,8 +86,9 @@ def cut_into_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def start_task() -> BatchFunction:
-        encode = _encoder_of_this_worker(definition)
+        encode = ChunkedEncoder(_ByteLevelTokenizer(definition).encode_chunks)
         return lambda texts: [_cut(encode(texts), end_id, max_length)]
 
-    cut = with_batch_results(docs, [F.make_valid_utf8("text")], _PIECES_SCHEMA, start_task)
+    inputs, key = [F.make_valid_utf8("text")], (definition, end_id, max_length)
+    cut = with_batch_results(docs, inputs, _PIECES_SCHEMA, start_task, keep_as=key)
     return cut.select("doc_id", F.inline_outer("pieces"))
